@@ -1,0 +1,236 @@
+"""Exact distance searches on the globe that never compare all pairs of a crowded place.
+
+Positions become points in space, where poles and the 180th meridian are nothing special, and are
+grouped into cubes. The bounding box of a cube's points tells how near and how far they can be,
+which settles most cubes without a look inside. Points are compared only where few are left; a
+crowded cube is cut into smaller ones and the search goes on there.
+"""
+
+import math
+import operator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staylens.functions.geo import EARTH_RADIUS_KM, distance_km
+from staylens.operators.components import label_groups
+from staylens.operators.rows import union_all
+from staylens.scratch import materialize
+
+_AXES = ("x", "y", "z")
+
+# A cube is cut in this many parts per axis. Being a power of two, cubes nest exactly.
+_CUTS = 4
+
+# Bounds are widened by this much, so that floating-point error never decides a pair.
+_SLACK_KM = 1e-7
+
+
+def nearest_within(
+    origins: DataFrame, targets: DataFrame, radius_km: float, few_points: int = 64
+) -> DataFrame:
+    """For each distinct `lat`, `lng` of `origins`, the nearest such position of `targets`.
+
+    Adds `target_lat`, `target_lng` and `distance_km`. Origins without a target within the radius
+    get no row. Ties go to the lower latitude, then the lower longitude.
+    """
+    reach = _chord(radius_km) + _SLACK_KM
+    points = materialize(_with_point(targets.select("lat", "lng").distinct()), "points")
+    seekers = _with_point(origins.select("lat", "lng").distinct()).select(
+        F.col("point").alias("origin"), F.lit(reach).alias("bound")
+    )
+    origin, point, box = F.col("origin"), F.col("point"), F.col("box")
+    spot = F.struct(origin.alias("low"), origin.alias("high"))
+    parent_side = 2 * reach
+    searches = _with_cubes_around(seekers, spot, reach, parent_side, "parent")
+
+    candidates = []
+    for side, is_last in _shrinking_sides(parent_side):
+        placed = points.withColumns({"parent": _cube(parent_side), "cube": _cube(side)})
+        boxes = materialize(placed.groupBy("parent", "cube").agg(_box()), "boxes")
+        is_crowded = (box.points > few_points) & F.lit(not is_last)
+        # An origin's nearest point is no farther away than the far corner of any box.
+        tightest = F.min(_farthest(spot, box) + _SLACK_KM).over(Window.partitionBy("origin"))
+        near = (
+            searches.join(boxes, "parent")
+            .where(_nearest(spot, box) <= F.col("bound"))
+            .withColumn("bound", F.least("bound", tightest))
+            .where(_nearest(spot, box) <= F.col("bound"))
+            .select("origin", "bound", "cube", is_crowded.alias("is_crowded"))
+        )
+        crowded = boxes.where(is_crowded)
+        is_done = crowded.isEmpty()
+        if not is_done:
+            near = materialize(near, "searches")
+        settled = near.where(~F.col("is_crowded")).join(placed, "cube")
+        candidates.append(settled.select("origin", "point"))
+        if is_done:
+            break
+        searches = near.where("is_crowded").select("origin", "bound", F.col("cube").alias("parent"))
+        still_needed = near.where("is_crowded").select("cube").distinct().hint("rebalance")
+        points = materialize(placed.join(still_needed, "cube", "semi").select("point"), "points")
+        parent_side = side
+
+    distance = F.col("distance_km")
+    ranking = F.struct(F.round(distance, 9), point.lat.alias("lat"), point.lng.alias("lng"), distance)
+    return (
+        union_all(candidates)
+        .withColumn("distance_km", _distance(origin, point))
+        .where(distance <= radius_km)
+        .groupBy(origin.lat.alias("lat"), origin.lng.alias("lng"))
+        .agg(F.min(ranking).alias("best"))
+        .select(
+            "lat",
+            "lng",
+            F.col("best.lat").alias("target_lat"),
+            F.col("best.lng").alias("target_lng"),
+            "best.distance_km",
+        )
+    )
+
+
+def cluster_within(places: DataFrame, radius_km: float, few_pairs: int = 4096) -> DataFrame:
+    """Group rows of `id`, `lat` and `lng` that are connected by steps of at most the radius.
+
+    Returns `id`, `group_id` (the group's lowest id) and `group_size`.
+    """
+    # All points in a cube of this side are within the radius, so only cubes need to be linked.
+    side = (_chord(radius_km) - _SLACK_KM) / math.sqrt(3)
+    placed = materialize(_with_point(places).select("id", "point", _cube(side)), "points")
+    cubes = materialize(placed.groupBy("cube").agg(F.min("id").alias("node"), _box()), "boxes")
+    pairs = _nearby_cubes(cubes, _chord(radius_km) + _SLACK_KM)
+    links = _linked_nodes(pairs, placed.select("point"), side, radius_km, few_pairs)
+    members = placed.join(cubes, "cube").select("id", "node")
+    return label_groups(members, "node", links).select("id", "group_id", "group_size")
+
+
+def _nearby_cubes(cubes: DataFrame, reach: float) -> DataFrame:
+    """Pairs of cubes that may be within reach, met in blocks of a bounded number of cubes."""
+    block_side = 4 * reach
+    # A cube is filed under its box's lowest corner, which is within reach of the rest of the box.
+    filed = _suffixed(cubes, "b").withColumn("block", _cube(block_side, F.col("box_b.low")))
+    seeking = _with_cubes_around(
+        _suffixed(cubes, "a"), F.col("box_a"), 2 * reach, block_side, "block"
+    )
+    return seeking.join(filed, "block").where(F.col("node_a") < F.col("node_b")).drop("block")
+
+
+def _linked_nodes(
+    pairs: DataFrame, points: DataFrame, first_side: float, radius_km: float, few_pairs: int
+) -> DataFrame:
+    """Those pairs of `node_a` and `node_b` whose cubes hold two points within the radius."""
+    reach = _chord(radius_km)
+    box_a, box_b = F.col("box_a"), F.col("box_b")
+    nodes = ["node_a", "node_b"]
+
+    links = []
+    for side, is_last in _shrinking_sides(first_side):
+        is_small = (box_a.points <= few_pairs / box_b.points) | F.lit(is_last)
+        step = (
+            F.when(_farthest(box_a, box_b) <= reach - _SLACK_KM, "linked")
+            .when(is_small, "compare")
+            .otherwise("cut")
+        )
+        in_reach = pairs.where(_nearest(box_a, box_b) <= reach + _SLACK_KM)
+        steps = materialize(in_reach.select(*nodes, "cube_a", "cube_b", step.alias("step")), "pairs")
+        placed = points.select("point", _cube(side))
+        compared = (
+            steps.where(F.col("step") == "compare")
+            .join(_suffixed(placed, "a"), "cube_a")
+            .join(_suffixed(placed, "b"), "cube_b")
+            .where(_distance(F.col("point_a"), F.col("point_b")) <= radius_km)
+        )
+        found = steps.where(F.col("step") == "linked").select(nodes).union(compared.select(nodes))
+        to_cut = steps.where(F.col("step") == "cut")
+        if to_cut.isEmpty():
+            return union_all([*links, found])
+
+        links.append(materialize(found.distinct(), "links"))
+        undecided = to_cut.join(links[-1], nodes, "anti").select(
+            *nodes, F.col("cube_a").alias("parent_a"), F.col("cube_b").alias("parent_b")
+        )
+        needed = undecided.select(F.explode(F.array("parent_a", "parent_b")).alias("cube"))
+        inside = placed.join(needed, "cube", "semi").select("point")
+        points = materialize(inside.distinct(), "points")
+        parts = points.groupBy(_cube(side).alias("parent"), _cube(side / _CUTS)).agg(_box())
+        pairs = undecided.join(_suffixed(parts, "a"), "parent_a").join(
+            _suffixed(parts, "b"), "parent_b"
+        )
+    return union_all(links)
+
+
+def _shrinking_sides(side: float) -> Iterator[tuple[float, bool]]:
+    """Ever smaller cube sides, each with whether it is too small to be worth another cut."""
+    while side > _SLACK_KM:
+        yield side, False
+        side /= _CUTS
+    yield side, True
+
+
+def _chord(arc_km: float) -> float:
+    """The straight distance between two positions that are `arc_km` apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def _with_point(places: DataFrame) -> DataFrame:
+    lat, lng = F.radians("lat"), F.radians("lng")
+    point = F.struct(
+        "lat",
+        "lng",
+        (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lng)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lng)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(lat)).alias("z"),
+    )
+    return places.withColumn("point", point).drop("lat", "lng")
+
+
+def _cube(side: float, point: Column | None = None) -> Column:
+    point = F.col("point") if point is None else point
+    return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in _AXES)).alias("cube")
+
+
+def _with_cubes_around(
+    rows: DataFrame, box: Column, reach: float, side: float, name: str
+) -> DataFrame:
+    """Repeat each row for the few cubes that its box touches when grown by `reach`."""
+    for axis in _AXES:
+        first = F.floor((box.low[axis] - reach) / side)
+        last = F.floor((box.high[axis] + reach) / side)
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
+    return rows.withColumn(name, F.struct(*_AXES)).drop(*_AXES)
+
+
+def _box() -> Column:
+    """An aggregate of points: their number and the corners of their bounding box."""
+    low = F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES))
+    high = F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES))
+    return F.struct(F.count("*").alias("points"), low.alias("low"), high.alias("high")).alias("box")
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, (F.pow(offset, 2) for offset in offsets)))
+
+
+def _nearest(a: Column, b: Column) -> Column:
+    """The least possible straight distance between points of two boxes."""
+    return _length(
+        F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0))
+        for axis in _AXES
+    )
+
+
+def _farthest(a: Column, b: Column) -> Column:
+    """The greatest possible straight distance between points of two boxes."""
+    return _length(
+        F.greatest(a.high[axis] - b.low[axis], b.high[axis] - a.low[axis]) for axis in _AXES
+    )
+
+
+def _distance(a: Column, b: Column) -> Column:
+    return distance_km(a.lat, a.lng, b.lat, b.lng)
+
+
+def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{suffix}" for name in rows.columns))
