@@ -1,0 +1,213 @@
+"""Run a staylens job. An argument `@FILE` stands for the arguments listed in that file.
+
+A topic is `kafka://host:port/name` or the path of a message table.
+"""
+
+import argparse
+import inspect
+import shlex
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from staylens import schemas
+from staylens.hotels.register import publish_sample
+from staylens.plans.booking_batch import PLACES, BookingBatchJob
+from staylens.plans.stay_state import STAGES, StayStateJob, StayStateSettings
+from staylens.plans.warehouse import profile_tables, set_up_warehouse
+from staylens.registry import all_queries
+from staylens.session import build_session
+from staylens.sources.batch_folder import BatchFolder
+from staylens.sources.catalog import Database
+from staylens.sources.files import PROVIDERS, Files
+from staylens.sources.lines import read_lines, stream_lines
+from staylens.sources.topics import open_topic
+from staylens.stays import state
+from staylens.streaming.runner import StreamRunner
+from staylens.streaming.workspace import Workspace
+from staylens.ticks import feed, windows
+from staylens.weather import messages, storage
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def booking_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write idle days, check-ins by city and country, and the clean bookings."""
+    job = BookingBatchJob(
+        Files(args.bookings, args.bookings_format),
+        open_topic(args.hotel_topic),
+        Files(args.output, args.format),
+    )
+    job.run(spark)
+    for place in PLACES:
+        job.report(spark, place).orderBy("checkin_count", ascending=False).show(args.rows)
+
+
+def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set up named tables for hotels, bookings, weather and weather by date."""
+    database = Database(spark, args.database, args.location)
+    set_up_warehouse(
+        database,
+        read_lines(spark, args.hotel_csv),
+        Files(args.bookings, args.bookings_format),
+        Files(args.weather),
+    )
+    profile_tables(database).show(args.rows)
+
+
+def publish_weather_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one day of the date-partitioned weather table."""
+    weather = storage.read_days(spark, Files(args.weather))
+    messages.publish_day(weather, args.day, open_topic(args.topic))
+
+
+def publish_hotels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the hotels with the lowest ids."""
+    publish_sample(Files(args.hotels).read(spark, schemas.HOTEL), open_topic(args.topic), args.size)
+
+
+def weather_averages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the weather topic and publish its daily means above zero."""
+    readings = open_topic(args.weather_topic).stream(spark)
+    target = open_topic(args.averages_topic)
+    messages.start_averaging(readings, target, _runner(args)).awaitTermination()
+
+
+def stay_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the stages from raw bookings and topics to the final stay state."""
+    settings = StayStateSettings(
+        bookings=Files(args.bookings, args.bookings_format),
+        hotel_topic=open_topic(args.hotel_topic),
+        weather_topic=open_topic(args.weather_topic),
+        workspace=Workspace(Files(args.output, args.format), args.checkpoints),
+        base_year=args.base_year,
+        next_year=args.next_year,
+    )
+    job = StayStateJob(spark, settings)
+    job.run(args.last_stage)
+    print(f"{args.last_stage} is in {job.folder(args.last_stage).path}")
+
+
+def final_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow a folder of state-and-booking rows and save snapshots of the final stay state."""
+    rows = Files(args.state_bookings, args.format).stream(spark, schemas.STATE_BOOKING)
+    merged = state.final_state(rows, args.clock_window)
+    snapshots = BatchFolder(spark, Files(args.output, args.format), merged.schema)
+    _runner(args).on_all_rows(merged, snapshots.write).awaitTermination()
+
+
+def show_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the saved snapshots of the final stay state, newest first."""
+    snapshots = BatchFolder(spark, Files(args.snapshots, args.format), schemas.FINAL_STATE)
+    state.saved_states(snapshots).orderBy("batch_id", ascending=False).show(args.rows)
+
+
+def tick_totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sum a stream of tick lines per 10-second window, into a table or onto the console."""
+    totals = windows.window_totals(feed.parse_ticks(stream_lines(spark, args.lines)))
+    table = windows.totals_table(spark, Files(args.output)) if args.output else None
+    windows.start_totals(totals, table, _runner(args)).awaitTermination()
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a folder of Parquet tables, and store or show its result."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        Files(args.output, args.format).write(result)
+    else:
+        result.show(args.rows)
+
+
+def _runner(args: argparse.Namespace) -> StreamRunner:
+    return StreamRunner(args.checkpoint, args.interval)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _required(text: str) -> dict:
+    return {"required": True, "help": text}
+
+
+_OPTIONS = {
+    "--averages-topic": _required("topic that receives the daily means"),
+    "--base-year": {"type": int, "default": state.BASE_YEAR, "help": "year of the initial state"},
+    "--bookings": _required("folder or pattern of booking files"),
+    "--bookings-format": {"choices": PROVIDERS, "default": "parquet", "help": "their format"},
+    "--checkpoint": _required("folder for the stream's checkpoint"),
+    "--checkpoints": _required("folder for the checkpoints of all stages"),
+    "--clock-window": {"help": "count per window of processing time, such as '2 minutes'"},
+    "--data": _required("folder with one <table>.parquet per input table"),
+    "--database": {"default": "staylens", "help": "database that gets the tables"},
+    "--day": _required("date to publish, as yyyy-MM-dd"),
+    "--format": {"choices": PROVIDERS, "default": "parquet", "help": "format of stored results"},
+    "--hotel-csv": _required("folder or pattern of CSV hotel lists"),
+    "--hotel-topic": _required("topic of hotel messages"),
+    "--hotels": _required("folder of the hotel table"),
+    "--interval": {"help": "keep running with this trigger, such as '30 seconds'"},
+    "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
+    "--lines": _required("socket://host:port, or a folder of text files"),
+    "--location": _required("folder of the warehouse"),
+    "--next-year": {"type": int, "default": state.NEXT_YEAR, "help": "year that is merged in"},
+    "--output": _required("folder for the results"),
+    "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
+    "--size": {"type": int, "default": 100, "help": "number of hotels"},
+    "--snapshots": _required("folder of saved snapshots"),
+    "--state-bookings": _required("folder of state-and-booking rows"),
+    "--topic": _required("topic that receives the messages"),
+    "--weather": _required("folder or pattern of Parquet weather files"),
+    "--weather-topic": _required("topic of weather readings"),
+}
+
+# Each command with its options. Brackets make optional what other commands require.
+_COMMANDS: dict[Command, str] = {
+    booking_batch: "--bookings --bookings-format --hotel-topic --output --format --rows",
+    warehouse: "--hotel-csv --bookings --bookings-format --weather --location --database --rows",
+    publish_weather_day: "--weather --day --topic",
+    publish_hotels: "--hotels --size --topic",
+    weather_averages: "--weather-topic --averages-topic --checkpoint --interval",
+    stay_state: (
+        "--bookings --bookings-format --hotel-topic --weather-topic --output --format "
+        "--checkpoints --base-year --next-year --last-stage"
+    ),
+    final_state: "--state-bookings --output --format --checkpoint --interval --clock-window",
+    show_state: "--snapshots --format --rows",
+    tick_totals: "--lines [--output] --checkpoint --interval",
+    query: "--data [--output] --format --rows",
+}
+
+
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = _Parser(prog="staylens", description=__doc__, fromfile_prefix_chars="@")
+    parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, options in _COMMANDS.items():
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=_summary(run),
+            description=_summary(run),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for option in options.split():
+            flag = option.strip("[]")
+            optional = {"required": False} if option != flag else {}
+            command.add_argument(flag, **{**_OPTIONS[flag], **optional})
+        if run is query:
+            queries = all_queries()
+            command.add_argument("name", choices=queries, metavar="NAME", help="one of the below")
+            command.epilog = "\n".join(f"{name}: {_summary(job)}" for name, job in queries.items())
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
+    args = build_parser().parse_args(argv)
+    args.run(spark or build_session(f"staylens {args.run.__name__}", args.master), args)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.guests import counts, network, travel
 from staylens.guests.sessions import GuestSessions
 from staylens.sources.tables import Tables
+from staylens.stays.state import BASE_YEAR, NEXT_YEAR
 from staylens.streaming.workspace import Workspace
 
 
@@ -27,7 +28,7 @@ def approx_guests_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_returning_guests(
-    spark: SparkSession, data_dir: str, base_year: int = 2016, next_year: int = 2017
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """How many of each hotel's base-year guests came back in the next year, estimated."""
     return counts.returning_guests(Tables(spark, data_dir).read("bookings"), base_year, next_year)

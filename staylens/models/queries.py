@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from staylens.bookings.dates import timed_bookings
 from staylens.models import anomalies, distances, forecast, recommendations, segments, stay_types
 from staylens.sources.tables import Tables
+from staylens.stays.state import BASE_YEAR, NEXT_YEAR
 
 
 def stay_type_model(
-    spark: SparkSession, data_dir: str, base_year: int = 2016, next_year: int = 2017
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The next year's bookings with the stay type predicted from the base year."""
     tables = Tables(spark, data_dir)

@@ -19,15 +19,13 @@ from staylens.sources.topics import MessageTable
 from staylens.stays import enrichment, mix, state, temperature
 from staylens.stays.current_weather import CurrentHotelWeather
 from staylens.stays.recent_weather import EndSignal, means_after_messages
+from staylens.stays.state import BASE_YEAR, NEXT_YEAR
 from staylens.streaming.backlog import appended_rows, latest_snapshot, upserted_rows
 from staylens.streaming.replay import Replay, replay_together
 from staylens.streaming.workspace import Workspace
 from staylens.weather.messages import daily_means, decode_averages, encode_averages, warm_means
 from staylens.weather.series import daily_weather
 
-BASE_YEAR = 2016
-NEXT_YEAR = 2017
-
 _STAY = ["id", "hotel_id", "srch_ci", "srch_co"]
 
 

@@ -21,6 +21,10 @@ from staylens.functions.stays import (
 from staylens.operators.joins import stream_lookup
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 
+# The two years that jobs compare unless they are given others.
+BASE_YEAR = 2016
+NEXT_YEAR = 2017
+
 
 def _with_most_popular(counted: DataFrame, counts: Sequence[str], suffix: str = "") -> DataFrame:
     return counted.withColumns(

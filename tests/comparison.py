@@ -35,7 +35,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    near = [round(value, 6) if value == value else math.inf for value in row if type(value) is float]
+    floats = (value for value in row if isinstance(value, float))
+    near = [(1, 0) if math.isnan(value) else (0, round(value, 6)) for value in floats]
     return exact, [value is None for value in row], near
 
 
