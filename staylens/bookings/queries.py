@@ -7,7 +7,7 @@ from staylens import schemas
 from staylens.bookings import checkins, clean, idle, lead_time, occupancy, quality, streams
 from staylens.functions.dates import real_time
 from staylens.hotels.messages import hotel_messages
-from staylens.operators.joins import one_shard
+from staylens.operators.shards import one_shard
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.catalog import Database
 from staylens.sources.tables import Tables

@@ -15,6 +15,11 @@ def real_date(column: str) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
+def in_year(column: str, year: int) -> Column:
+    """Whether text is a real date of the year. The test of its start reaches the file scan."""
+    return F.col(column).startswith(f"{year:04}") & real_date(column).isNotNull()
+
+
 def real_time(column: str) -> Column:
     """The UTC instant named by text of exactly the form yyyy-MM-dd HH:mm:ss, else null."""
     text = F.col(column)

@@ -18,7 +18,7 @@ CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
 _CSV_FIELD = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!")[^,]*+)'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_WHITE_SPACE = " \t\r\n"
+_END_MARK = "end_of_json_text"
 
 
 def csv_record(line: Column, names: Sequence[str]) -> Column:
@@ -28,26 +28,21 @@ def csv_record(line: Column, names: Sequence[str]) -> Column:
     return F.when(sound, F.from_csv(line, schema, CSV_DIALECT))
 
 
-def json_record(value: Column, fields: str) -> Column:
-    """A struct of `fields` (DDL), or null unless the bytes are one complete UTF-8 JSON object."""
+def marked_json(value: Column, fields: str) -> Column:
+    """Parse bytes and an end mark as an array of structs of `fields` (DDL), for `json_record`.
+
+    The parser reaches the mark only if the text is sound up to its very end.
+    """
     text = F.try_validate_utf8(value.cast("string"))
-    closed = F.when(F.rtrim(text, F.lit(_JSON_WHITE_SPACE)).endswith("}"), text)
-    # Read as the first of two array items, the text has to parse up to its very end.
-    as_array = F.concat(F.lit("["), closed, F.lit(",null]"))
-    parsed = F.from_json(as_array, f"array<struct<{fields}>>", _STANDARD_JSON)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    return F.from_json(marked, f"array<struct<{fields}, {_END_MARK} boolean>>", _STANDARD_JSON)
 
-    def only_item(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
 
-    # The lambda binds the parsed array to a name, so that it is parsed once and not per use.
-    return F.get(F.transform(F.array(parsed), only_item), 0)
+def json_record(items: Column) -> Column:
+    """The struct in a `marked_json`, or null unless the bytes were one UTF-8 JSON object."""
+    return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
 
 def json_integer(field: Column) -> Column:
     """The value of a variant field that holds an unquoted 64-bit integer, else null."""
     return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("bigint"))
-
-
-def json_number(field: Column) -> Column:
-    """The value of a variant field that holds an unquoted finite number, else null."""
-    return decimal_number(F.to_json(field))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.bookings.dates import timed_bookings
 from staylens.functions.dates import time_slot
 from staylens.sources.files import Files
-from staylens.sources.keyed_table import KeyedTable
+from staylens.sources.keyed_table import KeyedTable, SummaryTable
 
 ACTIVITY = """
     user_id int, slot bigint, hotel_id bigint,
@@ -65,9 +65,8 @@ class GuestSessions:
     def __init__(self, spark: SparkSession, folder: Files, pause_minutes: int = 30):
         self.pause_minutes = pause_minutes
         self.table = KeyedTable(spark, folder / "sessions", SESSION, ["user_id", "session_start"])
-        self._activity = KeyedTable(
-            spark, folder / "activity", ACTIVITY, ["user_id", "slot", "hotel_id"]
-        )
+        merge = {"first_booked": F.min, "last_booked": F.max, "booking_count": F.sum}
+        self._activity = SummaryTable(spark, folder / "activity", ACTIVITY, merge)
 
     def add(self, bookings: DataFrame, batch_id: int) -> None:
         """Take in a numbered batch, once, and redo the sessions of its guests. Fits `foreachBatch`.
@@ -76,16 +75,11 @@ class GuestSessions:
         """
         if self.table.has(batch_id):
             return
-        merge = [
-            F.min("first_booked").alias("first_booked"),
-            F.max("last_booked").alias("last_booked"),
-            F.sum("booking_count").alias("booking_count"),
-        ]
-        self._activity.accumulate(slot_activity(bookings, self.pause_minutes), batch_id, merge)
-        guests = self._activity.upserted(batch_id).select("user_id").distinct()
+        self._activity.add(slot_activity(bookings, self.pause_minutes), batch_id)
+        guests = self._activity.touched(batch_id, "user_id")
         activity = self._activity.groups_touched_by(batch_id, "user_id")
         self.table.replace(
-            stale=self.table.matching(guests, up_to=batch_id - 1),
+            stale=self.table.read(up_to=batch_id - 1).join(guests, "user_id", "semi"),
             rows=sessions_of(activity, self.pause_minutes),
             batch_id=batch_id,
         )

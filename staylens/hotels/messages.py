@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.numbers import whole_number
-from staylens.functions.records import json_integer, json_record
+from staylens.functions.records import json_integer
 from staylens.operators.rows import with_computed
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable
-from staylens.sources.topics import MESSAGE_ORDER
+from staylens.sources.topics import MESSAGE_ORDER, with_record
 from staylens.streaming.runner import StreamRunner
 
 # The text fields of a hotel message, which also has an integer `id`.
@@ -21,15 +21,16 @@ CURRENT_HOTEL = f"id bigint, {_DETAILS_SCHEMA}, updated_at timestamp"
 
 def decode_hotels(messages: DataFrame) -> DataFrame:
     """Add `id`, the details and a `status`: 'withdrawn', 'malformed', 'no_id' or 'ok'."""
-    record = json_record(F.col("msg_value"), f"id variant, {_DETAILS_SCHEMA}")
-    parsed = with_computed(with_computed(messages, hotel=record), id=json_integer(F.col("hotel.id")))
+    parsed = with_computed(
+        with_record(messages, f"id variant, {_DETAILS_SCHEMA}"), id=json_integer(F.col("record.id"))
+    )
     status = (
         F.when(F.col("msg_value").isNull(), "withdrawn")
-        .when(F.col("hotel").isNull(), "malformed")
+        .when(F.col("record").isNull(), "malformed")
         .when(F.col("id").isNull(), "no_id")
         .otherwise("ok")
     )
-    details = (f"hotel.{name}" for name in DETAILS)
+    details = (f"record.{name}" for name in DETAILS)
     return parsed.select(*messages.columns, status.alias("status"), "id", *details)
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.shards import SHARD, HotKeys, every_shard
 from staylens.session import shuffle_width
 
-# With rows of a few short fields, a hash table of this many takes some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def lookup(
@@ -31,40 +31,21 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def one_shard(shards: int, *columns: Column | str) -> Column:
-    """The shard, out of `shards`, that a row's values send it to."""
-    return F.pmod(F.xxhash64(*columns), shards).cast("int")
-
-
-def every_shard(shards: int) -> Column:
-    """Copies a row to all shards, to meet the rows that `one_shard` has dealt out."""
-    return F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-
-
-def grid_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: Sequence[str],
-    right_id: Sequence[str],
-    grid: tuple[int, int] | None = None,
+def fan_out_join(
+    left: DataFrame, right: DataFrame, hot: HotKeys, left_id: Sequence[str]
 ) -> DataFrame:
-    """Inner join where a key has many rows on both sides, so that the output outgrows the input.
+    """Inner join on `hot.key`, where a key has many rows on both sides. Takes batches or streams.
 
-    Adaptive execution sees only the input and would not split such a key. Here each side is dealt
-    by its id columns along one axis of a `grid` and copied along the other, which shares the key
-    among all squares. Two streams must name a grid and keep it for the life of their checkpoint.
+    The output outgrows the input. Adaptive execution sees only the input, so it would neither
+    split a hot key nor keep enough tasks. Here the left rows of hot keys are dealt to shards by
+    their `left_id`, and the number of tasks is fixed.
     """
-    tasks = shuffle_width(left.sparkSession)
-    left_shards, right_shards = grid or (max(tasks // 64, 1), min(tasks, 64))
-    left = left.withColumn("_row", one_shard(left_shards, *left_id))
-    left = left.withColumn("_column", every_shard(right_shards))
-    right = right.withColumn("_column", one_shard(right_shards, *right_id))
-    right = right.withColumn("_row", every_shard(left_shards))
-    keys = [key, "_row", "_column"]
+    keys = [hot.key, SHARD]
+    left, right = hot.deal(left, *left_id), hot.copy(right)
     if not (left.isStreaming and right.isStreaming):
+        tasks = shuffle_width(left.sparkSession)
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys).drop("_row", "_column")
+    return left.join(right, keys).drop(SHARD)
 
 
 def stream_lookup(
@@ -72,15 +53,23 @@ def stream_lookup(
     table: DataFrame,
     key: str,
     shards: int = 64,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join of a stream with a stored table of narrow rows.
+    """Inner join of a stream with a stored table of flat rows.
 
     Stateful streams run without adaptive execution, so nothing would split a hot key for them.
-    The table is counted and broadcast if it is small; otherwise every key is cut into shards.
+    The table is measured and broadcast if it is small; otherwise every key is cut into shards.
     """
-    if table.count() <= broadcast_rows:
+    if _bytes_in_memory(table) <= broadcast_bytes:
         return stream.join(F.broadcast(table), key)
-    dealt = stream.withColumn("_shard", F.spark_partition_id() % shards)
-    copied = table.withColumn("_shard", every_shard(shards)).hint("merge")
-    return dealt.join(copied, [key, "_shard"]).drop("_shard")
+    dealt = stream.withColumn(SHARD, F.spark_partition_id() % shards)
+    copied = table.withColumn(SHARD, every_shard(shards)).hint("merge")
+    return dealt.join(copied, [key, SHARD]).drop(SHARD)
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    """A row takes a word per field, a few more in a hash table, and the bytes of its texts."""
+    texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
+    words = F.lit(8 * (len(table.columns) + 4))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), words)
+    return table.select(F.sum(row_bytes)).first()[0] or 0

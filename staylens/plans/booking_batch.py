@@ -16,6 +16,7 @@ from staylens.bookings.clean import (
 from staylens.bookings.idle import idle_days
 from staylens.hotels.messages import hotel_messages
 from staylens.operators.rows import union_all
+from staylens.session import side_by_side
 from staylens.sources.files import Files
 from staylens.sources.topics import Topic
 
@@ -34,7 +35,14 @@ class BookingBatchJob:
         """Write `idle_days`, `checkins_by_city`, `checkins_by_country` and `clean_bookings`."""
         bookings = self.bookings.read(spark, schemas.BOOKING, nested=True)
         totals = (self.output / "idle_days").write(idle_days(bookings))
+        clean = clean_bookings(bookings, totals)
+        side_by_side(
+            spark,
+            lambda: self._write_reports(spark, totals),
+            lambda: write_clean_bookings(clean, self.output / "clean_bookings"),
+        )
 
+    def _write_reports(self, spark: SparkSession, totals: DataFrame) -> None:
         # The topic is read once, so that both reports rest on the same messages.
         hotels = hotel_messages(self.hotel_topic.read(spark))
         counts = totals.withColumnRenamed("clean_hotel_id", "hotel_id")
@@ -43,8 +51,6 @@ class BookingBatchJob:
             report = by_both.groupBy(place).agg(F.sum("checkin_count").alias("checkin_count"))
             (self.output / f"checkins_by_{place}").write(report)
 
-        write_clean_bookings(clean_bookings(bookings, totals), self.output / "clean_bookings")
-
     def report(self, spark: SparkSession, place: str) -> DataFrame:
         """The stored check-ins by 'city' or by 'country'."""
         stored = self.output / f"checkins_by_{place}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.joins import one_shard
+from staylens.operators.shards import one_shard
 from staylens.plans.booking_batch import BookingBatchJob
 from staylens.plans.stay_state import StayStateJob, StayStateSettings
 from staylens.plans.warehouse import profile_tables, set_up_warehouse

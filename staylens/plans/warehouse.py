@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staylens import schemas
 from staylens.hotels.register import load_hotel_lines
 from staylens.operators.rows import union_all
+from staylens.session import side_by_side
 from staylens.sources.catalog import Database
 from staylens.sources.files import Files
 from staylens.weather import storage
@@ -24,12 +25,13 @@ def set_up_warehouse(
     database.expose("booking", bookings, schemas.BOOKING)
     raw_weather = database.expose("weather", weather, schemas.WEATHER)
 
-    hotel = database.folder / "hotel"
-    load_hotel_lines(hotel_lines, hotel, database.folder / "hotel_rejected_lines")
+    hotel, by_date = database.folder / "hotel", database.folder / "weather_opt"
+    side_by_side(
+        database.spark,
+        lambda: load_hotel_lines(hotel_lines, hotel, database.folder / "hotel_rejected_lines"),
+        lambda: storage.overwrite_days(raw_weather, by_date),
+    )
     database.define("hotel", hotel, schemas.HOTEL)
-
-    by_date = database.folder / "weather_opt"
-    storage.overwrite_days(raw_weather, by_date)
     database.define("weather_opt", by_date, schemas.WEATHER_BY_DATE, storage.PARTITION)
 
 

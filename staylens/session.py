@@ -1,8 +1,11 @@
-"""Building a Spark session, and changing its settings for the length of one step."""
+"""Building a Spark session, changing its settings for one step, and overlapping steps."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -10,6 +13,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -31,13 +35,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
-def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of `settings` for which the session's owner has made no choice."""
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that adaptive execution cannot resize."""
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def required_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier ones back afterwards."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
@@ -52,8 +58,24 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a shuffle that adaptive execution cannot resize."""
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, except where the session's owner has made a choice."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that each uses the cores the others leave idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

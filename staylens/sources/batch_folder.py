@@ -16,12 +16,16 @@ class BatchFolder:
 
     Whether a batch is a snapshot of a whole result (use `latest`) or an addition to it (use
     `read`) is up to the writer. Readers see a batch only once it has been written completely.
+    Every task writes its own file, unless `max_files` asks for fewer files of a small result.
     """
 
-    def __init__(self, spark: SparkSession, files: Files, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, files: Files, schema: Schema, max_files: int | None = None
+    ):
         self.spark = spark
         self.files = files
         self.schema = schema
+        self.max_files = max_files
 
     def location(self, batch_id: int) -> Files:
         """Where a batch is stored."""
@@ -31,12 +35,13 @@ class BatchFolder:
         """Whether the batch is stored completely."""
         return paths.is_complete(self.spark, self.location(batch_id).path)
 
-    def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first. Only the newest ones can be unfinished."""
+    def batch_ids(self, up_to: int | None = None) -> list[int]:
+        """The stored batches, or those numbered `up_to` or lower, oldest first."""
         found = paths.numbered_entries(self.spark, self.files.path, f"{BATCH_ID}=")
+        # Batches are written in order, so only the newest ones can be unfinished.
         while found and not self.has(found[-1]):
             found.pop()
-        return found
+        return [batch_id for batch_id in found if up_to is None or batch_id <= up_to]
 
     def latest_id(self) -> int | None:
         """The number of the newest batch, if there is one."""
@@ -51,9 +56,11 @@ class BatchFolder:
         if self.has(batch_id):
             # A stream saves its state only when the batch is computed, even if it is a replay.
             rows.write.save(format="noop", mode="overwrite")
-        else:
-            target = self.location(batch_id)
-            rows.write.save(target.path, format=target.provider, mode="overwrite")
+            return
+        if self.max_files:
+            rows = rows.repartition(self.max_files)
+        target = self.location(batch_id)
+        rows.write.save(target.path, format=target.provider, mode="overwrite")
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -61,7 +68,7 @@ class BatchFolder:
 
     def latest(self, up_to: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one numbered `up_to` or lower."""
-        batch_ids = [found for found in self.batch_ids() if up_to is None or found <= up_to]
+        batch_ids = self.batch_ids(up_to)
         return self.batch(batch_ids[-1]) if batch_ids else no_rows(self.spark, self.schema)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

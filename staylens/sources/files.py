@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.session import left_unset, scoped_settings
+from staylens.session import preferred_settings, shuffle_width
 from staylens.sources import paths
 
 Schema = StructType | str
@@ -19,6 +19,16 @@ PROVIDERS = {
     "avro": "org.apache.spark.sql.avro.AvroFileFormat",
 }
 
+# Opening files costs more than a few small partitions do, so their tasks are not merged. And a task
+# that holds only a few partitions keeps a file open for each instead of sorting its rows.
+_PARTITIONED_WRITE = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+# With fewer shuffle partitions than this, several large partitions often land in the same one.
+_FEWEST_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Files:
@@ -51,7 +61,7 @@ class Files:
         # Spark would list each partition folder in a task of its own.
         listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        with scoped_settings(spark, left_unset(spark, listing)):
+        with preferred_settings(spark, listing):
             return reader.load(self.path, schema=schema)
 
     def stream(
@@ -83,10 +93,9 @@ class Files:
         over as many tasks as it needs.
         """
         spark = rows.sparkSession
-        # Opening files costs more than a few small partitions do, so don't merge their tasks.
-        parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-        with scoped_settings(spark, left_unset(spark, parallel)):
-            rows.hint("rebalance", *columns).write.save(
+        buckets = max(shuffle_width(spark), _FEWEST_BUCKETS)
+        with preferred_settings(spark, _PARTITIONED_WRITE):
+            rows.hint("rebalance", buckets, *columns).write.save(
                 self.path,
                 format=self.provider,
                 mode="overwrite",
@@ -109,8 +118,12 @@ def streamable_path(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
+def as_struct(schema: Schema) -> StructType:
+    """The schema as a type, however it is given."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(0).select(*nulls).limit(0)

@@ -1,6 +1,13 @@
-"""A table with one row per key that takes inserts, updates and deletes on plain files."""
+"""Tables on plain files that change with every batch of a stream.
 
-from collections.abc import Sequence
+Each batch stores only what it changes, and readers combine that with the last full copy. So a batch
+writes no more than its changes, a replayed batch changes nothing, and a failed one leaves the
+earlier table readable. A new full copy is written every `compact_every` batches. Older copies and
+changes are then history, which a retention rule on the storage may expire.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +16,39 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from staylens.operators.joins import null_safe_join
 from staylens.operators.rows import latest_per_key
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
-from staylens.sources.files import Files, Schema, no_rows
+from staylens.sources.files import Files, Schema, as_struct, no_rows
 
 _DELETED = "is_deleted"
 
 
-class KeyedTable:
-    """Each batch stores only the rows it changes, and readers lay them over the last full copy.
+class _ChangingTable(ABC):
+    def __init__(self, changes: BatchFolder, copies: BatchFolder, compact_every: int):
+        self._changes = changes
+        self._copies = copies
+        self._compact_every = compact_every
 
-    So the cost of a batch follows its changes and not the size of the table, a replayed batch
-    changes nothing, and a failed one leaves the earlier table readable. A new full copy is written
-    every `compact_every` batches. Older copies and changes are then history, which a retention
-    rule on the storage may expire.
-    """
+    @abstractmethod
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The current table, or the table as it was after batch `up_to`."""
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch has been applied."""
+        return self._changes.has(batch_id)
+
+    def _parts(self, up_to: int | None) -> tuple[int | None, list[int]]:
+        """The newest full copy, if any, and the batches applied after it."""
+        copy_id = max(self._copies.batch_ids(up_to), default=None)
+        applied = self._changes.batch_ids(up_to)
+        return copy_id, [found for found in applied if copy_id is None or found > copy_id]
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._changes.write(changes, batch_id)
+        if len(self._parts(batch_id)[1]) >= self._compact_every:
+            self._copies.write(self.read(batch_id), batch_id)
+
+
+class KeyedTable(_ChangingTable):
+    """One row per key, changed by inserts, updates and deletes."""
 
     def __init__(
         self,
@@ -32,28 +59,16 @@ class KeyedTable:
         compact_every: int = 16,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self.keys = list(keys)
-        self.compact_every = compact_every
         flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        self._changes = BatchFolder(spark, files / "changes", flagged)
-        self._copies = BatchFolder(spark, files / "copies", self.schema)
-
-    def has(self, batch_id: int) -> bool:
-        """Whether the batch has been applied."""
-        return self._changes.has(batch_id)
+        changes = BatchFolder(spark, files / "changes", flagged)
+        super().__init__(changes, BatchFolder(spark, files / "copies", schema), compact_every)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | bool = False) -> None:
         """Insert, update or delete `rows`, which hold each key once. Fits `foreachBatch`."""
         self._store(self._flagged(rows, delete_if), batch_id)
 
-    def accumulate(self, rows: DataFrame, batch_id: int, merge: Sequence[Column]) -> None:
-        """Fold partial aggregates into the stored ones; `merge` has an aggregate per value."""
-        if not self._is_first(batch_id):
-            stored = self.matching(rows.select(self.keys), up_to=batch_id - 1)
-            rows = stored.unionByName(rows).groupBy(self.keys).agg(*merge)
-        self.upsert(rows, batch_id)
-
     def replace(self, stale: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Upsert `rows` and delete the keys of `stale` that are not among them."""
         gone = null_safe_join(stale.select(self.keys), rows.select(self.keys), self.keys, "anti")
@@ -64,21 +79,9 @@ class KeyedTable:
         """The rows that one batch inserted or updated."""
         return self._live(self._changes.batch(batch_id))
 
-    def changed_keys(self, batch_id: int) -> DataFrame:
-        """The keys that one batch inserted, updated or deleted."""
-        return self._changes.batch(batch_id).select(self.keys)
-
-    def matching(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
-        """The rows of `read` that agree with a row of `wanted` in all of its columns."""
-        return null_safe_join(self.read(up_to), wanted, wanted.columns, "semi")
-
-    def groups_touched_by(self, batch_id: int, *columns: str) -> DataFrame:
-        """The rows, as they were after a batch, that share `columns` with a row it upserted."""
-        changed = self.upserted(batch_id)
-        if self._is_first(batch_id):
-            return changed
-        groups = changed.select(*columns).distinct().hint("rebalance")
-        return self.matching(groups, up_to=batch_id)
+    def changed(self, batch_id: int) -> DataFrame:
+        """The rows that one batch inserted, updated or deleted, as it named them."""
+        return self._changes.batch(batch_id).drop(_DELETED)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current table, or the table as it was after batch `up_to`."""
@@ -97,26 +100,57 @@ class KeyedTable:
             changes = latest_per_key(changes, self.keys, [BATCH_ID])
         return untouched.unionByName(self._live(changes))
 
-    def _is_first(self, batch_id: int) -> bool:
-        return self._parts(batch_id - 1) == (None, [])
+    def _flagged(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(deleted).eqNullSafe(True).alias(_DELETED))
 
-    def _parts(self, up_to: int | None) -> tuple[int | None, list[int]]:
-        """The newest full copy, if any, and the batches applied after it."""
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(_DELETED)).select(self.schema.names)
 
-        def visible(folder: BatchFolder) -> list[int]:
-            return [found for found in folder.batch_ids() if up_to is None or found <= up_to]
 
-        copy_id = max(visible(self._copies), default=None)
-        later = [found for found in visible(self._changes) if copy_id is None or found > copy_id]
-        return copy_id, later
+class SummaryTable(_ChangingTable):
+    """Aggregates per key, to which each batch adds its own without reading the stored ones.
 
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self._changes.write(changes, batch_id)
-        if len(self._parts(batch_id)[1]) >= self.compact_every:
-            self._copies.write(self.read(batch_id), batch_id)
+    `merge` names the value columns, each with the function that merges it, such as `F.sum`. All
+    other columns are the key.
+    """
 
-    def _flagged(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(deleted).alias(_DELETED))
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        schema: Schema,
+        merge: Mapping[str, Callable[[str], Column]],
+        compact_every: int = 16,
+    ):
+        self._keys = [name for name in as_struct(schema).names if name not in merge]
+        self._merge = merge
+        changes = BatchFolder(spark, files / "changes", schema)
+        super().__init__(changes, BatchFolder(spark, files / "copies", schema), compact_every)
 
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(_DELETED)).select(self.schema.names)
+    def add(self, summaries: DataFrame, batch_id: int) -> None:
+        """Add a batch's aggregates, which hold each key once. Fits `foreachBatch`."""
+        self._store(summaries, batch_id)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The current table, or the table as it was after batch `up_to`."""
+        return self._merged(self._unmerged(up_to))
+
+    def touched(self, batch_id: int, column: str) -> DataFrame:
+        """The distinct values of a key column in one batch."""
+        return self._changes.batch(batch_id).select(column).distinct().hint("rebalance")
+
+    def groups_touched_by(self, batch_id: int, column: str) -> DataFrame:
+        """The rows, as they were after a batch, that share a non-null `column` with one of its."""
+        if self._parts(batch_id) == (None, [batch_id]):
+            return self._changes.batch(batch_id)
+        touched = self.touched(batch_id, column)
+        return self._merged(self._unmerged(batch_id).join(touched, column, "semi"))
+
+    def _unmerged(self, up_to: int | None) -> DataFrame:
+        copy_id, change_ids = self._parts(up_to)
+        added = self._changes.read(change_ids).drop(BATCH_ID)
+        return added if copy_id is None else added.unionByName(self._copies.batch(copy_id))
+
+    def _merged(self, summaries: DataFrame) -> DataFrame:
+        merged = (function(name).alias(name) for name, function in self._merge.items())
+        return summaries.groupBy(self._keys).agg(*merged)

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from staylens.session import scoped_settings
+from staylens.session import required_settings
 from staylens.sources.files import Files
 
 
@@ -26,7 +26,7 @@ def check_schema(spark: SparkSession, files: Files, schema: str) -> None:
     first_rows = files.read(spark, schema, nested=True).limit(1)
     try:
         # At this cost per file no task is given a second one, which its limit would skip.
-        with scoped_settings(spark, {"spark.sql.files.openCostInBytes": split_size}):
+        with required_settings(spark, {"spark.sql.files.openCostInBytes": split_size}):
             first_rows.write.save(format="noop", mode="overwrite")
     except (PySparkException, Py4JJavaError) as failure:
         unreadable = re.search(r"while reading file (\S+?)\.?\s", str(failure))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens import schemas
+from staylens.functions.records import json_record, marked_json
 from staylens.operators.rows import with_computed
 from staylens.sources import paths
 from staylens.sources.batch_folder import BatchFolder
@@ -137,6 +138,12 @@ def encode_messages(rows: DataFrame, key: Column | None = None) -> DataFrame:
     )
 
 
+def with_record(messages: DataFrame, fields: str) -> DataFrame:
+    """Add `record`, a struct of `fields` (DDL); null unless the value is one whole JSON object."""
+    parsed = with_computed(messages, record=marked_json(F.col("msg_value"), fields))
+    return parsed.withColumn("record", json_record(F.col("record")))
+
+
 def decode_messages(messages: DataFrame, fields: str) -> DataFrame:
     """The inverse of `encode_messages`: the key as text, then `fields` (DDL) as columns."""
     parsed = with_computed(messages, record=F.from_json(F.col("msg_value").cast("string"), fields))

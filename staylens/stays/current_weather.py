@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens import schemas
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import CurrentHotels, hotel_events, latest_events
-from staylens.operators.joins import grid_join
+from staylens.operators.joins import fan_out_join
+from staylens.operators.shards import HotKeys
 from staylens.scratch import cached
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable
@@ -23,13 +24,14 @@ _CELL_DAY = ["geoHash", "weatherDate"]
 class CurrentHotelWeather:
     """Keeps `table` equal to the join of the current hotels with the current means above zero.
 
-    A batch works out only the pairs whose hotel or mean it has changed.
+    A batch works out only the pairs whose hotel or mean it has changed. The cell is part of the
+    table's key, so a hotel that moves loses its old rows and gets new ones in the same step.
     """
 
     def __init__(self, spark: SparkSession, folder: Files):
         self.hotels = CurrentHotels(spark, folder / "hotels")
         self.means = KeyedTable(spark, folder / "means", schemas.WEATHER_AVERAGE, _CELL_DAY)
-        self.table = KeyedTable(spark, folder / "hotel_days", HOTEL_DAY, ["idPk", "weatherDate"])
+        self.table = KeyedTable(spark, folder / "hotel_days", HOTEL_DAY, ["idPk", *_CELL_DAY])
 
     def follow(
         self, hotel_topic: DataFrame, weather_topic: DataFrame, runner: StreamRunner
@@ -45,23 +47,25 @@ class CurrentHotelWeather:
         is_hotel = F.col("id").isNotNull()
         with cached(changes):
             self.hotels.apply(changes.where(is_hotel), batch_id)
-            self.means.upsert(changes.where(~is_hotel), batch_id, delete_if=~is_warm())
-        self.table.replace(
-            stale=self._touched_pairs(batch_id, as_of=batch_id - 1),
-            rows=self._touched_pairs(batch_id, as_of=batch_id),
-            batch_id=batch_id,
-        )
+            self.means.upsert(changes.where(~is_hotel), batch_id)
+        is_gone = F.col("has_left") | ~is_warm()
+        self.table.upsert(self._changed_pairs(batch_id), batch_id, delete_if=is_gone)
 
-    def _touched_pairs(self, batch_id: int, as_of: int) -> DataFrame:
-        """The rows of the join after batch `as_of` whose hotel or mean `batch_id` changes."""
-        hotels, means = self.hotels.table.read(as_of), self.means.read(as_of)
-        changed_ids = self.hotels.table.changed_keys(batch_id)
-        changed_means = means.join(self.means.changed_keys(batch_id), _CELL_DAY, "semi")
-        by_hotel = _pairs(hotels.join(changed_ids, "id", "semi"), means)
-        by_mean = _pairs(hotels.join(changed_ids, "id", "anti"), changed_means)
+    def _changed_pairs(self, batch_id: int) -> DataFrame:
+        """Changed hotels with all means of their old and new cell, and others with changed means."""
+        before = _listed(self.hotels.table.read(batch_id - 1))
+        updated = _listed(self.hotels.table.upserted(batch_id))
+        changed = _listed(self.hotels.table.changed(batch_id))
+        unchanged = before.join(changed, "idPk", "anti")
+        departed = before.join(changed, "idPk", "semi").join(updated, ["idPk", "geoHash"], "anti")
+        moving = updated.unionByName(departed.withColumn("has_left", F.lit(True)))
+
+        hot_cells = HotKeys.measure(before.unionByName(updated), "geoHash")
+        by_hotel = fan_out_join(moving, self.means.read(batch_id), hot_cells, ["idPk"])
+        by_mean = fan_out_join(unchanged, self.means.upserted(batch_id), hot_cells, ["idPk"])
         return by_hotel.unionByName(by_mean)
 
 
-def _pairs(hotels: DataFrame, means: DataFrame) -> DataFrame:
+def _listed(hotels: DataFrame) -> DataFrame:
     named = hotels.select(F.col("id").alias("idPk"), "name", "geoHash")
-    return grid_join(named, means, "geoHash", ["idPk"], ["weatherDate"])
+    return named.withColumn("has_left", F.lit(False))

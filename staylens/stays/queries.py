@@ -11,12 +11,14 @@ from staylens import schemas
 from staylens.bookings.clean import clean_bookings, stream_clean_bookings, write_clean_bookings
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import hotel_messages
-from staylens.operators.joins import one_shard
+from staylens.operators.shards import HotKeys, one_shard
+from staylens.session import side_by_side
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.tables import Tables
-from staylens.sources.topics import MessageTable
+from staylens.sources.topics import MESSAGE_ORDER, MessageTable
 from staylens.stays import enrichment, mix, state, temperature
+from staylens.stays.backfill import Backfill
 from staylens.stays.current_weather import CurrentHotelWeather
 from staylens.stays.recent_weather import EndSignal, means_after_messages
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
@@ -29,66 +31,48 @@ from staylens.weather.series import daily_weather
 _STAY = ["id", "hotel_id", "srch_ci", "srch_co"]
 
 
-class _Backfill:
-    """The outputs of the earlier stages, each computed as a batch."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.tables = Tables(spark, data_dir)
-        self.work = Workspace.temporary(spark)
-
-    def stored_as_stream(self, rows: DataFrame, name: str, schema: str) -> DataFrame:
-        (self.work / name).write(rows)
-        return (self.work / name).stream(self.spark, schema)
-
-    def averages(self) -> DataFrame:
-        return warm_means(self.tables.messages("weather_topic"))
-
-    def published_averages(self) -> DataFrame:
-        topic = MessageTable(self.work / "weather_averages")
-        topic.publish(encode_averages(self.averages()))
-        return decode_averages(topic.stream(self.spark))
-
-    def clean(self) -> DataFrame:
-        return clean_bookings(self.tables.read("bookings"))
-
-    def clean_folder(self, clean: DataFrame) -> Files:
-        write_clean_bookings(clean, self.work / "clean_bookings")
-        return self.work / "clean_bookings"
+def _backfill(spark: SparkSession, data_dir: str) -> Backfill:
+    tables = Tables(spark, data_dir)
+    return Backfill(
+        tables.read("bookings"), tables.messages("hotel_topic"), tables.messages("weather_topic")
+    )
 
-    def hotel_weather(self) -> DataFrame:
-        return enrichment.hotel_weather(self.tables.messages("hotel_topic"), self.averages())
 
-    def booking_weather(self, clean: DataFrame) -> DataFrame:
-        return enrichment.booking_weather(clean, self.hotel_weather())
+def _stored_as_stream(rows: DataFrame, folder: Files, schema: str) -> DataFrame:
+    folder.write(rows)
+    return folder.stream(rows.sparkSession, schema)
 
-    def initial_state(self, clean: DataFrame, base_year: int) -> DataFrame:
-        snapshots = BatchFolder(self.spark, self.work / "initial_state", schemas.INITIAL_STATE)
-        snapshots.write(state.initial_state(self.booking_weather(clean), base_year), 0)
-        return snapshots.latest()
 
-    def state_bookings(self, base_year: int, next_year: int) -> DataFrame:
-        clean = self.clean()
-        later = clean.where(F.col("date_year") == next_year)
-        return state.state_bookings(later, self.initial_state(clean, base_year))
+def _join_inputs(tables: Tables, work: Workspace, name: str) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The hotel topic and the published final means as streams, and the join's hot cells."""
+    spark, averages = tables.spark, MessageTable(work / "weather_averages")
+    _, hot_cells = side_by_side(
+        spark,
+        lambda: averages.publish(encode_averages(warm_means(tables.messages("weather_topic")))),
+        lambda: enrichment.pinned_hot_cells(tables.messages("hotel_topic"), work.runner(name)),
+    )
+    hotel_topic = tables.topic("hotel_topic").stream(spark)
+    return hotel_topic, decode_averages(averages.stream(spark)), hot_cells
 
 
 def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel stream joined with the stream of final daily means on their geohash."""
-    earlier = _Backfill(spark, data_dir)
-    hotels = earlier.tables.topic("hotel_topic").stream(spark)
-    pairs = enrichment.hotel_weather(hotels, earlier.published_averages())
-    stored = appended_rows(pairs, earlier.work, "hotel_weather")
-    return stored.drop(*schemas.field_names(schemas.MESSAGE_ORDER))
+    work = Workspace.temporary(spark)
+    hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "hotel_weather")
+    pairs = enrichment.hotel_weather(enrichment.located_hotels(hotel_topic), averages, hot_cells)
+    return appended_rows(pairs, work, "hotel_weather").drop(*MESSAGE_ORDER)
 
 
 def booking_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean bookings with their hotel and its mean temperature on the check-in day."""
-    earlier = _Backfill(spark, data_dir)
-    bookings = stream_clean_bookings(spark, earlier.clean_folder(earlier.clean()))
-    hotel_days = (earlier.work / "hotel_weather").write(earlier.hotel_weather())
-    enriched = enrichment.booking_weather(bookings, hotel_days)
-    return appended_rows(enriched, earlier.work, "booking_weather")
+    earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
+    _, hotel_days = side_by_side(
+        spark,
+        lambda: write_clean_bookings(clean_bookings(earlier.bookings), work / "clean_bookings"),
+        lambda: (work / "hotel_weather").write(earlier.hotel_weather()),
+    )
+    bookings = stream_clean_bookings(spark, work / "clean_bookings")
+    return appended_rows(enrichment.booking_weather(bookings, hotel_days), work, "booking_weather")
 
 
 def booking_weather_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,61 +89,63 @@ def initial_stay_state_stream(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
 ) -> DataFrame:
     """Each hotel's base-year stay counts, from the stream of weather-enriched bookings."""
-    earlier = _Backfill(spark, data_dir)
-    enriched = earlier.stored_as_stream(
-        earlier.booking_weather(earlier.clean()), "booking_weather", schemas.BOOKING_WEATHER
-    )
-    return latest_snapshot(state.initial_state(enriched, base_year), earlier.work, "initial_state")
+    work = Workspace.temporary(spark)
+    rows = _backfill(spark, data_dir).booking_weather(base_year)
+    enriched = _stored_as_stream(rows, work / "booking_weather", schemas.BOOKING_WEATHER)
+    return latest_snapshot(state.initial_state(enriched, base_year), work, "initial_state")
 
 
 def state_bookings_stream(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The next year's streamed bookings, each beside its hotel's base-year state."""
-    earlier = _Backfill(spark, data_dir)
-    clean = earlier.clean()
-    bookings = stream_clean_bookings(spark, earlier.clean_folder(clean), next_year)
-    rows = state.state_bookings(bookings, earlier.initial_state(clean, base_year))
-    return appended_rows(rows, earlier.work, "state_bookings")
-
-
-def _state_booking_stream(earlier: _Backfill, base_year: int, next_year: int) -> DataFrame:
-    rows = earlier.state_bookings(base_year, next_year)
-    return earlier.stored_as_stream(rows, "state_bookings", schemas.STATE_BOOKING)
+    earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
+    snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
+    side_by_side(
+        spark,
+        lambda: write_clean_bookings(clean_bookings(earlier.bookings), work / "clean_bookings"),
+        lambda: snapshots.write(earlier.initial_state(base_year), 0),
+    )
+    bookings = stream_clean_bookings(spark, work / "clean_bookings", next_year)
+    return appended_rows(state.state_bookings(bookings, snapshots.latest()), work, "state_bookings")
 
 
 def final_stay_state_stream(
-    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    base_year: int = BASE_YEAR,
+    next_year: int = NEXT_YEAR,
+    clock_window: str | None = None,
 ) -> DataFrame:
     """Each hotel's base-year stay counts with the next year's streamed bookings merged in."""
-    earlier = _Backfill(spark, data_dir)
-    merged = state.final_state(_state_booking_stream(earlier, base_year, next_year))
-    return latest_snapshot(merged, earlier.work, "final_state")
+    work = Workspace.temporary(spark)
+    rows = _backfill(spark, data_dir).state_bookings(base_year, next_year)
+    stream = _stored_as_stream(rows, work / "state_bookings", schemas.STATE_BOOKING)
+    return latest_snapshot(state.final_state(stream, clock_window), work, "final_state")
 
 
 def final_stay_state_clock_window_stream(
     spark: SparkSession, data_dir: str, window: str = "2 minutes"
 ) -> DataFrame:
     """The final stay state per window of processing time, to watch a running stream."""
-    earlier = _Backfill(spark, data_dir)
-    merged = state.final_state(_state_booking_stream(earlier, BASE_YEAR, NEXT_YEAR), window)
-    return latest_snapshot(merged, earlier.work, "final_state")
+    return final_stay_state_stream(spark, data_dir, clock_window=window)
 
 
 def final_stay_state_backfill(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The final stay state straight from the raw inputs as a batch, to rebuild or audit it."""
-    return state.final_state(_Backfill(spark, data_dir).state_bookings(base_year, next_year))
+    return state.final_state(_backfill(spark, data_dir).state_bookings(base_year, next_year))
 
 
 def result_state_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots that the final state leaves when it is fed one check-in quarter at a time."""
-    earlier = _Backfill(spark, data_dir)
-    replay = Replay(earlier.state_bookings(BASE_YEAR, NEXT_YEAR), F.quarter(real_date("srch_ci")))
-    snapshots = BatchFolder(spark, earlier.work / "final_state", schemas.FINAL_STATE)
+    work = Workspace.temporary(spark)
+    rows = _backfill(spark, data_dir).state_bookings(BASE_YEAR, NEXT_YEAR)
+    replay = Replay(rows, F.quarter(real_date("srch_ci")))
+    snapshots = BatchFolder(spark, work / "final_state", schemas.FINAL_STATE)
     merged = state.final_state(replay.stream())
-    replay.run(lambda: earlier.work.runner("final_state").on_all_rows(merged, snapshots.write))
+    replay.run(lambda: work.runner("final_state").on_all_rows(merged, snapshots.write))
     quarter = F.get(F.lit(replay.delivered), F.col(BATCH_ID)).cast("int")
     return state.saved_states(snapshots).select(
         quarter.alias("snapshot_no"), "is_latest", *schemas.field_names(schemas.FINAL_STATE)
@@ -182,12 +168,12 @@ def stay_counts_clock_window_stream(
 
 def hotel_weather_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hotel message with the means of the 30 days after it, once both streams have ended."""
-    earlier = _Backfill(spark, data_dir)
-    hotels = earlier.tables.topic("hotel_topic").stream(spark)
-    end = EndSignal(spark, earlier.work / "end_signal")
-    pairs = means_after_messages(hotels, earlier.published_averages(), end)
+    work = Workspace.temporary(spark)
+    hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "recent_weather")
+    end = EndSignal(spark, work / "end_signal")
+    pairs = means_after_messages(hotel_topic, averages, hot_cells, end)
     end.send()
-    return appended_rows(pairs, earlier.work, "recent_weather")
+    return appended_rows(pairs, work, "recent_weather")
 
 
 def hotel_weather_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -197,10 +183,8 @@ def hotel_weather_upsert_stream(spark: SparkSession, data_dir: str, batches: int
     hotels = Replay(tables.read("hotel_topic"), delivery)
     weather = Replay(tables.messages("weather_topic"), delivery)
     current = CurrentHotelWeather(spark, work / "current")
-    replay_together(
-        [hotels, weather],
-        lambda: current.follow(hotels.stream(), weather.stream(), work.runner("current")),
-    )
+    streams = hotels.stream(), weather.stream()
+    replay_together([hotels, weather], lambda: current.follow(*streams, work.runner("current")))
     return current.table.read()
 
 

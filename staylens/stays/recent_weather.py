@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import SECONDS_PER_DAY, real_date, utc_midnight
 from staylens.hotels.messages import hotel_messages
-from staylens.operators.joins import every_shard, one_shard
 from staylens.operators.rows import with_computed
+from staylens.operators.shards import SHARD, HotKeys
 from staylens.sources import paths
 from staylens.sources.files import Files
 
 _MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
+_REACHES_PER_PERIOD = 8
 
 # A stream's first watermark is 1970, and would drop anything before it as late. So the join runs
 # on a clock that is some 2000 years ahead. The end of the streams is later than any date on it.
@@ -54,16 +55,16 @@ def _clock(micros: Column) -> Column:
 def means_after_messages(
     hotel_topic: DataFrame,
     averages: DataFrame,
+    hot_cells: HotKeys,
     end: EndSignal,
     days: int = 30,
     lateness: str = "30 days",
-    shards: int = 2,
 ) -> DataFrame:
     """Join two streams: each hotel message with its cell's means of the next `days` days.
 
     A mean's time is its date's UTC midnight. A message without any match gives one row with nulls.
     Rows leave the state once both streams are `lateness` past the last time that they could match.
-    A cell's messages are dealt to `shards` tasks; keep that number for the life of a checkpoint.
+    A `period` in the join key keeps a mean in a long backlog from meeting messages of other years.
     """
     messages = hotel_messages(hotel_topic).select(
         "msg_partition",
@@ -75,21 +76,27 @@ def means_after_messages(
     dated = with_computed(averages, micros=F.unix_micros(utc_midnight(real_date("weatherDate"))))
     means = dated.select("geoHash", "weatherDate", "averageTemperature", "micros").dropna()
 
-    sent = end.watermarked(messages, lateness).withColumn("shard", one_shard(shards, "msg_offset"))
-    mean = end.watermarked(means, lateness).withColumn("shard", every_shard(shards))
-    delay = F.col("mean.micros") - F.col("sent.micros")
+    reach, micros = days * _MICROS_PER_DAY, F.col("micros")
+
+    def period(time: Column) -> Column:
+        return F.floor(time / (_REACHES_PER_PERIOD * reach))
+
+    # Messages without a cell match nothing, so they are spread over all tasks.
+    sent_in = F.when(F.col("geoHash").isNull(), F.col("msg_offset")).otherwise(period(micros))
+    looks_back_to = F.explode(F.sequence(period(micros - reach), period(micros)))
+    sent = hot_cells.deal(end.watermarked(messages, lateness), "msg_partition", "msg_offset")
+    mean = hot_cells.copy(end.watermarked(means, lateness))
     matches = [
-        F.col("sent.geoHash") == F.col("mean.geoHash"),
-        F.col("sent.shard") == F.col("mean.shard"),
-        delay < days * _MICROS_PER_DAY,
+        *(F.col(f"sent.{key}") == F.col(f"mean.{key}") for key in ("geoHash", SHARD, "period")),
+        F.col("mean.micros") - F.col("sent.micros") < reach,
         # Spark derives the life of state rows from these. Its days follow the session's time zone.
         F.col("mean.clock") >= F.col("sent.clock"),
         F.col("mean.clock") < F.col("sent.clock") + F.expr(f"INTERVAL {days + 1} DAYS"),
     ]
+    message = ["msg_partition", "msg_offset", "idPk", "sent.geoHash"]
     return (
-        sent.alias("sent")
-        .join(mean.alias("mean"), matches, "left")
-        .select(
-            "msg_partition", "msg_offset", "idPk", "sent.geoHash", "weatherDate", "averageTemperature"
-        )
+        sent.withColumn("period", sent_in)
+        .alias("sent")
+        .join(mean.withColumn("period", looks_back_to).alias("mean"), matches, "left")
+        .select(*message, "weatherDate", "averageTemperature")
     )

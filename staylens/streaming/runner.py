@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staylens.session import left_unset, scoped_settings, shuffle_width
+from staylens.session import preferred_settings, shuffle_width
 from staylens.sources import paths
 from staylens.sources.files import Files
 
@@ -47,6 +47,13 @@ class StreamRunner:
         """How many batches the stream has finished, over all its starts."""
         return max(paths.numbered_entries(spark, f"{self.checkpoint}/commits"), default=-1) + 1
 
+    def pin(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` as they were at the first start, for whatever the stream's state is laid out by."""
+        spark, kept = rows.sparkSession, Files(f"{self.checkpoint}/pinned/{name}")
+        if paths.is_complete(spark, kept.path):
+            return kept.read(spark, rows.schema)
+        return kept.write(rows)
+
     def append(self, rows: DataFrame, target: Files) -> StreamingQuery:
         """Add every row to a folder, exactly once."""
         writer = rows.writeStream.format(target.provider).option("path", target.path)
@@ -81,5 +88,5 @@ class StreamRunner:
             settings |= _LOCAL_CHECKPOINTS
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream takes its own copy of the session's settings when it starts.
-        with scoped_settings(spark, left_unset(spark, settings)):
+        with preferred_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staylens.functions.geo import cell_of, is_position, neighbour_cells
 from staylens.functions.numbers import snap_to_zero
 from staylens.hotels.groups import hotel_positions
-from staylens.operators.joins import grid_join, lookup
+from staylens.operators.joins import fan_out_join, lookup
 from staylens.operators.rows import union_all
+from staylens.operators.shards import HotKeys
 from staylens.operators.spatial import nearest_within
 from staylens.scratch import materialize
 from staylens.weather.series import cell_name
@@ -25,7 +26,8 @@ def hotel_cells(hotels: DataFrame, *columns: str) -> DataFrame:
 
 def daily_weather_per_hotel(hotels: DataFrame, daily: DataFrame) -> DataFrame:
     """Each hotel with every day of its cell's daily weather."""
-    paired = grid_join(hotel_cells(hotels), daily, "cell", ["hotel_id"], ["weather_date"])
+    cells = hotel_cells(hotels)
+    paired = fan_out_join(cells, daily, HotKeys.measure(cells, "cell"), ["hotel_id"])
     return paired.select("hotel_id", "weather_date", "readings", "mean_c", "min_c", "max_c")
 
 

@@ -11,12 +11,11 @@ from staylens import schemas
 from staylens.functions.dates import real_date
 from staylens.functions.geo import cell_of, geohash, is_position
 from staylens.functions.numbers import above_zero, decimal_number, finite
-from staylens.functions.records import json_number, json_record
 from staylens.operators.rows import with_computed
 from staylens.scratch import cached
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
-from staylens.sources.topics import Topic, decode_messages, encode_messages
+from staylens.sources.topics import Topic, decode_messages, encode_messages, with_record
 from staylens.streaming.runner import StreamRunner
 
 READING = """
@@ -36,11 +35,10 @@ def _temperature(text: Column) -> Column:
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Rows of `QUARANTINED_READING`, whose `status` is the first thing wrong with them, or 'ok'."""
     record = F.col("record")
-    fields = f"lng variant, lat variant, {_MEASUREMENT}"
     typed = with_computed(
-        with_computed(messages, record=json_record(F.col("msg_value"), fields)),
-        lng=json_number(record["lng"]),
-        lat=json_number(record["lat"]),
+        with_record(messages, f"lng double, lat double, {_MEASUREMENT}"),
+        lng=finite(record["lng"]),
+        lat=finite(record["lat"]),
         weather_date=record["weather_date"],
         geoHash=record["geoHash"],
         temperature=_temperature(record["temperature"]),
@@ -72,7 +70,7 @@ def start_decoding(
 def daily_means(messages: DataFrame) -> DataFrame:
     """The mean temperature per geohash and date, both as the unchecked text that was sent."""
     record = F.col("record")
-    parsed = with_computed(messages, record=json_record(F.col("msg_value"), _MEASUREMENT))
+    parsed = with_record(messages, _MEASUREMENT)
     return (
         with_computed(parsed, temperature=_temperature(record["temperature"]))
         .where(F.col("temperature").isNotNull())

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import time_slot
-from staylens.functions.records import json_record
 from staylens.scratch import cached
 from staylens.sources.batch_folder import BatchFolder
+from staylens.sources.topics import with_record
 from staylens.streaming.runner import StreamRunner
 
 ALERT = "geoHash string, silent_from timestamp, heard_again timestamp"
@@ -19,10 +19,10 @@ def heard_spans(messages: DataFrame, hours: int) -> DataFrame:
     No silence of more than `hours` fits inside such a slot, so these two times are all that has to
     be kept of its messages. Messages without a cell fall under null and only tell the time.
     """
-    cell = json_record(F.col("msg_value"), "geoHash string")["geoHash"]
-    slot = time_slot(F.col("msg_time"), hours * 3600)
-    return messages.groupBy(cell.alias("geoHash"), slot.alias("slot")).agg(
-        F.min("msg_time").alias("first_heard"), F.max("msg_time").alias("last_heard")
+    return (
+        with_record(messages, "geoHash string")
+        .groupBy("record.geoHash", time_slot(F.col("msg_time"), hours * 3600).alias("slot"))
+        .agg(F.min("msg_time").alias("first_heard"), F.max("msg_time").alias("last_heard"))
     )
 
 
