@@ -21,9 +21,8 @@ def lead_time_profile(bookings: DataFrame, percents: Sequence[int] = (50, 90, 99
     """
     days, count = F.col("lead_days"), F.col("count")
     dated = with_check_in(with_booked_at(bookings.where(F.col("hotel_id").isNotNull())))
-    histogram = (
-        dated.withColumn("lead_days", lead_days()).where(days >= 0).groupBy("hotel_id", days).count()
-    )
+    ahead = dated.withColumn("lead_days", lead_days()).where(days >= 0)
+    histogram = ahead.groupBy("hotel_id", days).count()
     hotel = Window.partitionBy("hotel_id")
     ranked = histogram.withColumns(
         {"reached": F.sum(count).over(hotel.orderBy(days)), "total": F.sum(count).over(hotel)}

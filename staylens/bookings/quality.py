@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from staylens.bookings.dates import is_checkin, with_booked_at, with_stay_dates
 from staylens.functions.stays import is_sound
+from staylens.operators.rows import union_all
 from staylens.sources.files import Files
 
 OK = "ok"
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
 
 
 def latest_versions(bookings: DataFrame) -> DataFrame:
@@ -51,13 +54,12 @@ def validate(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return with_stay_dates(joined).select(*bookings.columns, status.alias("status"))
 
 
-def store_validated(
-    validated: DataFrame, accepted: Files, quarantine: Files, report: Files
-) -> DataFrame:
-    """Write sound and failed bookings apart, and the rows per status. Returns all stored rows."""
-    is_ok = F.col("status") == OK
-    sound = accepted.write(validated.where(is_ok).drop("status"))
-    failed = quarantine.write(validated.where(~is_ok))
-    stored = sound.withColumn("status", F.lit(OK)).unionByName(failed)
+def store_validated(validated: DataFrame, folder: Files, report: Files) -> DataFrame:
+    """Sort the bookings into the folder's `ACCEPTED` and `QUARANTINE` tables, in one pass.
+
+    Writes the number of rows per status to `report`, and returns the stored rows of both tables.
+    """
+    table = F.when(F.col("status") == OK, ACCEPTED).otherwise(QUARANTINE)
+    stored = union_all(folder.write_split(validated, table, [ACCEPTED, QUARANTINE]))
     report.write(stored.groupBy("status").agg(F.count("*").alias("row_count")))
     return stored

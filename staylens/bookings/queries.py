@@ -67,18 +67,25 @@ def top_hotels_per_city(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
     return checkins.busiest_per_city(counts, tables.read("hotels"), top)
 
 
-def clean_bookings_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bookings_write(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+) -> DataFrame:
     """Bookings with their hotel's idle days, written by check-in month and read back."""
-    folder = Workspace.temporary(spark) / "clean_bookings"
+    folder = Workspace.temporary(spark, file_format) / "clean_bookings"
     bookings = Tables(spark, data_dir).read("bookings")
     clean.write_clean_bookings(clean.clean_bookings(bookings), folder)
     return clean.read_clean_bookings(spark, folder)
 
 
+def clean_bookings_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bookings written as Avro files, for readers that want rows, and read back."""
+    return clean_bookings_write(spark, data_dir, "avro")
+
+
 def clean_bookings_increment(
     spark: SparkSession, data_dir: str, new_from: str = "2017-10-01"
 ) -> DataFrame:
-    """Store the older bookings, fold in those booked from `new_from` on, and report their hotels."""
+    """Store the older bookings, fold in those made from `new_from` on, and report their hotels."""
     bookings = Tables(spark, data_dir).read("bookings")
     is_new = (F.col("date_time") >= new_from) & real_time("date_time").isNotNull()
     older = bookings.where(~is_new)
@@ -98,9 +105,7 @@ def booking_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking with its status, after sorting them into accepted and quarantined."""
     tables, work = Tables(spark, data_dir), Workspace.temporary(spark)
     validated = quality.validate(tables.read("bookings"), tables.read("hotels"))
-    stored = quality.store_validated(
-        validated, work / "accepted", work / "quarantine", work / "status_counts"
-    )
+    stored = quality.store_validated(validated, work / "bookings", work / "status_counts")
     return stored.select("id", "hotel_id", "srch_ci", "srch_co", "status")
 
 
@@ -151,7 +156,9 @@ def hotel_idle_days_stream(spark: SparkSession, data_dir: str, batches: int = 3)
 def country_checkins_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check-ins booked per country in each sliding week."""
     tables = Tables(spark, data_dir)
-    weeks = streams.sliding_country_checkins(tables.stream("bookings"), tables.read("hotels"))
+    weeks = streams.sliding_country_checkins(
+        tables.stream("bookings"), tables.read("hotels"), backlog=tables.read("bookings")
+    )
     return upserted_rows(weeks, ["window_start", "country"], Workspace.temporary(spark), "weeks")
 
 

@@ -12,6 +12,8 @@ from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.streaming.runner import StreamRunner
 
+_COUNTER = "hotel_id bigint, estimate bigint, total bigint"
+
 
 def start_deduplication(
     bookings: DataFrame, target: BatchFolder, runner: StreamRunner
@@ -35,13 +37,21 @@ def start_deduplication(
 
 
 def sliding_country_checkins(
-    bookings: DataFrame, hotels: DataFrame, length: str = "7 days", step: str = "1 day"
+    bookings: DataFrame,
+    hotels: DataFrame,
+    backlog: DataFrame | None = None,
+    length: str = "7 days",
+    step: str = "1 day",
 ) -> DataFrame:
-    """Check-ins per hotel country in sliding windows of booking time. No booking is too late."""
+    """Check-ins per hotel country in sliding windows of booking time. No booking is too late.
+
+    `backlog` is a batch of the bookings so far. It is read only if the register is too large to
+    broadcast, to find the hotels whose bookings need more than one task.
+    """
     checkins = timed_bookings(bookings.where(is_checkin())).select("hotel_id", "booked_at")
     countries = hotels.select(F.col("id").alias("hotel_id"), "country")
     return (
-        stream_lookup(checkins, countries, "hotel_id")
+        stream_lookup(checkins, countries, "hotel_id", backlog)
         .groupBy(F.window("booked_at", length, step), "country")
         .agg(F.count("*").alias("checkin_count"))
         .select(
@@ -63,7 +73,7 @@ class HeavyHotels:
     def __init__(self, spark: SparkSession, folder: Files, share: float = 0.001):
         self.share = share
         self.counters = int(2 / share) + 1
-        self.summaries = BatchFolder(spark, folder, "hotel_id bigint, estimate bigint, total bigint")
+        self.summaries = BatchFolder(spark, folder, _COUNTER)
 
     def add(self, bookings: DataFrame, batch_id: int) -> None:
         """Take in a numbered batch of bookings, once. Fits `foreachBatch`."""

@@ -33,11 +33,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def booking_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write idle days, check-ins by city and country, and the clean bookings."""
-    job = BookingBatchJob(
-        Files(args.bookings, args.bookings_format),
-        open_topic(args.hotel_topic),
-        Files(args.output, args.format),
-    )
+    output = Files(args.output, args.format)
+    job = BookingBatchJob(_booking_files(args), open_topic(args.hotel_topic), output)
     job.run(spark)
     for place in PLACES:
         job.report(spark, place).orderBy("checkin_count", ascending=False).show(args.rows)
@@ -46,12 +43,8 @@ def booking_batch(spark: SparkSession, args: argparse.Namespace) -> None:
 def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up named tables for hotels, bookings, weather and weather by date."""
     database = Database(spark, args.database, args.location)
-    set_up_warehouse(
-        database,
-        read_lines(spark, args.hotel_csv),
-        Files(args.bookings, args.bookings_format),
-        Files(args.weather),
-    )
+    hotel_lines = read_lines(spark, args.hotel_csv)
+    set_up_warehouse(database, hotel_lines, _booking_files(args), Files(args.weather))
     profile_tables(database).show(args.rows)
 
 
@@ -76,7 +69,7 @@ def weather_averages(spark: SparkSession, args: argparse.Namespace) -> None:
 def stay_state(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the stages from raw bookings and topics to the final stay state."""
     settings = StayStateSettings(
-        bookings=Files(args.bookings, args.bookings_format),
+        bookings=_booking_files(args),
         hotel_topic=open_topic(args.hotel_topic),
         weather_topic=open_topic(args.weather_topic),
         workspace=Workspace(Files(args.output, args.format), args.checkpoints),
@@ -92,7 +85,7 @@ def final_state(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of state-and-booking rows and save snapshots of the final stay state."""
     rows = Files(args.state_bookings, args.format).stream(spark, schemas.STATE_BOOKING)
     merged = state.final_state(rows, args.clock_window)
-    snapshots = BatchFolder(spark, Files(args.output, args.format), merged.schema)
+    snapshots = BatchFolder(spark, Files(args.output, args.format), merged.schema, args.max_files)
     _runner(args).on_all_rows(merged, snapshots.write).awaitTermination()
 
 
@@ -118,6 +111,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows)
 
 
+def _booking_files(args: argparse.Namespace) -> Files:
+    return Files(args.bookings, args.bookings_format, args.bookings_schema)
+
+
 def _runner(args: argparse.Namespace) -> StreamRunner:
     return StreamRunner(args.checkpoint, args.interval)
 
@@ -135,6 +132,7 @@ _OPTIONS = {
     "--base-year": {"type": int, "default": state.BASE_YEAR, "help": "year of the initial state"},
     "--bookings": _required("folder or pattern of booking files"),
     "--bookings-format": {"choices": PROVIDERS, "default": "parquet", "help": "their format"},
+    "--bookings-schema": {"help": "an .avsc file through which Avro bookings are read"},
     "--checkpoint": _required("folder for the stream's checkpoint"),
     "--checkpoints": _required("folder for the checkpoints of all stages"),
     "--clock-window": {"help": "count per window of processing time, such as '2 minutes'"},
@@ -149,6 +147,7 @@ _OPTIONS = {
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--lines": _required("socket://host:port, or a folder of text files"),
     "--location": _required("folder of the warehouse"),
+    "--max-files": {"type": int, "help": "files per snapshot, for a small result"},
     "--next-year": {"type": int, "default": state.NEXT_YEAR, "help": "year that is merged in"},
     "--output": _required("folder for the results"),
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
@@ -160,20 +159,23 @@ _OPTIONS = {
     "--weather-topic": _required("topic of weather readings"),
 }
 
+_BOOKINGS = "--bookings --bookings-format --bookings-schema"
+_STREAM = "--checkpoint --interval"
+
 # Each command with its options. Brackets make optional what other commands require.
 _COMMANDS: dict[Command, str] = {
-    booking_batch: "--bookings --bookings-format --hotel-topic --output --format --rows",
-    warehouse: "--hotel-csv --bookings --bookings-format --weather --location --database --rows",
+    booking_batch: f"{_BOOKINGS} --hotel-topic --output --format --rows",
+    warehouse: f"--hotel-csv {_BOOKINGS} --weather --location --database --rows",
     publish_weather_day: "--weather --day --topic",
     publish_hotels: "--hotels --size --topic",
-    weather_averages: "--weather-topic --averages-topic --checkpoint --interval",
+    weather_averages: f"--weather-topic --averages-topic {_STREAM}",
     stay_state: (
-        "--bookings --bookings-format --hotel-topic --weather-topic --output --format "
+        f"{_BOOKINGS} --hotel-topic --weather-topic --output --format "
         "--checkpoints --base-year --next-year --last-stage"
     ),
-    final_state: "--state-bookings --output --format --checkpoint --interval --clock-window",
+    final_state: f"--state-bookings --output --format --max-files {_STREAM} --clock-window",
     show_state: "--snapshots --format --rows",
-    tick_totals: "--lines [--output] --checkpoint --interval",
+    tick_totals: f"--lines [--output] {_STREAM}",
     query: "--data [--output] --format --rows",
 }
 

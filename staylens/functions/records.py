@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.numbers import decimal_number
-
 # The dialect of delivered CSV files: comma, double quote, and backslash as escape inside quotes.
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
 

@@ -12,7 +12,7 @@ from staylens.sources.topics import MESSAGE_ORDER
 
 
 def version_history(events: DataFrame) -> DataFrame:
-    """One row per version of a hotel, valid from its message until the next change or withdrawal."""
+    """One row per version of a hotel, valid until the next change or withdrawal."""
     details = F.col("details")
     sliced = even_slices(events, ["id"], MESSAGE_ORDER)
     compared = with_preceding(sliced, ["id"], MESSAGE_ORDER, "before", last_of(F.struct(details)))

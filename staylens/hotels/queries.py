@@ -34,7 +34,7 @@ def publish_hotel_sample(spark: SparkSession, data_dir: str, size: int = 100) ->
 
 
 def hotel_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the hotel topic as typed columns, with a status that says if it is usable."""
+    """Every hotel message as typed columns, with a status that says if it is usable."""
     decoded = messages.decode_hotels(Tables(spark, data_dir).messages("hotel_topic"))
     return decoded.select("msg_partition", "msg_offset", "status", "id", *messages.DETAILS)
 

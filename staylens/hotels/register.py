@@ -81,7 +81,7 @@ def publish_sample(hotels: DataFrame, topic: Topic, size: int) -> None:
 
 
 def reconcile(hotels: DataFrame, hotel_messages: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Where each hotel id occurs and how often, and whether topic and register agree on its place."""
+    """How often each source has a hotel id, and whether topic and register agree on its place."""
     hotel_id = F.col("id").alias("hotel_id")
     place = F.struct("country", "city")
     registered = hotels.select(hotel_id, place.alias("registered_place"))

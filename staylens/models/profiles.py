@@ -43,9 +43,8 @@ def hotel_profiles(
     summed_hits = F.array(*(F.sum(F.col("hits")[place]) for place in range(len(classes))))
 
     def blend(level_hits: Column, seen: Column, above: Column) -> Column:
-        return F.zip_with(
-            level_hits, above, lambda hit, share: (hit + prior_weight * share) / (seen + prior_weight)
-        )
+        total = seen + prior_weight
+        return F.zip_with(level_hits, above, lambda own, up: (own + prior_weight * up) / total)
 
     def level(keys: Sequence[str]) -> DataFrame:
         return counts.groupBy(*keys).agg(summed_hits.alias("hits"), F.sum("seen").alias("seen"))

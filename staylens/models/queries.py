@@ -22,7 +22,9 @@ def stay_type_model(
     return predicted.select("id", "hotel_id", "srch_ci", "stay_type", "predicted_type")
 
 
-def distance_imputation(spark: SparkSession, data_dir: str, cutoff: str = "2017-07-01") -> DataFrame:
+def distance_imputation(
+    spark: SparkSession, data_dir: str, cutoff: str = "2017-07-01"
+) -> DataFrame:
     """The bookings from `cutoff` on, with the distance to the hotel estimated from earlier ones."""
     tables = Tables(spark, data_dir)
     estimated = distances.estimate_distances(tables.read("bookings"), tables.read("hotels"), cutoff)
@@ -31,7 +33,9 @@ def distance_imputation(spark: SparkSession, data_dir: str, cutoff: str = "2017-
     )
 
 
-def checkin_forecast(spark: SparkSession, data_dir: str, first_day: str = "2017-10-01") -> DataFrame:
+def checkin_forecast(
+    spark: SparkSession, data_dir: str, first_day: str = "2017-10-01"
+) -> DataFrame:
     """Four weeks of forecast daily check-ins per country, beside the actual counts."""
     tables = Tables(spark, data_dir)
     daily = forecast.daily_checkins(tables.read("bookings"), tables.read("hotels"))

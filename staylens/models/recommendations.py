@@ -1,11 +1,11 @@
 """Recommending hotels that a guest has not booked yet.
 
-Hotels are ranked in lists: one per searched destination, and one of all hotels. A guest's interest
-in a list follows their searches. A hotel's score is its best product of that interest and its share
-of the list's guests.
+Hotels are ranked by their guests in lists: one per destination, and one of all hotels. A guest's
+interest in a list is the number of its hotels that they have booked. A hotel's score is its best
+product of that interest and its share of the list's guests.
 
 No guest is compared with all hotels, and yet the best ones are exact: scores fall along each list,
-so a guest who has booked n hotels finds their best k among the first n + k of each of their lists.
+so a guest who has booked n hotels of a list finds their best k of it among its first n + k.
 """
 
 from pyspark.sql import DataFrame
@@ -20,50 +20,53 @@ from staylens.scratch import materialize
 # The id of the list of all hotels; destination ids are 32-bit numbers.
 _ALL_HOTELS = 1 << 32
 
-# The interest in that list, which stands for a trip to somewhere new.
+# What a booking adds to the interest in that list, which stands for a trip to somewhere new.
 _INTEREST_IN_ALL = 0.25
 
 
 def recommend_hotels(bookings: DataFrame, count: int = 5) -> DataFrame:
     """For each guest, the best `count` hotels they have not booked, or all that are left."""
-    in_lists = F.array_compact(
-        F.array(F.col("srch_destination_id").cast("bigint"), F.lit(_ALL_HOTELS))
-    )
-    visits = materialize(
-        guest_bookings(bookings)
-        .select("user_id", "hotel_id", F.explode(in_lists).alias("list_id"))
-        .distinct(),
-        "visits",
+    visit = ["user_id", "hotel_id"]
+    destination = F.min("srch_destination_id").cast("bigint").alias("destination")
+    visits = materialize(guest_bookings(bookings).groupBy(visit).agg(destination), "visits")
+    entries = _ranked_lists(visits)
+
+    booked = F.count("*")
+    interest = booked * F.when(F.col("list_id") == _ALL_HOTELS, _INTEREST_IN_ALL).otherwise(1.0)
+    searches = (
+        visits.join(entries, "hotel_id")
+        .groupBy("user_id", "list_id")
+        .agg(interest.alias("interest"), (booked + count).alias("depth"))
     )
-    booked = visits.where(F.col("list_id") == _ALL_HOTELS).select("user_id", "hotel_id")
-    entries = visits.groupBy("list_id", "hotel_id").agg(F.count("*").alias("guests"))
-    ranked = materialize(
-        with_row_number(
-            entries.withColumn("order", -F.col("guests")), ["list_id"], ["order", "hotel_id"], "place"
-        ),
-        "lists",
+    candidates = (
+        repeat_rows(searches, "depth", "place")
+        .join(entries, ["list_id", "place"])
+        .select(*visit, (F.col("interest") * F.col("share")).alias("score"))
     )
-    lists = ranked.groupBy("list_id").agg(
-        F.count("*").alias("length"), F.sum("guests").alias("all_guests")
+    unbooked = (
+        candidates.unionByName(visits.select(visit), allowMissingColumns=True)
+        .groupBy(visit)
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
+    best = top_per_key(unbooked, ["user_id"], [F.desc("score"), "hotel_id"], count, "rec_rank")
+    return best.select("user_id", "rec_rank", "hotel_id", "score")
 
-    hotels_booked = booked.groupBy("user_id").agg(F.count("*").alias("booked"))
-    interest = F.when(F.col("list_id") == _ALL_HOTELS, _INTEREST_IN_ALL).otherwise(
-        F.col("count") / F.col("booked")
-    )
-    followed = lookup(visits.groupBy("user_id", "list_id").count(), hotels_booked, "user_id")
-    searches = lookup(followed, lists, "list_id").select(
-        "user_id",
-        "list_id",
-        (interest / F.col("all_guests")).alias("weight"),
-        F.least("length", F.col("booked") + count).alias("depth"),
+
+def _ranked_lists(visits: DataFrame) -> DataFrame:
+    """Each hotel's `place` and `share` among all hotels, and within its main destination."""
+    votes = F.when(F.col("destination").isNotNull(), F.struct("count", "destination"))
+    list_ids = F.array_compact(F.array(F.max(votes)["destination"], F.lit(_ALL_HOTELS)))
+    entries = (
+        visits.groupBy("hotel_id", "destination")
+        .count()
+        .groupBy("hotel_id")
+        .agg(F.sum("count").alias("guests"), list_ids.alias("list_ids"))
+        .select("hotel_id", "guests", F.explode("list_ids").alias("list_id"))
     )
-    scored = (
-        repeat_rows(searches, "depth", "place")
-        .join(ranked, ["list_id", "place"])
-        .groupBy("user_id", "hotel_id")
-        .agg(F.max(F.col("weight") * F.col("guests")).alias("score"))
-        .join(booked, ["user_id", "hotel_id"], "anti")
+    totals = entries.groupBy("list_id").agg(F.sum("guests").alias("all_guests"))
+    shared = lookup(entries, totals, "list_id").withColumns(
+        {"share": F.col("guests") / F.col("all_guests"), "order": -F.col("guests")}
     )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "hotel_id"], count, "rec_rank")
-    return best.select("user_id", "rec_rank", "hotel_id", "score")
+    placed = with_row_number(shared, ["list_id"], ["order", "hotel_id"], "place")
+    return materialize(placed.select("list_id", "place", "hotel_id", "share"), "lists")

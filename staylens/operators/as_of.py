@@ -27,7 +27,8 @@ def as_of_join(
     rows of other keys are merged with their events in time order, slice by slice.
     """
     payload = [name for name in events.columns if name not in (key, *event_order)]
-    packed = materialize(events.select(key, F.struct(*event_order, *payload).alias(EVENT)), "events")
+    event = F.struct(*event_order, *payload).alias(EVENT)
+    packed = materialize(events.select(key, event), "events")
     busy_keys = packed.groupBy(key).count().where(F.col("count") > short_history).select(key)
     if busy_keys.isEmpty():
         return _search_histories(rows, packed, key, time, event_order[0])

@@ -22,4 +22,4 @@ def fold_counts(summary: DataFrame, counts: DataFrame, key: str, size: int) -> D
     cut = kept.select(F.when(F.count("*") == size, F.min("estimate")).otherwise(0)).scalar()
     seen = summary.select(F.zeroifnull(F.max("total"))).scalar()
     added = counts.select(F.zeroifnull(F.sum("count"))).scalar()
-    return kept.select(key, (F.col("estimate") - cut).alias("estimate"), (seen + added).alias("total"))
+    return kept.withColumns({"estimate": F.col("estimate") - cut, "total": seen + added})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.shards import SHARD, HotKeys, every_shard
+from staylens.operators.shards import SHARD, HotKeys
 from staylens.session import shuffle_width
 
 BROADCAST_BYTES = 64 << 20
@@ -52,19 +52,22 @@ def stream_lookup(
     stream: DataFrame,
     table: DataFrame,
     key: str,
-    shards: int = 64,
+    backlog: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner join of a stream with a stored table of flat rows.
 
-    Stateful streams run without adaptive execution, so nothing would split a hot key for them.
-    The table is measured and broadcast if it is small; otherwise every key is cut into shards.
+    The table is measured, broadcast if it is small and shuffled if not. Adaptive execution then
+    splits the hot keys, but only for a stream without state. For one with state, give a `backlog`:
+    a batch of the stream's rows, in which the keys that need shards are looked up.
     """
     if _bytes_in_memory(table) <= broadcast_bytes:
         return stream.join(F.broadcast(table), key)
-    dealt = stream.withColumn(SHARD, F.spark_partition_id() % shards)
-    copied = table.withColumn(SHARD, every_shard(shards)).hint("merge")
-    return dealt.join(copied, [key, SHARD]).drop(SHARD)
+    if backlog is None:
+        return stream.join(table.hint("merge"), key)
+    hot = HotKeys.measure(backlog, key)
+    dealt = hot.deal(stream, F.spark_partition_id())
+    return dealt.join(hot.copy(table).hint("merge"), [key, SHARD]).drop(SHARD)
 
 
 def _bytes_in_memory(table: DataFrame) -> int:

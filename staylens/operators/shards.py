@@ -25,16 +25,20 @@ def every_shard(shards: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
 
 
-def count_shards(rows: DataFrame, key: str, rows_per_shard: int = 500) -> DataFrame:
-    """The keys that fill more than one shard, with their number of `shards`."""
+def count_shards(rows: DataFrame, key: str, smallest_shard: int = 500) -> DataFrame:
+    """The keys that fill more than one shard, with their number of `shards`.
+
+    A shard holds a quarter of a task's even share of the rows. So the number of shards, over all
+    hot keys together, follows the number of tasks and does not grow with the data.
+    """
     count = F.col("count")
-    shards = F.least(F.ceil(count / rows_per_shard), F.lit(4 * shuffle_width(rows.sparkSession)))
+    counted = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    even_share = counted.select(F.sum(count)).scalar() / shuffle_width(rows.sparkSession)
+    shards = F.ceil(count / F.greatest(even_share / 4, F.lit(smallest_shard)))
     return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col(key).isNotNull() & (count > rows_per_shard))
-        .orderBy(count.desc(), key)
-        .select(key, shards.alias("shards"))
+        counted.select(key, shards.alias("shards"))
+        .where(F.col("shards") > 1)
+        .orderBy(F.desc("shards"), key)
         .limit(_MOST_HOT_KEYS)
     )
 
@@ -59,7 +63,7 @@ class HotKeys:
         """The hot keys of a batch."""
         return cls.of(count_shards(rows, key))
 
-    def deal(self, rows: DataFrame, *row_id: str) -> DataFrame:
+    def deal(self, rows: DataFrame, *row_id: Column | str) -> DataFrame:
         """Give each row one `SHARD` of its key."""
         return rows.withColumn(SHARD, one_shard(self._shard_count(), *row_id))
 

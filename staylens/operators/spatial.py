@@ -74,7 +74,7 @@ def nearest_within(
         parent_side = side
 
     distance = F.col("distance_km")
-    ranking = F.struct(F.round(distance, 9), point.lat.alias("lat"), point.lng.alias("lng"), distance)
+    ranking = F.struct(F.round(distance, 9), "point.lat", "point.lng", distance)
     return (
         union_all(candidates)
         .withColumn("distance_km", _distance(origin, point))
@@ -134,7 +134,8 @@ def _linked_nodes(
             .otherwise("cut")
         )
         in_reach = pairs.where(_nearest(box_a, box_b) <= reach + _SLACK_KM)
-        steps = materialize(in_reach.select(*nodes, "cube_a", "cube_b", step.alias("step")), "pairs")
+        decided = in_reach.select(*nodes, "cube_a", "cube_b", step.alias("step"))
+        steps = materialize(decided, "pairs")
         placed = points.select("point", _cube(side))
         compared = (
             steps.where(F.col("step") == "compare")

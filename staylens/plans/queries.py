@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.shards import one_shard
 from staylens.plans.booking_batch import BookingBatchJob
 from staylens.plans.stay_state import StayStateJob, StayStateSettings
 from staylens.plans.warehouse import profile_tables, set_up_warehouse
@@ -39,7 +38,7 @@ def stay_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     unread. The second takes up that join from its checkpoint and finishes all stages.
     """
     tables = Tables(spark, data_dir)
-    hotels = Replay(tables.read("hotel_topic"), one_shard(2, "msg_partition", "msg_offset"))
+    hotels = Replay.in_order_of(tables.read("hotel_topic"), "msg_offset", deliveries=2)
     settings = StayStateSettings(
         bookings=tables.files("bookings"),
         hotel_topic=MessageTable(hotels.inbox),

@@ -8,7 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Otherwise each start of a stream gets a class loader of its own and compiles all its code again.
+SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_DEFAULTS = {
+    **SHARED_GENERATED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

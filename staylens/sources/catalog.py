@@ -43,10 +43,11 @@ class Database:
         table = {"table": f"{self.name}.{name}"}
         self._forget(table["table"])
         layout = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+        options = files.read_options(nested=not partitioned_by)
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({schema}) USING {files.provider} {layout} "
-            f"OPTIONS (recursiveFileLookup {not partitioned_by}) LOCATION :path",
-            {**table, "path": files.path},
+            f"OPTIONS ({', '.join(f'{option} :{option}' for option in options)}) LOCATION :path",
+            {**table, **options, "path": files.path},
         )
         if partitioned_by:
             self.spark.catalog.recoverPartitions(table["table"])

@@ -1,9 +1,9 @@
 """Folders of Parquet, Avro or ORC files, read as a batch or a stream under a declared schema."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,13 +29,20 @@ _PARTITIONED_WRITE = {
 # With fewer shuffle partitions than this, several large partitions often land in the same one.
 _FEWEST_BUCKETS = 256
 
+_PART = "part"
+
 
 @dataclass(frozen=True)
 class Files:
-    """A file, a folder or a path pattern, and the format of the files in it."""
+    """A file, a folder or a path pattern, and the format of the files in it.
+
+    `avro_schema` is the path of an `.avsc` file through which Avro files are read, so that its
+    defaults and aliases make up for fields that older files lack or name differently.
+    """
 
     path: str
     file_format: str = "parquet"
+    avro_schema: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in PROVIDERS:
@@ -47,7 +54,16 @@ class Files:
         return PROVIDERS[self.file_format]
 
     def __truediv__(self, name: str) -> "Files":
-        return Files(f"{self.path}/{name}", self.file_format)
+        return replace(self, path=f"{self.path}/{name}")
+
+    def part(self, name: str) -> "Files":
+        """One of the tables that `write_split` leaves in this folder."""
+        return self / f"{_PART}={name}"
+
+    def read_options(self, nested: bool) -> dict[str, str]:
+        """The options that any reader of the files needs."""
+        through_schema = {"avroSchemaUrl": self.avro_schema} if self.avro_schema else {}
+        return {"recursiveFileLookup": str(nested), **through_schema}
 
     def read(
         self, spark: SparkSession, schema: Schema | None = None, *, nested: bool = False
@@ -57,7 +73,7 @@ class Files:
         With `nested`, subfolders of any depth are read and their names mean nothing; otherwise
         `column=value` subfolders are partitions.
         """
-        reader = spark.read.format(self.provider).option("recursiveFileLookup", nested)
+        reader = spark.read.format(self.provider).options(**self.read_options(nested))
         # Spark would list each partition folder in a task of its own.
         listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
@@ -73,7 +89,7 @@ class Files:
         files_per_batch: int | None = None,
     ) -> DataFrame:
         """Read as a stream that takes up each file once; `files_per_batch` paces a backlog."""
-        reader = spark.readStream.format(self.provider).option("recursiveFileLookup", nested)
+        reader = spark.readStream.format(self.provider).options(**self.read_options(nested))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(streamable_path(spark, self.path), schema=schema)
@@ -95,13 +111,28 @@ class Files:
         spark = rows.sparkSession
         buckets = max(shuffle_width(spark), _FEWEST_BUCKETS)
         with preferred_settings(spark, _PARTITIONED_WRITE):
-            rows.hint("rebalance", buckets, *columns).write.save(
-                self.path,
-                format=self.provider,
-                mode="overwrite",
-                partitionBy=list(columns),
-                partitionOverwriteMode="dynamic" if keep_others else "static",
-            )
+            self._save_partitions(rows.hint("rebalance", buckets, *columns), columns, keep_others)
+
+    def write_split(self, rows: DataFrame, part: Column, names: Sequence[str]) -> list[DataFrame]:
+        """Replace the folder's content by one table per name, in one pass and without a shuffle.
+
+        `part` is the name of each row's table. Returns the tables as stored.
+        """
+        spark = rows.sparkSession
+        with preferred_settings(spark, _PARTITIONED_WRITE):
+            self._save_partitions(rows.withColumn(_PART, part), [_PART], keep_others=False)
+        for name in names:
+            paths.make_folder(spark, self.part(name).path)
+        return [self.part(name).read(spark, rows.schema) for name in names]
+
+    def _save_partitions(self, rows: DataFrame, columns: Sequence[str], keep_others: bool) -> None:
+        rows.write.save(
+            self.path,
+            format=self.provider,
+            mode="overwrite",
+            partitionBy=list(columns),
+            partitionOverwriteMode="dynamic" if keep_others else "static",
+        )
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when a file is added, removed or rewritten. Reads no data."""

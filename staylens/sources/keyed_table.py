@@ -79,10 +79,6 @@ class KeyedTable(_ChangingTable):
         """The rows that one batch inserted or updated."""
         return self._live(self._changes.batch(batch_id))
 
-    def changed(self, batch_id: int) -> DataFrame:
-        """The rows that one batch inserted, updated or deleted, as it named them."""
-        return self._changes.batch(batch_id).drop(_DELETED)
-
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current table, or the table as it was after batch `up_to`."""
         copy_id, change_ids = self._parts(up_to)

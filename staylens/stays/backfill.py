@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.bookings.checkins import checkin_counts
 from staylens.functions.dates import in_year
+from staylens.operators.joins import lookup
 from staylens.operators.rows import latest_per_key
 from staylens.operators.shards import HotKeys
 from staylens.scratch import materialize
@@ -27,24 +28,22 @@ class Backfill:
     hotel_topic: DataFrame
     weather_topic: DataFrame
 
-    def hotel_weather(self) -> DataFrame:
-        """Every hotel message with each final mean of its cell."""
-        hotels = enrichment.located_hotels(self.hotel_topic)
-        hot_cells = HotKeys.measure(hotels, "geoHash")
-        return enrichment.hotel_weather(hotels, warm_means(self.weather_topic), hot_cells)
+    def hotel_weather(self, year: int | None = None) -> DataFrame:
+        """The hotel messages that a booking can match, each with the final means of its cell.
+
+        Of a hotel's messages that name the same cell, that is only the latest one.
+        """
+        located = enrichment.located_hotels(self.hotel_topic).where(F.col("idPk").isNotNull())
+        hotels = materialize(latest_per_key(located, ["idPk", "geoHash"], MESSAGE_ORDER), "hotels")
+        means = warm_means(self.weather_topic)
+        if year is not None:
+            means = means.where(F.col("weatherDate").startswith(f"{year:04}"))
+        return enrichment.hotel_weather(hotels, means, HotKeys.measure(hotels, "geoHash"))
 
     def booking_weather(self, year: int) -> DataFrame:
         """The clean bookings of one check-in year, with their hotel and its mean on that day."""
-        hotels = enrichment.located_hotels(self.hotel_topic)
-        # Of a hotel's messages that name the same cell, only the latest can be a booking's match.
-        hotel_days = enrichment.hotel_weather(
-            latest_per_key(hotels, ["idPk", "geoHash"], MESSAGE_ORDER),
-            warm_means(self.weather_topic).where(F.col("weatherDate").startswith(f"{year:04}")),
-            HotKeys.measure(hotels, "geoHash"),
-        )
-        clean_hotels = checkin_counts(self.bookings).hint("rebalance")
-        enriched = enrichment.booking_weather(self._bookings_of(year), hotel_days)
-        return enriched.join(clean_hotels, "hotel_id", "semi")
+        enriched = enrichment.booking_weather(self._bookings_of(year), self.hotel_weather(year))
+        return lookup(enriched, checkin_counts(self.bookings), "hotel_id", "semi")
 
     def initial_state(self, base_year: int) -> DataFrame:
         """Each hotel's stay counts of the base year."""

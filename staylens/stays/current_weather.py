@@ -9,7 +9,7 @@ from staylens.functions.dates import real_date
 from staylens.hotels.messages import CurrentHotels, hotel_events, latest_events
 from staylens.operators.joins import fan_out_join
 from staylens.operators.shards import HotKeys
-from staylens.scratch import cached
+from staylens.scratch import cached, materialize
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable
 from staylens.streaming.runner import StreamRunner
@@ -52,20 +52,30 @@ class CurrentHotelWeather:
         self.table.upsert(self._changed_pairs(batch_id), batch_id, delete_if=is_gone)
 
     def _changed_pairs(self, batch_id: int) -> DataFrame:
-        """Changed hotels with all means of their old and new cell, and others with changed means."""
-        before = _listed(self.hotels.table.read(batch_id - 1))
-        updated = _listed(self.hotels.table.upserted(batch_id))
-        changed = _listed(self.hotels.table.changed(batch_id))
-        unchanged = before.join(changed, "idPk", "anti")
-        departed = before.join(changed, "idPk", "semi").join(updated, ["idPk", "geoHash"], "anti")
-        moving = updated.unionByName(departed.withColumn("has_left", F.lit(True)))
-
-        hot_cells = HotKeys.measure(before.unionByName(updated), "geoHash")
-        by_hotel = fan_out_join(moving, self.means.read(batch_id), hot_cells, ["idPk"])
+        """Changed listings with all means of their cell, and the others with its changed means."""
+        listings = materialize(self._listings(batch_id), "listings")
+        hot_cells = HotKeys.measure(listings, "geoHash")
+        changed, unchanged = listings.where("has_changed"), listings.where(~F.col("has_changed"))
+        by_hotel = fan_out_join(changed, self.means.read(batch_id), hot_cells, ["idPk"])
         by_mean = fan_out_join(unchanged, self.means.upserted(batch_id), hot_cells, ["idPk"])
         return by_hotel.unionByName(by_mean)
 
+    def _listings(self, batch_id: int) -> DataFrame:
+        """Each hotel in its cell before and after the batch. A redelivery changes no listing."""
+
+        def listed(up_to: int, label: str) -> DataFrame:
+            located = self.hotels.table.read(up_to).where(F.col("geoHash").isNotNull())
+            return located.select("id", "geoHash", F.struct("name").alias(label))
 
-def _listed(hotels: DataFrame) -> DataFrame:
-    named = hotels.select(F.col("id").alias("idPk"), "name", "geoHash")
-    return named.withColumn("has_left", F.lit(False))
+        before, after = F.col("before"), F.col("after")
+        return (
+            listed(batch_id - 1, "before")
+            .join(listed(batch_id, "after"), ["id", "geoHash"], "full")
+            .select(
+                F.col("id").alias("idPk"),
+                "after.name",
+                "geoHash",
+                after.isNull().alias("has_left"),
+                (~before.eqNullSafe(after)).alias("has_changed"),
+            )
+        )

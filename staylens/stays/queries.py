@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens import schemas
-from staylens.bookings.clean import clean_bookings, stream_clean_bookings, write_clean_bookings
+from staylens.bookings import clean
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import hotel_messages
-from staylens.operators.shards import HotKeys, one_shard
+from staylens.operators.shards import HotKeys
 from staylens.session import side_by_side
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.files import Files
@@ -43,7 +43,14 @@ def _stored_as_stream(rows: DataFrame, folder: Files, schema: str) -> DataFrame:
     return folder.stream(rows.sparkSession, schema)
 
 
-def _join_inputs(tables: Tables, work: Workspace, name: str) -> tuple[DataFrame, DataFrame, HotKeys]:
+def _clean_booking_stream(bookings: DataFrame, folder: Files, year: int | None = None) -> DataFrame:
+    clean.write_clean_bookings(clean.narrow_clean_bookings(bookings), folder)
+    return clean.stream_clean_bookings(bookings.sparkSession, folder, year)
+
+
+def _join_inputs(
+    tables: Tables, work: Workspace, name: str
+) -> tuple[DataFrame, DataFrame, HotKeys]:
     """The hotel topic and the published final means as streams, and the join's hot cells."""
     spark, averages = tables.spark, MessageTable(work / "weather_averages")
     _, hot_cells = side_by_side(
@@ -66,12 +73,11 @@ def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean bookings with their hotel and its mean temperature on the check-in day."""
     earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
-    _, hotel_days = side_by_side(
+    bookings, hotel_days = side_by_side(
         spark,
-        lambda: write_clean_bookings(clean_bookings(earlier.bookings), work / "clean_bookings"),
+        lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings"),
         lambda: (work / "hotel_weather").write(earlier.hotel_weather()),
     )
-    bookings = stream_clean_bookings(spark, work / "clean_bookings")
     return appended_rows(enrichment.booking_weather(bookings, hotel_days), work, "booking_weather")
 
 
@@ -101,12 +107,11 @@ def state_bookings_stream(
     """The next year's streamed bookings, each beside its hotel's base-year state."""
     earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
     snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
-    side_by_side(
+    bookings, _ = side_by_side(
         spark,
-        lambda: write_clean_bookings(clean_bookings(earlier.bookings), work / "clean_bookings"),
+        lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings", next_year),
         lambda: snapshots.write(earlier.initial_state(base_year), 0),
     )
-    bookings = stream_clean_bookings(spark, work / "clean_bookings", next_year)
     return appended_rows(state.state_bookings(bookings, snapshots.latest()), work, "state_bookings")
 
 
@@ -177,11 +182,10 @@ def hotel_weather_interval_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hotel_weather_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """One row per current hotel and warm day, kept while both topics arrive in shuffled batches."""
+    """One row per current hotel and warm day, kept while both topics arrive batch by batch."""
     tables, work = Tables(spark, data_dir), Workspace.temporary(spark)
-    delivery = one_shard(batches, "msg_partition", "msg_offset")
-    hotels = Replay(tables.read("hotel_topic"), delivery)
-    weather = Replay(tables.messages("weather_topic"), delivery)
+    hotels = Replay.in_order_of(tables.messages("hotel_topic"), "msg_offset", batches)
+    weather = Replay.in_order_of(tables.messages("weather_topic"), "msg_offset", batches)
     current = CurrentHotelWeather(spark, work / "current")
     streams = hotels.stream(), weather.stream()
     replay_together([hotels, weather], lambda: current.follow(*streams, work.runner("current")))

@@ -37,7 +37,7 @@ class EndSignal:
         signal.write.save(self.folder.path, format=self.folder.provider, mode="append")
 
     def watermarked(self, rows: DataFrame, lateness: str) -> DataFrame:
-        """Give rows with a `geoHash` and a time in `micros` a `clock` that also hears the signal."""
+        """Give rows with a `geoHash` and a time in `micros` a `clock` that hears the signal."""
         # The cell keeps the signal from being filtered out before the watermark has seen it.
         signals = self.folder.stream(self.spark, "micros bigint").withColumn("geoHash", F.lit(""))
         return (

@@ -4,7 +4,7 @@ Every join here has a day or a block of days in its key, so a hot hotel or cell
 calendar. `daily` stands for rows of `weather.series.daily_weather`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.bookings.dates import dated_stays, is_checkin, sound_stays, with_check_in
@@ -33,7 +33,9 @@ def means_during_stays(
     day = F.col("day")
     dated = with_computed(averages, day=real_date("weatherDate"))
     means = materialize(dated.where(day.isNotNull() & F.col("geoHash").isNotNull()), "means")
-    spans = means.groupBy("geoHash").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    spans = means.groupBy("geoHash").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day")
+    )
     cells = latest_per_key(hotel_messages, ["id"], MESSAGE_ORDER).select(
         F.col("id").alias("hotel_id"), "geoHash"
     )
@@ -56,18 +58,21 @@ def means_during_stays(
 
 def _calendars(daily: DataFrame, block_days: int) -> DataFrame:
     """Per cell and block, the temperatures of its days and the next block's, null where missing."""
-    day = F.col("weather_date")
-    own_block = day_block(day, block_days)
-    offset = F.unix_date(day) - F.col("block") * block_days
-    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, "mean_c")))
-    calendar = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * block_days - 1)), lambda place: F.col("by_offset")[place]
-    )
+    day, block = F.col("weather_date"), F.col("block")
+    offset = F.pmod(F.unix_date(day), block_days)
+    days = F.array(*(F.max(F.when(offset == at, F.col("mean_c"))) for at in range(block_days)))
+    unknown = F.array_repeat(F.lit(None).cast("double"), block_days)
+
+    def half(number: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("half") == number, F.col("days"))), unknown)
+
     return (
-        daily.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
+        daily.repartition("cell")
+        .groupBy("cell", day_block(day, block_days).alias("block"))
+        .agg(days.alias("days"))
+        .select("cell", "days", F.posexplode(F.array(block, block - 1)).alias("half", "block"))
         .groupBy("cell", "block")
-        .agg(by_offset.alias("by_offset"))
-        .select("cell", "block", calendar.alias("calendar"))
+        .agg(F.concat(half(0), half(1)).alias("calendar"))
     )
 
 
@@ -144,7 +149,8 @@ def demand_by_temperature(bookings: DataFrame, hotels: DataFrame, daily: DataFra
     Days with weather but no check-in count as 0. Both measures are null if either series is flat.
     """
     cells = hotel_cells(hotels)
-    per_day = bookings.where(is_checkin()).join(cells, "hotel_id").groupBy("cell", "srch_ci").count()
+    located = bookings.where(is_checkin()).join(cells, "hotel_id")
+    per_day = located.groupBy("cell", "srch_ci").count()
     checkins = with_check_in(per_day).withColumnRenamed("check_in", "weather_date")
     x, y = F.col("mean_c"), F.zeroifnull("count")
     both_vary = (F.max(y) > F.min(y)) & (F.max(x) - F.min(x) >= ZERO_TOLERANCE)

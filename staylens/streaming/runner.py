@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staylens.session import preferred_settings, shuffle_width
+from staylens.session import SHARED_GENERATED_CODE, preferred_settings, shuffle_width
 from staylens.sources import paths
 from staylens.sources.files import Files
 
@@ -48,7 +48,7 @@ class StreamRunner:
         return max(paths.numbered_entries(spark, f"{self.checkpoint}/commits"), default=-1) + 1
 
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` as they were at the first start, for whatever the stream's state is laid out by."""
+        """`rows` as they were at the first start, for values that lay out the stream's state."""
         spark, kept = rows.sparkSession, Files(f"{self.checkpoint}/pinned/{name}")
         if paths.is_complete(spark, kept.path):
             return kept.read(spark, rows.schema)
@@ -82,6 +82,7 @@ class StreamRunner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        settings |= SHARED_GENERATED_CODE
         if spark.conf.get(_STATE_PROVIDER, None) is None:
             settings |= _DISK_BACKED_STATE
         if paths.is_on_local_disk(spark, self.checkpoint):

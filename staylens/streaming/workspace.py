@@ -17,10 +17,10 @@ class Workspace:
     checkpoints: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Workspace":
+    def temporary(cls, spark: SparkSession, file_format: str = "parquet") -> "Workspace":
         """A new workspace on shared scratch storage, which lasts until the application ends."""
         folder = scratch_folder(spark, "job")
-        return cls(Files(f"{folder}/output"), f"{folder}/checkpoints")
+        return cls(Files(f"{folder}/output", file_format), f"{folder}/checkpoints")
 
     def __truediv__(self, name: str) -> Files:
         return self.output / name

@@ -22,7 +22,7 @@ def tick_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of values per 10-second window, with all lines as one backlog so that none is late."""
+    """The sum of values per 10-second window. All lines are one backlog, so none is late."""
     work = Workspace.temporary(spark)
     table = windows.totals_table(spark, work / "totals")
     totals = windows.window_totals(_tick_stream(spark, data_dir))
@@ -31,7 +31,7 @@ def tick_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_late_drop_stream(spark: SparkSession, data_dir: str, batch_minutes: int = 15) -> DataFrame:
-    """The window totals when lines come in batches by arrival, and closed windows drop late ticks."""
+    """The window totals when lines come in batches by arrival; closed windows drop late ticks."""
     work = Workspace.temporary(spark)
     lines = Tables(spark, data_dir).read("tick_lines")
     replay = Replay(lines, time_slot(F.col("received_at"), 60 * batch_minutes))

@@ -46,7 +46,9 @@ def totals_table(spark: SparkSession, folder: Files) -> KeyedTable:
     return KeyedTable(spark, folder, WINDOW_TOTAL, ["window_start"])
 
 
-def start_totals(totals: DataFrame, table: KeyedTable | None, runner: StreamRunner) -> StreamingQuery:
+def start_totals(
+    totals: DataFrame, table: KeyedTable | None, runner: StreamRunner
+) -> StreamingQuery:
     """After each batch, upsert the changed `window_totals`, or print them if there is no table."""
     with required_settings(totals.sparkSession, _CURRENT_WATERMARK):
         if table is None:

@@ -52,7 +52,8 @@ def daily_weather(weather: DataFrame) -> DataFrame:
 
 def rolling_means(daily: DataFrame, days: int = 7) -> DataFrame:
     """The mean over the last `days` calendar days, and each day's departure from it."""
-    recent = Window.partitionBy("cell").orderBy(F.unix_date("weather_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("cell").orderBy(F.unix_date("weather_date"))
+    recent = by_day.rangeBetween(1 - days, 0)
     smoothed = daily.withColumns(
         {"window_days": F.count("*").over(recent), "rolling": F.avg("mean_c").over(recent)}
     )

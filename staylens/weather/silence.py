@@ -32,7 +32,8 @@ def silences(spans: DataFrame, hours: int) -> DataFrame:
     until = F.coalesce("heard_again", spans.select(F.max("last_heard")).scalar())
     return (
         spans.where(F.col("geoHash").isNotNull())
-        .select("geoHash", F.col("last_heard").alias("silent_from"), next_heard.alias("heard_again"))
+        .withColumn("heard_again", next_heard)
+        .select("geoHash", F.col("last_heard").alias("silent_from"), "heard_again")
         .where(F.unix_micros(until) - F.unix_micros("silent_from") > hours * 3600 * 10**6)
     )
 

@@ -26,7 +26,8 @@ ARROW_TYPES = {
 HOT_ID = 1
 HOTEL_IDS = [*range(1, 40), 2**62]
 CELLS = ["u4pr", "u4pr", "U4PR", "gcpv", "9q8y", "", None]
-JUNK_DATES = [None, "", "n/a", "2017-02-30", "2016-12-1", "2016-12-20 ", "0000-01-01", "2016-12-20\n"]
+NEAR_DATES = ["2017-02-30", "2016-12-1", "2016-12-20 ", "0000-01-01", "2016-12-20\n"]
+JUNK_DATES = [None, "", "n/a", *NEAR_DATES]
 JUNK_TIMES = [None, "", "unknown", "2017-10-02 24:00:00", "2017-10-02T10:00:00", "2017-10-02"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
@@ -98,9 +99,10 @@ class AwkwardTables:
         return rows + self.random.choices(rows, k=len(rows) // 20) + rows[:1] * 25
 
     def _position(self, spread: float) -> tuple[float | None, float | None]:
-        lat, lng = self.random.choice(TOWNS)
-        lat, lng = (degrees + spread * self.random.choice([-2, -1, 0, 0, 0, 1]) for degrees in (lat, lng))
-        return self._mostly(lat, [*ODD_NUMBERS, 999.0, 90.0]), self._mostly(lng, [None, 180.0, -180.0])
+        pick = self.random.choice
+        lat, lng = (degrees + spread * pick([-2, -1, 0, 0, 0, 1]) for degrees in pick(TOWNS))
+        odd_lats, odd_lngs = [*ODD_NUMBERS, 999.0, 90.0], [None, 180.0, -180.0]
+        return self._mostly(lat, odd_lats), self._mostly(lng, odd_lngs)
 
     def _booking(self) -> dict:
         pick = self.random.choice
@@ -114,7 +116,9 @@ class AwkwardTables:
             "date_time": self._mostly(str(booked), JUNK_TIMES),
             "site_name": pick([None, 1, 2]),
             "user_location_country": pick([None, 1, 2, 3]),
-            "orig_destination_distance": self._mostly(self.random.uniform(1, 900), ODD_NUMBERS, 0.3),
+            "orig_destination_distance": self._mostly(
+                self.random.uniform(1, 900), ODD_NUMBERS, share=0.3
+            ),
             "user_id": self._mostly(self.random.randrange(120), [None, *[HOT_ID] * 9], share=1 / 3),
             "is_package": pick([None, 0, 1]),
             "srch_ci": self._mostly(str(check_in), JUNK_DATES),
@@ -138,7 +142,8 @@ class AwkwardTables:
     def _hotel(self, hotel_id: int) -> dict:
         details = self._details()
         lat, lng = self._position(self.random.choice([0.006, 0.006, 0.2]))
-        return {"id": hotel_id, "hotel_name": details["name"], **details, "latitude": lat, "longitude": lng}
+        position = {"latitude": lat, "longitude": lng}
+        return {"id": hotel_id, "hotel_name": details["name"], **details, **position}
 
     def _hotel_lines(self, hotels: list[dict]) -> list[dict]:
         def field(value) -> str:
@@ -148,7 +153,7 @@ class AwkwardTables:
 
         columns = ["id", "hotel_name", "country", "city", "address", "latitude", "longitude"]
         changed = [self._hotel(self._hotel_id()) for _ in range(30)]
-        lines = [",".join(field(hotel[name]) for name in columns) for hotel in hotels[:20] + changed]
+        lines = [",".join(field(row[name]) for name in columns) for row in hotels[:20] + changed]
         lines += [
             None,
             "",
@@ -195,7 +200,8 @@ class AwkwardTables:
     def _hotel_message(self) -> tuple[int, bytes | None]:
         hotel_id = self._hotel_id()
         usual = {"name": "Inn", "country": "XA", "city": "Alba", "address": None, "geoHash": "u4pr"}
-        details = self._mostly(usual, [self._details() | {"geoHash": self.random.choice(CELLS)}], 0.6)
+        changed = self._details() | {"geoHash": self.random.choice(CELLS)}
+        details = self._mostly(usual, [changed], share=0.6)
         sent_id = self._mostly(hotel_id, [None, str(hotel_id), float(hotel_id), 2**63, True])
         return hotel_id, self._mostly(self._json({"id": sent_id, **details}), [None], share=0.15)
 
@@ -208,7 +214,9 @@ class AwkwardTables:
             "lat": self._mostly(-33.25, [None, "NaN", False]),
             "weather_date": self._mostly(str(self._day(40)), JUNK_DATES),
             "geoHash": cell,
-            "temperature": self._mostly(self.random.choice([degrees, str(degrees)]), odd_degrees, 0.2),
+            "temperature": self._mostly(
+                self.random.choice([degrees, str(degrees)]), odd_degrees, share=0.2
+            ),
         }
         return cell, self._json(reading)
 
@@ -227,8 +235,11 @@ class AwkwardTables:
         pick = self.random.choice
         received = datetime(2017, 3, 1, 9, 14, tzinfo=UTC)
         received += timedelta(minutes=pick([0, 0, 45]), seconds=10 * self.random.randrange(12))
-        millis = int(received.timestamp() * 1000) - pick([0, 0, 500, 9_500, 10_000, 120_000, 700_000])
-        value = self._mostly(self.random.randrange(-50, 500) / 4, ["", "n/a", "NaN", " 2.5 ", "1e2"])
+        delay = pick([0, 0, 500, 9_500, 10_000, 120_000, 700_000])
+        millis = int(received.timestamp() * 1000) - delay
+        odd_values = ["", "n/a", "NaN", " 2.5 ", "1e2"]
+        value = self._mostly(self.random.randrange(-50, 500) / 4, odd_values)
         line = f"{millis},{pick(['AAA', 'AAA', 'aaa', '', 'BBB'])},{value}"
-        broken = [None, "", "time,symbol,value", f"{millis},AAA", f" {line}", f"99{line}", f"{line},x"]
+        damaged = [f"{millis},AAA", f" {line}", f"99{line}", f"{line},x"]
+        broken = [None, "", "time,symbol,value", *damaged]
         return {"line_id": line_id, "received_at": received, "raw_line": self._mostly(line, broken)}

@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of plain SQL over the same files."""
+"""Comparing a DataFrame with expected rows, or with plain SQL over the same files."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from staylens.equivalent_sql import sql_for
+from staylens.sources.files import Files
 from staylens.sources.tables import TABLE_SCHEMAS
 
 
@@ -23,6 +24,19 @@ def connect(data_dir: str):
     return database
 
 
+def exact_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The result of SQL over the tables of a data folder and the view `dated_bookings`."""
+    database = connect(data_dir)
+    database.execute(f"CREATE VIEW dated_bookings AS {sql_for('dated_bookings')}")
+    return database.sql(statement).fetchall()
+
+
+def data_files(folder: Files) -> set[Path]:
+    """The data files under a folder, relative to it. Every write gives its files new names."""
+    found = Path(folder.path).rglob(f"part-*.{folder.file_format}")
+    return {file.relative_to(folder.path) for file in found}
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants as plain UTC times."""
 
@@ -33,6 +47,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def values_of(result: DataFrame) -> list:
+    """The values of a result's only column."""
+    return [value for (value,) in rows_of(result)]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = (value for value in row if isinstance(value, float))

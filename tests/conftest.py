@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from staylens.schemas import field_names
 from staylens.session import build_session
 from staylens.sources.files import Files
+from staylens.sources.tables import Tables
 from staylens.streaming.workspace import Workspace
-from tests.awkward_tables import AwkwardTables, write_tables
+from tests.awkward_tables import AwkwardTables, arrow_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run many short queries, for which the quick compiler alone is the faster one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
@@ -30,6 +34,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame of a DDL schema from tuples, or from dicts that leave out null fields."""
+
+    def make(schema: str, rows):
+        names = field_names(schema)
+        named = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+        return spark.createDataFrame(arrow_table(schema, named))
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample tables."""
@@ -47,6 +63,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all(), files=3)
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Tables:
+    return Tables(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
