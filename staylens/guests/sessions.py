@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.bookings.dates import timed_bookings
 from staylens.functions.dates import time_slot
+from staylens.operators.joins import lookup
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable, SummaryTable
 
@@ -79,7 +80,7 @@ class GuestSessions:
         guests = self._activity.touched(batch_id, "user_id")
         activity = self._activity.groups_touched_by(batch_id, "user_id")
         self.table.replace(
-            stale=self.table.read(up_to=batch_id - 1).join(guests, "user_id", "semi"),
+            stale=lookup(self.table.read(up_to=batch_id - 1), guests, "user_id", "semi"),
             rows=sessions_of(activity, self.pause_minutes),
             batch_id=batch_id,
         )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import lookup
 from staylens.operators.ordered import even_slices, last_of, with_preceding
+from staylens.operators.rows import top_per_key
 from staylens.scratch import materialize
 
 EVENT = "event"
@@ -28,30 +28,29 @@ def as_of_join(
     """
     payload = [name for name in events.columns if name not in (key, *event_order)]
     event = F.struct(*event_order, *payload).alias(EVENT)
-    packed = materialize(events.select(key, event), "events")
-    busy_keys = packed.groupBy(key).count().where(F.col("count") > short_history).select(key)
-    if busy_keys.isEmpty():
-        return _search_histories(rows, packed, key, time, event_order[0])
+    packed = events.where(F.col(key).isNotNull()).select(key, event)
+    histories = materialize(_short_histories(packed, key, short_history), "histories")
 
-    busy_keys = materialize(busy_keys, "busy-keys")
-    quiet_rows, quiet_events = (side.join(busy_keys, key, "anti") for side in (rows, packed))
+    happened = F.filter("history", lambda past: past[event_order[0]] <= F.col(time))
+    searched = (
+        rows.join(histories, key, "left")
+        .where(~F.col("is_busy").eqNullSafe(True))
+        .select(*rows.columns, F.try_element_at(happened, F.lit(-1)).alias(EVENT))
+    )
+    busy_keys = histories.where("is_busy").select(key)
+    if busy_keys.isEmpty():
+        return searched
     busy_rows, busy_events = (side.join(busy_keys, key, "semi") for side in (rows, packed))
-    searched = _search_histories(quiet_rows, quiet_events, key, time, event_order[0])
     return searched.unionByName(_merge_in_order(busy_rows, busy_events, key, time, event_order))
 
 
-def _search_histories(
-    rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str
-) -> DataFrame:
-    histories = (
-        events.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(EVENT)).alias(EVENT))
-    )
-    happened = F.filter(EVENT, lambda event: event[event_time] <= F.col(time))
-    return lookup(rows, histories, key, "left").withColumn(
-        EVENT, F.try_element_at(happened, F.lit(-1))
-    )
+def _short_histories(events: DataFrame, key: str, longest: int) -> DataFrame:
+    """Each key's whole `history` in order, or only the mark `is_busy` if that would be too long."""
+    # One event more than fits is enough to tell a busy key, and map tasks send no more than that.
+    firsts = top_per_key(events, [key], [EVENT], longest + 1, "place")
+    is_busy = F.count("*") > longest
+    history = F.when(~is_busy, F.sort_array(F.collect_list(EVENT)))
+    return firsts.groupBy(key).agg(history.alias("history"), is_busy.alias("is_busy"))
 
 
 def _merge_in_order(

@@ -17,9 +17,12 @@ def lookup(
     """Join rows with a table that has just been grouped by the join key.
 
     Adaptive execution splits a hot key over several tasks only if both sides come straight from a
-    shuffle, and a grouped side would otherwise be joined in the partitions it was grouped in.
+    shuffle, and a grouped side would be joined in the partitions it was grouped in. Keys that have
+    passed through a generator count as new columns, so that side is shuffled for the join too.
     """
-    return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    values = (name for name in summary.columns if name not in keys)
+    return facts.join(summary.select(F.inline(F.array(F.struct(*keys))), *values), keys, how)
 
 
 def null_safe_join(
@@ -32,9 +35,9 @@ def null_safe_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, hot: HotKeys, left_id: Sequence[str]
+    left: DataFrame, right: DataFrame, hot: HotKeys, left_id: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner join on `hot.key`, where a key has many rows on both sides. Takes batches or streams.
+    """Inner or left join on `hot.key`, with many rows per key on both sides. Takes streams too.
 
     The output outgrows the input. Adaptive execution sees only the input, so it would neither
     split a hot key nor keep enough tasks. Here the left rows of hot keys are dealt to shards by
@@ -45,7 +48,7 @@ def fan_out_join(
     if not (left.isStreaming and right.isStreaming):
         tasks = shuffle_width(left.sparkSession)
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys).drop(SHARD)
+    return left.join(right, keys, how).drop(SHARD)
 
 
 def stream_lookup(

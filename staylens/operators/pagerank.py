@@ -40,8 +40,9 @@ def pagerank(
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
+        # The edges far outnumber the scores, so they are neither sorted nor broadcast.
         scores = (
-            transitions.join(scores, is_source)
+            transitions.join(scores.hint("shuffle_hash"), is_source)
             .groupBy(F.col("target").alias("node"), "prior")
             .agg(new_score)
             .drop("prior")

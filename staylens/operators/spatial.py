@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.geo import EARTH_RADIUS_KM, distance_km
 from staylens.operators.components import label_groups
+from staylens.operators.joins import lookup
 from staylens.operators.rows import union_all
 from staylens.scratch import materialize
 
@@ -69,8 +70,8 @@ def nearest_within(
         if is_done:
             break
         searches = near.where("is_crowded").select("origin", "bound", F.col("cube").alias("parent"))
-        still_needed = near.where("is_crowded").select("cube").distinct().hint("rebalance")
-        points = materialize(placed.join(still_needed, "cube", "semi").select("point"), "points")
+        still_needed = near.where("is_crowded").select("cube").distinct()
+        points = materialize(lookup(placed, still_needed, "cube", "semi").select("point"), "points")
         parent_side = side
 
     distance = F.col("distance_km")

@@ -138,7 +138,7 @@ class Files:
         """A short text that changes when a file is added, removed or rewritten. Reads no data."""
         listing = spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return listing.select(F.lower(F.hex(F.zeroifnull(digest)))).first()[0]
+        return listing.select(F.hex(F.zeroifnull(digest))).first()[0].lower()
 
 
 def streamable_path(spark: SparkSession, path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from staylens.operators.joins import null_safe_join
+from staylens.operators.joins import lookup, null_safe_join
 from staylens.operators.rows import latest_per_key
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.files import Files, Schema, as_struct, no_rows
@@ -133,14 +133,14 @@ class SummaryTable(_ChangingTable):
 
     def touched(self, batch_id: int, column: str) -> DataFrame:
         """The distinct values of a key column in one batch."""
-        return self._changes.batch(batch_id).select(column).distinct().hint("rebalance")
+        return self._changes.batch(batch_id).select(column).distinct()
 
     def groups_touched_by(self, batch_id: int, column: str) -> DataFrame:
         """The rows, as they were after a batch, that share a non-null `column` with one of its."""
         if self._parts(batch_id) == (None, [batch_id]):
             return self._changes.batch(batch_id)
         touched = self.touched(batch_id, column)
-        return self._merged(self._unmerged(batch_id).join(touched, column, "semi"))
+        return self._merged(lookup(self._unmerged(batch_id), touched, column, "semi"))
 
     def _unmerged(self, up_to: int | None) -> DataFrame:
         copy_id, change_ids = self._parts(up_to)

@@ -7,11 +7,10 @@ it. The rows are those of the streams; only work that cannot reach them is left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staylens.bookings.checkins import checkin_counts
 from staylens.functions.dates import in_year
-from staylens.operators.joins import lookup
+from staylens.operators.joins import fan_out_join, lookup
 from staylens.operators.rows import latest_per_key
 from staylens.operators.shards import HotKeys
 from staylens.scratch import materialize
@@ -29,21 +28,20 @@ class Backfill:
     weather_topic: DataFrame
 
     def hotel_weather(self, year: int | None = None) -> DataFrame:
-        """The hotel messages that a booking can match, each with the final means of its cell.
+        """Hotels with their cell's final mean on each day on which a clean booking checks in.
 
-        Of a hotel's messages that name the same cell, that is only the latest one.
+        Most hotels have no check-in on most days, so this is a small part of all hotel days.
         """
-        located = enrichment.located_hotels(self.hotel_topic).where(F.col("idPk").isNotNull())
-        hotels = materialize(latest_per_key(located, ["idPk", "geoHash"], MESSAGE_ORDER), "hotels")
-        means = warm_means(self.weather_topic)
-        if year is not None:
-            means = means.where(F.col("weatherDate").startswith(f"{year:04}"))
-        return enrichment.hotel_weather(hotels, means, HotKeys.measure(hotels, "geoHash"))
+        bookings = self.bookings if year is None else self._bookings_of(year)
+        booked_days = bookings.select("hotel_id", "srch_ci").toDF("idPk", "weatherDate").distinct()
+        hotels = self._matchable_hotels()
+        hot_hotels = HotKeys.measure(hotels, "idPk")
+        hotel_days = fan_out_join(booked_days, hotels, hot_hotels, ["weatherDate"])
+        return lookup(hotel_days, warm_means(self.weather_topic), ["geoHash", "weatherDate"])
 
     def booking_weather(self, year: int) -> DataFrame:
         """The clean bookings of one check-in year, with their hotel and its mean on that day."""
-        enriched = enrichment.booking_weather(self._bookings_of(year), self.hotel_weather(year))
-        return lookup(enriched, checkin_counts(self.bookings), "hotel_id", "semi")
+        return enrichment.booking_weather(self._bookings_of(year), self.hotel_weather(year))
 
     def initial_state(self, base_year: int) -> DataFrame:
         """Each hotel's stay counts of the base year."""
@@ -55,5 +53,11 @@ class Backfill:
         # Only hotels with clean bookings have a state, so the join leaves out all others.
         return state.state_bookings(self._bookings_of(next_year), initial)
 
+    def _matchable_hotels(self) -> DataFrame:
+        """For each hotel with clean bookings, its latest message in every cell that it names."""
+        clean_hotels = checkin_counts(self.bookings).withColumnRenamed("hotel_id", "idPk")
+        located = lookup(enrichment.located_hotels(self.hotel_topic), clean_hotels, "idPk", "semi")
+        return materialize(latest_per_key(located, ["idPk", "geoHash"], MESSAGE_ORDER), "hotels")
+
     def _bookings_of(self, year: int) -> DataFrame:
         return self.bookings.where(in_year("srch_ci", year))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.operators import ordered
 from staylens.operators.as_of import as_of_join
 from staylens.operators.frequent import fold_counts
-from staylens.operators.joins import fan_out_join, null_safe_join, stream_lookup
+from staylens.operators.joins import fan_out_join, lookup, null_safe_join, stream_lookup
 from staylens.operators.rows import repeat_rows, top_per_key
 from staylens.operators.shards import SHARD, HotKeys
 from staylens.streaming.backlog import appended_rows
@@ -115,6 +115,20 @@ def test_stream_lookup_gives_the_same_rows_on_every_route(spark, table, readings
     assert_rows(appended_rows(joined, work, "joined"), rows_of(readings.join(names, "key")))
 
 
+def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    facts = session.range(30_000, numPartitions=8).selectExpr("if(id < 99, id, 0) AS key", "id")
+
+    joined = lookup(facts, facts.groupBy("key").count(), "key")
+
+    assert Counter(row["count"] for row in joined.collect()) == {1: 98, 29_902: 29_902}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_null_safe_join_matches_null_with_null(table):
     left = table("key int, a int", [(None, 1), (2, 2)])
     right = table("key int, b int", [(None, 10), (3, 30)])
