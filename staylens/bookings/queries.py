@@ -1,4 +1,7 @@
-"""The booking jobs, ready to run on a data folder. What they store goes to scratch folders."""
+"""The booking jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +50,13 @@ def checkins_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checkins_by(Tables(spark, data_dir), "country")
 
 
-def hotel_checkin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_checkin_ranking(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """All hotels ranked by check-ins, exported as one ordered file."""
     tables = Tables(spark, data_dir)
     ranking = checkins.rank_hotels(idle.idle_days(tables.read("bookings")), tables.read("hotels"))
-    return checkins.export_ranking(ranking, Workspace.temporary(spark) / "ranking")
+    return checkins.export_ranking(ranking, Workspace.open(spark, work_dir) / "ranking")
 
 
 def checkins_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,18 +73,20 @@ def top_hotels_per_city(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
 
 
 def clean_bookings_write(
-    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", work_dir: str | None = None
 ) -> DataFrame:
     """Bookings with their hotel's idle days, written by check-in month and read back."""
-    folder = Workspace.temporary(spark, file_format) / "clean_bookings"
+    folder = Workspace.open(spark, work_dir, file_format) / "clean_bookings"
     bookings = Tables(spark, data_dir).read("bookings")
     clean.write_clean_bookings(clean.clean_bookings(bookings), folder)
     return clean.read_clean_bookings(spark, folder)
 
 
-def clean_bookings_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bookings_avro(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The clean bookings written as Avro files, for readers that want rows, and read back."""
-    return clean_bookings_write(spark, data_dir, "avro")
+    return clean_bookings_write(spark, data_dir, "avro", work_dir)
 
 
 def clean_bookings_increment(
@@ -89,21 +96,25 @@ def clean_bookings_increment(
     bookings = Tables(spark, data_dir).read("bookings")
     is_new = (F.col("date_time") >= new_from) & real_time("date_time").isNotNull()
     older = bookings.where(~is_new)
-    store = clean.CleanBookingStore(spark, Workspace.temporary(spark) / "store")
+    store = clean.CleanBookingStore(spark, Workspace.open(spark) / "store")
     store.apply(older, 0, older)
     return store.apply(bookings.where(is_new), 1, bookings)
 
 
-def booking_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_latest_versions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The latest version of each booking id, with the number of rows it replaces."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     bookings = Tables(spark, data_dir).read("bookings")
     return quality.store_latest_versions(bookings, work / "latest", work / "without_id")
 
 
-def booking_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_validation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every booking with its status, after sorting them into accepted and quarantined."""
-    tables, work = Tables(spark, data_dir), Workspace.temporary(spark)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     validated = quality.validate(tables.read("bookings"), tables.read("hotels"))
     stored = quality.store_validated(validated, work / "bookings", work / "status_counts")
     return stored.select("id", "hotel_id", "srch_ci", "srch_co", "status")
@@ -126,16 +137,18 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_bookings_stream(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """One year streamed out of the stored clean bookings, with five of their columns."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     folder = work / "clean_bookings"
     bookings = Tables(spark, data_dir).read("bookings")
     clean.write_clean_bookings(clean.clean_bookings(bookings), folder)
     return appended_rows(clean.stream_clean_bookings(spark, folder, year), work, "year_bookings")
 
 
-def booking_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_dedup_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The booking stream with every redelivered row dropped."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     target = BatchFolder(spark, work / "distinct", schemas.BOOKING)
     bookings = Tables(spark, data_dir).stream("bookings")
     streams.start_deduplication(bookings, target, work.runner("distinct")).awaitTermination()
@@ -144,7 +157,7 @@ def booking_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_idle_days_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Idle days kept current while the bookings arrive in batches that ignore check-in order."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     bookings = Tables(spark, data_dir).read("bookings")
     stays = bookings.select("id", "hotel_id", "srch_ci", "srch_co")
     replay = Replay(stays, one_shard(batches, "id"))
@@ -153,18 +166,22 @@ def hotel_idle_days_stream(spark: SparkSession, data_dir: str, batches: int = 3)
     return ledger.totals.read()
 
 
-def country_checkins_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_checkins_sliding_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The check-ins booked per country in each sliding week."""
-    tables = Tables(spark, data_dir)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     weeks = streams.sliding_country_checkins(
         tables.stream("bookings"), tables.read("hotels"), backlog=tables.read("bookings")
     )
-    return upserted_rows(weeks, ["window_start", "country"], Workspace.temporary(spark), "weeks")
+    return upserted_rows(weeks, ["window_start", "country"], work, "weeks")
 
 
-def heavy_hotels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hotels_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The hotels that take a large share of the booking stream, found with bounded state."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     heavy = streams.HeavyHotels(spark, work / "counters")
     bookings = Tables(spark, data_dir).stream("bookings").select("hotel_id")
     work.runner("counters").on_new_rows(bookings, heavy.add).awaitTermination()

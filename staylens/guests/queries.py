@@ -1,4 +1,7 @@
-"""The guest jobs, ready to run on a data folder. What they store goes to scratch folders."""
+"""The guest jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +23,13 @@ def guest_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.overlapping_stays(Tables(spark, data_dir).read("bookings"))
 
 
-def approx_guests_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_guests_rollup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Distinct guests per hotel, per country and overall, from stored per-hotel sketches."""
-    tables = Tables(spark, data_dir)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     sketches = counts.guest_sketches(tables.read("bookings"), tables.read("hotels"))
-    return counts.roll_up_guests((Workspace.temporary(spark) / "guest_sketches").write(sketches))
+    return counts.roll_up_guests((work / "guest_sketches").write(sketches))
 
 
 def approx_returning_guests(
@@ -34,9 +39,11 @@ def approx_returning_guests(
     return counts.returning_guests(Tables(spark, data_dir).read("bookings"), base_year, next_year)
 
 
-def guest_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_sessions_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each guest's streamed bookings grouped into sessions that end after 30 idle minutes."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     sessions = GuestSessions(spark, work / "sessions")
     bookings = Tables(spark, data_dir).stream("bookings").select("user_id", "hotel_id", "date_time")
     work.runner("sessions").on_new_rows(bookings, sessions.add).awaitTermination()

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geo import is_position
+from staylens.operators.clusters import cluster_within
 from staylens.operators.components import label_groups
 from staylens.operators.joins import lookup
-from staylens.operators.spatial import cluster_within
 
 
 def comparable_text(name: str) -> Column:

@@ -1,4 +1,7 @@
-"""The hotel jobs, ready to run on a data folder. What they store goes to scratch folders."""
+"""The hotel jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +13,18 @@ from staylens.sources.topics import MessageTable, decode_messages
 from staylens.streaming.workspace import Workspace
 
 
-def load_hotels_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_hotels_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The CSV hotel list as a typed table; malformed lines are set aside."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     lines = Tables(spark, data_dir).read("hotel_lines")
     return register.load_hotel_lines(lines, work / "hotel", work / "rejected_lines")
 
 
-def hotel_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_register_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The register after a CSV delivery has been merged in, with the outcome for each hotel."""
-    tables, work = Tables(spark, data_dir), Workspace.temporary(spark)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     versions = BatchFolder(spark, work / "register", register.MERGED_HOTEL)
     return register.merge_delivery(
         tables.read("hotels"), tables.read("hotel_lines"), versions, work / "rejected_lines"
@@ -28,7 +33,7 @@ def hotel_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_hotel_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The hotels with the lowest ids, published as JSON messages and read back."""
-    topic = MessageTable(Workspace.temporary(spark) / "hotel_sample")
+    topic = MessageTable(Workspace.open(spark) / "hotel_sample")
     register.publish_sample(Tables(spark, data_dir).read("hotels"), topic, size)
     return decode_messages(topic.read(spark), schemas.HOTEL)
 
@@ -39,19 +44,23 @@ def hotel_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("msg_partition", "msg_offset", "status", "id", *messages.DETAILS)
 
 
-def hotel_current_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_current_upsert_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The table of current hotels, kept from the hotel topic."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     current = messages.CurrentHotels(spark, work / "hotels")
     stream = Tables(spark, data_dir).topic("hotel_topic").stream(spark)
     current.follow(stream, work.runner("hotels")).awaitTermination()
     return current.table.read()
 
 
-def hotel_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_version_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each hotel's versions on the hotel topic, with the period in which each was valid."""
     events = messages.hotel_events(Tables(spark, data_dir).messages("hotel_topic"))
-    return (Workspace.temporary(spark) / "history").write(history.version_history(events))
+    return (Workspace.open(spark, work_dir) / "history").write(history.version_history(events))
 
 
 def booking_hotel_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The batch job: idle days, check-ins by city and by country, and the clean bookings."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from staylens.session import side_by_side
 from staylens.sources.files import Files
 from staylens.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 PLACES = ("city", "country")
 
 
@@ -41,6 +44,7 @@ class BookingBatchJob:
             lambda: self._write_reports(spark, totals),
             lambda: write_clean_bookings(clean, self.output / "clean_bookings"),
         )
+        log.info("idle days, check-in reports and clean bookings are in %s", self.output.path)
 
     def _write_reports(self, spark: SparkSession, totals: DataFrame) -> None:
         # The topic is read once, so that both reports rest on the same messages.

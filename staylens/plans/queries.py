@@ -1,4 +1,4 @@
-"""The jobs of several steps, ready to run on a data folder with scratch folders as output."""
+"""The jobs of several steps, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +12,10 @@ from staylens.streaming.replay import Replay
 from staylens.streaming.workspace import Workspace
 
 
-def booking_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_batch_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the batch job; return both check-in reports and the clean bookings per month."""
-    tables = Tables(spark, data_dir)
-    job = BookingBatchJob(
-        tables.files("bookings"), tables.topic("hotel_topic"), Workspace.temporary(spark).output
-    )
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
+    job = BookingBatchJob(tables.files("bookings"), tables.topic("hotel_topic"), work.output)
     job.run(spark)
     return job.summary(spark)
 
@@ -43,7 +41,7 @@ def stay_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         bookings=tables.files("bookings"),
         hotel_topic=MessageTable(hotels.inbox),
         weather_topic=tables.topic("weather_topic"),
-        workspace=Workspace.temporary(spark),
+        workspace=Workspace.open(spark),
     )
     hotels.deliver_next()
     StayStateJob(spark, settings).run(last_stage="hotel_weather")

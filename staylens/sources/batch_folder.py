@@ -1,5 +1,6 @@
 """A folder that takes one numbered batch of rows after another, each exactly once."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from staylens.sources import paths
 from staylens.sources.files import Files, Schema, no_rows
 
+log = logging.getLogger(__name__)
+
 BATCH_ID = "batch_id"
 
 
@@ -37,11 +40,12 @@ class BatchFolder:
 
     def batch_ids(self, up_to: int | None = None) -> list[int]:
         """The stored batches, or those numbered `up_to` or lower, oldest first."""
-        found = paths.numbered_entries(self.spark, self.files.path, f"{BATCH_ID}=")
+        folders = paths.numbered_entries(self.spark, self.files.path, f"{BATCH_ID}=")
+        found = [batch_id for batch_id in folders if up_to is None or batch_id <= up_to]
         # Batches are written in order, so only the newest ones can be unfinished.
         while found and not self.has(found[-1]):
             found.pop()
-        return [batch_id for batch_id in found if up_to is None or batch_id <= up_to]
+        return found
 
     def latest_id(self) -> int | None:
         """The number of the newest batch, if there is one."""
@@ -54,13 +58,14 @@ class BatchFolder:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already. Fits `foreachBatch`."""
         if self.has(batch_id):
+            log.info("batch %d is in %s already", batch_id, self.files.path)
             # A stream saves its state only when the batch is computed, even if it is a replay.
             rows.write.save(format="noop", mode="overwrite")
             return
         if self.max_files:
             rows = rows.repartition(self.max_files)
-        target = self.location(batch_id)
-        rows.write.save(target.path, format=target.provider, mode="overwrite")
+        self.location(batch_id).overwrite(rows)
+        log.info("stored batch %d in %s", batch_id, self.files.path)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""

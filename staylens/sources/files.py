@@ -29,6 +29,9 @@ _PARTITIONED_WRITE = {
 # With fewer shuffle partitions than this, several large partitions often land in the same one.
 _FEWEST_BUCKETS = 256
 
+# `paths.is_complete` looks for this mark, which some clusters turn off.
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _PART = "part"
 
 
@@ -94,24 +97,33 @@ class Files:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(streamable_path(spark, self.path), schema=schema)
 
+    def overwrite(
+        self, rows: DataFrame, partitioned_by: Sequence[str] = (), *, keep_others: bool = False
+    ) -> None:
+        """Replace the folder's content, or with `keep_others` only the partitions in `rows`."""
+        writer = rows.write.format(self.provider).mode("overwrite").options(**_MARK_WHEN_COMPLETE)
+        if partitioned_by:
+            mode = "dynamic" if keep_others else "static"
+            writer = writer.partitionBy(*partitioned_by).option("partitionOverwriteMode", mode)
+        writer.save(self.path)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the folder's content by `rows`, and return them as read from there."""
-        rows.write.save(self.path, format=self.provider, mode="overwrite")
+        self.overwrite(rows)
         return self.read(rows.sparkSession, rows.schema)
 
     def write_partitioned(
         self, rows: DataFrame, columns: Sequence[str], *, keep_others: bool = False
     ) -> None:
-        """Write one subfolder per value of `columns`.
+        """Like `overwrite`, with one subfolder per value of `columns` and files of a good size.
 
-        With `keep_others`, only the partitions that `rows` holds are replaced; otherwise all
-        earlier content goes. Rebalancing gives a small partition one file and spreads a large one
-        over as many tasks as it needs.
+        Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
         spark = rows.sparkSession
         buckets = max(shuffle_width(spark), _FEWEST_BUCKETS)
+        balanced = rows.hint("rebalance", buckets, *columns)
         with preferred_settings(spark, _PARTITIONED_WRITE):
-            self._save_partitions(rows.hint("rebalance", buckets, *columns), columns, keep_others)
+            self.overwrite(balanced, columns, keep_others=keep_others)
 
     def write_split(self, rows: DataFrame, part: Column, names: Sequence[str]) -> list[DataFrame]:
         """Replace the folder's content by one table per name, in one pass and without a shuffle.
@@ -120,20 +132,11 @@ class Files:
         """
         spark = rows.sparkSession
         with preferred_settings(spark, _PARTITIONED_WRITE):
-            self._save_partitions(rows.withColumn(_PART, part), [_PART], keep_others=False)
+            self.overwrite(rows.withColumn(_PART, part), [_PART])
         for name in names:
             paths.make_folder(spark, self.part(name).path)
         return [self.part(name).read(spark, rows.schema) for name in names]
 
-    def _save_partitions(self, rows: DataFrame, columns: Sequence[str], keep_others: bool) -> None:
-        rows.write.save(
-            self.path,
-            format=self.provider,
-            mode="overwrite",
-            partitionBy=list(columns),
-            partitionOverwriteMode="dynamic" if keep_others else "static",
-        )
-
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when a file is added, removed or rewritten. Reads no data."""
         listing = spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)

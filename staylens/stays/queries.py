@@ -1,4 +1,6 @@
-"""The stay jobs, ready to run on a data folder. What they store goes to scratch folders.
+"""The stay jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
 
 A query for one stage of the stay state runs that stage as a stream. The stored input that earlier
 stages would have left for it is made in one batch run of the same transformations.
@@ -64,7 +66,7 @@ def _join_inputs(
 
 def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel stream joined with the stream of final daily means on their geohash."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "hotel_weather")
     pairs = enrichment.hotel_weather(enrichment.located_hotels(hotel_topic), averages, hot_cells)
     return appended_rows(pairs, work, "hotel_weather").drop(*MESSAGE_ORDER)
@@ -72,7 +74,7 @@ def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean bookings with their hotel and its mean temperature on the check-in day."""
-    earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
+    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
     bookings, hotel_days = side_by_side(
         spark,
         lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings"),
@@ -95,7 +97,7 @@ def initial_stay_state_stream(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
 ) -> DataFrame:
     """Each hotel's base-year stay counts, from the stream of weather-enriched bookings."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     rows = _backfill(spark, data_dir).booking_weather(base_year)
     enriched = _stored_as_stream(rows, work / "booking_weather", schemas.BOOKING_WEATHER)
     return latest_snapshot(state.initial_state(enriched, base_year), work, "initial_state")
@@ -105,7 +107,7 @@ def state_bookings_stream(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The next year's streamed bookings, each beside its hotel's base-year state."""
-    earlier, work = _backfill(spark, data_dir), Workspace.temporary(spark)
+    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
     snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
     bookings, _ = side_by_side(
         spark,
@@ -123,7 +125,7 @@ def final_stay_state_stream(
     clock_window: str | None = None,
 ) -> DataFrame:
     """Each hotel's base-year stay counts with the next year's streamed bookings merged in."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     rows = _backfill(spark, data_dir).state_bookings(base_year, next_year)
     stream = _stored_as_stream(rows, work / "state_bookings", schemas.STATE_BOOKING)
     return latest_snapshot(state.final_state(stream, clock_window), work, "final_state")
@@ -145,7 +147,7 @@ def final_stay_state_backfill(
 
 def result_state_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots that the final state leaves when it is fed one check-in quarter at a time."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     rows = _backfill(spark, data_dir).state_bookings(BASE_YEAR, NEXT_YEAR)
     replay = Replay(rows, F.quarter(real_date("srch_ci")))
     snapshots = BatchFolder(spark, work / "final_state", schemas.FINAL_STATE)
@@ -157,23 +159,27 @@ def result_state_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stay_counts_event_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_counts_event_window_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stay counts per hotel in 10-minute windows of booking time."""
+    work = Workspace.open(spark, work_dir)
     counts = state.counts_by_booking_time(Tables(spark, data_dir).stream("bookings"))
-    return upserted_rows(counts, ["hotel_id", "window_start"], Workspace.temporary(spark), "counts")
+    return upserted_rows(counts, ["hotel_id", "window_start"], work, "counts")
 
 
 def stay_counts_clock_window_stream(
-    spark: SparkSession, data_dir: str, window: str = "10 minutes"
+    spark: SparkSession, data_dir: str, window: str = "10 minutes", work_dir: str | None = None
 ) -> DataFrame:
     """Stay counts per hotel in windows of processing time, to watch a running stream."""
+    work = Workspace.open(spark, work_dir)
     counts = state.counts_by_clock(Tables(spark, data_dir).stream("bookings"), window)
-    return upserted_rows(counts, ["hotel_id", "window_start"], Workspace.temporary(spark), "counts")
+    return upserted_rows(counts, ["hotel_id", "window_start"], work, "counts")
 
 
 def hotel_weather_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hotel message with the means of the 30 days after it, once both streams have ended."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "recent_weather")
     end = EndSignal(spark, work / "end_signal")
     pairs = means_after_messages(hotel_topic, averages, hot_cells, end)
@@ -183,7 +189,7 @@ def hotel_weather_interval_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def hotel_weather_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """One row per current hotel and warm day, kept while both topics arrive batch by batch."""
-    tables, work = Tables(spark, data_dir), Workspace.temporary(spark)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark)
     hotels = Replay.in_order_of(tables.messages("hotel_topic"), "msg_offset", batches)
     weather = Replay.in_order_of(tables.messages("weather_topic"), "msg_offset", batches)
     current = CurrentHotelWeather(spark, work / "current")

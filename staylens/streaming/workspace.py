@@ -17,9 +17,14 @@ class Workspace:
     checkpoints: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession, file_format: str = "parquet") -> "Workspace":
-        """A new workspace on shared scratch storage, which lasts until the application ends."""
-        folder = scratch_folder(spark, "job")
+    def open(
+        cls, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"
+    ) -> "Workspace":
+        """The workspace in `folder`, or a scratch one that lasts until the application ends.
+
+        Streams that are started in the same folder again resume from their checkpoints.
+        """
+        folder = folder or scratch_folder(spark, "job")
         return cls(Files(f"{folder}/output", file_format), f"{folder}/checkpoints")
 
     def __truediv__(self, name: str) -> Files:

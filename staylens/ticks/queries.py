@@ -1,4 +1,7 @@
-"""The tick jobs, ready to run on a data folder. What they store goes to scratch folders."""
+"""The tick jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +18,17 @@ def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_ticks(Tables(spark, data_dir).stream("tick_lines"))
 
 
-def tick_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_parse_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stream of text lines as typed ticks."""
     ticks = _tick_stream(spark, data_dir).drop("received_at")
-    return appended_rows(ticks, Workspace.temporary(spark), "ticks")
+    return appended_rows(ticks, Workspace.open(spark, work_dir), "ticks")
 
 
-def tick_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_window_totals_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The sum of values per 10-second window. All lines are one backlog, so none is late."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     table = windows.totals_table(spark, work / "totals")
     totals = windows.window_totals(_tick_stream(spark, data_dir))
     windows.start_totals(totals, table, work.runner("totals")).awaitTermination()
@@ -32,7 +37,7 @@ def tick_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_late_drop_stream(spark: SparkSession, data_dir: str, batch_minutes: int = 15) -> DataFrame:
     """The window totals when lines come in batches by arrival; closed windows drop late ticks."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     lines = Tables(spark, data_dir).read("tick_lines")
     replay = Replay(lines, time_slot(F.col("received_at"), 60 * batch_minutes))
     table = windows.totals_table(spark, work / "totals")
@@ -41,10 +46,11 @@ def tick_late_drop_stream(spark: SparkSession, data_dir: str, batch_minutes: int
     return table.read()
 
 
-def tick_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_bars_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One-minute open, high, low and close bars per symbol."""
+    work = Workspace.open(spark, work_dir)
     bars = windows.minute_bars(_tick_stream(spark, data_dir))
-    return upserted_rows(bars, ["symbol", "minute_start"], Workspace.temporary(spark), "bars")
+    return upserted_rows(bars, ["symbol", "minute_start"], work, "bars")
 
 
 def tick_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from staylens.functions.geo import cell_of, is_position, neighbour_cells
 from staylens.functions.numbers import snap_to_zero
 from staylens.hotels.groups import hotel_positions
 from staylens.operators.joins import fan_out_join, lookup
+from staylens.operators.nearest import nearest_within
 from staylens.operators.rows import union_all
 from staylens.operators.shards import HotKeys
-from staylens.operators.spatial import nearest_within
 from staylens.scratch import materialize
 from staylens.weather.series import cell_name
 

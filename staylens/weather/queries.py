@@ -1,4 +1,7 @@
-"""The weather jobs, ready to run on a data folder. What they store goes to scratch folders."""
+"""The weather jobs, ready to run on a data folder.
+
+What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,21 +16,26 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_weather(Tables(spark, data_dir).read("weather"))
 
 
-def _load_by_date(spark: SparkSession, data_dir: str, *deliveries: str) -> DataFrame:
-    tables, table = Tables(spark, data_dir), Workspace.temporary(spark) / "weather_by_date"
+def _load_by_date(tables: Tables, work_dir: str | None, *deliveries: str) -> DataFrame:
+    spark = tables.spark
+    table = Workspace.open(spark, work_dir) / "weather_by_date"
     for name in deliveries:
         storage.overwrite_days(storage.read_weather_files(spark, tables.files(name)), table)
     return storage.read_days(spark, table)
 
 
-def load_weather_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather_by_date(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The weather files rewritten with one partition per date and without Fahrenheit."""
-    return _load_by_date(spark, data_dir, "weather")
+    return _load_by_date(Tables(spark, data_dir), work_dir, "weather")
 
 
-def weather_days_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_days_overwrite(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The date-partitioned weather table after the reissued days have replaced the first ones."""
-    return _load_by_date(spark, data_dir, "weather", "weather_reissues")
+    return _load_by_date(Tables(spark, data_dir), work_dir, "weather", "weather_reissues")
 
 
 def weather_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +45,7 @@ def weather_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_weather_day(spark: SparkSession, data_dir: str, day: str = "2016-10-01") -> DataFrame:
     """One day's readings, published as JSON messages and read back."""
-    topic = MessageTable(Workspace.temporary(spark) / "weather_day")
+    topic = MessageTable(Workspace.open(spark) / "weather_day")
     messages.publish_day(Tables(spark, data_dir).read("weather"), day, topic)
     fields = "temperature double, lng double, lat double, weather_date string"
     return decode_messages(topic.read(spark), fields)
@@ -45,16 +53,18 @@ def publish_weather_day(spark: SparkSession, data_dir: str, day: str = "2016-10-
 
 def weather_geohash_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather files with a geohash, published in the form of the feed and read back."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark)
     topic = MessageTable(work / "weather_feed")
     messages.publish_as_feed(Tables(spark, data_dir).read("weather"), topic, work / "unplaced")
     readings = messages.decode_readings(topic.read(spark))
     return readings.select("geoHash", "lng", "lat", "weather_date", "temperature")
 
 
-def weather_topic_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_topic_decode_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every message of the feed as a typed reading with a status, usable or quarantined."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     readings = BatchFolder(spark, work / "readings", messages.READING)
     quarantine = BatchFolder(spark, work / "quarantine", messages.QUARANTINED_READING)
     feed = Tables(spark, data_dir).topic("weather_topic").stream(spark)
@@ -62,9 +72,11 @@ def weather_topic_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return readings.read().unionByName(quarantine.read().drop("msg_value")).drop(BATCH_ID)
 
 
-def weather_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_average_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The last publication of the feed's daily means above zero, decoded."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     topic = MessageTable(work / "weather_averages")
     feed = Tables(spark, data_dir).topic("weather_topic").stream(spark)
     messages.start_averaging(feed, topic, work.runner("weather_averages")).awaitTermination()
@@ -72,9 +84,11 @@ def weather_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.select("msg_key", "geoHash", "weatherDate", "averageTemperature")
 
 
-def weather_silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_silence_alerts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The times at which a cell's feed was silent for more than 72 hours."""
-    work = Workspace.temporary(spark)
+    work = Workspace.open(spark, work_dir)
     alerts = BatchFolder(spark, work / "alerts", silence.ALERT)
     feed = Tables(spark, data_dir).topic("weather_topic").stream(spark)
     silence.start_silence_alerts(feed, alerts, work.runner("alerts")).awaitTermination()
@@ -106,10 +120,12 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return series.monthly_quantiles(Tables(spark, data_dir).read("weather"))
 
 
-def hotel_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_weather_backfill(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A stored table of daily weather for every registered hotel, cold days included."""
     hotels = Tables(spark, data_dir).read("hotels")
-    table = Workspace.temporary(spark) / "hotel_daily_weather"
+    table = Workspace.open(spark, work_dir) / "hotel_daily_weather"
     return table.write(coverage.daily_weather_per_hotel(hotels, _daily(spark, data_dir)))
 
 

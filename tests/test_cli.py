@@ -1,16 +1,20 @@
 """The jobs as they are run from the command line, with reruns and new input in between."""
 
 import shlex
+import shutil
 
 import pytest
 
 from staylens import schemas
+from staylens.bookings.clean import CleanBookingStore, read_clean_bookings
+from staylens.bookings.idle import IdleDaysLedger
 from staylens.cli import main
 from staylens.plans.booking_batch import BookingBatchJob
 from staylens.plans.stay_state import StayStateJob, StayStateSettings
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
-from staylens.sources.topics import MessageTable
+from staylens.sources.topics import MESSAGE_ORDER, MessageTable
+from staylens.stays.current_weather import CurrentHotelWeather
 from staylens.streaming.workspace import Workspace
 from staylens.ticks.windows import totals_table
 from tests.comparison import assert_matches_sql, assert_rows, data_files
@@ -97,13 +101,52 @@ def test_the_stay_state_follows_new_input_and_rests_without_it(
     assert len(data_files(alone)) == 1 and "is_latest" in capsys.readouterr().out
 
 
-def test_averages_are_not_published_again_without_new_readings(spark, run, awkward, work):
-    for _ in range(2):
+def test_deliveries_keep_idle_days_and_clean_bookings_current(
+    spark, run, awkward, awkward_dir, tmp_path, work
+):
+    inbox, store, ledger = tmp_path / "inbox", work / "store", work / "ledger"
+    inbox.mkdir()
+    for number, file in enumerate(sorted(data_files(awkward.files("bookings")))):
+        delivered = shutil.copy(awkward.files("bookings").path / file, inbox)
         run(
-            f"weather-averages --weather-topic {awkward.files('weather_topic').path}",
-            f"--averages-topic {work.output.path} --checkpoint {work.checkpoints}",
+            f"booking-delivery --bookings {inbox} --output {store.path}",
+            f"--delivery {delivered} --delivery-no {10 * number + 5}",
         )
-    assert MessageTable(work.output).publications(spark).batch_ids() == [0]
+        run(f"idle-days --bookings {inbox} --output {ledger.path} --checkpoint {work.checkpoints}")
+
+    clean = read_clean_bookings(spark, CleanBookingStore(spark, store).clean_folder)
+    assert_matches_sql(clean, "clean_bookings_write", awkward_dir)
+    assert_matches_sql(IdleDaysLedger(spark, ledger).totals.read(), "hotel_idle_days", awkward_dir)
+
+
+def test_averages_are_published_once_and_joined_with_hotels(spark, run, awkward, awkward_dir, work):
+    averages = f"--averages-topic {(work / 'averages').path}"
+    hotels = f"--hotel-topic {awkward.files('hotel_topic').path}"
+    weather = f"--weather-topic {awkward.files('weather_topic').path}"
+
+    def into(name: str) -> str:
+        return f"--output {(work / name).path} --checkpoint {work.runner(name).checkpoint}"
+
+    for _ in range(2):
+        run("weather-averages", weather, averages, f"--checkpoint {work.checkpoints}/averages")
+    run("hotel-weather", hotels, averages, into("all"))
+    run("hotel-weather --days 30", hotels, averages, into("recent"))
+    run("current-weather", hotels, weather, into("current"))
+
+    all_pairs = (work / "all").read(spark).drop(*MESSAGE_ORDER)
+    assert_matches_sql(all_pairs, "hotel_weather_stream", awkward_dir)
+    assert 0 < (work / "recent").read(spark).count() < all_pairs.count()
+    current = CurrentHotelWeather(spark, work / "current").table.read()
+    assert_matches_sql(current, "hotel_weather_upsert_stream", awkward_dir)
+
+
+def test_weather_files_are_published_or_set_aside(spark, run, awkward, work):
+    feed, rejects = work / "feed", work / "rejects"
+    run(
+        f"publish-weather-feed --weather {awkward.files('weather').path}",
+        f"--topic {feed.path} --rejects {rejects.path}",
+    )
+    assert feed.read(spark).count() + rejects.read(spark).count() == awkward.read("weather").count()
 
 
 def test_tick_totals_resume_with_new_lines(spark, run, tmp_path, work):
@@ -125,6 +168,20 @@ def test_tick_totals_go_to_the_console_without_an_output(spark, run, tmp_path, w
     assert console.batches_done(spark) == 1
 
 
-def test_a_named_query_is_stored(spark, run, awkward_dir, work):
-    run(f"query hotel_idle_days --data {awkward_dir} --output {work.output.path}")
-    assert_matches_sql(work.output.read(spark), "hotel_idle_days", awkward_dir)
+def test_a_named_query_takes_parameters(spark, run, awkward_dir, work):
+    run(f"query publish_hotel_sample --set size=2 --data {awkward_dir} --output {work.output.path}")
+    assert_rows(work.output.read(spark).select("id"), [(1,), (2,)])
+
+
+def test_a_named_stream_resumes_in_its_work_folder(spark, run, awkward, awkward_dir, tmp_path):
+    inbox = tmp_path / "data" / "bookings.parquet"
+    inbox.mkdir(parents=True)
+    for file in data_files(awkward.files("bookings")):
+        shutil.copy(awkward.files("bookings").path / file, inbox)
+        run(
+            f"query booking_dedup_stream --data {inbox.parent}",
+            f"--set work_dir={tmp_path}/work --output {tmp_path}/result",
+        )
+
+    assert Workspace.open(spark, f"{tmp_path}/work").runner("distinct").batches_done(spark) == 3
+    assert_matches_sql(Files(f"{tmp_path}/result").read(spark), "booking_dedup_stream", awkward_dir)

@@ -9,9 +9,10 @@ import pytest
 
 from staylens.functions.geo import EARTH_RADIUS_KM
 from staylens.guests.network import markets
+from staylens.operators.clusters import cluster_within
 from staylens.operators.components import label_groups
+from staylens.operators.nearest import nearest_within
 from staylens.operators.pagerank import pagerank
-from staylens.operators.spatial import cluster_within, nearest_within
 from tests.awkward_tables import TOWNS
 from tests.comparison import assert_rows, rows_of
 

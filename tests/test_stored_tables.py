@@ -55,6 +55,27 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, table, work):
         assert_rows(stored.read(up_to=batch_id), version.items())
 
 
+def test_a_copy_that_was_cut_off_is_never_read(spark, table, work):
+    stored = KeyedTable(spark, work.output, PAIR, ["key"], compact_every=2)
+    for batch_id in range(2):
+        stored.upsert(table(PAIR, [(batch_id, 1)]), batch_id)
+    for file in Path(work.output.path, "copies", "batch_id=1").iterdir():
+        file.unlink()
+
+    stored.upsert(table(PAIR, [(2, 1)]), 2)
+
+    assert_rows(stored.read(up_to=1), [(0, 1), (1, 1)])
+    assert_rows(stored.read(), [(0, 1), (1, 1), (2, 1)])
+
+
+def test_batches_count_on_a_cluster_that_writes_no_success_marks(spark, work):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    folder = BatchFolder(session, work.output, "id bigint")
+    folder.write(session.range(3), 0)
+    assert folder.latest().count() == 3
+
+
 def test_replacing_deletes_only_the_stale_keys_that_do_not_return(spark, table, work):
     stored = KeyedTable(spark, work.output, PAIR, ["key"])
     stored.upsert(table(PAIR, [(1, 1), (2, 2), (3, 3)]), 0)
