@@ -10,6 +10,7 @@ from staylens.operators import cubes
 from staylens.operators.components import label_groups
 from staylens.operators.rows import union_all
 from staylens.scratch import materialize
+from staylens.session import shuffle_width
 
 _NODES = ["node_a", "node_b"]
 
@@ -52,9 +53,11 @@ def _links(
         steps = materialize(pairs.select(*_NODES, "cube_a", "cube_b", next_step).dropna(), "pairs")
         placed = points.select("point", cubes.cube_of(side))
 
-        compared = _join_both_ends(steps.where(step == "compare"), placed, "cube")
-        close = compared.where(cubes.surface_distance("point_a", "point_b") <= radius_km)
-        linked = steps.where(step == "link").select(_NODES).union(close.select(_NODES))
+        certain = steps.where(step == "link").select(_NODES)
+        open_pairs = steps.where(step == "compare").join(certain, _NODES, "anti")
+        is_close = cubes.surface_distance("point_a", "point_b") <= radius_km
+        close = _join_both_ends(open_pairs, placed, "cube").where(is_close)
+        linked = certain.union(close.select(_NODES))
         if steps.where(step == "cut").isEmpty():
             yield linked
             return
@@ -87,7 +90,9 @@ def _cut(undecided: DataFrame, placed: DataFrame, side: float) -> tuple[DataFram
 
 
 def _join_both_ends(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return pairs.join(_suffixed(rows, "a"), f"{key}_a").join(_suffixed(rows, "b"), f"{key}_b")
+    # Few pairs can grow into many rows, which adaptive execution would leave to a single task.
+    spread = pairs.repartition(shuffle_width(pairs.sparkSession), f"{key}_a")
+    return spread.join(_suffixed(rows, "a"), f"{key}_a").join(_suffixed(rows, "b"), f"{key}_b")
 
 
 def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
