@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens import schemas
-from staylens.bookings import checkins, clean, idle, lead_time, occupancy, quality, streams
+from staylens.bookings import checkins, clean, idle, lead_time, occupancy, pace, quality, streams
 from staylens.functions.dates import real_time
 from staylens.hotels.messages import hotel_messages
 from staylens.operators.shards import one_shard
@@ -135,6 +135,11 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_time.lead_time_profile(Tables(spark, data_dir).read("bookings"))
 
 
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights of each hotel's month that were booked 90, 30, 7 and 0 days before it began."""
+    return pace.pace_by_month(Tables(spark, data_dir).read("bookings"))
+
+
 def year_bookings_stream(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """One year streamed out of the stored clean bookings, with five of their columns."""
     work = Workspace.open(spark)

@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         subparser = subparsers.add_parser(
-            command.run.__name__.replace("_", "-"),
+            command.name,
             help=_summary(command.run),
             description=_summary(command.run),
             formatter_class=argparse.RawDescriptionHelpFormatter,

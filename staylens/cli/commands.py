@@ -30,6 +30,7 @@ from staylens.weather import messages, storage
 Action = Callable[[SparkSession, Namespace], None]
 
 _BOOKING_FORMAT = ("--bookings-format", "--bookings-schema")
+_PACE = ("--interval", "--files-per-batch")
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,11 @@ class Command:
     required: Sequence[str]
     optional: Sequence[str]
 
+    @property
+    def name(self) -> str:
+        """The command as it is typed."""
+        return self.run.__name__.replace("_", "-")
+
 
 COMMANDS: list[Command] = []
 
@@ -126,19 +132,18 @@ def booking_delivery(spark: SparkSession, args: Namespace) -> None:
     store.apply(delivery, args.delivery_no, all_bookings).show(args.rows)
 
 
-@_command(
-    "--bookings", "--output", "--checkpoint", optional=[*_BOOKING_FORMAT, "--format", "--interval"]
-)
+@_command("--bookings", "--output", "--checkpoint", optional=[*_BOOKING_FORMAT, "--format", *_PACE])
 def idle_days(spark: SparkSession, args: Namespace) -> None:
     """Follow the booking files and keep each hotel's idle days current."""
-    bookings = _booking_files(args).stream(spark, schemas.NARROW_BOOKING, nested=True)
+    files = replace(_booking_files(args), files_per_batch=args.files_per_batch)
+    bookings = files.stream(spark, schemas.NARROW_BOOKING, nested=True)
     _runner(args).on_new_rows(bookings, IdleDaysLedger(spark, _output(args)).add).awaitTermination()
 
 
-@_command("--weather-topic", "--averages-topic", "--checkpoint", optional=["--interval"])
+@_command("--weather-topic", "--averages-topic", "--checkpoint", optional=_PACE)
 def weather_averages(spark: SparkSession, args: Namespace) -> None:
     """Follow the weather topic and publish its daily means above zero."""
-    readings = open_topic(args.weather_topic).stream(spark)
+    readings = open_topic(args.weather_topic, args.files_per_batch).stream(spark)
     target = open_topic(args.averages_topic)
     messages.start_averaging(readings, target, _runner(args)).awaitTermination()
 
@@ -148,14 +153,15 @@ def weather_averages(spark: SparkSession, args: Namespace) -> None:
     "--averages-topic",
     "--output",
     "--checkpoint",
-    optional=["--days", "--format", "--interval"],
+    optional=["--days", "--format", *_PACE],
 )
 def hotel_weather(spark: SparkSession, args: Namespace) -> None:
     """Append every hotel message with each published mean of its cell."""
-    topic, runner = open_topic(args.hotel_topic), _runner(args)
+    topic, runner = open_topic(args.hotel_topic, args.files_per_batch), _runner(args)
     hot_cells = enrichment.pinned_hot_cells(topic.read(spark), runner)
     hotels = topic.stream(spark)
-    means = messages.decode_averages(open_topic(args.averages_topic).stream(spark))
+    averages = open_topic(args.averages_topic, args.files_per_batch)
+    means = messages.decode_averages(averages.stream(spark))
     if args.days:
         end = EndSignal(spark, Files(args.checkpoint) / "end_signal")
         pairs = means_after_messages(hotels, means, hot_cells, end, args.days)
@@ -165,16 +171,12 @@ def hotel_weather(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "--hotel-topic",
-    "--weather-topic",
-    "--output",
-    "--checkpoint",
-    optional=["--format", "--interval"],
+    "--hotel-topic", "--weather-topic", "--output", "--checkpoint", optional=["--format", *_PACE]
 )
 def current_weather(spark: SparkSession, args: Namespace) -> None:
     """Follow both topics and keep one row per current hotel and warm day."""
-    hotels = open_topic(args.hotel_topic).stream(spark)
-    readings = open_topic(args.weather_topic).stream(spark)
+    hotels = open_topic(args.hotel_topic, args.files_per_batch).stream(spark)
+    readings = open_topic(args.weather_topic, args.files_per_batch).stream(spark)
     current = CurrentHotelWeather(spark, _output(args))
     current.follow(hotels, readings, _runner(args)).awaitTermination()
 
@@ -204,12 +206,12 @@ def stay_state(spark: SparkSession, args: Namespace) -> None:
     "--state-bookings",
     "--output",
     "--checkpoint",
-    optional=["--format", "--max-files", "--interval", "--clock-window"],
+    optional=["--format", "--max-files", "--clock-window", *_PACE],
 )
 def final_state(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of state-and-booking rows and save snapshots of the final stay state."""
-    rows = Files(args.state_bookings, args.format).stream(spark, schemas.STATE_BOOKING)
-    merged = state.final_state(rows, args.clock_window)
+    rows = Files(args.state_bookings, args.format, files_per_batch=args.files_per_batch)
+    merged = state.final_state(rows.stream(spark, schemas.STATE_BOOKING), args.clock_window)
     snapshots = BatchFolder(spark, _output(args), merged.schema, args.max_files)
     _runner(args).on_all_rows(merged, snapshots.write).awaitTermination()
 

@@ -26,6 +26,7 @@ OPTIONS = {
     "--days": {"type": int, "help": "join only this many days after a message, to bound the state"},
     "--delivery": {"help": "folder or pattern of the new files, which --bookings includes"},
     "--delivery-no": {"type": int, "help": "a number above those of all earlier deliveries"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog of files in steps of this size"},
     "--format": {"choices": PROVIDERS, "default": "parquet", "help": "format of stored results"},
     "--hotel-csv": {"help": "folder or pattern of CSV hotel lists"},
     "--hotel-topic": {"help": "topic of hotel messages"},

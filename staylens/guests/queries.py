@@ -5,7 +5,7 @@ What they store goes to `work_dir`, where streams also resume, or else to a scra
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.guests import counts, network, travel
+from staylens.guests import counts, network, retention, travel
 from staylens.guests.sessions import GuestSessions
 from staylens.sources.tables import Tables
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
@@ -23,6 +23,11 @@ def guest_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.overlapping_stays(Tables(spark, data_dir).read("bookings"))
 
 
+def guest_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many guests book again in each month after that of their first booking."""
+    return retention.cohort_retention(Tables(spark, data_dir).read("bookings"))
+
+
 def approx_guests_rollup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

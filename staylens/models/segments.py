@@ -35,7 +35,8 @@ def segment_hotels(bookings: DataFrame, segments: int = 5, seed: int = 1) -> Dat
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.array(*STAY_TYPES)))
-        k_means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3)
+        # The block solver fails when there are fewer different profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3, solver="row")
         assigned = k_means.fit(vectors).transform(vectors)
 
     centres = assigned.groupBy("segment").agg(

@@ -51,6 +51,12 @@ def fan_out_join(
     return left.join(right, keys, how).drop(SHARD)
 
 
+def sharded_join(facts: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
+    """Inner join on `hot.key` that deals the facts of hot keys to shards. Takes streams too."""
+    dealt = hot.deal(facts, F.spark_partition_id())
+    return dealt.join(hot.copy(table), [hot.key, SHARD]).drop(SHARD)
+
+
 def stream_lookup(
     stream: DataFrame,
     table: DataFrame,
@@ -64,18 +70,19 @@ def stream_lookup(
     splits the hot keys, but only for a stream without state. For one with state, give a `backlog`:
     a batch of the stream's rows, in which the keys that need shards are looked up.
     """
-    if _bytes_in_memory(table) <= broadcast_bytes:
+    if fits_broadcast(table, broadcast_bytes):
         return stream.join(F.broadcast(table), key)
     if backlog is None:
         return stream.join(table.hint("merge"), key)
-    hot = HotKeys.measure(backlog, key)
-    dealt = hot.deal(stream, F.spark_partition_id())
-    return dealt.join(hot.copy(table).hint("merge"), [key, SHARD]).drop(SHARD)
+    return sharded_join(stream, table.hint("merge"), HotKeys.measure(backlog, key))
 
 
-def _bytes_in_memory(table: DataFrame) -> int:
-    """A row takes a word per field, a few more in a hash table, and the bytes of its texts."""
+def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether flat rows are small in memory, which the size of their compressed files cannot tell.
+
+    A row takes a word per field, a few more in a hash table, and the bytes of its texts.
+    """
     texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
     words = F.lit(8 * (len(table.columns) + 4))
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), words)
-    return table.select(F.sum(row_bytes)).first()[0] or 0
+    return table.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= broadcast_bytes

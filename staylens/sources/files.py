@@ -41,11 +41,13 @@ class Files:
 
     `avro_schema` is the path of an `.avsc` file through which Avro files are read, so that its
     defaults and aliases make up for fields that older files lack or name differently.
+    `files_per_batch` makes streams work off a large backlog in steps.
     """
 
     path: str
     file_format: str = "parquet"
     avro_schema: str | None = None
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in PROVIDERS:
@@ -83,18 +85,11 @@ class Files:
         with preferred_settings(spark, listing):
             return reader.load(self.path, schema=schema)
 
-    def stream(
-        self,
-        spark: SparkSession,
-        schema: Schema,
-        *,
-        nested: bool = False,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
-        """Read as a stream that takes up each file once; `files_per_batch` paces a backlog."""
+    def stream(self, spark: SparkSession, schema: Schema, *, nested: bool = False) -> DataFrame:
+        """Read as a stream that takes up each file once."""
         reader = spark.readStream.format(self.provider).options(**self.read_options(nested))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(streamable_path(spark, self.path), schema=schema)
 
     def overwrite(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from staylens.operators.joins import lookup, null_safe_join
+from staylens.operators.joins import fits_broadcast, lookup, null_safe_join
 from staylens.operators.rows import latest_per_key
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.files import Files, Schema, as_struct, no_rows
@@ -91,7 +91,9 @@ class KeyedTable(_ChangingTable):
         if not change_ids:
             return base
         changes = self._changes.read(change_ids)
-        untouched = null_safe_join(base, changes.select(self.keys), self.keys, "anti")
+        changed_keys = changes.select(self.keys)
+        strategy = "broadcast" if fits_broadcast(changed_keys) else "merge"
+        untouched = null_safe_join(base, changed_keys.hint(strategy), self.keys, "anti")
         if len(change_ids) > 1:
             changes = latest_per_key(changes, self.keys, [BATCH_ID])
         return untouched.unionByName(self._live(changes))

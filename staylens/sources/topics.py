@@ -65,7 +65,6 @@ class MessageTable:
 
     files: Files
     min_partitions: int | None = None
-    files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
@@ -73,10 +72,7 @@ class MessageTable:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first one."""
-        messages = self.files.stream(
-            spark, schemas.MESSAGE, nested=True, files_per_batch=self.files_per_batch
-        )
-        return self._spread(messages)
+        return self._spread(self.files.stream(spark, schemas.MESSAGE, nested=True))
 
     def publications(self, spark: SparkSession) -> BatchFolder:
         """What `publish` has stored, one batch per call."""
@@ -116,12 +112,12 @@ class MessageTable:
 Topic = KafkaTopic | MessageTable
 
 
-def open_topic(location: str) -> Topic:
+def open_topic(location: str, files_per_batch: int | None = None) -> Topic:
     """The topic at `kafka://host:port/name?option=value`, or the message table at a path."""
     url = urlsplit(location)
     if url.scheme == "kafka":
         return KafkaTopic(url.netloc, url.path.lstrip("/"), tuple(parse_qsl(url.query)))
-    return MessageTable(Files(location))
+    return MessageTable(Files(location, files_per_batch=files_per_batch))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -103,20 +103,41 @@ def initial_stay_state_stream(
     return latest_snapshot(state.initial_state(enriched, base_year), work, "initial_state")
 
 
-def state_bookings_stream(
-    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
-) -> DataFrame:
-    """The next year's streamed bookings, each beside its hotel's base-year state."""
-    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
+def _next_year_and_state(
+    earlier: Backfill, work: Workspace, base_year: int, next_year: int
+) -> tuple[DataFrame, BatchFolder]:
+    """The next year's clean bookings as a stream, and the saved initial state."""
+    spark = earlier.bookings.sparkSession
     snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
     bookings, _ = side_by_side(
         spark,
         lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings", next_year),
         lambda: snapshots.write(earlier.initial_state(base_year), 0),
     )
+    return bookings, snapshots
+
+
+def state_bookings_stream(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
+) -> DataFrame:
+    """The next year's streamed bookings, each beside its hotel's base-year state."""
+    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
+    bookings, snapshots = _next_year_and_state(earlier, work, base_year, next_year)
     return appended_rows(state.state_bookings(bookings, snapshots.latest()), work, "state_bookings")
 
 
+def state_bookings_two_streams(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
+) -> DataFrame:
+    """The next year's bookings joined with a streamed base-year state, whichever comes first."""
+    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
+    bookings, snapshots = _next_year_and_state(earlier, work, base_year, next_year)
+    arriving = snapshots.location(snapshots.latest_id()).stream(spark, schemas.INITIAL_STATE)
+    hot_hotels = work.runner("state_bookings").hot_keys(earlier.bookings, "hotel_id")
+    joined = state.state_bookings_of_streams(bookings, arriving, hot_hotels)
+    return appended_rows(joined, work, "state_bookings")
+
+
 def final_stay_state_stream(
     spark: SparkSession,
     data_dir: str,

@@ -18,7 +18,8 @@ from staylens.functions.stays import (
     has_children,
     leading_type,
 )
-from staylens.operators.joins import stream_lookup
+from staylens.operators.joins import sharded_join, stream_lookup
+from staylens.operators.shards import HotKeys
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 
 # The two years that jobs compare unless they are given others.
@@ -69,6 +70,19 @@ def state_bookings(bookings: DataFrame, stored_state: DataFrame) -> DataFrame:
     return joined.select(schemas.field_names(schemas.STATE_BOOKING))
 
 
+def state_bookings_of_streams(
+    bookings: DataFrame, arriving_state: DataFrame, hot_hotels: HotKeys
+) -> DataFrame:
+    """`state_bookings` for a state that is itself still arriving, with one row per hotel.
+
+    A booking waits until its hotel's state has come, so the join keeps all rows of both streams.
+    """
+    state = arriving_state.withColumn("hotel_id", F.col("group_hotel_id"))
+    narrow = bookings.select(schemas.field_names(schemas.NARROW_BOOKING))
+    joined = sharded_join(narrow, state, hot_hotels)
+    return joined.select(schemas.field_names(schemas.STATE_BOOKING))
+
+
 def final_state(rows: DataFrame, clock_window: str | None = None) -> DataFrame:
     """Each hotel's base-year counts, taken once, plus its rows of `state_bookings`.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staylens.operators.shards import HotKeys, count_shards
 from staylens.session import SHARED_GENERATED_CODE, preferred_settings, shuffle_width
 from staylens.sources import paths
 from staylens.sources.files import Files
@@ -47,12 +48,16 @@ class StreamRunner:
         """How many batches the stream has finished, over all its starts."""
         return max(paths.numbered_entries(spark, f"{self.checkpoint}/commits"), default=-1) + 1
 
-    def pin(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` as they were at the first start, for values that lay out the stream's state."""
-        spark, kept = rows.sparkSession, Files(f"{self.checkpoint}/pinned/{name}")
-        if paths.is_complete(spark, kept.path):
-            return kept.read(spark, rows.schema)
-        return kept.write(rows)
+    def hot_keys(self, backlog: DataFrame, key: str) -> HotKeys:
+        """The hot keys among the rows that were there when the stream first started.
+
+        A join of two streams files its state by shard, so they hold for the life of the checkpoint.
+        """
+        spark, pinned = backlog.sparkSession, Files(f"{self.checkpoint}/hot_keys/{key}")
+        counted = count_shards(backlog, key)
+        if not paths.is_complete(spark, pinned.path):
+            pinned.overwrite(counted)
+        return HotKeys.of(pinned.read(spark, counted.schema))
 
     def append(self, rows: DataFrame, target: Files) -> StreamingQuery:
         """Add every row to a folder, exactly once."""

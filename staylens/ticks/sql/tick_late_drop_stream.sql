@@ -6,7 +6,7 @@ WITH judged AS (
         time_bucket(INTERVAL 10 SECOND, "time") AS window_start,
         window_start + INTERVAL 10 SECOND AS window_end,
         max("time") OVER (
-            ORDER BY floor(epoch_ms(received_at) / 900000)
+            ORDER BY floor(epoch_us(received_at) / 900000000)
             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) - INTERVAL 500 MILLISECOND AS watermark
     FROM tick_parse_stream JOIN tick_lines USING (line_id)

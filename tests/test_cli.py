@@ -131,13 +131,14 @@ def test_averages_are_published_once_and_joined_with_hotels(spark, run, awkward,
         run("weather-averages", weather, averages, f"--checkpoint {work.checkpoints}/averages")
     run("hotel-weather", hotels, averages, into("all"))
     run("hotel-weather --days 30", hotels, averages, into("recent"))
-    run("current-weather", hotels, weather, into("current"))
+    run("current-weather --files-per-batch 2", hotels, weather, into("current"))
 
     all_pairs = (work / "all").read(spark).drop(*MESSAGE_ORDER)
     assert_matches_sql(all_pairs, "hotel_weather_stream", awkward_dir)
     assert 0 < (work / "recent").read(spark).count() < all_pairs.count()
     current = CurrentHotelWeather(spark, work / "current").table.read()
     assert_matches_sql(current, "hotel_weather_upsert_stream", awkward_dir)
+    assert work.runner("current").batches_done(spark) == 2
 
 
 def test_weather_files_are_published_or_set_aside(spark, run, awkward, work):

@@ -150,11 +150,13 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, training_dir
     assert np.square(reported).mean() < 0.3 * profiles.var(axis=0).sum()
 
 
-def test_hotels_with_equal_profiles_share_a_segment_when_profiles_are_few(table):
-    stays = [(hotel, "2017-01-01", f"2017-01-0{2 + hotel % 2}") for hotel in range(6)]
+@pytest.mark.parametrize("profiles", [1, 2])
+def test_hotels_with_equal_profiles_share_a_segment_when_profiles_are_few(table, profiles):
+    stays = [(hotel, "2017-01-01", f"2017-01-0{2 + hotel % profiles}") for hotel in range(6)]
     rows = table("hotel_id bigint, srch_ci string, srch_co string", [*stays, (9, "n/a", None)])
     found = dict(rows_of(segments.segment_hotels(rows).select("hotel_id", "segment")))
-    assert found == {hotel: found[hotel % 2] for hotel in range(6)} and found[0] != found[1]
+    assert found == {hotel: found[hotel % profiles] for hotel in range(6)}
+    assert len(set(found.values())) == profiles
 
 
 def test_a_booking_is_anomalous_only_where_it_is_unusual(table):

@@ -16,6 +16,7 @@ SINGLE_PLANS = """
     booking_weather_loss_audit stay_mix_year_shift family_stay_mix_cube stay_temperature_trend
     checkin_weather_as_of stay_mix_by_temperature demand_temperature_correlation
     origin_destination_flows guest_overlapping_stays approx_returning_guests topic_offset_audit
+    booking_pace guest_retention_cohorts
 """.split()
 
 
