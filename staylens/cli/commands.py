@@ -4,7 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schemas
 from staylens.bookings.clean import CleanBookingStore
@@ -19,9 +19,8 @@ from staylens.sources.catalog import Database
 from staylens.sources.files import Files
 from staylens.sources.lines import read_lines, stream_lines
 from staylens.sources.topics import open_topic
-from staylens.stays import enrichment, state
+from staylens.stays import stages, state
 from staylens.stays.current_weather import CurrentHotelWeather
-from staylens.stays.recent_weather import EndSignal, means_after_messages
 from staylens.streaming.runner import StreamRunner
 from staylens.streaming.workspace import Workspace
 from staylens.ticks import feed, windows
@@ -30,6 +29,8 @@ from staylens.weather import messages, storage
 Action = Callable[[SparkSession, Namespace], None]
 
 _BOOKING_FORMAT = ("--bookings-format", "--bookings-schema")
+_STREAM_TARGET = ("--output", "--checkpoint")
+_SNAPSHOTS = ("--format", "--max-files")
 _PACE = ("--interval", "--files-per-batch")
 
 
@@ -70,6 +71,19 @@ def _runner(args: Namespace) -> StreamRunner:
     return StreamRunner(args.checkpoint, args.interval)
 
 
+def _stored(path: str, args: Namespace) -> Files:
+    return Files(path, args.format, files_per_batch=args.files_per_batch)
+
+
+def _append(stream: DataFrame, args: Namespace) -> None:
+    _runner(args).append(stream, _output(args)).awaitTermination()
+
+
+def _save_snapshots(stream: DataFrame, args: Namespace) -> None:
+    snapshots = BatchFolder(stream.sparkSession, _output(args), stream.schema, args.max_files)
+    _runner(args).on_all_rows(stream, snapshots.write).awaitTermination()
+
+
 @_command(
     "--hotel-csv",
     "--bookings",
@@ -132,7 +146,7 @@ def booking_delivery(spark: SparkSession, args: Namespace) -> None:
     store.apply(delivery, args.delivery_no, all_bookings).show(args.rows)
 
 
-@_command("--bookings", "--output", "--checkpoint", optional=[*_BOOKING_FORMAT, "--format", *_PACE])
+@_command("--bookings", *_STREAM_TARGET, optional=[*_BOOKING_FORMAT, "--format", *_PACE])
 def idle_days(spark: SparkSession, args: Namespace) -> None:
     """Follow the booking files and keep each hotel's idle days current."""
     files = replace(_booking_files(args), files_per_batch=args.files_per_batch)
@@ -149,30 +163,20 @@ def weather_averages(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "--hotel-topic",
-    "--averages-topic",
-    "--output",
-    "--checkpoint",
-    optional=["--days", "--format", *_PACE],
+    "--hotel-topic", "--averages-topic", *_STREAM_TARGET, optional=["--days", "--format", *_PACE]
 )
 def hotel_weather(spark: SparkSession, args: Namespace) -> None:
     """Append every hotel message with each published mean of its cell."""
-    topic, runner = open_topic(args.hotel_topic, args.files_per_batch), _runner(args)
-    hot_cells = enrichment.pinned_hot_cells(topic.read(spark), runner)
-    hotels = topic.stream(spark)
+    hotels = open_topic(args.hotel_topic, args.files_per_batch)
     averages = open_topic(args.averages_topic, args.files_per_batch)
-    means = messages.decode_averages(averages.stream(spark))
     if args.days:
-        end = EndSignal(spark, Files(args.checkpoint) / "end_signal")
-        pairs = means_after_messages(hotels, means, hot_cells, end, args.days)
+        pairs = stages.recent_hotel_weather(spark, hotels, averages, _runner(args), args.days)
     else:
-        pairs = enrichment.hotel_weather(enrichment.located_hotels(hotels), means, hot_cells)
-    runner.append(pairs, _output(args)).awaitTermination()
+        pairs = stages.hotel_weather(spark, hotels, averages, _runner(args))
+    _append(pairs, args)
 
 
-@_command(
-    "--hotel-topic", "--weather-topic", "--output", "--checkpoint", optional=["--format", *_PACE]
-)
+@_command("--hotel-topic", "--weather-topic", *_STREAM_TARGET, optional=["--format", *_PACE])
 def current_weather(spark: SparkSession, args: Namespace) -> None:
     """Follow both topics and keep one row per current hotel and warm day."""
     hotels = open_topic(args.hotel_topic, args.files_per_batch).stream(spark)
@@ -202,18 +206,34 @@ def stay_state(spark: SparkSession, args: Namespace) -> None:
     StayStateJob(spark, settings).run(args.last_stage)
 
 
+@_command("--clean-bookings", "--hotel-weather", *_STREAM_TARGET, optional=["--format", *_PACE])
+def booking_weather(spark: SparkSession, args: Namespace) -> None:
+    """Append the clean bookings with their hotel and its mean on the check-in day."""
+    bookings, hotel_days = _stored(args.clean_bookings, args), _stored(args.hotel_weather, args)
+    _append(stages.booking_weather(spark, bookings, hotel_days), args)
+
+
+@_command("--booking-weather", *_STREAM_TARGET, optional=["--base-year", *_SNAPSHOTS, *_PACE])
+def initial_state(spark: SparkSession, args: Namespace) -> None:
+    """Follow the weather-enriched bookings and save snapshots of the base year's stay state."""
+    enriched = _stored(args.booking_weather, args)
+    _save_snapshots(stages.initial_state(spark, enriched, args.base_year), args)
+
+
 @_command(
-    "--state-bookings",
-    "--output",
-    "--checkpoint",
-    optional=["--format", "--max-files", "--clock-window", *_PACE],
+    "--clean-bookings", "--snapshots", *_STREAM_TARGET, optional=["--next-year", "--format", *_PACE]
 )
+def state_bookings(spark: SparkSession, args: Namespace) -> None:
+    """Append the next year's clean bookings, each beside its hotel's latest initial state."""
+    bookings, snapshots = _stored(args.clean_bookings, args), _stored(args.snapshots, args)
+    _append(stages.state_bookings(spark, bookings, snapshots, args.next_year), args)
+
+
+@_command("--state-bookings", *_STREAM_TARGET, optional=["--clock-window", *_SNAPSHOTS, *_PACE])
 def final_state(spark: SparkSession, args: Namespace) -> None:
-    """Follow a folder of state-and-booking rows and save snapshots of the final stay state."""
-    rows = Files(args.state_bookings, args.format, files_per_batch=args.files_per_batch)
-    merged = state.final_state(rows.stream(spark, schemas.STATE_BOOKING), args.clock_window)
-    snapshots = BatchFolder(spark, _output(args), merged.schema, args.max_files)
-    _runner(args).on_all_rows(merged, snapshots.write).awaitTermination()
+    """Follow the state-and-booking rows and save snapshots of the final stay state."""
+    joined = _stored(args.state_bookings, args)
+    _save_snapshots(stages.final_state(spark, joined, args.clock_window), args)
 
 
 @_command("--snapshots", optional=["--format", "--rows"])

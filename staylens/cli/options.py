@@ -14,11 +14,13 @@ def parameter(text: str) -> tuple[str, int | str]:
 OPTIONS = {
     "--averages-topic": {"help": "topic of the daily means"},
     "--base-year": {"type": int, "default": BASE_YEAR, "help": "year of the initial state"},
+    "--booking-weather": {"help": "folder of weather-enriched bookings"},
     "--bookings": {"help": "folder or pattern of booking files"},
     "--bookings-format": {"choices": PROVIDERS, "default": "parquet", "help": "their format"},
     "--bookings-schema": {"help": "an .avsc file through which Avro bookings are read"},
     "--checkpoint": {"help": "folder for the stream's checkpoint"},
     "--checkpoints": {"help": "folder for the checkpoints of all stages"},
+    "--clean-bookings": {"help": "folder of clean bookings"},
     "--clock-window": {"help": "count per window of processing time, such as '2 minutes'"},
     "--data": {"help": "folder with one <table>.parquet per input table"},
     "--database": {"default": "staylens", "help": "database that gets the tables"},
@@ -30,6 +32,7 @@ OPTIONS = {
     "--format": {"choices": PROVIDERS, "default": "parquet", "help": "format of stored results"},
     "--hotel-csv": {"help": "folder or pattern of CSV hotel lists"},
     "--hotel-topic": {"help": "topic of hotel messages"},
+    "--hotel-weather": {"help": "folder of hotels with their daily means"},
     "--hotels": {"help": "folder of the hotel table"},
     "--interval": {"help": "keep running with this trigger, such as '30 seconds'"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},

@@ -13,21 +13,18 @@ from staylens import schemas
 from staylens.bookings import clean
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import hotel_messages
-from staylens.operators.shards import HotKeys
 from staylens.session import side_by_side
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
-from staylens.sources.files import Files
 from staylens.sources.tables import Tables
 from staylens.sources.topics import MESSAGE_ORDER, MessageTable
-from staylens.stays import enrichment, mix, state, temperature
+from staylens.stays import enrichment, mix, stages, state, temperature
 from staylens.stays.backfill import Backfill
 from staylens.stays.current_weather import CurrentHotelWeather
-from staylens.stays.recent_weather import EndSignal, means_after_messages
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
 from staylens.streaming.backlog import appended_rows, latest_snapshot, upserted_rows
 from staylens.streaming.replay import Replay, replay_together
 from staylens.streaming.workspace import Workspace
-from staylens.weather.messages import daily_means, decode_averages, encode_averages, warm_means
+from staylens.weather.messages import daily_means, encode_averages, warm_means
 from staylens.weather.series import daily_weather
 
 _STAY = ["id", "hotel_id", "srch_ci", "srch_co"]
@@ -40,47 +37,35 @@ def _backfill(spark: SparkSession, data_dir: str) -> Backfill:
     )
 
 
-def _stored_as_stream(rows: DataFrame, folder: Files, schema: str) -> DataFrame:
-    folder.write(rows)
-    return folder.stream(rows.sparkSession, schema)
+def _published_means(tables: Tables, work: Workspace) -> MessageTable:
+    averages = MessageTable(work / "weather_averages")
+    averages.publish(encode_averages(warm_means(tables.messages("weather_topic"))))
+    return averages
 
 
-def _clean_booking_stream(bookings: DataFrame, folder: Files, year: int | None = None) -> DataFrame:
-    clean.write_clean_bookings(clean.narrow_clean_bookings(bookings), folder)
-    return clean.stream_clean_bookings(bookings.sparkSession, folder, year)
-
-
-def _join_inputs(
-    tables: Tables, work: Workspace, name: str
-) -> tuple[DataFrame, DataFrame, HotKeys]:
-    """The hotel topic and the published final means as streams, and the join's hot cells."""
-    spark, averages = tables.spark, MessageTable(work / "weather_averages")
-    _, hot_cells = side_by_side(
-        spark,
-        lambda: averages.publish(encode_averages(warm_means(tables.messages("weather_topic")))),
-        lambda: enrichment.pinned_hot_cells(tables.messages("hotel_topic"), work.runner(name)),
-    )
-    hotel_topic = tables.topic("hotel_topic").stream(spark)
-    return hotel_topic, decode_averages(averages.stream(spark)), hot_cells
+def _store_clean_bookings(earlier: Backfill, work: Workspace) -> None:
+    narrow = clean.narrow_clean_bookings(earlier.bookings)
+    clean.write_clean_bookings(narrow, work / "clean_bookings")
 
 
 def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel stream joined with the stream of final daily means on their geohash."""
-    work = Workspace.open(spark)
-    hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "hotel_weather")
-    pairs = enrichment.hotel_weather(enrichment.located_hotels(hotel_topic), averages, hot_cells)
+    tables, work = Tables(spark, data_dir), Workspace.open(spark)
+    averages, runner = _published_means(tables, work), work.runner("hotel_weather")
+    pairs = stages.hotel_weather(spark, tables.topic("hotel_topic"), averages, runner)
     return appended_rows(pairs, work, "hotel_weather").drop(*MESSAGE_ORDER)
 
 
 def booking_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean bookings with their hotel and its mean temperature on the check-in day."""
     earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
-    bookings, hotel_days = side_by_side(
+    side_by_side(
         spark,
-        lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings"),
-        lambda: (work / "hotel_weather").write(earlier.hotel_weather()),
+        lambda: _store_clean_bookings(earlier, work),
+        lambda: (work / "hotel_weather").overwrite(earlier.hotel_weather()),
     )
-    return appended_rows(enrichment.booking_weather(bookings, hotel_days), work, "booking_weather")
+    enriched = stages.booking_weather(spark, work / "clean_bookings", work / "hotel_weather")
+    return appended_rows(enriched, work, "booking_weather")
 
 
 def booking_weather_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,32 +83,30 @@ def initial_stay_state_stream(
 ) -> DataFrame:
     """Each hotel's base-year stay counts, from the stream of weather-enriched bookings."""
     work = Workspace.open(spark)
-    rows = _backfill(spark, data_dir).booking_weather(base_year)
-    enriched = _stored_as_stream(rows, work / "booking_weather", schemas.BOOKING_WEATHER)
-    return latest_snapshot(state.initial_state(enriched, base_year), work, "initial_state")
+    enriched = work / "booking_weather"
+    enriched.overwrite(_backfill(spark, data_dir).booking_weather(base_year))
+    return latest_snapshot(stages.initial_state(spark, enriched, base_year), work, "initial_state")
 
 
-def _next_year_and_state(
-    earlier: Backfill, work: Workspace, base_year: int, next_year: int
-) -> tuple[DataFrame, BatchFolder]:
-    """The next year's clean bookings as a stream, and the saved initial state."""
+def _store_bookings_and_state(earlier: Backfill, work: Workspace, base_year: int) -> BatchFolder:
     spark = earlier.bookings.sparkSession
     snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
-    bookings, _ = side_by_side(
+    side_by_side(
         spark,
-        lambda: _clean_booking_stream(earlier.bookings, work / "clean_bookings", next_year),
+        lambda: _store_clean_bookings(earlier, work),
         lambda: snapshots.write(earlier.initial_state(base_year), 0),
     )
-    return bookings, snapshots
+    return snapshots
 
 
 def state_bookings_stream(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The next year's streamed bookings, each beside its hotel's base-year state."""
-    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
-    bookings, snapshots = _next_year_and_state(earlier, work, base_year, next_year)
-    return appended_rows(state.state_bookings(bookings, snapshots.latest()), work, "state_bookings")
+    work = Workspace.open(spark)
+    snapshots = _store_bookings_and_state(_backfill(spark, data_dir), work, base_year)
+    joined = stages.state_bookings(spark, work / "clean_bookings", snapshots.files, next_year)
+    return appended_rows(joined, work, "state_bookings")
 
 
 def state_bookings_two_streams(
@@ -131,10 +114,12 @@ def state_bookings_two_streams(
 ) -> DataFrame:
     """The next year's bookings joined with a streamed base-year state, whichever comes first."""
     earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
-    bookings, snapshots = _next_year_and_state(earlier, work, base_year, next_year)
-    arriving = snapshots.location(snapshots.latest_id()).stream(spark, schemas.INITIAL_STATE)
-    hot_hotels = work.runner("state_bookings").hot_keys(earlier.bookings, "hotel_id")
-    joined = state.state_bookings_of_streams(bookings, arriving, hot_hotels)
+    snapshots = _store_bookings_and_state(earlier, work, base_year)
+    joined = state.state_bookings_of_streams(
+        clean.stream_clean_bookings(spark, work / "clean_bookings", next_year),
+        snapshots.location(snapshots.latest_id()).stream(spark, schemas.INITIAL_STATE),
+        work.runner("state_bookings").hot_keys(earlier.bookings, "hotel_id"),
+    )
     return appended_rows(joined, work, "state_bookings")
 
 
@@ -147,9 +132,9 @@ def final_stay_state_stream(
 ) -> DataFrame:
     """Each hotel's base-year stay counts with the next year's streamed bookings merged in."""
     work = Workspace.open(spark)
-    rows = _backfill(spark, data_dir).state_bookings(base_year, next_year)
-    stream = _stored_as_stream(rows, work / "state_bookings", schemas.STATE_BOOKING)
-    return latest_snapshot(state.final_state(stream, clock_window), work, "final_state")
+    joined = work / "state_bookings"
+    joined.overwrite(_backfill(spark, data_dir).state_bookings(base_year, next_year))
+    return latest_snapshot(stages.final_state(spark, joined, clock_window), work, "final_state")
 
 
 def final_stay_state_clock_window_stream(
@@ -198,13 +183,12 @@ def stay_counts_clock_window_stream(
     return upserted_rows(counts, ["hotel_id", "window_start"], work, "counts")
 
 
-def hotel_weather_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_weather_interval_stream(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Every hotel message with the means of the 30 days after it, once both streams have ended."""
-    work = Workspace.open(spark)
-    hotel_topic, averages, hot_cells = _join_inputs(Tables(spark, data_dir), work, "recent_weather")
-    end = EndSignal(spark, work / "end_signal")
-    pairs = means_after_messages(hotel_topic, averages, hot_cells, end)
-    end.send()
+    tables, work = Tables(spark, data_dir), Workspace.open(spark)
+    averages, runner = _published_means(tables, work), work.runner("recent_weather")
+    pairs = stages.recent_hotel_weather(spark, tables.topic("hotel_topic"), averages, runner, days)
+    stages.end_signal(spark, runner).send()
     return appended_rows(pairs, work, "recent_weather")
 
 

@@ -67,7 +67,7 @@ def test_the_warehouse_can_be_set_up_again_and_published_from(spark, run, awkwar
 
 
 def test_the_stay_state_follows_new_input_and_rests_without_it(
-    spark, run, awkward, awkward_dir, tmp_path, capsys
+    spark, run, awkward, awkward_dir, tmp_path
 ):
     inbox = Files(f"{tmp_path}/inbox")
     work = Workspace(Files(f"{tmp_path}/output", "avro"), f"{tmp_path}/checkpoints")
@@ -90,15 +90,32 @@ def test_the_stay_state_follows_new_input_and_rests_without_it(
     run(*command)
     assert data_files(work.output) == stored
 
-    alone = Files(f"{tmp_path}/alone", "avro")
-    run(
-        f"final-state --state-bookings {job.folder('state_bookings').path} --format avro",
-        f"--output {alone.path} --max-files 1 --checkpoint {tmp_path}/alone-checkpoint",
-    )
-    run(f"show-state --snapshots {alone.path} --format avro")
-    latest = BatchFolder(spark, alone, schemas.FINAL_STATE).latest()
-    assert_matches_sql(latest, "final_stay_state_stream", awkward_dir)
-    assert len(data_files(alone)) == 1 and "is_latest" in capsys.readouterr().out
+
+def test_the_stages_can_be_run_one_by_one(spark, run, awkward, awkward_dir, work, capsys):
+    def folder(name: str) -> str:
+        return (work / name).path
+
+    def stage(name: str, *inputs: str) -> None:
+        run(name, *inputs, "--output", folder(name), "--checkpoint", work.runner(name).checkpoint)
+
+    hotels = f"--hotel-topic {awkward.files('hotel_topic').path}"
+    weather = f"--weather-topic {awkward.files('weather_topic').path}"
+    averages = f"--averages-topic {folder('averages')}"
+    clean = f"--clean-bookings {folder('batch/clean_bookings')}"
+    bookings = f"--bookings {awkward.files('bookings').path}"
+
+    run("booking-batch", bookings, hotels, "--output", folder("batch"))
+    run("weather-averages", weather, averages, "--checkpoint", work.runner("averages").checkpoint)
+    stage("hotel-weather", hotels, averages)
+    stage("booking-weather", clean, "--hotel-weather", folder("hotel-weather"))
+    stage("initial-state", "--booking-weather", folder("booking-weather"))
+    stage("state-bookings", clean, "--snapshots", folder("initial-state"), "--files-per-batch 6")
+    stage("final-state", "--state-bookings", folder("state-bookings"), "--max-files 1")
+    run("show-state --snapshots", folder("final-state"))
+
+    snapshots = BatchFolder(spark, work / "final-state", schemas.FINAL_STATE)
+    assert_matches_sql(snapshots.latest(), "final_stay_state_stream", awkward_dir)
+    assert len(data_files(snapshots.files)) == 1 and "is_latest" in capsys.readouterr().out
 
 
 def test_deliveries_keep_idle_days_and_clean_bookings_current(
