@@ -72,10 +72,9 @@ class CurrentHotels:
     def __init__(self, spark: SparkSession, folder: Files):
         self.table = KeyedTable(spark, folder, CURRENT_HOTEL, ["id"])
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Store rows of `latest_events`."""
-        self.table.upsert(changed, batch_id, delete_if=F.col("is_withdrawn"))
-
     def follow(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Keep the table current with a stream of hotel messages."""
-        return runner.on_changed_rows(latest_events(hotel_events(messages)), self.apply)
+        return runner.on_changed_rows(latest_events(hotel_events(messages)), self._apply)
+
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        self.table.upsert(changed, batch_id, delete_if=F.col("is_withdrawn"))

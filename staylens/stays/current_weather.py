@@ -1,15 +1,16 @@
 """One current row per hotel and warm day, revised as readings and hotel messages come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schemas
 from staylens.functions.dates import real_date
-from staylens.hotels.messages import CurrentHotels, hotel_events, latest_events
+from staylens.hotels.messages import hotel_events, latest_events
 from staylens.operators.joins import fan_out_join
 from staylens.operators.shards import HotKeys
-from staylens.scratch import cached, materialize
+from staylens.scratch import cached
+from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable
 from staylens.streaming.runner import StreamRunner
@@ -18,6 +19,7 @@ from staylens.weather.messages import daily_means, is_warm
 HOTEL_DAY = """
     idPk bigint, weatherDate string, name string, geoHash string, averageTemperature double
 """
+_LISTING = "idPk bigint, name string, geoHash string, has_left boolean, has_changed boolean"
 _CELL_DAY = ["geoHash", "weatherDate"]
 
 
@@ -29,53 +31,57 @@ class CurrentHotelWeather:
     """
 
     def __init__(self, spark: SparkSession, folder: Files):
-        self.hotels = CurrentHotels(spark, folder / "hotels")
-        self.means = KeyedTable(spark, folder / "means", schemas.WEATHER_AVERAGE, _CELL_DAY)
         self.table = KeyedTable(spark, folder / "hotel_days", HOTEL_DAY, ["idPk", *_CELL_DAY])
+        self._means = KeyedTable(spark, folder / "means", schemas.WEATHER_AVERAGE, _CELL_DAY)
+        self._listings = BatchFolder(spark, folder / "listings", _LISTING)
 
     def follow(
         self, hotel_topic: DataFrame, weather_topic: DataFrame, runner: StreamRunner
     ) -> StreamingQuery:
         """Follow both topics in one stream, so that a batch sees one state of both."""
-        hotels = latest_events(hotel_events(hotel_topic))
+        hotels = latest_events(hotel_events(hotel_topic)).select(
+            F.col("id").alias("idPk"), "name", "geoHash"
+        )
         usable = F.col("geoHash").isNotNull() & real_date("weatherDate").isNotNull()
         means = daily_means(weather_topic).where(usable)
         changes = hotels.unionByName(means, allowMissingColumns=True)
         return runner.on_changed_rows(changes, self._apply)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        is_hotel = F.col("id").isNotNull()
+        is_hotel = F.col("idPk").isNotNull()
         with cached(changes):
-            self.hotels.apply(changes.where(is_hotel), batch_id)
-            self.means.upsert(changes.where(~is_hotel), batch_id)
+            self._means.upsert(changes.where(~is_hotel), batch_id)
+            earlier = self._listings.latest(up_to=batch_id - 1)
+            self._listings.write(_next_listings(earlier, changes.where(is_hotel)), batch_id)
         is_gone = F.col("has_left") | ~is_warm()
         self.table.upsert(self._changed_pairs(batch_id), batch_id, delete_if=is_gone)
 
     def _changed_pairs(self, batch_id: int) -> DataFrame:
         """Changed listings with all means of their cell, and the others with its changed means."""
-        listings = materialize(self._listings(batch_id), "listings")
+        listings = self._listings.batch(batch_id)
         hot_cells = HotKeys.measure(listings, "geoHash")
         changed, unchanged = listings.where("has_changed"), listings.where(~F.col("has_changed"))
-        by_hotel = fan_out_join(changed, self.means.read(batch_id), hot_cells, ["idPk"])
-        by_mean = fan_out_join(unchanged, self.means.upserted(batch_id), hot_cells, ["idPk"])
+        by_hotel = fan_out_join(changed, self._means.read(batch_id), hot_cells, ["idPk"])
+        by_mean = fan_out_join(unchanged, self._means.upserted(batch_id), hot_cells, ["idPk"])
         return by_hotel.unionByName(by_mean)
 
-    def _listings(self, batch_id: int) -> DataFrame:
-        """Each hotel in its cell before and after the batch. A redelivery changes no listing."""
 
-        def listed(up_to: int, label: str) -> DataFrame:
-            located = self.hotels.table.read(up_to).where(F.col("geoHash").isNotNull())
-            return located.select("id", "geoHash", F.struct("name").alias(label))
+def _next_listings(listings: DataFrame, sent_hotels: DataFrame) -> DataFrame:
+    """Each hotel in its present cell, and in the one it has just left by a move or a withdrawal."""
+    place = F.struct("name", "geoHash")
+    before, after = F.col("before"), F.coalesce("sent", "before")
+    has_changed = (~after.eqNullSafe(before)).alias("has_changed")
+    has_moved = ~after["geoHash"].eqNullSafe(before["geoHash"])
 
-        before, after = F.col("before"), F.col("after")
-        return (
-            listed(batch_id - 1, "before")
-            .join(listed(batch_id, "after"), ["id", "geoHash"], "full")
-            .select(
-                F.col("id").alias("idPk"),
-                "after.name",
-                "geoHash",
-                after.isNull().alias("has_left"),
-                (~before.eqNullSafe(after)).alias("has_changed"),
-            )
-        )
+    def listing(where: Column, has_left: bool) -> Column:
+        return F.struct(where.alias("place"), F.lit(has_left).alias("has_left"))
+
+    both = F.array(listing(after, False), listing(F.when(has_moved, before), True))
+    listed = listings.where(~F.col("has_left")).select("idPk", place.alias("before"))
+    return (
+        sent_hotels.select("idPk", place.alias("sent"))
+        .join(listed, "idPk", "full")
+        .select("idPk", has_changed, F.inline(both))
+        .select("idPk", "place.*", "has_left", "has_changed")
+        .where(F.col("geoHash").isNotNull())
+    )

@@ -88,7 +88,7 @@ def means_after_messages(
     mean = hot_cells.copy(end.watermarked(means, lateness))
     matches = [
         *(F.col(f"sent.{key}") == F.col(f"mean.{key}") for key in ("geoHash", SHARD, "period")),
-        F.col("mean.micros") - F.col("sent.micros") < reach,
+        F.floor((F.col("mean.micros") - F.col("sent.micros")) / reach) == 0,
         # Spark derives the life of state rows from these. Its days follow the session's time zone.
         F.col("mean.clock") >= F.col("sent.clock"),
         F.col("mean.clock") < F.col("sent.clock") + F.expr(f"INTERVAL {days + 1} DAYS"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens import schemas
 from staylens.functions.stays import STAY_COUNTS, STAY_TYPES
 from staylens.operators.shards import HotKeys
+from staylens.sources.lines import stream_lines
 from staylens.stays import queries
 from staylens.stays.recent_weather import EndSignal, means_after_messages
 from staylens.streaming.replay import Replay
@@ -79,3 +80,25 @@ def test_one_clock_window_holds_the_whole_final_state_of_a_backlog(spark, awkwar
     windowed = queries.final_stay_state_clock_window_stream(spark, awkward_dir)
     assert windowed.select("window_start").distinct().count() == 1
     assert_matches_sql(windowed.drop("window_start"), "final_stay_state_stream", awkward_dir)
+
+
+def test_a_stream_with_an_interval_keeps_running_and_forgets_closed_windows(spark, tmp_path, work):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    totals = windows.window_totals(feed.parse_ticks(stream_lines(spark, str(inbox))))
+    stored = windows.totals_table(spark, work.output)
+
+    stream = windows.start_totals(totals, stored, work.runner("totals", "100 milliseconds"))
+    try:
+        for number, line in enumerate(["1000,A,1", "25000,A,2", "26000,A,4\n2000,A,8"]):
+            (tmp_path / "next").write_text(line)
+            (tmp_path / "next").rename(inbox / str(number))
+            while not stored.has(number):
+                stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    assert_rows(stored.read().select(F.second("window_start"), "total"), [(0, 1.0), (20, 6.0)])
+    states = [state for batch in stream.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) >= 1
