@@ -1,6 +1,7 @@
 """Checking delivered files against their declared schema before anybody reads them."""
 
 import re
+from dataclasses import replace
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -11,39 +12,58 @@ from pyspark.sql.types import StructType
 from staylens.session import required_settings
 from staylens.sources.files import Files
 
+_READ_ERRORS = (PySparkException, Py4JJavaError)
+
+# For these formats the executors merge the schemas of all files; for others Spark looks at one.
+_MERGEABLE = ("parquet", "orc")
+
 
 class SchemaConflict(ValueError):
-    """A file holds a declared field in a type that cannot stand for the declared one."""
+    """A file holds a declared field in another type."""
 
 
 def check_schema(spark: SparkSession, files: Files, schema: str) -> None:
     """Raise `SchemaConflict`, naming the field, if any file conflicts with the DDL `schema`.
 
-    Fields match by name. Missing ones read as null and further ones are ignored. The executors try
-    the first rows of every file; only a file that fails is then looked at more closely.
+    Fields match by name. Missing ones read as null and further ones are ignored. File footers
+    usually settle the matter; where they do not, the first rows of every file are tried.
     """
+    stated = _stated_schema(spark, files)
+    if stated is not None:
+        _raise_for_conflicts(files, stated, schema)
+    if stated is None or files.file_format not in _MERGEABLE:
+        _try_first_rows(spark, files, schema)
+
+
+def _stated_schema(spark: SparkSession, files: Files) -> StructType | None:
+    """The schema that the files give for themselves, unless they disagree or there are none."""
+    options = {"mergeSchema": "true", **files.read_options(nested=True)}
+    try:
+        return spark.read.load(files.path, format=files.provider, **options).schema
+    except _READ_ERRORS:
+        return None
+
+
+def _try_first_rows(spark: SparkSession, files: Files, schema: str) -> None:
     split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     first_rows = files.read(spark, schema, nested=True).limit(1)
     try:
         # At this cost per file no task is given a second one, which its limit would skip.
         with required_settings(spark, {"spark.sql.files.openCostInBytes": split_size}):
             first_rows.write.save(format="noop", mode="overwrite")
-    except (PySparkException, Py4JJavaError) as failure:
-        unreadable = re.search(r"while reading file (\S+?)\.?\s", str(failure))
-        if unreadable:
-            _raise_for_conflicts(spark, files, unreadable.group(1), schema, failure)
+    except _READ_ERRORS as failure:
+        if named := re.search(r"while reading file (\S+?)\.?\s", str(failure)):
+            culprit = replace(files, path=unquote(named.group(1)), avro_schema=None)
+            _raise_for_conflicts(culprit, culprit.read(spark).schema, schema)
         raise
 
 
-def _raise_for_conflicts(
-    spark: SparkSession, files: Files, file_url: str, schema: str, failure: Exception
-) -> None:
-    from_file = Files(unquote(file_url), files.file_format).read(spark).schema
-    found = {field.name.lower(): field.dataType for field in from_file}
+def _raise_for_conflicts(files: Files, stated: StructType, schema: str) -> None:
+    found = {field.name.lower(): field.dataType for field in stated}
     conflicts = [
         f"{field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}"
         for field in StructType.fromDDL(schema)
         if (actual := found.get(field.name.lower(), field.dataType)) != field.dataType
     ]
     if conflicts:
-        raise SchemaConflict(f"in {file_url}, {'; '.join(conflicts)}") from failure
+        raise SchemaConflict(f"in {files.path}, {'; '.join(conflicts)}")

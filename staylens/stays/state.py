@@ -45,7 +45,7 @@ def _stay_counts(stays: DataFrame, keys: Sequence[Column | str], *further: Colum
 
 
 def _on_the_clock(rows: DataFrame, length: str) -> tuple[DataFrame, Column]:
-    """Stamp rows with the time of their batch; the watermark lets past windows leave the state."""
+    """Stamp rows with the time of their batch; in update mode, past windows leave the state."""
     stamped = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", length)
     return stamped, F.window("seen_at", length)
 

@@ -1,13 +1,19 @@
 """Starting a streaming DataFrame with a checkpoint and one of the sinks that the jobs use."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.operators.shards import HotKeys, count_shards
-from staylens.session import SHARED_GENERATED_CODE, preferred_settings, shuffle_width
+from staylens.session import (
+    SHARED_GENERATED_CODE,
+    preferred_settings,
+    required_settings,
+    shuffle_width,
+)
 from staylens.sources import paths
 from staylens.sources.files import Files
 
@@ -32,17 +38,22 @@ _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A stream copies the session's settings when it starts, so streams must start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a stream keeps its progress, and how often it looks for new input.
 
     Without an `interval` (such as "30 seconds") the stream works off what has arrived and stops.
-    Starting it again with the same checkpoint resumes where it left off.
+    Starting it again with the same checkpoint resumes where it left off. `settings` are SQL
+    settings for this stream alone.
     """
 
     checkpoint: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def batches_done(self, spark: SparkSession) -> int:
         """How many batches the stream has finished, over all its starts."""
@@ -86,13 +97,18 @@ class StreamRunner:
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        settings |= SHARED_GENERATED_CODE
-        if spark.conf.get(_STATE_PROVIDER, None) is None:
-            settings |= _DISK_BACKED_STATE
-        if paths.is_on_local_disk(spark, self.checkpoint):
-            settings |= _LOCAL_CHECKPOINTS
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stream takes its own copy of the session's settings when it starts.
-        with preferred_settings(spark, settings):
+        with (
+            _STARTING,
+            required_settings(spark, self.settings),
+            preferred_settings(spark, self._defaults(spark)),
+        ):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+        defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
+            defaults |= _DISK_BACKED_STATE
+        if paths.is_on_local_disk(spark, self.checkpoint):
+            defaults |= _LOCAL_CHECKPOINTS
+        return defaults | SHARED_GENERATED_CODE

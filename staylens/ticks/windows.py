@@ -1,10 +1,11 @@
 """Ticks aggregated in tumbling windows of their own time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.session import required_settings
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable
 from staylens.streaming.runner import StreamRunner
@@ -50,10 +51,10 @@ def start_totals(
     totals: DataFrame, table: KeyedTable | None, runner: StreamRunner
 ) -> StreamingQuery:
     """After each batch, upsert the changed `window_totals`, or print them if there is no table."""
-    with required_settings(totals.sparkSession, _CURRENT_WATERMARK):
-        if table is None:
-            return runner.print_changes(totals)
-        return runner.on_changed_rows(totals, table.upsert)
+    runner = replace(runner, settings={**runner.settings, **_CURRENT_WATERMARK})
+    if table is None:
+        return runner.print_changes(totals)
+    return runner.on_changed_rows(totals, table.upsert)
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Session settings and scratch storage."""
 
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,6 +54,23 @@ def test_preferred_settings_yield_to_the_owner_and_required_ones_do_not(spark):
     assert session.conf.get(SETTING) == "2"
 
 
+def test_streams_that_start_together_each_get_their_own_settings(spark, work):
+    (work / "inbox").write(spark.range(1))
+    stream, seen = (work / "inbox").stream(spark, "id bigint"), {}
+
+    def run(value: str) -> None:
+        def note_setting(batch, _):
+            seen[value] = batch.sparkSession.conf.get(SETTING)
+
+        runner = replace(work.runner(value), settings={SETTING: value})
+        runner.on_new_rows(stream, note_setting).awaitTermination()
+
+    side_by_side(spark, *(partial(run, value) for value in "1234"))
+
+    assert seen == {value: value for value in "1234"}
+    assert spark.conf.get(SETTING, None) is None
+
+
 def test_steps_side_by_side_return_in_order_and_pass_on_failures(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

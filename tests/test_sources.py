@@ -97,6 +97,12 @@ def test_one_conflicting_file_among_many_stops_the_load(spark, table, tmp_path,
         Database.temporary(spark).expose("booking", files, schemas.BOOKING)
 
 
+def test_a_conflict_is_found_in_a_file_without_rows(spark, table, work):
+    work.output.write(table("user_id bigint, srch_ci int", []))
+    with pytest.raises(SchemaConflict, match="user_id is bigint, not int; srch_ci is int"):
+        Database.temporary(spark).expose("booking", work.output, schemas.BOOKING)
+
+
 def test_a_managed_table_is_never_replaced(spark, table, work):
     database = Database.temporary(spark)
     table(NAMED, ROWS).write.saveAsTable(f"{database.name}.named")
