@@ -9,12 +9,15 @@ from staylens.functions.numbers import finite
 from staylens.operators.joins import lookup
 from staylens.scratch import materialize
 
+# Where a trip goes: the hotel's cell, and the searched area in case the hotel is misplaced.
+_PLACE = ("cell", "srch_destination_id")
+
 # Ways to describe a route, from the most to the least exact.
 ROUTE_LEVELS = (
-    ("user_location_country", "user_location_region", "user_location_city", "cell"),
-    ("user_location_country", "user_location_region", "cell"),
-    ("user_location_country", "cell"),
+    ("user_location_country", "user_location_region", "user_location_city", *_PLACE),
+    ("user_location_country", *_PLACE),
     ("user_location_country", "srch_destination_id"),
+    ("user_location_country", "cell"),
     ("user_location_country",),
 )
 

@@ -42,7 +42,7 @@ def forecast_checkins(daily: DataFrame, first_day: date, weeks: int = 4) -> Data
     offset = F.datediff("check_in", F.lit(first_day))
     calendar = {"week": F.floor(offset / 7).cast("int"), "weekday": F.pmod(offset, 7)}
     days = materialize(daily.withColumns(calendar), "daily-checkins")
-    history = days.where(F.col("week") < 0)
+    history = _without_spikes(days.where(F.col("week") < 0))
     ahead = null_safe_join(_weekly_forecast(history, weeks), _weekday_shares(history), ["country"])
     return null_safe_join(ahead, days, ["country", *calendar], "left").select(
         "country",
@@ -52,6 +52,12 @@ def forecast_checkins(daily: DataFrame, first_day: date, weeks: int = 4) -> Data
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Keep a freak day, such as one flooded with copies of a booking, from shaping the forecast."""
+    busy_day = F.percentile_approx("checkins", 0.95).over(Window.partitionBy("country"))
+    return history.withColumn("checkins", F.least("checkins", 2 * busy_day))
+
+
 def _weekly_forecast(history: DataFrame, weeks: int) -> DataFrame:
     """The expected check-ins of each country in each `week` ahead, counted from 0."""
     week, checkins = F.col("week"), F.col("checkins")

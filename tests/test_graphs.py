@@ -90,6 +90,17 @@ def test_markets_are_found_although_an_agency_books_every_hotel(table):
     assert shares.pop(50) is None and min(shares.values()) > 0.9
 
 
+def test_a_hotel_that_everybody_books_does_not_join_the_markets(table):
+    draw, regions = random.Random(4), [range(start, start + 6) for start in range(0, 48, 6)]
+    trips = [(guest, hotel) for guest in range(800) for hotel in draw.sample(regions[guest % 8], 3)]
+    hubs = [(guest, 100 + guest % 2) for guest in range(800)]
+
+    found = markets(table("user_id int, hotel_id bigint", trips + hubs))
+
+    expected = [(hotel, region.start) for region in regions for hotel in region]
+    assert_rows(found.where("hotel_id < 100").select("hotel_id", "market_id"), expected)
+
+
 @pytest.mark.parametrize("few_points", [64, 3], ids=["direct", "cut"])
 def test_nearest_point_equals_a_search_of_all_pairs(table, few_points):
     origins = scattered(150, degrees=0.8, seed=4)

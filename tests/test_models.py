@@ -105,6 +105,18 @@ def test_the_forecast_covers_every_country_and_ignores_later_days(awkward):
     assert_rows(forecast.forecast_checkins(earlier, first_day).drop("actual_count"), found)
 
 
+@pytest.mark.parametrize("days_ago", [3, 100, 360])
+def test_one_flooded_day_does_not_throw_the_forecast(table, days_ago):
+    first_day = date(2017, 10, 1)
+    counts = dict.fromkeys(range(1, 500), 20) | {days_ago: 1_000_000}
+    rows = [("XA", str(first_day - timedelta(age)), count) for age, count in counts.items()]
+    daily = table("country string, day string, checkins bigint", rows)
+
+    found = forecast.forecast_checkins(daily.withColumn("check_in", F.to_date("day")), first_day)
+
+    assert values_of(found.select("forecast")) == pytest.approx([20] * 28, rel=0.1)
+
+
 def test_recommendations_hit_more_often_than_the_most_popular_hotels(spark, training_dir):
     earlier = hotels_by_guest(training_dir, f"booked_at < '{CUTOFF}'")
     later = hotels_by_guest(training_dir, f"booked_at >= '{CUTOFF}'")
