@@ -53,7 +53,8 @@ def fan_out_join(
 
 def sharded_join(facts: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
     """Inner join on `hot.key` that deals the facts of hot keys to shards. Takes streams too."""
-    dealt = hot.deal(facts, F.spark_partition_id())
+    # The partition keeps copies of one row from all landing in the same shard.
+    dealt = hot.deal(facts, F.spark_partition_id(), *facts.columns)
     return dealt.join(hot.copy(table), [hot.key, SHARD]).drop(SHARD)
 
 

@@ -56,8 +56,9 @@ class Backfill:
     def _matchable_hotels(self) -> DataFrame:
         """For each hotel with clean bookings, its latest message in every cell that it names."""
         clean_hotels = checkin_counts(self.bookings).withColumnRenamed("hotel_id", "idPk")
-        located = lookup(enrichment.located_hotels(self.hotel_topic), clean_hotels, "idPk", "semi")
-        return materialize(latest_per_key(located, ["idPk", "geoHash"], MESSAGE_ORDER), "hotels")
+        located = enrichment.located_hotels(self.hotel_topic)
+        latest = latest_per_key(located, ["idPk", "geoHash"], MESSAGE_ORDER)
+        return materialize(lookup(latest, clean_hotels.select("idPk"), "idPk"), "hotels")
 
     def _bookings_of(self, year: int) -> DataFrame:
         return self.bookings.where(in_year("srch_ci", year))
