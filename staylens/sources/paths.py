@@ -33,12 +33,17 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return storage.getFileStatus(location).getLen() if storage.isFile(location) else None
 
 
-def numbered_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
-    """The numbers of a folder's entries that are named `prefix` and a number, ascending."""
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders; none if it does not exist."""
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    names = (status.getPath().getName() for status in storage.listStatus(location))
+    return [status.getPath().getName() for status in storage.listStatus(location)]
+
+
+def numbered_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers of a folder's entries that are named `prefix` and a number, ascending."""
+    names = entry_names(spark, folder)
     matches = (re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", name) for name in names)
     return sorted(int(match.group(1)) for match in matches if match)
 
