@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.rows import given, restored, row_key, set_aside, stored
+from staylens.llm.rows import given, partitioned, restored, row_key, set_aside, stored
 from staylens.llm.words import WORD
 from staylens.operators.joins import lookup
 
@@ -62,7 +62,7 @@ def clean_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     )
     survivors = (
         set_aside(docs, row_key(host))
-        .join(stored(changes.distinct(), "line-verdicts"), "key", "left")
+        .join(partitioned(stored(changes.distinct(), "line-verdicts")), "key", "left")
         .where(F.coalesce("kept", F.lit(True)))
         .withColumn("lines", F.when(F.col("kept"), F.split(given("text"), "\n")))
     )

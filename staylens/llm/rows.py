@@ -51,5 +51,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def partitioned(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    It is never broadcast on the strength of its compressed size, and the wide side is not sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

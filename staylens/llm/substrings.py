@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import map_slices, runs, text_slices
-from staylens.llm.rows import given, restored, set_aside, stored
+from staylens.llm.rows import given, partitioned, restored, set_aside, stored
 from staylens.llm.words import Words, scramble
 from staylens.operators.joins import lookup
 
@@ -70,9 +70,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("window must be at least 1")
     identity = [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version")]
     texts = docs.select(*identity, "text").dropna()
-    copies = _later_copies(texts)
-    anchors = _shared_anchors(texts, _Anchoring(window)).join(copies, _ROW, "left_anti")
-    repeats = _repeated_windows(texts.join(stored(anchors, "anchors"), _ROW), _Anchoring(window))
+    copies, anchoring = _later_copies(texts), _Anchoring(window)
+    anchors = stored(_shared_anchors(texts, anchoring).join(copies, _ROW, "left_anti"), "anchors")
+    repeats = _repeated_windows(texts.join(partitioned(anchors), _ROW), anchoring)
     cuts = repeats.unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
 
     @F.arrow_udf("text binary, n_words bigint, n_removed bigint")
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     results = (
         set_aside(docs, *identity)
-        .join(stored(cuts, "cuts"), _ROW, "left")
+        .join(partitioned(stored(cuts, "cuts")), _ROW, "left")
         .withColumn("cut", cut(given("text"), "starts", F.isnotnull("is_copy")))
     )
     return restored(
