@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import lookup
-from staylens.scratch import materialize
+from staylens.scratch import LoopTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(first != second).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
+    table = LoopTable("edges")
+    edges = table.store(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = table.store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

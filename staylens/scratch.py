@@ -34,10 +34,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and later plans see the table's real size when they choose a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class LoopTable:
+    """The scratch table of a loop. Each pass stores a new version and frees the one before."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The table that the last call returned can no longer be read."""
+        spark = rows.sparkSession
+        earlier, self._folder = self._folder, scratch_folder(spark, self._purpose)
+        table = _written(rows, self._folder)
+        if earlier:
+            paths.remove_own(spark, earlier)
+        return table
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

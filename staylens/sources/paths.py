@@ -63,6 +63,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     storage.deleteOnExit(location)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has named and made itself in this run."""
+    storage, location = _locate(spark, folder)
+    storage.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same storage."""
     storage, location = _locate(spark, source)
