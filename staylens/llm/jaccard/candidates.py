@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.llm.arrays import portions, ranges, runs
 from staylens.llm.jaccard.sets import Similarity, least_distance
 from staylens.llm.jaccard.tiles import map_cells, merge_labels
-from staylens.llm.rows import stored
+from staylens.llm.rows import partitioned, stored
 from staylens.operators.components import connected_components
 
 # Sketches of unrelated sets come this close about once in 300,000 pairs.
@@ -62,8 +62,8 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
     )
     lists = stored(lists.where(F.col("entries") > 1).drop("entries"), "index-lists")
     alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("pivot_sketch"))) <= _ALIKE_BITS
-    shared = entries.join(lists, "shingle").withColumn("settled", alike).drop("pivot_sketch")
-    return stored(shared, "index-entries")
+    shared = entries.join(partitioned(lists), "shingle").withColumn("settled", alike)
+    return stored(shared.drop("pivot_sketch"), "index-entries")
 
 
 def _probe_lists(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

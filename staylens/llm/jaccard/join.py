@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm.jaccard.candidates import candidate_groups
 from staylens.llm.jaccard.links import verified_links
 from staylens.llm.jaccard.sets import Similarity, profile_sets
-from staylens.llm.rows import restored, row_key, set_aside, stored
+from staylens.llm.rows import partitioned, restored, row_key, set_aside, stored
 from staylens.operators.components import connected_components
 from staylens.operators.joins import lookup
 
@@ -51,7 +51,7 @@ def drop_near_duplicates(
     classified = _classified(docs, Similarity.of(width, threshold), tile_sets)
     keepers = stored(classified.select(F.col("first_key").alias("key")).distinct(), "keepers")
     distinct_rows = set_aside(docs, row_key()).dropDuplicates(["key"])
-    return restored(distinct_rows.join(keepers, "key", "left_semi"))
+    return restored(distinct_rows.join(partitioned(keepers), "key", "left_semi"))
 
 
 def _classified(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
@@ -66,11 +66,12 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_sets: int) -> Data
         )
     )
     sets = stored(sets, "distinct-sets")
+    distinct_profiles = profiles.join(partitioned(sets), "set_id", "left_semi")
 
     # An index entry is far smaller than a text, so more of them fit in a tile.
-    groups = candidate_groups(profiles.join(sets, "set_id", "left_semi"), similarity, 4 * tile_sets)
+    groups = candidate_groups(distinct_profiles, similarity, 4 * tile_sets)
     members = (
-        stored(sets.join(groups, "set_id").drop("digest"), "candidate-sets")
+        partitioned(stored(sets.join(groups, "set_id").drop("digest"), "candidate-sets"))
         .join(docs.select(row_key(), "text"), "key")
         .drop("key")
         .dropDuplicates(["set_id"])
