@@ -8,7 +8,6 @@ from staylens.llm.jaccard.join import near_duplicate_groups
 from staylens.llm.language import identify_languages, train_language_model
 from staylens.llm.line_frequency import MEASURES, judge_documents
 from staylens.llm.mixing import mix_sources
-from staylens.llm.rows import stored
 from staylens.llm.secret_scan import PATTERNS, find_secrets
 from staylens.llm.substrings import remove_repeated_passages
 from staylens.llm.templates import extract_main_text
@@ -116,17 +115,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page's record and payload."""
+
+    def described(records: DataFrame) -> DataFrame:
+        return records.select(
+            "page_id",
+            "record_type",
+            "record_id",
+            "refers_to",
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+        )
+
     folder = f"{scratch_folder(spark, 'crawl')}/archives"
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder).select(
-        "page_id",
-        "record_type",
-        "record_id",
-        "refers_to",
-        F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
-    )
-    records = stored(records, "archive-records")
+    records = read_archives(spark, folder, described)
     return resolve_revisits(records, "page_id", "payload_bytes", "payload_digest").select(
         "page_id",
         "response.payload_bytes",

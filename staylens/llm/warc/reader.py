@@ -6,6 +6,8 @@ record lengths reaches are records, and the others are put back into the record
 from.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,24 +15,54 @@ from staylens.llm.rows import stored
 from staylens.llm.warc.chain import mark_reachable
 from staylens.llm.warc.writer import BLANK_LINE, PAGE_ID_FIELD
 from staylens.operators.joins import lookup
+from staylens.session import preferred_settings
 
 _MAGIC = "WARC/1."
 _CUT = f"\n{_MAGIC}"
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """The records of the WARC 1.0 and 1.1 files under a path or pattern.
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    extract: Callable[[DataFrame], DataFrame] = lambda records: records,
+    strict: bool = True,
+) -> DataFrame:
+    """Load the records of the WARC 1.0 and 1.1 files under a path or pattern into a scratch table.
+
+    `extract` may reduce the records to what is wanted of them before they are stored.
 
-    Returns `file`, `record_type`, `record_id`, `refers_to`, `url`, `page_id`, the whole `header`,
-    and the `payload` in bytes, without an HTTP header. Fields that a record lacks are null, and an
-    empty file has no records. A gzipped file is read too, but by one task.
+    A record has `file`, `record_type`, `record_id`, `refers_to`, `url`, `page_id`, the whole
+    `header`, and the `payload` in bytes, without an HTTP header. Fields that a record lacks are
+    null, and an empty file has no records. A gzipped file is read too, but by one task.
 
     A file whose chain of records does not end at its last byte is damaged. That is an error, unless
     `strict` is off: then the records before the damage are returned.
     """
-    # Stored, because a second scan need not cut the files into the same ranges.
-    pieces = stored(_pieces(spark, path), "archive-pieces")
-    candidates = stored(mark_reachable(_candidates(pieces)), "candidates")
+    # Both scans must cut the files into the same ranges, even if executors come or go in between.
+    same_ranges = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with preferred_settings(spark, same_ranges):
+        return stored(extract(_parsed(_records(_pieces(spark, path), strict))), "archive-records")
+
+
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add `response`: a struct of `columns` from the record that a revisit refers to.
+
+    Any other record gets its own values, and a revisit of a missing record gets null.
+    """
+    is_revisit, own = F.equal_null("record_type", F.lit("revisit")), F.struct(*columns)
+    responses = (
+        records.where(~is_revisit)
+        .groupBy(F.col("record_id").alias("refers_to"))
+        .agg(F.min(own).alias("response"))
+    )
+    revisits = lookup(records.where(is_revisit).drop("response"), responses, "refers_to", "left")
+    return records.where(~is_revisit).withColumn("response", own).unionByName(revisits)
+
+
+def _records(pieces: DataFrame, strict: bool) -> DataFrame:
+    """The `file` and `bytes` of each record. One scan settles the bounds, and another the bytes."""
+    outlines = stored(pieces.drop("bytes"), "archive-pieces")
+    candidates = stored(mark_reachable(_candidates(outlines)), "candidates")
     damage = (
         candidates.where("reachable")
         .groupBy("file", "file_end")
@@ -42,6 +74,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         raise ValueError(f"{damaged.file} is damaged at or after byte {damaged.damage}")
 
     fragments = stored(_fragments(candidates, damage), "fragments")
+    if fragments.isEmpty():
+        return pieces.select("file", "bytes")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "bytes")))["bytes"]
     mended = (
         pieces.join(fragments.dropna(), "piece")
@@ -49,22 +83,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         .agg(F.array_join(in_order.cast("array<string>"), _CUT).cast("binary").alias("bytes"))
     )
     whole = pieces.join(fragments, "piece", "left_anti")
-    return _parsed(whole.select("file", "bytes").union(mended.select("file", "bytes")))
-
-
-def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Add `response`: a struct of `columns` from the record that a revisit refers to.
-
-    Any other record gets its own values, and a revisit of a missing record gets null.
-    """
-    is_revisit, own = F.equal_null("record_type", F.lit("revisit")), F.struct(*columns)
-    responses = (
-        records.where(~is_revisit)
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.min(own).alias("response"))
-    )
-    revisits = lookup(records.where(is_revisit).drop("response"), responses, "refers_to", "left")
-    return records.where(~is_revisit).withColumn("response", own).unionByName(revisits)
+    return whole.select("file", "bytes").union(mended.select("file", "bytes"))
 
 
 def _head(data: Column) -> Column:
