@@ -1,9 +1,12 @@
 """Building a Spark session, changing its settings for one step, and overlapping steps."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +25,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session, how many open blocks of `preferred_settings` hold each setting.
+_HOLDERS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+_PREFERRING = threading.Lock()
+
 
 def build_session(
     app_name: str = "staylens",
@@ -65,15 +72,26 @@ def required_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except where the session's owner has made a choice."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    """Apply SQL settings inside the block, except where the session's owner has made a choice.
+
+    Blocks of several threads share a setting, which lasts until the last of them ends. Otherwise a
+    write could be planned with it and run without it.
+    """
+    with _PREFERRING:
+        holders = _HOLDERS.setdefault(spark, Counter())
+        held = [key for key in settings if holders[key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not holders[key]:
+                spark.conf.set(key, settings[key])
+        holders.update(held)
     try:
-        for key in left_open:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        with _PREFERRING:
+            holders.subtract(held)
+            for key in held:
+                if not holders[key]:
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

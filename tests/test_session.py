@@ -1,5 +1,6 @@
 """Session settings and scratch storage."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -7,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from staylens.scratch import materialize, scratch_root
+from staylens.scratch import LoopTable, materialize, scratch_root
 from staylens.session import preferred_settings, required_settings, side_by_side
 from staylens.sources import paths
 
@@ -35,6 +36,21 @@ def test_materialized_rows_are_read_from_scratch_files(spark):
     assert all(Path(scratch_root(spark)).name in file for file in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    loop = LoopTable("numbers")
+    first = loop.store(spark.range(5))
+    first_file = first.inputFiles()[0]
+    assert loop.store(first.where("id > 0")).count() == 4 and not paths.exists(spark, first_file)
+
+
+def test_a_preferred_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    with ExitStack() as second:
+        with preferred_settings(spark, {SETTING: "1"}):
+            second.enter_context(preferred_settings(spark, {SETTING: "1"}))
+        assert spark.conf.get(SETTING, None) == "1"
+    assert spark.conf.get(SETTING, None) is None
+
+
 def test_an_existing_folder_is_never_marked_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         paths.make_temporary_folder(spark, str(tmp_path))
