@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.rows import union_all
-from staylens.scratch import materialize
+from staylens.scratch import LoopTable, materialize
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -37,9 +37,10 @@ def pagerank(
     received = F.sum(F.col("score") * F.col("share"))
     new_score = ((1 - damping) * F.col("prior") + damping * received).alias("score")
     is_source = F.col("source").eqNullSafe(F.col("node"))
+    stored_scores = LoopTable("scores")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
+            scores = stored_scores.store(scores)
         # The edges far outnumber the scores, so they are neither sorted nor broadcast.
         scores = (
             transitions.join(scores.hint("shuffle_hash"), is_source)
@@ -62,8 +63,11 @@ def _transitions(outflows: DataFrame, edges: DataFrame, even_share: float) -> Da
     to_nodes = along_edges.unionByName(from_pool)
 
     dead_ends = outflows.where(F.col("outflow").isNull()).select(F.col("node").alias("target"))
+    # Even an empty pool needs a score, or nodes that only it points to would lose theirs.
+    always = outflows.sparkSession.range(1).select(pool.alias("source"), F.lit(0.0).alias("share"))
     to_pool = (
         to_nodes.join(dead_ends, "target", "semi")
+        .unionByName(always, allowMissingColumns=True)
         .groupBy("source")
         .agg(F.sum("share").alias("share"))
         .withColumns({"target": pool, "prior": F.lit(dead_ends.count() * even_share)})
