@@ -1,13 +1,13 @@
 """Forecasting daily check-ins per country as recent level x season x weekday.
 
-Each factor rests on as little history as gives a steady estimate. A busy country takes its level
-from the last week and its season from its own last year; a quiet one averages many weeks and is
-assumed to have hardly any season or weekly rhythm.
+The level is a mean of the last weeks, in which a week counts for less the older it is, and the
+season comes from the same weeks a year before. Weeks and weekdays are measured by trimmed means, so
+a freak day, such as one flooded with copies of a booking, does not shape the forecast.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.bookings.dates import is_checkin, with_check_in
@@ -16,13 +16,15 @@ from staylens.scratch import materialize
 
 _WEEKS_PER_YEAR = 52
 
-# The level comes from the latest weeks that hold this many check-ins, but no more weeks than this.
-_LEVEL_CHECKINS = 2000
-_LEVEL_WEEKS = 8
+# A week's weight in the level halves with this age in weeks.
+HALF_LIFE_WEEKS = 2.0
 
-# Check-ins added to both sides of a ratio, which pull it towards 1 where counts are low.
-_SEASON_PRIOR = 300.0
-_WEEKDAY_PRIOR = 30.0
+# The part of the values that a trimmed mean leaves out at either end: one day of a week.
+_TRIMMED = 0.15
+
+# Check-ins a day that are added to both sides of a ratio, and pull it towards 1 for low counts.
+_SEASON_PRIOR = 40.0
+_WEEKDAY_PRIOR = 0.5
 
 
 def daily_checkins(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -37,65 +39,67 @@ def daily_checkins(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return with_check_in(counted).where(F.col("check_in").isNotNull()).drop("srch_ci")
 
 
-def forecast_checkins(daily: DataFrame, first_day: date, weeks: int = 4) -> DataFrame:
+def forecast_checkins(
+    daily: DataFrame, first_day: date, weeks: int = 4, half_life: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """A `forecast` beside the `actual_count` for each day ahead, learned from the days before."""
     offset = F.datediff("check_in", F.lit(first_day))
     calendar = {"week": F.floor(offset / 7).cast("int"), "weekday": F.pmod(offset, 7)}
     days = materialize(daily.withColumns(calendar), "daily-checkins")
-    history = _without_spikes(days.where(F.col("week") < 0))
-    ahead = null_safe_join(_weekly_forecast(history, weeks), _weekday_shares(history), ["country"])
+    history = _past_weeks(days)
+    levels = _levels_ahead(history, weeks, half_life)
+    ahead = null_safe_join(levels, _weekday_factors(history), ["country"])
     return null_safe_join(ahead, days, ["country", *calendar], "left").select(
         "country",
         F.date_add(F.lit(first_day), F.col("week") * 7 + F.col("weekday")).alias("checkin_date"),
         F.zeroifnull("checkins").alias("actual_count"),
-        (F.col("weekly") * F.col("share")).alias("forecast"),
+        (F.col("level") * F.col("factor")).alias("forecast"),
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Keep a freak day, such as one flooded with copies of a booking, from shaping the forecast."""
-    busy_day = F.percentile_approx("checkins", 0.95).over(Window.partitionBy("country"))
-    return history.withColumn("checkins", F.least("checkins", 2 * busy_day))
+def _trimmed_mean(values: Column) -> Column:
+    left_out = F.floor(F.size(values) * _TRIMMED).cast("int")
+    kept = F.slice(F.sort_array(values), left_out + 1, F.size(values) - 2 * left_out)
+    return F.aggregate(kept, F.lit(0.0), lambda total, value: total + value) / F.size(kept)
 
 
-def _weekly_forecast(history: DataFrame, weeks: int) -> DataFrame:
-    """The expected check-ins of each country in each `week` ahead, counted from 0."""
-    week, checkins = F.col("week"), F.col("checkins")
-    first_needed = -_WEEKS_PER_YEAR - _LEVEL_WEEKS - 2
-    all_weeks = history.groupBy("country").agg(F.min(week).alias("first_week"))
-    all_weeks = all_weeks.withColumn(
-        "week", F.explode(F.sequence(F.lit(first_needed), F.lit(weeks - 1)))
-    )
-    totals = history.groupBy("country", week).agg(F.sum(checkins).alias("checkins"))
-    # A week without check-ins counts as 0, unless it lies before the country's first one.
-    series = null_safe_join(all_weeks, totals, ["country", "week"], "left").withColumn(
-        "checkins", F.when(week.between(F.col("first_week"), -1), F.zeroifnull(checkins))
-    )
+def _past_weeks(days: DataFrame) -> DataFrame:
+    """The seven daily `counts` of each past `week` in which a country had any check-in."""
+    on_weekdays = (F.sum(F.when(F.col("weekday") == day, F.col("checkins"))) for day in range(7))
+    counts = F.array(*map(F.zeroifnull, on_weekdays)).alias("counts")
+    return days.where(F.col("week") < 0).groupBy("country", "week").agg(counts)
+
 
-    country = Window.partitionBy("country")
-    in_order = country.orderBy(week)
-    since = F.zeroifnull(F.sum(checkins).over(in_order.rowsBetween(1, Window.unboundedFollowing)))
-    year_before = in_order.rowsBetween(-_WEEKS_PER_YEAR - 2, -_WEEKS_PER_YEAR + 2)
-    series = series.withColumns(
-        {
-            "is_recent": week.between(-_LEVEL_WEEKS, -1) & (since < _LEVEL_CHECKINS),
-            "last_year": F.avg(checkins).over(year_before),
-        }
+def _levels_ahead(history: DataFrame, weeks: int, half_life: float) -> DataFrame:
+    """The `level` of daily check-ins of each country in each `week` ahead, counted from 0."""
+    week, typical, decay = F.col("week"), F.col("typical"), 0.5 ** (1 / half_life)
+
+    def level_before(end: int) -> Column:
+        """The weights of all weeks since a country's first, empty ones included, add up to 1."""
+        weighted = F.sum(F.when(week < end, typical * F.pow(F.lit(decay), end - 1 - week)))
+        return F.try_divide(weighted * (1 - decay), 1 - F.pow(F.lit(decay), end - F.min(week)))
+
+    def level_in(ahead: int) -> Column:
+        around = F.abs(week - (ahead - _WEEKS_PER_YEAR)) <= 2
+        last_year = F.sum(F.when(around, typical).otherwise(0)) / 5
+        season = (last_year + _SEASON_PRIOR) / (level_before(-_WEEKS_PER_YEAR) + _SEASON_PRIOR)
+        return level_before(0) * F.coalesce(season, F.lit(1.0))
+
+    return (
+        history.withColumn("typical", _trimmed_mean(F.col("counts")))
+        .groupBy("country")
+        .agg(F.array(*map(level_in, range(weeks))).alias("levels"))
+        .select("country", F.posexplode("levels").alias("week", "level"))
     )
-    level = F.avg(F.when(F.col("is_recent"), checkins)).over(country)
-    level_last_year = F.avg(F.when(F.col("is_recent"), F.col("last_year"))).over(country)
-    season = (F.col("last_year") + _SEASON_PRIOR) / (level_last_year + _SEASON_PRIOR)
-    weekly = (level * F.coalesce(season, F.lit(1.0))).alias("weekly")
-    return series.select("country", week, weekly).where(week >= 0)
 
 
-def _weekday_shares(history: DataFrame) -> DataFrame:
-    """The `share` of a week's check-ins that falls on each `weekday`."""
-    total = F.sum("checkins") + 7 * _WEEKDAY_PRIOR
-    on_weekdays = (F.sum(F.when(F.col("weekday") == day, F.col("checkins"))) for day in range(7))
-    shares = F.array(*((F.zeroifnull(count) + _WEEKDAY_PRIOR) / total for count in on_weekdays))
+def _weekday_factors(history: DataFrame) -> DataFrame:
+    """The `factor` by which each `weekday` differs from its week's level."""
+    on_weekdays = (F.collect_list(F.col("counts")[day]) for day in range(7))
+    means = F.array(*(_trimmed_mean(counts) + _WEEKDAY_PRIOR for counts in on_weekdays))
     return (
         history.groupBy("country")
-        .agg(shares.alias("shares"))
-        .select("country", F.posexplode("shares").alias("weekday", "share"))
+        .agg(means.alias("means"))
+        .select("country", "means", F.posexplode("means").alias("weekday", "mean"))
+        .withColumn("factor", F.col("mean") / _trimmed_mean(F.col("means")))
     )
