@@ -1,5 +1,8 @@
 """Strict reading of dates and times. Results do not depend on the session's time zone."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ def real_date(column: str) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def in_year(column: str, year: int) -> Column:
-    """Whether text is a real date of the year. The test of its start reaches the file scan."""
-    return F.col(column).startswith(f"{year:04}") & real_date(column).isNotNull()
+def in_year(column: str, *years: int) -> Column:
+    """Whether text is a real date in one of the years. The test of its start reaches the scan."""
+    starts = (F.col(column).startswith(f"{year:04}") for year in years)
+    return reduce(operator.or_, starts) & real_date(column).isNotNull()
 
 
 def real_time(column: str) -> Column:

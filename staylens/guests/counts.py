@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.bookings.dates import with_check_in
+from staylens.functions.dates import in_year
 from staylens.guests.travel import guest_bookings
 
 _LOG2_ENTRIES = 13
@@ -49,8 +50,7 @@ def returning_guests(bookings: DataFrame, base_year: int, next_year: int) -> Dat
     before, after = F.theta_sketch_estimate("before"), F.theta_sketch_estimate("after")
     both = F.theta_sketch_estimate(F.theta_intersection("before", "after"))
     return (
-        with_check_in(guest_bookings(bookings))
-        .where(year.isin(base_year, next_year))
+        with_check_in(guest_bookings(bookings).where(in_year("srch_ci", base_year, next_year)))
         .groupBy("hotel_id")
         .agg(sketch_of(base_year).alias("before"), sketch_of(next_year).alias("after"))
         .select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.bookings.dates import with_stay_dates
+from staylens.functions.dates import in_year
 from staylens.functions.stays import STAY_TYPES, leading_type, stay_type
 from staylens.models.profiles import hotel_profiles
 from staylens.operators.joins import null_safe_join
@@ -19,8 +20,7 @@ def predict_stay_types(
     """
     year = F.year("check_in")
     typed = (
-        with_stay_dates(bookings)
-        .where(year.isin(training_year, target_year))
+        with_stay_dates(bookings.where(in_year("srch_ci", training_year, target_year)))
         .withColumn("stay_type", stay_type(F.col("nights")))
         .withColumn("in_package", F.col("is_package").eqNullSafe(1))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.bookings.dates import dated_stays, with_stay_dates
+from staylens.functions.dates import in_year
 from staylens.functions.stays import (
     STAY_COUNTS,
     count_stay_types,
@@ -40,9 +41,8 @@ def year_shift(bookings: DataFrame, base_year: int, next_year: int) -> DataFrame
     shares = [[F.try_divide(count, totals[year]) for count in counts[year]] for year in years]
     moved = reduce(operator.add, (F.abs(before - after) for before, after in zip(*shares)))
     return (
-        dated_stays(bookings.where(F.col("hotel_id").isNotNull()))
+        dated_stays(bookings.where(F.col("hotel_id").isNotNull() & in_year("srch_ci", *years)))
         .withColumn("year", F.year("check_in"))
-        .where(F.col("year").isin(*years))
         .groupBy("hotel_id")
         .agg(
             *(totals[year].alias(f"bookings_{year}") for year in years),
