@@ -14,15 +14,15 @@ from staylens.streaming.runner import StreamRunner
 
 # The text fields of a hotel message, which also has an integer `id`.
 DETAILS = ["name", "country", "city", "address", "geoHash"]
-_DETAILS_SCHEMA = ", ".join(f"{name} string" for name in DETAILS)
+DETAILS_SCHEMA = ", ".join(f"{name} string" for name in DETAILS)
 
-CURRENT_HOTEL = f"id bigint, {_DETAILS_SCHEMA}, updated_at timestamp"
+CURRENT_HOTEL = f"id bigint, {DETAILS_SCHEMA}, updated_at timestamp"
 
 
 def decode_hotels(messages: DataFrame) -> DataFrame:
     """Add `id`, the details and a `status`: 'withdrawn', 'malformed', 'no_id' or 'ok'."""
     parsed = with_computed(
-        with_record(messages, f"id variant, {_DETAILS_SCHEMA}"), id=json_integer(F.col("record.id"))
+        with_record(messages, f"id variant, {DETAILS_SCHEMA}"), id=json_integer(F.col("record.id"))
     )
     status = (
         F.when(F.col("msg_value").isNull(), "withdrawn")
@@ -41,9 +41,8 @@ def hotel_messages(messages: DataFrame) -> DataFrame:
 
 def hotel_events(messages: DataFrame) -> DataFrame:
     """What happened to each `id`: a struct of new `details`, or null for a withdrawal."""
-    withdrawn_id = F.when(
-        F.col("status") == "withdrawn", whole_number(F.col("msg_key").cast("string"))
-    )
+    key = F.col("msg_key").cast("string")
+    withdrawn_id = F.when(F.isnull("msg_value") & ~key.startswith("+"), whole_number(key))
     events = decode_hotels(messages).select(
         F.coalesce("id", withdrawn_id).alias("id"),
         *MESSAGE_ORDER,

@@ -26,9 +26,10 @@ def hotel_register_merge(
     """The register after a CSV delivery has been merged in, with the outcome for each hotel."""
     tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     versions = BatchFolder(spark, work / "register", register.MERGED_HOTEL)
-    return register.merge_delivery(
-        tables.read("hotels"), tables.read("hotel_lines"), versions, work / "rejected_lines"
-    )
+    hotels, lines = tables.read("hotels"), tables.read("hotel_lines")
+    if versions.batch_ids():
+        hotels = versions.latest().select(hotels.columns)
+    return register.merge_delivery(hotels, lines, versions, work / "rejected_lines")
 
 
 def publish_hotel_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
