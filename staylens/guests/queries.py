@@ -5,7 +5,7 @@ What they store goes to `work_dir`, where streams also resume, or else to a scra
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.guests import counts, network, retention, travel
+from staylens.guests import counts, network, retention, rivals, travel
 from staylens.guests.sessions import GuestSessions
 from staylens.sources.tables import Tables
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
@@ -63,3 +63,8 @@ def hotel_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_market_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotels split into markets by the guests they share."""
     return network.markets(Tables(spark, data_dir).read("bookings"))
+
+
+def hotel_closest_rivals(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """For each hotel, the hotels whose guests overlap most with its own."""
+    return rivals.closest_rivals(Tables(spark, data_dir).read("bookings"), top)

@@ -8,7 +8,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from staylens.functions.geo import EARTH_RADIUS_KM
-from staylens.guests.network import markets
+from staylens.guests.network import flow_rank, markets
+from staylens.guests.rivals import closest_rivals
 from staylens.operators.clusters import cluster_within
 from staylens.operators.components import label_groups
 from staylens.operators.nearest import nearest_within
@@ -56,9 +57,10 @@ def test_components_span_long_chains_and_hubs(table):
     assert_rows(found.select("node", "group_id", "group_size"), expected)
 
 
-def test_pagerank_equals_power_iteration_with_dead_ends(table):
+@pytest.mark.parametrize("senders", [15, 25, 0], ids=["dead ends", "no dead end", "no edge"])
+def test_pagerank_equals_power_iteration(table, senders):
     draw, nodes = random.Random(2), range(25)
-    edges = Counter((draw.randrange(15), draw.randrange(22)) for _ in range(60))
+    edges = Counter((source, draw.randrange(22)) for source in [*range(senders)] * 4)
     outflows = Counter(source for source, _ in edges.elements())
     scores = dict.fromkeys(nodes, 1 / 25)
     for _ in range(7):
@@ -76,6 +78,27 @@ def test_pagerank_equals_power_iteration_with_dead_ends(table):
     assert_rows(found, scores.items())
 
 
+def test_a_hotel_that_nobody_moves_to_keeps_its_rank(table):
+    trips = [(1, f"2017-01-0{day}", hotel) for day, hotel in enumerate((1, 2, 3, 2), 1)]
+    scores = dict(rows_of(flow_rank(table("user_id int, srch_ci string, hotel_id bigint", trips))))
+    assert (len(scores), scores[1], sum(scores.values())) == pytest.approx((3, 0.05, 1))
+
+
+@pytest.mark.parametrize("agency_hotels", [0, 4])
+def test_rivals_are_exact_whoever_counts_as_an_agency(table, agency_hotels):
+    draw, sizes = random.Random(7), [60, 45, 30, 30, *[5, 3, 2, 1] * 15]
+    visits = [(n, hotel) for n, size in enumerate(sizes) for hotel in draw.sample(range(60), size)]
+    guests = [{guest for guest, visited in visits if visited == hotel} for hotel in range(60)]
+    expected = []
+    for hotel, own in enumerate(guests):
+        others = ((rival, len(own & its), len(own | its)) for rival, its in enumerate(guests))
+        rivals = [(n, both, both / either) for n, both, either in others if n != hotel and both > 1]
+        closest = sorted(rivals, key=lambda rival: -rival[2])[:2]
+        expected += [(hotel, rank, *rival) for rank, rival in enumerate(closest, 1)]
+    bookings = table("user_id int, hotel_id bigint", visits * 2)
+    assert_rows(closest_rivals(bookings, 2, agency_hotels), expected)
+
+
 def test_markets_are_found_although_an_agency_books_every_hotel(table):
     draw, regions = random.Random(3), [range(0, 8), range(8, 16), range(16, 24)]
     trips = [(guest, hotel) for guest in range(600) for hotel in draw.sample(regions[guest % 3], 3)]
@@ -87,7 +110,7 @@ def test_markets_are_found_although_an_agency_books_every_hotel(table):
     expected = [(hotel, region.start, 8) for region in regions for hotel in region] + [(50, 50, 1)]
     assert_rows(found.select("hotel_id", "market_id", "market_size"), expected)
     shares = dict(rows_of(found.select("hotel_id", "inside_share")))
-    assert shares.pop(50) is None and min(shares.values()) > 0.9
+    assert shares.pop(50) == 1 and min(shares.values()) > 0.9
 
 
 def test_a_hotel_that_everybody_books_does_not_join_the_markets(table):
