@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import real_date, real_time
+from staylens.functions.dates import real_date, real_time, utc_date
 from staylens.functions.stays import is_sound
 from staylens.operators.rows import with_computed
 
@@ -42,3 +42,8 @@ def sound_stays(bookings: DataFrame) -> DataFrame:
 def timed_bookings(bookings: DataFrame) -> DataFrame:
     """The bookings with a real booking time, which is added as `booked_at`."""
     return with_booked_at(bookings).where(F.col("booked_at").isNotNull())
+
+
+def booking_month() -> Column:
+    """The first day of the UTC month of `booked_at`."""
+    return F.trunc(utc_date(F.col("booked_at")), "month").alias("booking_month")

@@ -3,25 +3,47 @@
 What they store goes to `work_dir`, where streams also resume, or else to a scratch folder.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schemas
-from staylens.bookings import checkins, clean, idle, lead_time, occupancy, pace, quality, streams
+from staylens.bookings import (
+    by_month,
+    checkins,
+    clean,
+    drift,
+    idle,
+    lead_time,
+    occupancy,
+    pace,
+    quality,
+    sales,
+    streams,
+)
 from staylens.functions.dates import real_time
 from staylens.hotels.messages import hotel_messages
 from staylens.operators.shards import one_shard
+from staylens.sources import paths
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.catalog import Database
+from staylens.sources.files import Files
 from staylens.sources.tables import Tables
 from staylens.streaming.backlog import appended_rows, upserted_rows
 from staylens.streaming.replay import Replay
 from staylens.streaming.workspace import Workspace
 
 
-def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booking files as a named table, after a check against the declared schema."""
-    files = Tables(spark, data_dir).files("bookings")
+def load_bookings(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", pattern: str | None = None
+) -> DataFrame:
+    """The booking files as a named table, after a check against the declared schema.
+
+    They are `bookings.<format>` in the data folder, or those that match `pattern` there.
+    """
+    files = Files(str(data_dir).rstrip("/"), file_format) / (pattern or f"bookings.{file_format}")
     return Database.temporary(spark).expose("booking", files, schemas.BOOKING)
 
 
@@ -95,10 +117,9 @@ def clean_bookings_increment(
     """Store the older bookings, fold in those made from `new_from` on, and report their hotels."""
     bookings = Tables(spark, data_dir).read("bookings")
     is_new = (F.col("date_time") >= new_from) & real_time("date_time").isNotNull()
-    older = bookings.where(~is_new)
     store = clean.CleanBookingStore(spark, Workspace.open(spark) / "store")
-    store.apply(older, 0, older)
-    return store.apply(bookings.where(is_new), 1, bookings)
+    store.add(bookings.where(~is_new), 0)
+    return store.apply(bookings.where(is_new), 1)
 
 
 def booking_latest_versions(
@@ -140,12 +161,49 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.pace_by_month(Tables(spark, data_dir).read("bookings"))
 
 
-def year_bookings_stream(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
-    """One year streamed out of the stored clean bookings, with five of their columns."""
+def sales_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly stays, room nights and their growth per selling site and marketing channel."""
+    return sales.sales_by_channel(Tables(spark, data_dir).read("bookings"))
+
+
+def booking_drift_monitor(spark: SparkSession, data_dir: str, base_year: int = 2016) -> DataFrame:
+    """Each coded field's monthly profile, and how far it has drifted from the base year."""
+    return drift.monthly_drift(Tables(spark, data_dir).read("bookings"), base_year)
+
+
+def booking_folder_compaction(
+    spark: SparkSession, data_dir: str, rows_per_file: int = by_month.ROWS_PER_FILE
+) -> DataFrame:
+    """Bookings streamed into a folder by month, which is compacted midway and at the end."""
     work = Workspace.open(spark)
-    folder = work / "clean_bookings"
-    bookings = Tables(spark, data_dir).read("bookings")
-    clean.write_clean_bookings(clean.clean_bookings(bookings), folder)
+    replay = Replay(Tables(spark, data_dir).read("bookings"), one_shard(4, "id"))
+    folder = by_month.month_folder(spark, (work / "bookings").path)
+
+    def start() -> StreamingQuery:
+        return by_month.start_filing(replay.stream(), folder, work.runner("bookings"))
+
+    for _ in range(2):
+        replay.deliver_next()
+        start().awaitTermination()
+    folder.compact(rows_per_file)
+    replay.run(start)
+    return by_month.compact_and_report(folder, rows_per_file)
+
+
+def year_bookings_stream(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2017,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """One year streamed out of the stored clean bookings, with five of their columns."""
+    work = Workspace.open(spark, work_dir)
+    folder = replace(work / "clean_bookings", files_per_batch=files_per_batch)
+    # Writing them again would rename their files, which the stream would take for new rows.
+    if not paths.is_complete(spark, folder.path):
+        bookings = Tables(spark, data_dir).read("bookings")
+        clean.write_clean_bookings(clean.clean_bookings(bookings), folder)
     return appended_rows(clean.stream_clean_bookings(spark, folder, year), work, "year_bookings")
 
 

@@ -7,20 +7,25 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schemas
-from staylens.bookings.clean import CleanBookingStore
+from staylens.bookings import by_month
+from staylens.bookings.clean import CleanBookingStore, stream_clean_bookings
 from staylens.bookings.idle import IdleDaysLedger
 from staylens.hotels.register import publish_sample
 from staylens.plans.booking_batch import PLACES, BookingBatchJob
 from staylens.plans.stay_state import StayStateJob, StayStateSettings
 from staylens.plans.warehouse import profile_tables, set_up_warehouse
 from staylens.registry import all_queries
+from staylens.sources.avro_deliveries import load_deliveries
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.catalog import Database
 from staylens.sources.files import Files
+from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.lines import read_lines, stream_lines
 from staylens.sources.topics import open_topic
 from staylens.stays import stages, state
 from staylens.stays.current_weather import CurrentHotelWeather
+from staylens.stays.hotel_weather import HotelWeather
+from staylens.stays.waiting import WaitingBookings
 from staylens.streaming.runner import StreamRunner
 from staylens.streaming.workspace import Workspace
 from staylens.ticks import feed, windows
@@ -75,10 +80,6 @@ def _stored(path: str, args: Namespace) -> Files:
     return Files(path, args.format, files_per_batch=args.files_per_batch)
 
 
-def _append(stream: DataFrame, args: Namespace) -> None:
-    _runner(args).append(stream, _output(args)).awaitTermination()
-
-
 def _save_snapshots(stream: DataFrame, args: Namespace) -> None:
     snapshots = BatchFolder(stream.sparkSession, _output(args), stream.schema, args.max_files)
     _runner(args).on_all_rows(stream, snapshots.write).awaitTermination()
@@ -99,6 +100,14 @@ def warehouse(spark: SparkSession, args: Namespace) -> None:
     profile_tables(database).show(args.rows)
 
 
+@_command("--bookings", "--bookings-schema", "--location", optional=["--database", "--rows"])
+def load_avro(spark: SparkSession, args: Namespace) -> None:
+    """Load Avro booking deliveries through a schema file, and show the files that conflict."""
+    database = Database(spark, args.database, args.location)
+    load_deliveries(database, "delivered_booking", args.bookings, args.bookings_schema)
+    database.table("delivered_booking_rejected").show(args.rows, truncate=False)
+
+
 @_command("--weather", "--day", "--topic")
 def publish_weather_day(spark: SparkSession, args: Namespace) -> None:
     """Publish one day of the date-partitioned weather table."""
@@ -131,19 +140,13 @@ def booking_batch(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "--bookings",
-    "--delivery",
-    "--delivery-no",
-    "--output",
-    optional=[*_BOOKING_FORMAT, "--format", "--rows"],
+    "--delivery", "--delivery-no", "--output", optional=[*_BOOKING_FORMAT, "--format", "--rows"]
 )
 def booking_delivery(spark: SparkSession, args: Namespace) -> None:
     """Fold one delivery into the stored idle days and clean bookings, and show its hotels."""
-    files = _booking_files(args)
-    delivery = replace(files, path=args.delivery).read(spark, schemas.BOOKING, nested=True)
-    all_bookings = files.read(spark, schemas.BOOKING, nested=True)
-    store = CleanBookingStore(spark, _output(args))
-    store.apply(delivery, args.delivery_no, all_bookings).show(args.rows)
+    files = Files(args.delivery, args.bookings_format, args.bookings_schema)
+    delivery = files.read(spark, schemas.BOOKING, nested=True)
+    CleanBookingStore(spark, _output(args)).apply(delivery, args.delivery_no).show(args.rows)
 
 
 @_command("--bookings", *_STREAM_TARGET, optional=[*_BOOKING_FORMAT, "--format", *_PACE])
@@ -154,6 +157,20 @@ def idle_days(spark: SparkSession, args: Namespace) -> None:
     _runner(args).on_new_rows(bookings, IdleDaysLedger(spark, _output(args)).add).awaitTermination()
 
 
+@_command(
+    "--bookings",
+    *_STREAM_TARGET,
+    optional=[*_BOOKING_FORMAT, "--files-per-batch", "--rows-per-file", "--rows"],
+)
+def booking_months(spark: SparkSession, args: Namespace) -> None:
+    """Append new booking files to a folder by check-in month, and compact that folder."""
+    files = replace(_booking_files(args), files_per_batch=args.files_per_batch)
+    bookings = files.stream(spark, schemas.BOOKING, nested=True)
+    folder = by_month.month_folder(spark, args.output)
+    by_month.start_filing(bookings, folder, StreamRunner(args.checkpoint)).awaitTermination()
+    by_month.compact_and_report(folder, args.rows_per_file).show(args.rows)
+
+
 @_command("--weather-topic", "--averages-topic", "--checkpoint", optional=_PACE)
 def weather_averages(spark: SparkSession, args: Namespace) -> None:
     """Follow the weather topic and publish its daily means above zero."""
@@ -163,17 +180,23 @@ def weather_averages(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "--hotel-topic", "--averages-topic", *_STREAM_TARGET, optional=["--days", "--format", *_PACE]
+    "--hotel-topic",
+    "--averages-topic",
+    *_STREAM_TARGET,
+    optional=["--days", "--complete-until", "--end", "--least-shards", "--format", *_PACE],
 )
 def hotel_weather(spark: SparkSession, args: Namespace) -> None:
-    """Append every hotel message with each published mean of its cell."""
+    """Join every hotel message with the published means of its cell, all or those of some days."""
     hotels = open_topic(args.hotel_topic, args.files_per_batch)
     averages = open_topic(args.averages_topic, args.files_per_batch)
+    target, runner = _output(args), _runner(args)
     if args.days:
-        pairs = stages.recent_hotel_weather(spark, hotels, averages, _runner(args), args.days)
+        limits = args.days, args.complete_until, args.least_shards
+        stream = stages.start_recent_weather(spark, hotels, averages, target, runner, *limits)
     else:
-        pairs = stages.hotel_weather(spark, hotels, averages, _runner(args))
-    _append(pairs, args)
+        pairs = HotelWeather(spark, target)
+        stream = pairs.follow(hotels.stream(spark), averages.stream(spark), runner)
+    stream.awaitTermination()
 
 
 @_command("--hotel-topic", "--weather-topic", *_STREAM_TARGET, optional=["--format", *_PACE])
@@ -191,7 +214,15 @@ def current_weather(spark: SparkSession, args: Namespace) -> None:
     "--weather-topic",
     "--output",
     "--checkpoints",
-    optional=[*_BOOKING_FORMAT, "--format", "--base-year", "--next-year", "--last-stage"],
+    optional=[
+        *_BOOKING_FORMAT,
+        "--averages-topic",
+        "--format",
+        "--base-year",
+        "--next-year",
+        "--last-stage",
+        "--interval",
+    ],
 )
 def stay_state(spark: SparkSession, args: Namespace) -> None:
     """Run the stages from raw bookings and topics to the final stay state."""
@@ -202,38 +233,65 @@ def stay_state(spark: SparkSession, args: Namespace) -> None:
         workspace=Workspace(_output(args), args.checkpoints),
         base_year=args.base_year,
         next_year=args.next_year,
+        averages_topic=args.averages_topic and open_topic(args.averages_topic),
     )
-    StayStateJob(spark, settings).run(args.last_stage)
+    job = StayStateJob(spark, settings)
+    if args.interval:
+        job.follow(args.interval, args.last_stage)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.run(args.last_stage)
+        job.final_state.read().show()
 
 
 @_command("--clean-bookings", "--hotel-weather", *_STREAM_TARGET, optional=["--format", *_PACE])
 def booking_weather(spark: SparkSession, args: Namespace) -> None:
     """Append the clean bookings with their hotel and its mean on the check-in day."""
-    bookings, hotel_days = _stored(args.clean_bookings, args), _stored(args.hotel_weather, args)
-    _append(stages.booking_weather(spark, bookings, hotel_days), args)
+    bookings = stream_clean_bookings(spark, _stored(args.clean_bookings, args))
+    pairs = HotelWeather(spark, Files(args.hotel_weather, args.format))
+    target = BatchFolder(spark, _output(args), schemas.BOOKING_WEATHER)
+    stages.start_booking_weather(bookings, pairs, target, _runner(args)).awaitTermination()
 
 
-@_command("--booking-weather", *_STREAM_TARGET, optional=["--base-year", *_SNAPSHOTS, *_PACE])
+@_command(
+    "--booking-weather",
+    *_STREAM_TARGET,
+    optional=["--base-year", "--clock-window", *_SNAPSHOTS, *_PACE],
+)
 def initial_state(spark: SparkSession, args: Namespace) -> None:
     """Follow the weather-enriched bookings and save snapshots of the base year's stay state."""
     enriched = _stored(args.booking_weather, args)
-    _save_snapshots(stages.initial_state(spark, enriched, args.base_year), args)
+    _save_snapshots(stages.initial_state(spark, enriched, args.base_year, args.clock_window), args)
 
 
 @_command(
-    "--clean-bookings", "--snapshots", *_STREAM_TARGET, optional=["--next-year", "--format", *_PACE]
+    "--clean-bookings",
+    "--snapshots",
+    *_STREAM_TARGET,
+    optional=["--next-year", "--wait", "--format", *_PACE],
 )
 def state_bookings(spark: SparkSession, args: Namespace) -> None:
     """Append the next year's clean bookings, each beside its hotel's latest initial state."""
-    bookings, snapshots = _stored(args.clean_bookings, args), _stored(args.snapshots, args)
-    _append(stages.state_bookings(spark, bookings, snapshots, args.next_year), args)
+    bookings = stream_clean_bookings(spark, _stored(args.clean_bookings, args), args.next_year)
+    snapshots = BatchFolder(spark, _stored(args.snapshots, args), schemas.INITIAL_STATE)
+    target = BatchFolder(spark, _output(args), schemas.STATE_BOOKING)
+    if args.wait:
+        join = WaitingBookings(spark, Files(args.checkpoint) / "held", target)
+        stream = join.follow(bookings, snapshots.stream(), _runner(args))
+    else:
+        stream = stages.start_state_bookings(bookings, snapshots, target, _runner(args))
+    stream.awaitTermination()
 
 
 @_command("--state-bookings", *_STREAM_TARGET, optional=["--clock-window", *_SNAPSHOTS, *_PACE])
 def final_state(spark: SparkSession, args: Namespace) -> None:
     """Follow the state-and-booking rows and save snapshots of the final stay state."""
-    joined = _stored(args.state_bookings, args)
-    _save_snapshots(stages.final_state(spark, joined, args.clock_window), args)
+    merged = stages.final_state(spark, _stored(args.state_bookings, args), args.clock_window)
+    if args.clock_window:
+        table = KeyedTable(spark, _output(args), merged.schema, ["hotel_id", "window_start"])
+        _runner(args).on_changed_rows(merged, table.upsert).awaitTermination()
+    else:
+        _save_snapshots(merged, args)
 
 
 @_command("--snapshots", optional=["--format", "--rows"])

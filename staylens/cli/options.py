@@ -1,7 +1,12 @@
 """The options that commands share, as keyword arguments of `add_argument`."""
 
+from datetime import date
+
+from staylens.bookings.by_month import ROWS_PER_FILE
 from staylens.plans.stay_state import STAGES
 from staylens.sources.files import PROVIDERS
+from staylens.stays.recent_weather import ENDED
+from staylens.stays.stages import LEAST_SHARDS
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
 
 
@@ -22,12 +27,22 @@ OPTIONS = {
     "--checkpoints": {"help": "folder for the checkpoints of all stages"},
     "--clean-bookings": {"help": "folder of clean bookings"},
     "--clock-window": {"help": "count per window of processing time, such as '2 minutes'"},
+    "--complete-until": {
+        "type": date.fromisoformat,
+        "help": "with --days: the topics hold all messages and final means before this date",
+    },
     "--data": {"help": "folder with one <table>.parquet per input table"},
     "--database": {"default": "staylens", "help": "database that gets the tables"},
     "--day": {"help": "date to publish, as yyyy-MM-dd"},
     "--days": {"type": int, "help": "join only this many days after a message, to bound the state"},
-    "--delivery": {"help": "folder or pattern of the new files, which --bookings includes"},
+    "--delivery": {"help": "folder or pattern of the new files"},
     "--delivery-no": {"type": int, "help": "a number above those of all earlier deliveries"},
+    "--end": {
+        "action": "store_const",
+        "const": ENDED,
+        "dest": "complete_until",
+        "help": "with --days: the topics have ended, so write all that is still open",
+    },
     "--files-per-batch": {"type": int, "help": "work off a backlog of files in steps of this size"},
     "--format": {"choices": PROVIDERS, "default": "parquet", "help": "format of stored results"},
     "--hotel-csv": {"help": "folder or pattern of CSV hotel lists"},
@@ -36,6 +51,7 @@ OPTIONS = {
     "--hotels": {"help": "folder of the hotel table"},
     "--interval": {"help": "keep running with this trigger, such as '30 seconds'"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
+    "--least-shards": {"type": int, "default": LEAST_SHARDS, "help": "with --days: tasks per cell"},
     "--lines": {"help": "socket://host:port, or a folder of text files"},
     "--location": {"help": "folder of the warehouse"},
     "--max-files": {"type": int, "help": "files per snapshot, for a small result"},
@@ -43,6 +59,7 @@ OPTIONS = {
     "--output": {"help": "folder for the results"},
     "--rejects": {"help": "folder for the rows that are set aside"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "most rows in one file"},
     "--set": {
         "type": parameter,
         "action": "append",
@@ -54,6 +71,7 @@ OPTIONS = {
     "--snapshots": {"help": "folder of saved snapshots"},
     "--state-bookings": {"help": "folder of state-and-booking rows"},
     "--topic": {"help": "topic that receives the messages"},
+    "--wait": {"action": "store_true", "help": "hold bookings until their hotel has a state"},
     "--weather": {"help": "folder or pattern of Parquet weather files"},
     "--weather-topic": {"help": "topic of weather readings"},
 }

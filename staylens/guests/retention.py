@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.bookings.dates import timed_bookings
-from staylens.functions.dates import utc_date
+from staylens.bookings.dates import booking_month, timed_bookings
 
 
 def cohort_retention(bookings: DataFrame) -> DataFrame:
@@ -12,7 +11,7 @@ def cohort_retention(bookings: DataFrame) -> DataFrame:
 
     Bookings are reduced to a row per guest and month first, so an agency weighs like any guest.
     """
-    month = F.trunc(utc_date(F.col("booked_at")), "month").alias("month")
+    month = booking_month().alias("month")
     active = timed_bookings(bookings).select("user_id", month).dropna().distinct()
     months_later = F.round(F.months_between("month", "cohort_month")).cast("int")
     cohort_size = F.max("guests").over(Window.partitionBy("cohort_month"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from staylens.bookings.dates import timed_bookings
 from staylens.functions.dates import time_slot
-from staylens.operators.joins import lookup
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import KeyedTable, SummaryTable
 
@@ -65,22 +64,19 @@ class GuestSessions:
 
     def __init__(self, spark: SparkSession, folder: Files, pause_minutes: int = 30):
         self.pause_minutes = pause_minutes
-        self.table = KeyedTable(spark, folder / "sessions", SESSION, ["user_id", "session_start"])
+        self.table = KeyedTable(spark, folder / "sessions", SESSION, ["user_id"])
         merge = {"first_booked": F.min, "last_booked": F.max, "booking_count": F.sum}
-        self._activity = SummaryTable(spark, folder / "activity", ACTIVITY, merge)
+        self._activity = SummaryTable(
+            spark, folder / "activity", ACTIVITY, merge, bucket_by="user_id"
+        )
 
     def add(self, bookings: DataFrame, batch_id: int) -> None:
         """Take in a numbered batch, once, and redo the sessions of its guests. Fits `foreachBatch`.
 
-        Sessions that a late booking has joined or moved are deleted.
+        These replace all earlier ones of the guest, which a late booking may have joined or moved.
         """
         if self.table.has(batch_id):
             return
         self._activity.add(slot_activity(bookings, self.pause_minutes), batch_id)
-        guests = self._activity.touched(batch_id, "user_id")
-        activity = self._activity.groups_touched_by(batch_id, "user_id")
-        self.table.replace(
-            stale=lookup(self.table.read(up_to=batch_id - 1), guests, "user_id", "semi"),
-            rows=sessions_of(activity, self.pause_minutes),
-            batch_id=batch_id,
-        )
+        activity = self._activity.groups_touched_by(batch_id)
+        self.table.upsert(sessions_of(activity, self.pause_minutes), batch_id)

@@ -37,18 +37,16 @@ def null_safe_join(
 def fan_out_join(
     left: DataFrame, right: DataFrame, hot: HotKeys, left_id: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join on `hot.key`, with many rows per key on both sides. Takes streams too.
+    """Inner or left join on `hot.key`, with many rows per key on both sides.
 
     The output outgrows the input. Adaptive execution sees only the input, so it would neither
     split a hot key nor keep enough tasks. Here the left rows of hot keys are dealt to shards by
     their `left_id`, and the number of tasks is fixed.
     """
     keys = [hot.key, SHARD]
-    left, right = hot.deal(left, *left_id), hot.copy(right)
-    if not (left.isStreaming and right.isStreaming):
-        tasks = shuffle_width(left.sparkSession)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys, how).drop(SHARD)
+    tasks = shuffle_width(left.sparkSession)
+    left = hot.deal(left, *left_id).repartition(tasks, *keys)
+    return left.join(hot.copy(right).repartition(tasks, *keys).hint("merge"), keys, how).drop(SHARD)
 
 
 def sharded_join(facts: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:

@@ -45,18 +45,21 @@ def count_shards(rows: DataFrame, key: str, smallest_shard: int = 500) -> DataFr
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of shards for each hot value of a text or integer `key`; all others have one.
+    """The number of shards for each hot value of a text or integer `key`, and the `least` for any.
 
     The numbers decide only how work is spread, never what a join returns.
     """
 
     key: str
     shards: Mapping[str | int, int] = field(default_factory=dict)
+    least: int = 1
 
     @classmethod
     def of(cls, counted: DataFrame) -> "HotKeys":
-        """From the few rows of `count_shards`."""
-        return cls(counted.columns[0], dict(counted.collect()))
+        """From the few rows of `count_shards`. A row with a null key gives the `least`."""
+        shards = dict(counted.collect())
+        least = shards.pop(None, 1)
+        return cls(counted.columns[0], shards, least)
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "HotKeys":
@@ -75,4 +78,5 @@ class HotKeys:
         key = F.col(self.key)
         by_key = F.from_json(F.lit(json.dumps(self.shards)), "map<string, int>")
         # A map is searched from its start, so the quick set lookup comes first.
-        return F.when(key.isin(*self.shards), by_key[key.cast("string")]).otherwise(1)
+        measured = F.when(key.isin(*self.shards), by_key[key.cast("string")])
+        return F.greatest(measured, F.lit(self.least))

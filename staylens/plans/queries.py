@@ -1,16 +1,24 @@
 """The jobs of several steps, ready to run on a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.functions.dates import real_time, utc_midnight
 from staylens.plans.booking_batch import BookingBatchJob
 from staylens.plans.stay_state import StayStateJob, StayStateSettings
 from staylens.plans.warehouse import profile_tables, set_up_warehouse
+from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.catalog import Database
 from staylens.sources.tables import Tables
 from staylens.sources.topics import MessageTable
 from staylens.streaming.replay import Replay
 from staylens.streaming.workspace import Workspace
 
+# The UTC days on which the second and all later deliveries of the live stay state begin.
+_LATER_DELIVERIES = (date(2016, 10, 25), date(2016, 12, 1), date(2017, 1, 1), date(2017, 7, 1))
+
 
 def booking_batch_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the batch job; return both check-in reports and the clean bookings per month."""
@@ -50,3 +58,26 @@ def stay_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = StayStateJob(spark, settings)
     restarted.run()
     return restarted.summary()
+
+
+def stay_state_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final stay state as it stands after each of five deliveries of all three inputs."""
+
+    def replay(name: str, time: Column) -> Replay:
+        starts = (utc_midnight(F.lit(day)) for day in _LATER_DELIVERIES)
+        number = sum((time >= start).cast("int") for start in starts) + 1
+        return Replay(tables.read(name), F.coalesce(number, F.lit(deliveries)))
+
+    tables, work = Tables(spark, data_dir), Workspace.open(spark)
+    deliveries = len(_LATER_DELIVERIES) + 1
+    bookings = replay("bookings", real_time("date_time"))
+    hotels, weather = (replay(name, F.col("msg_time")) for name in ("hotel_topic", "weather_topic"))
+    topics = MessageTable(hotels.inbox), MessageTable(weather.inbox)
+    job = StayStateJob(spark, StayStateSettings(bookings.inbox, *topics, work))
+    results = BatchFolder(spark, work / "results", job.counted_state().schema)
+    for number in range(1, deliveries + 1):
+        for arriving in (bookings, hotels, weather):
+            arriving.deliver_up_to(number)
+        job.run()
+        results.write(job.counted_state(), number)
+    return results.read().select(F.col(BATCH_ID).alias("delivery_no"), *results.schema.names)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from staylens.sources import paths
-from staylens.sources.files import Files, Schema, no_rows
+from staylens.sources.files import Files, Schema, as_struct, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -17,18 +18,25 @@ BATCH_ID = "batch_id"
 class BatchFolder:
     """Batches stored as `batch_id=N` subfolders.
 
-    Whether a batch is a snapshot of a whole result (use `latest`) or an addition to it (use
-    `read`) is up to the writer. Readers see a batch only once it has been written completely.
-    Every task writes its own file, unless `max_files` asks for fewer files of a small result.
+    Whether a batch is a snapshot of a whole result (use `latest`) or an addition to it (use `read`)
+    is up to the writer. A batch is written under a hidden name and moved into place when it is
+    complete, so not even a stream over the folder sees files that a replay would write again. Every
+    task writes its own file, unless `max_files` asks for fewer files of a small result.
     """
 
     def __init__(
-        self, spark: SparkSession, files: Files, schema: Schema, max_files: int | None = None
+        self,
+        spark: SparkSession,
+        files: Files,
+        schema: Schema,
+        max_files: int | None = None,
+        partitioned_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.files = files
         self.schema = schema
         self.max_files = max_files
+        self.partitioned_by = partitioned_by
 
     def location(self, batch_id: int) -> Files:
         """Where a batch is stored."""
@@ -57,15 +65,18 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already. Fits `foreachBatch`."""
-        if self.has(batch_id):
+        staged = self.files / f"_staged-{batch_id}"
+        if self.has(batch_id) or paths.is_complete(self.spark, staged.path):
             log.info("batch %d is in %s already", batch_id, self.files.path)
             # A stream saves its state only when the batch is computed, even if it is a replay.
             rows.write.save(format="noop", mode="overwrite")
-            return
-        if self.max_files:
-            rows = rows.repartition(self.max_files)
-        self.location(batch_id).overwrite(rows)
-        log.info("stored batch %d in %s", batch_id, self.files.path)
+        elif self.partitioned_by:
+            staged.write_partitioned(rows, self.partitioned_by)
+        else:
+            staged.overwrite(rows.repartition(self.max_files) if self.max_files else rows)
+        if not self.has(batch_id):
+            paths.move_output(self.spark, staged.path, self.location(batch_id).path)
+            log.info("stored batch %d in %s", batch_id, self.files.path)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -79,11 +90,19 @@ class BatchFolder:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their `batch_id`."""
         wanted = self.batch_ids() if batch_ids is None else batch_ids
+        schema = StructType([*as_struct(self.schema), StructField(BATCH_ID, IntegerType())])
         if not wanted:
-            return no_rows(self.spark, self.schema).withColumn(BATCH_ID, F.lit(0))
+            return no_rows(self.spark, schema)
         return self.spark.read.load(
             [self.location(batch_id).path for batch_id in wanted],
             format=self.files.provider,
-            schema=self.schema,
+            schema=schema,
             basePath=self.files.path,
         )
+
+    def stream(self) -> DataFrame:
+        """The rows of all present and future batches, with their `batch_id`."""
+        paths.make_folder(self.spark, self.files.path)
+        number = F.regexp_extract("_metadata.file_path", rf".*/{BATCH_ID}=(-?\d+)/", 1)
+        rows = self.files.stream(self.spark, self.schema, nested=True)
+        return rows.withColumn(BATCH_ID, number.cast("int"))

@@ -36,6 +36,11 @@ class Database:
         check_schema(self.spark, files, schema)
         return self.define(name, files, schema)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows into the database's folder, in place of earlier ones, and name them."""
+        (self.folder / name).overwrite(rows)
+        return self.define(name, self.folder / name, rows.schema.toNullable().toDDL())
+
     def define(
         self, name: str, files: Files, schema: str, partitioned_by: Sequence[str] = ()
     ) -> DataFrame:

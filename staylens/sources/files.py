@@ -100,7 +100,8 @@ class Files:
         if partitioned_by:
             mode = "dynamic" if keep_others else "static"
             writer = writer.partitionBy(*partitioned_by).option("partitionOverwriteMode", mode)
-        writer.save(self.path)
+        with preferred_settings(rows.sparkSession, _PARTITIONED_WRITE if partitioned_by else {}):
+            writer.save(self.path)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the folder's content by `rows`, and return them as read from there."""
@@ -114,11 +115,8 @@ class Files:
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
-        spark = rows.sparkSession
-        buckets = max(shuffle_width(spark), _FEWEST_BUCKETS)
-        balanced = rows.hint("rebalance", buckets, *columns)
-        with preferred_settings(spark, _PARTITIONED_WRITE):
-            self.overwrite(balanced, columns, keep_others=keep_others)
+        buckets = max(shuffle_width(rows.sparkSession), _FEWEST_BUCKETS)
+        self.overwrite(rows.hint("rebalance", buckets, *columns), columns, keep_others=keep_others)
 
     def write_split(self, rows: DataFrame, part: Column, names: Sequence[str]) -> list[DataFrame]:
         """Replace the folder's content by one table per name, in one pass and without a shuffle.
@@ -126,18 +124,11 @@ class Files:
         `part` is the name of each row's table. Returns the tables as stored.
         """
         spark = rows.sparkSession
-        with preferred_settings(spark, _PARTITIONED_WRITE):
-            self.overwrite(rows.withColumn(_PART, part), [_PART])
+        self.overwrite(rows.withColumn(_PART, part), [_PART])
         for name in names:
             paths.make_folder(spark, self.part(name).path)
         return [self.part(name).read(spark, rows.schema) for name in names]
 
-    def fingerprint(self, spark: SparkSession) -> str:
-        """A short text that changes when a file is added, removed or rewritten. Reads no data."""
-        listing = spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return listing.select(F.hex(F.zeroifnull(digest))).first()[0].lower()
-
 
 def streamable_path(spark: SparkSession, path: str) -> str:
     """File streams take folders and patterns only, so a single file becomes a pattern."""

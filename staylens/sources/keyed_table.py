@@ -4,6 +4,9 @@ Each batch stores only what it changes, and readers combine that with the last f
 writes no more than its changes, a replayed batch changes nothing, and a failed one leaves the
 earlier table readable. A new full copy is written every `compact_every` batches. Older copies and
 changes are then history, which a retention rule on the storage may expire.
+
+A table that batches read from names a key column in `bucket_by`. It is then stored in hash buckets
+of that column, and `matching` opens only those of a batch's keys.
 """
 
 from abc import ABC, abstractmethod
@@ -11,30 +14,62 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from staylens.operators.joins import fits_broadcast, lookup, null_safe_join
-from staylens.operators.rows import latest_per_key
+from staylens.operators.joins import null_safe_join
+from staylens.session import shuffle_width
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
+from staylens.sources.buckets import BUCKET, TouchedKeys, bucket_of
 from staylens.sources.files import Files, Schema, as_struct, no_rows
 
-_DELETED = "is_deleted"
+DELETED = "is_deleted"
 
 
 class _ChangingTable(ABC):
-    def __init__(self, changes: BatchFolder, copies: BatchFolder, compact_every: int):
-        self._changes = changes
-        self._copies = copies
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        stored: StructType,
+        compact_every: int,
+        bucket_by: str | None,
+        partitioned_by: Sequence[str] = (),
+    ):
+        self.spark = spark
         self._compact_every = compact_every
+        self._bucket_by = bucket_by
+        self._buckets = 2 * shuffle_width(spark) // (4 if partitioned_by else 1)
+        if bucket_by:
+            stored = StructType([*stored, StructField(BUCKET, IntegerType())])
+            partitioned_by = [*partitioned_by, BUCKET]
+        self._changes, self._copies = (
+            BatchFolder(spark, files / part, stored, partitioned_by=partitioned_by)
+            for part in ("changes", "copies")
+        )
 
     @abstractmethod
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current table, or the table as it was after batch `up_to`."""
+    def read(self, up_to: int | None = None, where: Column | bool = True) -> DataFrame:
+        """The current table, or the table as it was after batch `up_to`.
+
+        `where` may name key columns only. It is applied to the stored files.
+        """
+
+    def matching(
+        self, keys: TouchedKeys, up_to: int | None = None, where: Column | bool = True
+    ) -> DataFrame:
+        """The rows of `read` whose `bucket_by` column holds one of the keys."""
+        if not self._changes.batch_ids(up_to):
+            return self.read(up_to)
+        return keys.select(self.read(up_to, keys.in_buckets & where), self._bucket_by)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
         return self._changes.has(batch_id)
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._changes.batch(batch_id).drop(BUCKET)
+
     def _parts(self, up_to: int | None) -> tuple[int | None, list[int]]:
         """The newest full copy, if any, and the batches applied after it."""
         copy_id = max(self._copies.batch_ids(up_to), default=None)
@@ -42,13 +77,18 @@ class _ChangingTable(ABC):
         return copy_id, [found for found in applied if copy_id is None or found > copy_id]
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self._changes.write(changes, batch_id)
+        self._changes.write(self._bucketed(changes), batch_id)
         if len(self._parts(batch_id)[1]) >= self._compact_every:
-            self._copies.write(self.read(batch_id), batch_id)
+            self._copies.write(self._bucketed(self.read(batch_id)), batch_id)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self._bucket_by:
+            return rows
+        return rows.withColumn(BUCKET, bucket_of(self._bucket_by, self._buckets))
 
 
 class KeyedTable(_ChangingTable):
-    """One row per key, changed by inserts, updates and deletes."""
+    """Rows by key, mostly one each. A batch replaces or deletes all rows of the keys it names."""
 
     def __init__(
         self,
@@ -57,52 +97,60 @@ class KeyedTable(_ChangingTable):
         schema: Schema,
         keys: Sequence[str],
         compact_every: int = 16,
+        bucket_by: str | None = None,
+        partitioned_by: Sequence[str] = (),
     ):
-        self.spark = spark
         self.schema = as_struct(schema)
         self.keys = list(keys)
-        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        changes = BatchFolder(spark, files / "changes", flagged)
-        super().__init__(changes, BatchFolder(spark, files / "copies", schema), compact_every)
+        flagged = StructType([*self.schema, StructField(DELETED, BooleanType())])
+        super().__init__(spark, files, flagged, compact_every, bucket_by, partitioned_by)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | bool = False) -> None:
-        """Insert, update or delete `rows`, which hold each key once. Fits `foreachBatch`."""
+        """Insert, update or delete the keys of `rows`. Fits `foreachBatch`."""
         self._store(self._flagged(rows, delete_if), batch_id)
 
     def replace(self, stale: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Upsert `rows` and delete the keys of `stale` that are not among them."""
-        gone = null_safe_join(stale.select(self.keys), rows.select(self.keys), self.keys, "anti")
-        deletions = gone.withColumn(_DELETED, F.lit(True))
-        self._store(self._flagged(rows).unionByName(deletions, allowMissingColumns=True), batch_id)
+        changes = self._flagged(rows)
+        if self._changes.batch_ids(batch_id - 1):
+            deletions = stale.select(self.keys).distinct().withColumn(DELETED, F.lit(True))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._store(changes, batch_id)
 
     def upserted(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
-        return self._live(self._changes.batch(batch_id))
+        return self._live(self.changes(batch_id))
+
+    def follow_changes(self) -> DataFrame:
+        """What all batches store, as a stream without the partition columns.
+
+        Of a deleted row, only the key is sure to be filled.
+        """
+        return self._changes.stream().drop(*self._changes.partitioned_by)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current table, or the table as it was after batch `up_to`."""
+    def read(self, up_to: int | None = None, where: Column | bool = True) -> DataFrame:
         copy_id, change_ids = self._parts(up_to)
+        wanted = F.lit(where)
         if copy_id is not None:
-            base = self._copies.batch(copy_id)
+            base = self._copies.batch(copy_id).where(wanted).select(self.schema.names)
         elif change_ids:
-            base = self.upserted(change_ids.pop(0))
+            base = self._live(self._changes.batch(change_ids.pop(0)).where(wanted))
         else:
             return no_rows(self.spark, self.schema)
         if not change_ids:
             return base
-        changes = self._changes.read(change_ids)
-        changed_keys = changes.select(self.keys)
-        strategy = "broadcast" if fits_broadcast(changed_keys) else "merge"
-        untouched = null_safe_join(base, changed_keys.hint(strategy), self.keys, "anti")
+        changes = self._changes.read(change_ids).where(wanted)
+        newest = changes.groupBy(self.keys).agg(F.max(BATCH_ID).alias(BATCH_ID))
+        untouched = null_safe_join(base, newest.drop(BATCH_ID), self.keys, "anti")
         if len(change_ids) > 1:
-            changes = latest_per_key(changes, self.keys, [BATCH_ID])
+            changes = null_safe_join(changes, newest, newest.columns, "semi")
         return untouched.unionByName(self._live(changes))
 
     def _flagged(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(deleted).eqNullSafe(True).alias(_DELETED))
+        return rows.select(*self.schema.names, F.lit(deleted).eqNullSafe(True).alias(DELETED))
 
     def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(_DELETED)).select(self.schema.names)
+        return changes.where(~F.col(DELETED)).select(self.schema.names)
 
 
 class SummaryTable(_ChangingTable):
@@ -119,36 +167,26 @@ class SummaryTable(_ChangingTable):
         schema: Schema,
         merge: Mapping[str, Callable[[str], Column]],
         compact_every: int = 16,
+        bucket_by: str | None = None,
     ):
         self._keys = [name for name in as_struct(schema).names if name not in merge]
         self._merge = merge
-        changes = BatchFolder(spark, files / "changes", schema)
-        super().__init__(changes, BatchFolder(spark, files / "copies", schema), compact_every)
+        super().__init__(spark, files, as_struct(schema), compact_every, bucket_by)
 
     def add(self, summaries: DataFrame, batch_id: int) -> None:
         """Add a batch's aggregates, which hold each key once. Fits `foreachBatch`."""
         self._store(summaries, batch_id)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current table, or the table as it was after batch `up_to`."""
-        return self._merged(self._unmerged(up_to))
-
-    def touched(self, batch_id: int, column: str) -> DataFrame:
-        """The distinct values of a key column in one batch."""
-        return self._changes.batch(batch_id).select(column).distinct()
-
-    def groups_touched_by(self, batch_id: int, column: str) -> DataFrame:
-        """The rows, as they were after a batch, that share a non-null `column` with one of its."""
-        if self._parts(batch_id) == (None, [batch_id]):
-            return self._changes.batch(batch_id)
-        touched = self.touched(batch_id, column)
-        return self._merged(lookup(self._unmerged(batch_id), touched, column, "semi"))
-
-    def _unmerged(self, up_to: int | None) -> DataFrame:
+    def read(self, up_to: int | None = None, where: Column | bool = True) -> DataFrame:
         copy_id, change_ids = self._parts(up_to)
-        added = self._changes.read(change_ids).drop(BATCH_ID)
-        return added if copy_id is None else added.unionByName(self._copies.batch(copy_id))
-
-    def _merged(self, summaries: DataFrame) -> DataFrame:
+        summaries = self._changes.read(change_ids).drop(BATCH_ID)
+        if copy_id is not None:
+            summaries = summaries.unionByName(self._copies.batch(copy_id))
         merged = (function(name).alias(name) for name, function in self._merge.items())
-        return summaries.groupBy(self._keys).agg(*merged)
+        return summaries.where(F.lit(where)).groupBy(self._keys).agg(*merged)
+
+    def groups_touched_by(self, batch_id: int) -> DataFrame:
+        """The rows, as they were after a batch, that share `bucket_by` with one of the batch's."""
+        if self._parts(batch_id) == (None, [batch_id]):
+            return self.changes(batch_id)
+        return self.matching(TouchedKeys(self.changes(batch_id), self._bucket_by), batch_id)

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames lack, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     storage, location = _locate(spark, source)
     if not storage.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def move_output(spark: SparkSession, source: str, target: str) -> None:
+    """Move a completely written folder, or finish such a move that was cut off.
+
+    Object stores move a folder file by file. What has arrived stays, and the success mark is last.
+    """
+    if not exists(spark, target):
+        move(spark, source, target)
+        return
+    for name in sorted(entry_names(spark, source), key=lambda name: name == "_SUCCESS"):
+        if file_size(spark, f"{target}/{name}") is None:
+            move_output(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as file:
+        file.write(bytearray(text.encode()))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schemas
-from staylens.sources import paths
 from staylens.sources.files import Files
 from staylens.sources.topics import MessageTable
 
@@ -18,8 +17,8 @@ TABLE_SCHEMAS = {
     "tick_lines": schemas.TICK_LINE,
 }
 
-# A single Parquet file of this many bytes has few row groups to split, yet a lot to decode.
-_FEW_ROW_GROUPS = range(1 << 20, 1 << 27)
+# The tasks that decode a topic which is stored in too few row groups to be split by its scan.
+MIN_PARTITIONS = "spark.staylens.{topic}.minPartitions"
 
 
 class Tables:
@@ -42,10 +41,9 @@ class Tables:
         return self.files(name).stream(self.spark, TABLE_SCHEMAS[name])
 
     def topic(self, name: str) -> MessageTable:
-        """A table of messages as a topic."""
-        files = self.files(name)
-        spread = (paths.file_size(self.spark, files.path) or 0) in _FEW_ROW_GROUPS
-        return MessageTable(files, self.spark.sparkContext.defaultParallelism if spread else None)
+        """A table of messages as a topic, spread over tasks if `MIN_PARTITIONS` is set for it."""
+        tasks = self.spark.conf.get(MIN_PARTITIONS.format(topic=name), None)
+        return MessageTable(self.files(name), int(tasks) if tasks else None)
 
     def messages(self, name: str) -> DataFrame:
         """All messages of a topic, as a batch."""

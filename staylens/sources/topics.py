@@ -4,6 +4,7 @@ Both kinds give rows of `schemas.MESSAGE` and take rows of `msg_key` and `msg_va
 does not know which one it has been given.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl, urlsplit
 
@@ -140,7 +141,7 @@ def with_record(messages: DataFrame, fields: str) -> DataFrame:
     return parsed.withColumn("record", json_record(F.col("record")))
 
 
-def decode_messages(messages: DataFrame, fields: str) -> DataFrame:
-    """The inverse of `encode_messages`: the key as text, then `fields` (DDL) as columns."""
+def decode_messages(messages: DataFrame, fields: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The inverse of `encode_messages`: the key as text, `fields` (DDL) and the columns `keep`."""
     parsed = with_computed(messages, record=F.from_json(F.col("msg_value").cast("string"), fields))
-    return parsed.select(F.col("msg_key").cast("string"), "record.*")
+    return parsed.select(F.col("msg_key").cast("string"), "record.*", *keep)

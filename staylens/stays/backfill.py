@@ -27,21 +27,10 @@ class Backfill:
     hotel_topic: DataFrame
     weather_topic: DataFrame
 
-    def hotel_weather(self, year: int | None = None) -> DataFrame:
-        """Hotels with their cell's final mean on each day on which a clean booking checks in.
-
-        Most hotels have no check-in on most days, so this is a small part of all hotel days.
-        """
+    def booking_weather(self, year: int | None = None) -> DataFrame:
+        """The clean bookings of one check-in year or all, with their hotel and its mean."""
         bookings = self.bookings if year is None else self._bookings_of(year)
-        booked_days = bookings.select("hotel_id", "srch_ci").toDF("idPk", "weatherDate").distinct()
-        hotels = self._matchable_hotels()
-        hot_hotels = HotKeys.measure(hotels, "idPk")
-        hotel_days = fan_out_join(booked_days, hotels, hot_hotels, ["weatherDate"])
-        return lookup(hotel_days, warm_means(self.weather_topic), ["geoHash", "weatherDate"])
-
-    def booking_weather(self, year: int) -> DataFrame:
-        """The clean bookings of one check-in year, with their hotel and its mean on that day."""
-        return enrichment.booking_weather(self._bookings_of(year), self.hotel_weather(year))
+        return enrichment.booking_weather(bookings, self._booked_hotel_days(bookings))
 
     def initial_state(self, base_year: int) -> DataFrame:
         """Each hotel's stay counts of the base year."""
@@ -53,6 +42,14 @@ class Backfill:
         # Only hotels with clean bookings have a state, so the join leaves out all others.
         return state.state_bookings(self._bookings_of(next_year), initial)
 
+    def _booked_hotel_days(self, bookings: DataFrame) -> DataFrame:
+        """Hotels with their cell's final mean on each day on which a clean booking checks in."""
+        booked_days = bookings.select("hotel_id", "srch_ci").toDF("idPk", "weatherDate").distinct()
+        hotels = self._matchable_hotels()
+        hot_hotels = HotKeys.measure(hotels, "idPk")
+        hotel_days = fan_out_join(booked_days, hotels, hot_hotels, ["weatherDate"])
+        return lookup(hotel_days, warm_means(self.weather_topic), ["geoHash", "weatherDate"])
+
     def _matchable_hotels(self) -> DataFrame:
         """For each hotel with clean bookings, its latest message in every cell that it names."""
         clean_hotels = checkin_counts(self.bookings).withColumnRenamed("hotel_id", "idPk")

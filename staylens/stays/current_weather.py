@@ -4,23 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens import schemas
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import hotel_events, latest_events
-from staylens.operators.joins import fan_out_join
-from staylens.operators.shards import HotKeys
 from staylens.scratch import cached
-from staylens.sources.batch_folder import BatchFolder
+from staylens.sources.buckets import TouchedKeys
 from staylens.sources.files import Files
-from staylens.sources.keyed_table import KeyedTable
+from staylens.sources.keyed_table import DELETED, KeyedTable
+from staylens.stays.hotel_weather import changed_pairs, means_by_cell
 from staylens.streaming.runner import StreamRunner
-from staylens.weather.messages import daily_means, is_warm
+from staylens.weather.messages import CELL_DAY, daily_means, is_warm
 
 HOTEL_DAY = """
     idPk bigint, weatherDate string, name string, geoHash string, averageTemperature double
 """
-_LISTING = "idPk bigint, name string, geoHash string, has_left boolean, has_changed boolean"
-_CELL_DAY = ["geoHash", "weatherDate"]
+_LISTING = "idPk bigint, name string, geoHash string"
 
 
 class CurrentHotelWeather:
@@ -31,9 +28,12 @@ class CurrentHotelWeather:
     """
 
     def __init__(self, spark: SparkSession, folder: Files):
-        self.table = KeyedTable(spark, folder / "hotel_days", HOTEL_DAY, ["idPk", *_CELL_DAY])
-        self._means = KeyedTable(spark, folder / "means", schemas.WEATHER_AVERAGE, _CELL_DAY)
-        self._listings = BatchFolder(spark, folder / "listings", _LISTING)
+        self.table = KeyedTable(spark, folder / "hotel_days", HOTEL_DAY, ["idPk", *CELL_DAY])
+        self._means = means_by_cell(spark, folder / "means")
+        self._by_id = KeyedTable(spark, folder / "by_id", _LISTING, ["idPk"], bucket_by="idPk")
+        self._by_cell = KeyedTable(
+            spark, folder / "by_cell", _LISTING, ["geoHash", "idPk"], bucket_by="geoHash"
+        )
 
     def follow(
         self, hotel_topic: DataFrame, weather_topic: DataFrame, runner: StreamRunner
@@ -51,37 +51,29 @@ class CurrentHotelWeather:
         is_hotel = F.col("idPk").isNotNull()
         with cached(changes):
             self._means.upsert(changes.where(~is_hotel), batch_id)
-            earlier = self._listings.latest(up_to=batch_id - 1)
-            self._listings.write(_next_listings(earlier, changes.where(is_hotel)), batch_id)
-        is_gone = F.col("has_left") | ~is_warm()
-        self.table.upsert(self._changed_pairs(batch_id), batch_id, delete_if=is_gone)
-
-    def _changed_pairs(self, batch_id: int) -> DataFrame:
-        """Changed listings with all means of their cell, and the others with its changed means."""
-        listings = self._listings.batch(batch_id)
-        hot_cells = HotKeys.measure(listings, "geoHash")
-        changed, unchanged = listings.where("has_changed"), listings.where(~F.col("has_changed"))
-        by_hotel = fan_out_join(changed, self._means.read(batch_id), hot_cells, ["idPk"])
-        by_mean = fan_out_join(unchanged, self._means.upserted(batch_id), hot_cells, ["idPk"])
-        return by_hotel.unionByName(by_mean)
+            self._by_id.upsert(changes.where(is_hotel), batch_id)
+        sent = self._by_id.upserted(batch_id)
+        earlier = self._by_id.matching(TouchedKeys(sent, "idPk"), batch_id - 1)
+        self._by_cell.upsert(_changed_listings(earlier, sent), batch_id, F.col("has_left"))
+        pairs = changed_pairs(self._by_cell, self._means, batch_id)
+        self.table.upsert(pairs, batch_id, delete_if=F.col(DELETED) | ~is_warm())
 
 
-def _next_listings(listings: DataFrame, sent_hotels: DataFrame) -> DataFrame:
-    """Each hotel in its present cell, and in the one it has just left by a move or a withdrawal."""
+def _changed_listings(earlier: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each changed hotel in its new cell, and in the one it has left by a move or a withdrawal."""
     place = F.struct("name", "geoHash")
-    before, after = F.col("before"), F.coalesce("sent", "before")
-    has_changed = (~after.eqNullSafe(before)).alias("has_changed")
+    before, after = F.col("before"), F.col("after")
     has_moved = ~after["geoHash"].eqNullSafe(before["geoHash"])
 
     def listing(where: Column, has_left: bool) -> Column:
         return F.struct(where.alias("place"), F.lit(has_left).alias("has_left"))
 
     both = F.array(listing(after, False), listing(F.when(has_moved, before), True))
-    listed = listings.where(~F.col("has_left")).select("idPk", place.alias("before"))
     return (
-        sent_hotels.select("idPk", place.alias("sent"))
-        .join(listed, "idPk", "full")
-        .select("idPk", has_changed, F.inline(both))
-        .select("idPk", "place.*", "has_left", "has_changed")
+        sent.select("idPk", place.alias("after"))
+        .join(earlier.select("idPk", place.alias("before")), "idPk", "left")
+        .where(~after.eqNullSafe(before))
+        .select("idPk", F.inline(both))
+        .select("idPk", "place.*", "has_left")
         .where(F.col("geoHash").isNotNull())
     )

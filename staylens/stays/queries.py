@@ -6,6 +6,8 @@ A query for one stage of the stay state runs that stage as a stream. The stored
 stages would have left for it is made in one batch run of the same transformations.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,22 @@ from staylens import schemas
 from staylens.bookings import clean
 from staylens.functions.dates import real_date
 from staylens.hotels.messages import hotel_messages
-from staylens.session import side_by_side
+from staylens.session import shuffle_width, side_by_side
+from staylens.sources import paths
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 from staylens.sources.tables import Tables
 from staylens.sources.topics import MESSAGE_ORDER, MessageTable
 from staylens.stays import enrichment, mix, stages, state, temperature
 from staylens.stays.backfill import Backfill
 from staylens.stays.current_weather import CurrentHotelWeather
+from staylens.stays.hotel_weather import HotelWeather
+from staylens.stays.recent_weather import ENDED, MESSAGE_DAY
 from staylens.stays.state import BASE_YEAR, NEXT_YEAR
-from staylens.streaming.backlog import appended_rows, latest_snapshot, upserted_rows
+from staylens.stays.waiting import WaitingBookings
+from staylens.streaming.backlog import latest_snapshot, upserted_rows
 from staylens.streaming.replay import Replay, replay_together
 from staylens.streaming.workspace import Workspace
-from staylens.weather.messages import daily_means, encode_averages, warm_means
+from staylens.weather.messages import daily_means, start_averaging, warm_means
 from staylens.weather.series import daily_weather
 
 _STAY = ["id", "hotel_id", "srch_ci", "srch_co"]
@@ -39,7 +45,8 @@ def _backfill(spark: SparkSession, data_dir: str) -> Backfill:
 
 def _published_means(tables: Tables, work: Workspace) -> MessageTable:
     averages = MessageTable(work / "weather_averages")
-    averages.publish(encode_averages(warm_means(tables.messages("weather_topic"))))
+    readings = tables.topic("weather_topic").stream(tables.spark)
+    start_averaging(readings, averages, work.runner("weather_averages")).awaitTermination()
     return averages
 
 
@@ -48,24 +55,32 @@ def _store_clean_bookings(earlier: Backfill, work: Workspace) -> None:
     clean.write_clean_bookings(narrow, work / "clean_bookings")
 
 
-def hotel_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hotel stream joined with the stream of final daily means on their geohash."""
-    tables, work = Tables(spark, data_dir), Workspace.open(spark)
-    averages, runner = _published_means(tables, work), work.runner("hotel_weather")
-    pairs = stages.hotel_weather(spark, tables.topic("hotel_topic"), averages, runner)
-    return appended_rows(pairs, work, "hotel_weather").drop(*MESSAGE_ORDER)
+def hotel_weather_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The hotel stream joined with the stream of published daily means on their geohash."""
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, work_dir)
+    pairs = HotelWeather(spark, work / "hotel_weather")
+    hotels, means = tables.topic("hotel_topic"), _published_means(tables, work)
+    streams = hotels.stream(spark), means.stream(spark)
+    pairs.follow(*streams, work.runner("hotel_weather")).awaitTermination()
+    return pairs.read().drop(*MESSAGE_ORDER)
 
 
 def booking_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean bookings with their hotel and its mean temperature on the check-in day."""
     earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
+    pairs = HotelWeather(spark, work / "hotel_weather")
+    hotels = enrichment.located_hotels(earlier.hotel_topic)
     side_by_side(
         spark,
         lambda: _store_clean_bookings(earlier, work),
-        lambda: (work / "hotel_weather").overwrite(earlier.hotel_weather()),
+        lambda: pairs.add(hotels, warm_means(earlier.weather_topic), 0),
     )
-    enriched = stages.booking_weather(spark, work / "clean_bookings", work / "hotel_weather")
-    return appended_rows(enriched, work, "booking_weather")
+    bookings = clean.stream_clean_bookings(spark, work / "clean_bookings")
+    target = BatchFolder(spark, work / "joined", schemas.BOOKING_WEATHER)
+    stages.start_booking_weather(bookings, pairs, target, work.runner("joined")).awaitTermination()
+    return target.read().drop(BATCH_ID)
 
 
 def booking_weather_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +103,23 @@ def initial_stay_state_stream(
     return latest_snapshot(stages.initial_state(spark, enriched, base_year), work, "initial_state")
 
 
+def initial_state_avro_window_stream(
+    spark: SparkSession,
+    data_dir: str,
+    base_year: int = BASE_YEAR,
+    batches: int = 3,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The base-year state per 10 minutes of the clock, from Avro to Avro, read back and summed."""
+    work, tasks = Workspace.open(spark, work_dir, "avro"), shuffle_width(spark)
+    enriched = replace(work / "booking_weather", files_per_batch=tasks)
+    if not paths.is_complete(spark, enriched.path):
+        rows = _backfill(spark, data_dir).booking_weather()
+        enriched.overwrite(rows.repartition(batches * tasks))
+    windowed = stages.initial_state(spark, enriched, base_year, "10 minutes")
+    return state.summed_over_windows(latest_snapshot(windowed, work, "initial_state"))
+
+
 def _store_bookings_and_state(earlier: Backfill, work: Workspace, base_year: int) -> BatchFolder:
     spark = earlier.bookings.sparkSession
     snapshots = BatchFolder(spark, work / "initial_state", schemas.INITIAL_STATE)
@@ -105,43 +137,45 @@ def state_bookings_stream(
     """The next year's streamed bookings, each beside its hotel's base-year state."""
     work = Workspace.open(spark)
     snapshots = _store_bookings_and_state(_backfill(spark, data_dir), work, base_year)
-    joined = stages.state_bookings(spark, work / "clean_bookings", snapshots.files, next_year)
-    return appended_rows(joined, work, "state_bookings")
+    bookings = clean.stream_clean_bookings(spark, work / "clean_bookings", next_year)
+    target = BatchFolder(spark, work / "joined", schemas.STATE_BOOKING)
+    runner = work.runner("joined")
+    stages.start_state_bookings(bookings, snapshots, target, runner).awaitTermination()
+    return target.read().drop(BATCH_ID)
 
 
 def state_bookings_two_streams(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """The next year's bookings joined with a streamed base-year state, whichever comes first."""
-    earlier, work = _backfill(spark, data_dir), Workspace.open(spark)
-    snapshots = _store_bookings_and_state(earlier, work, base_year)
-    joined = state.state_bookings_of_streams(
-        clean.stream_clean_bookings(spark, work / "clean_bookings", next_year),
-        snapshots.location(snapshots.latest_id()).stream(spark, schemas.INITIAL_STATE),
-        work.runner("state_bookings").hot_keys(earlier.bookings, "hotel_id"),
-    )
-    return appended_rows(joined, work, "state_bookings")
+    work = Workspace.open(spark)
+    snapshots = _store_bookings_and_state(_backfill(spark, data_dir), work, base_year)
+    bookings = clean.stream_clean_bookings(spark, work / "clean_bookings", next_year)
+    target = BatchFolder(spark, work / "joined", schemas.STATE_BOOKING)
+    join = WaitingBookings(spark, work / "held", target)
+    join.follow(bookings, snapshots.stream(), work.runner("joined")).awaitTermination()
+    return target.read().drop(BATCH_ID)
 
 
 def final_stay_state_stream(
-    spark: SparkSession,
-    data_dir: str,
-    base_year: int = BASE_YEAR,
-    next_year: int = NEXT_YEAR,
-    clock_window: str | None = None,
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, next_year: int = NEXT_YEAR
 ) -> DataFrame:
     """Each hotel's base-year stay counts with the next year's streamed bookings merged in."""
     work = Workspace.open(spark)
     joined = work / "state_bookings"
     joined.overwrite(_backfill(spark, data_dir).state_bookings(base_year, next_year))
-    return latest_snapshot(stages.final_state(spark, joined, clock_window), work, "final_state")
+    return latest_snapshot(stages.final_state(spark, joined), work, "final_state")
 
 
 def final_stay_state_clock_window_stream(
     spark: SparkSession, data_dir: str, window: str = "2 minutes"
 ) -> DataFrame:
     """The final stay state per window of processing time, to watch a running stream."""
-    return final_stay_state_stream(spark, data_dir, clock_window=window)
+    work = Workspace.open(spark)
+    joined = work / "state_bookings"
+    joined.overwrite(_backfill(spark, data_dir).state_bookings(BASE_YEAR, NEXT_YEAR))
+    windowed = stages.final_state(spark, joined, window)
+    return upserted_rows(windowed, ["hotel_id", "window_start"], work, "final_state")
 
 
 def final_stay_state_backfill(
@@ -186,10 +220,10 @@ def stay_counts_clock_window_stream(
 def hotel_weather_interval_stream(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Every hotel message with the means of the 30 days after it, once both streams have ended."""
     tables, work = Tables(spark, data_dir), Workspace.open(spark)
-    averages, runner = _published_means(tables, work), work.runner("recent_weather")
-    pairs = stages.recent_hotel_weather(spark, tables.topic("hotel_topic"), averages, runner, days)
-    stages.end_signal(spark, runner).send()
-    return appended_rows(pairs, work, "recent_weather")
+    topics = tables.topic("hotel_topic"), _published_means(tables, work)
+    target, runner = work / "recent_weather", work.runner("recent_weather")
+    stages.start_recent_weather(spark, *topics, target, runner, days, ENDED).awaitTermination()
+    return target.read(spark, MESSAGE_DAY)
 
 
 def hotel_weather_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Hotel messages joined with the daily means of the days after them, with bounded stream state."""
+"""Hotel messages joined with the final daily means of the days after them, with bounded state.
+
+One partition of a topic may lag behind the others by any length of time, so the times in the data
+cannot tell what is complete. The watermark therefore moves only when the owner of the input says
+so. Until then nothing is dropped, and from then on the state for that period is freed.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,44 +14,55 @@ from staylens.functions.dates import SECONDS_PER_DAY, real_date, utc_midnight
 from staylens.hotels.messages import hotel_messages
 from staylens.operators.rows import with_computed
 from staylens.operators.shards import SHARD, HotKeys
-from staylens.sources import paths
+from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
+from staylens.sources.topics import MESSAGE_ORDER
+from staylens.weather.messages import CELL_DAY, decode_average_changes
+
+MESSAGE_DAY = """
+    msg_partition int, msg_offset bigint, idPk bigint, geoHash string,
+    weatherDate string, averageTemperature double
+"""
+
+# Input that is complete until this day has ended for good.
+ENDED = date.max
 
 _MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 _REACHES_PER_PERIOD = 8
 
 # A stream's first watermark is 1970, and would drop anything before it as late. So the join runs
-# on a clock that is some 2000 years ahead. The end of the streams is later than any date on it.
+# on a clock that is some 2000 years ahead. The end of the streams is later than any date on it, and
+# the watermark trails the rows so far that only a declaration, sent that far ahead, can move it.
 _CLOCK_SHIFT = 730_000 * _MICROS_PER_DAY
-_END_OF_TIME = 4_000_000 * _MICROS_PER_DAY
-
+_LAST_DAY = 4_000_000
+_TRAILING_DAYS = 5_000_000
 
-class EndSignal:
-    """Tells a join that its inputs have ended, so that it gives out the rows it still holds.
 
-    An outer join reports a row as unmatched only when later rows have moved the watermark past it.
-    After the last rows nothing would; this signal does, for good.
-    """
+class Completeness:
+    """Declarations of how far a join's input is complete, which serve as its watermark."""
 
     def __init__(self, spark: SparkSession, folder: Files):
-        self.spark = spark
-        self.folder = folder
-        paths.make_folder(spark, folder.path)
-
-    def send(self) -> None:
-        """Declare that all input has been delivered."""
-        signal = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).alias("micros"))
-        signal.write.save(self.folder.path, format=self.folder.provider, mode="append")
-
-    def watermarked(self, rows: DataFrame, lateness: str) -> DataFrame:
-        """Give rows with a `geoHash` and a time in `micros` a `clock` that hears the signal."""
-        # The cell keeps the signal from being filtered out before the watermark has seen it.
-        signals = self.folder.stream(self.spark, "micros bigint").withColumn("geoHash", F.lit(""))
+        self._declarations = BatchFolder(spark, folder, "micros bigint")
+
+    def declare(self, until: date = ENDED) -> None:
+        """State that the join has read all hotel messages, and the final means, before this day.
+
+        Rows from before it that arrive all the same are ignored.
+        """
+        day = _LAST_DAY if until == ENDED else (until - date(1970, 1, 1)).days
+        micros = F.lit((day + _TRAILING_DAYS) * _MICROS_PER_DAY - 1).alias("micros")
+        declaration = self._declarations.spark.range(1, numPartitions=1).select(micros)
+        self._declarations.write(declaration, self._declarations.next_id())
+
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """Give rows with a `geoHash` and a time in `micros` a `clock` that hears declarations."""
+        # The cell keeps a declaration from being filtered out before the watermark has seen it.
+        declared = self._declarations.stream().select("micros", F.lit("").alias("geoHash"))
         return (
-            rows.unionByName(signals, allowMissingColumns=True)
+            rows.unionByName(declared, allowMissingColumns=True)
             .withColumn("clock", _clock(F.col("micros")))
-            .withWatermark("clock", lateness)
-            .where(F.col("clock") < _clock(F.lit(_END_OF_TIME)))
+            .withWatermark("clock", f"{_TRAILING_DAYS} days")
+            .where(F.col("clock") < _clock(F.lit(_LAST_DAY * _MICROS_PER_DAY)))
         )
 
 
@@ -52,19 +70,31 @@ def _clock(micros: Column) -> Column:
     return F.timestamp_micros(micros + _CLOCK_SHIFT)
 
 
+def _final_means(averages_topic: DataFrame, completeness: Completeness) -> DataFrame:
+    """The last published mean of each cell and day, once that day is complete."""
+    midnight = F.unix_micros(utc_midnight(real_date("weatherDate")))
+    dated = with_computed(decode_average_changes(averages_topic), micros=midnight)
+    last = F.max_by("averageTemperature", F.struct(*MESSAGE_ORDER))
+    return (
+        completeness.watermarked(dated.dropna(subset=["geoHash", "micros"]))
+        .groupBy(*CELL_DAY, "micros", "clock")
+        .agg(last.alias("averageTemperature"))
+        .where(F.col("averageTemperature").isNotNull())
+    )
+
+
 def means_after_messages(
     hotel_topic: DataFrame,
-    averages: DataFrame,
+    averages_topic: DataFrame,
     hot_cells: HotKeys,
-    end: EndSignal,
+    completeness: Completeness,
     days: int = 30,
-    lateness: str = "30 days",
 ) -> DataFrame:
     """Join two streams: each hotel message with its cell's means of the next `days` days.
 
-    A mean's time is its date's UTC midnight. A message without any match gives one row with nulls.
-    Rows leave the state once both streams are `lateness` past the last time that they could match.
-    A `period` in the join key keeps a mean in a long backlog from meeting messages of other years.
+    A mean's time is its date's UTC midnight. A match is given out once its mean is final, and a
+    message without any match, as one row with nulls, once all its days are. A `period` in the join
+    key keeps a mean in a long backlog from meeting messages of other years.
     """
     messages = hotel_messages(hotel_topic).select(
         "msg_partition",
@@ -73,9 +103,6 @@ def means_after_messages(
         "geoHash",
         F.unix_micros("msg_time").alias("micros"),
     )
-    dated = with_computed(averages, micros=F.unix_micros(utc_midnight(real_date("weatherDate"))))
-    means = dated.select("geoHash", "weatherDate", "averageTemperature", "micros").dropna()
-
     reach, micros = days * _MICROS_PER_DAY, F.col("micros")
 
     def period(time: Column) -> Column:
@@ -84,8 +111,8 @@ def means_after_messages(
     # Messages without a cell match nothing, so they are spread over all tasks.
     sent_in = F.when(F.col("geoHash").isNull(), F.col("msg_offset")).otherwise(period(micros))
     looks_back_to = F.explode(F.sequence(period(micros - reach), period(micros)))
-    sent = hot_cells.deal(end.watermarked(messages, lateness), "msg_partition", "msg_offset")
-    mean = hot_cells.copy(end.watermarked(means, lateness))
+    sent = hot_cells.deal(completeness.watermarked(messages), "msg_partition", "msg_offset")
+    mean = hot_cells.copy(_final_means(averages_topic, completeness))
     matches = [
         *(F.col(f"sent.{key}") == F.col(f"mean.{key}") for key in ("geoHash", SHARD, "period")),
         F.floor((F.col("mean.micros") - F.col("sent.micros")) / reach) == 0,

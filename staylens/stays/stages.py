@@ -1,68 +1,85 @@
-"""The stages of the stay state. Each opens the stored outputs of earlier ones and gives a stream.
+"""Single stages of the stay state, each over the stored outputs of earlier ones.
 
-The joins are appended to a folder, and the two states are saved as a snapshot per batch.
+The joins append to a folder and look at the stored side anew in every batch. The two states are
+saved as a snapshot per batch. Appended rows stand as they were joined; `plans.stay_state` runs all
+stages in a form that also follows revisions.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schemas
-from staylens.bookings.clean import stream_clean_bookings
-from staylens.operators.shards import HotKeys
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.topics import Topic
 from staylens.stays import enrichment, state
-from staylens.stays.recent_weather import EndSignal, means_after_messages
+from staylens.stays.hotel_weather import HotelWeather
+from staylens.stays.recent_weather import Completeness, means_after_messages
 from staylens.streaming.runner import StreamRunner
-from staylens.weather.messages import decode_averages
-
-
-def _hot_cells(spark: SparkSession, hotel_topic: Topic, runner: StreamRunner) -> HotKeys:
-    return runner.hot_keys(enrichment.located_hotels(hotel_topic.read(spark)), "geoHash")
-
-
-def hotel_weather(
-    spark: SparkSession, hotel_topic: Topic, averages: Topic, runner: StreamRunner
-) -> DataFrame:
-    """Every hotel message with each published mean of its cell, to be started by `runner`."""
-    hotels = enrichment.located_hotels(hotel_topic.stream(spark))
-    means = decode_averages(averages.stream(spark))
-    return enrichment.hotel_weather(hotels, means, _hot_cells(spark, hotel_topic, runner))
 
-
-def recent_hotel_weather(
-    spark: SparkSession, hotel_topic: Topic, averages: Topic, runner: StreamRunner, days: int
+# The shards of every cell in a join of two streams, since any cell may turn hot after its start.
+LEAST_SHARDS = 4
+
+
+def start_recent_weather(
+    spark: SparkSession,
+    hotel_topic: Topic,
+    averages: Topic,
+    target: Files,
+    runner: StreamRunner,
+    days: int = 30,
+    complete_until: date | None = None,
+    least_shards: int = LEAST_SHARDS,
+) -> StreamingQuery:
+    """Append each hotel message with the final means of the `days` after it.
+
+    `complete_until` says that the topics now hold everything from before that day. What they hold
+    is then read first, so that the watermark overtakes none of it.
+    """
+    completeness = Completeness(spark, Files(runner.checkpoint) / "complete_until")
+    backlog = enrichment.located_hotels(hotel_topic.read(spark))
+    hot_cells = runner.hot_keys(backlog, "geoHash", least_shards)
+    streams = hotel_topic.stream(spark), averages.stream(spark)
+    pairs = means_after_messages(*streams, hot_cells, completeness, days)
+    if complete_until:
+        replace(runner, interval=None).append(pairs, target).awaitTermination()
+        completeness.declare(complete_until)
+    return runner.append(pairs, target)
+
+
+def start_booking_weather(
+    bookings: DataFrame, hotel_weather: HotelWeather, target: BatchFolder, runner: StreamRunner
+) -> StreamingQuery:
+    """Append streamed clean bookings with their hotel and its mean on the check-in day."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        target.write(enrichment.booking_weather(batch, hotel_weather.for_bookings(batch)), batch_id)
+
+    return runner.on_new_rows(bookings, append)
+
+
+def initial_state(
+    spark: SparkSession, enriched: Files, base_year: int, clock_window: str | None = None
 ) -> DataFrame:
-    """`hotel_weather` for only the first `days` after each message, which bounds its state."""
-    hotels, means = hotel_topic.stream(spark), decode_averages(averages.stream(spark))
-    hot_cells = _hot_cells(spark, hotel_topic, runner)
-    return means_after_messages(hotels, means, hot_cells, end_signal(spark, runner), days)
-
-
-def end_signal(spark: SparkSession, runner: StreamRunner) -> EndSignal:
-    """The signal that ends the `recent_hotel_weather` of this runner."""
-    return EndSignal(spark, Files(runner.checkpoint) / "end_signal")
+    """Each hotel's stay counts of the base year, from the output of `start_booking_weather`."""
+    bookings = enriched.stream(spark, schemas.BOOKING_WEATHER, nested=True)
+    return state.initial_state(bookings, base_year, clock_window)
 
 
-def booking_weather(spark: SparkSession, clean_bookings: Files, hotel_days: Files) -> DataFrame:
-    """The clean bookings with their row of `hotel_weather` for the check-in day."""
-    bookings = stream_clean_bookings(spark, clean_bookings)
-    return enrichment.booking_weather(bookings, hotel_days.read(spark, schemas.HOTEL_WEATHER))
+def start_state_bookings(
+    bookings: DataFrame, snapshots: BatchFolder, target: BatchFolder, runner: StreamRunner
+) -> StreamingQuery:
+    """Append streamed clean bookings, each beside the latest snapshot of `initial_state`."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        target.write(state.state_bookings(batch, snapshots.latest()), batch_id)
 
-def initial_state(spark: SparkSession, enriched: Files, base_year: int) -> DataFrame:
-    """Each hotel's stay counts of the base year, from the output of `booking_weather`."""
-    return state.initial_state(enriched.stream(spark, schemas.BOOKING_WEATHER), base_year)
-
-
-def state_bookings(
-    spark: SparkSession, clean_bookings: Files, snapshots: Files, next_year: int
-) -> DataFrame:
-    """The next year's clean bookings beside the latest snapshot of `initial_state`."""
-    latest = BatchFolder(spark, snapshots, schemas.INITIAL_STATE).latest()
-    return state.state_bookings(stream_clean_bookings(spark, clean_bookings, next_year), latest)
+    return runner.on_new_rows(bookings, append)
 
 
 def final_state(spark: SparkSession, joined: Files, clock_window: str | None = None) -> DataFrame:
-    """Each hotel's stay counts of both years, from the output of `state_bookings`."""
-    return state.final_state(joined.stream(spark, schemas.STATE_BOOKING), clock_window)
+    """Each hotel's stay counts of both years, from the output of `start_state_bookings`."""
+    return state.final_state(joined.stream(spark, schemas.STATE_BOOKING, nested=True), clock_window)

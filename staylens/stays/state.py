@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from staylens import schemas
 from staylens.bookings.dates import timed_bookings, with_stay_dates
+from staylens.functions.dates import in_year
 from staylens.functions.stays import (
     STAY_COUNTS,
     STAY_TYPES,
     count_stay_types,
     has_children,
     leading_type,
+    sum_stay_counts,
 )
-from staylens.operators.joins import sharded_join, stream_lookup
-from staylens.operators.shards import HotKeys
+from staylens.operators.joins import stream_lookup
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
 
 # The two years that jobs compare unless they are given others.
@@ -56,10 +57,31 @@ def _by_window_start(windowed: DataFrame) -> DataFrame:
     )
 
 
-def initial_state(enriched: DataFrame, base_year: int) -> DataFrame:
-    """Each hotel's state from its bookings that check in during the base year."""
-    stays = with_stay_dates(enriched).where(F.year("check_in") == base_year)
-    return _stay_counts(stays, [F.col("hotel_id").alias("group_hotel_id")])
+def initial_state(
+    enriched: DataFrame, base_year: int, clock_window: str | None = None
+) -> DataFrame:
+    """Each hotel's state from its bookings that check in during the base year.
+
+    With a `clock_window` such as "10 minutes", there is a row per hotel and window of processing
+    time, which also says when the window's last booking was seen.
+    """
+    bookings = enriched.where(in_year("srch_ci", base_year))
+    if clock_window:
+        counts = counts_by_clock(bookings, clock_window)
+    else:
+        counts = _stay_counts(with_stay_dates(bookings), ["hotel_id"])
+    return counts.withColumnRenamed("hotel_id", "group_hotel_id")
+
+
+def summed_over_windows(windowed: DataFrame) -> DataFrame:
+    """One row per hotel from an `initial_state` by the clock, with the span of its windows."""
+    return windowed.groupBy("group_hotel_id").agg(
+        F.sum("durationSum").alias("durationSum"),
+        *sum_stay_counts(),
+        F.count("*").alias("window_count"),
+        F.min("window_start").alias("first_window_start"),
+        F.max("window_start").alias("last_window_start"),
+    )
 
 
 def state_bookings(bookings: DataFrame, stored_state: DataFrame) -> DataFrame:
@@ -70,19 +92,6 @@ def state_bookings(bookings: DataFrame, stored_state: DataFrame) -> DataFrame:
     return joined.select(schemas.field_names(schemas.STATE_BOOKING))
 
 
-def state_bookings_of_streams(
-    bookings: DataFrame, arriving_state: DataFrame, hot_hotels: HotKeys
-) -> DataFrame:
-    """`state_bookings` for a state that is itself still arriving, with one row per hotel.
-
-    A booking waits until its hotel's state has come, so the join keeps all rows of both streams.
-    """
-    state = arriving_state.withColumn("hotel_id", F.col("group_hotel_id"))
-    narrow = bookings.select(schemas.field_names(schemas.NARROW_BOOKING))
-    joined = sharded_join(narrow, state, hot_hotels)
-    return joined.select(schemas.field_names(schemas.STATE_BOOKING))
-
-
 def final_state(rows: DataFrame, clock_window: str | None = None) -> DataFrame:
     """Each hotel's base-year counts, taken once, plus its rows of `state_bookings`.
 

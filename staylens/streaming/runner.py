@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.operators.shards import HotKeys, count_shards
@@ -59,15 +60,16 @@ class StreamRunner:
         """How many batches the stream has finished, over all its starts."""
         return max(paths.numbered_entries(spark, f"{self.checkpoint}/commits"), default=-1) + 1
 
-    def hot_keys(self, backlog: DataFrame, key: str) -> HotKeys:
+    def hot_keys(self, backlog: DataFrame, key: str, least_shards: int) -> HotKeys:
         """The hot keys among the rows that were there when the stream first started.
 
         A join of two streams files its state by shard, so they hold for the life of the checkpoint.
+        So does `least_shards`, which spreads the keys that turn hot later.
         """
         spark, pinned = backlog.sparkSession, Files(f"{self.checkpoint}/hot_keys/{key}")
         counted = count_shards(backlog, key)
         if not paths.is_complete(spark, pinned.path):
-            pinned.overwrite(counted)
+            pinned.overwrite(counted.union(spark.range(1).select(F.lit(None), F.lit(least_shards))))
         return HotKeys.of(pinned.read(spark, counted.schema))
 
     def append(self, rows: DataFrame, target: Files) -> StreamingQuery:

@@ -13,9 +13,17 @@ from staylens.functions.geo import cell_of, geohash, is_position
 from staylens.functions.numbers import above_zero, decimal_number, finite
 from staylens.operators.rows import with_computed
 from staylens.scratch import cached
+from staylens.sources import paths
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
-from staylens.sources.topics import Topic, decode_messages, encode_messages, with_record
+from staylens.sources.topics import (
+    MESSAGE_ORDER,
+    MessageTable,
+    Topic,
+    decode_messages,
+    encode_messages,
+    with_record,
+)
 from staylens.streaming.runner import StreamRunner
 
 READING = """
@@ -23,6 +31,7 @@ READING = """
     lng double, lat double, weather_date string, geoHash string, temperature double
 """
 QUARANTINED_READING = f"{READING}, msg_value binary"
+CELL_DAY = ["geoHash", "weatherDate"]
 
 # Read as text, a temperature is the same whether the station has quoted it or not.
 _MEASUREMENT = "weather_date string, geoHash string, temperature string"
@@ -67,7 +76,7 @@ def start_decoding(
     return runner.on_new_rows(decode_readings(messages), sort_out)
 
 
-def daily_means(messages: DataFrame) -> DataFrame:
+def daily_means(messages: DataFrame, *further: Column) -> DataFrame:
     """The mean temperature per geohash and date, both as the unchecked text that was sent."""
     record = F.col("record")
     parsed = with_record(messages, _MEASUREMENT)
@@ -75,7 +84,7 @@ def daily_means(messages: DataFrame) -> DataFrame:
         with_computed(parsed, temperature=_temperature(record["temperature"]))
         .where(F.col("temperature").isNotNull())
         .groupBy(record["weather_date"].alias("weatherDate"), record["geoHash"].alias("geoHash"))
-        .agg(F.avg("temperature").alias("averageTemperature"))
+        .agg(F.avg("temperature").alias("averageTemperature"), *further)
     )
 
 
@@ -94,14 +103,37 @@ def encode_averages(averages: DataFrame) -> DataFrame:
     return encode_messages(averages, key=F.col("geoHash"))
 
 
+def decode_average_changes(messages: DataFrame) -> DataFrame:
+    """Published means with their place in the topic. The last of a cell and day counts.
+
+    A null `averageTemperature` withdraws the earlier ones.
+    """
+    return decode_messages(messages, schemas.WEATHER_AVERAGE, keep=MESSAGE_ORDER)
+
+
 def decode_averages(messages: DataFrame) -> DataFrame:
-    """The inverse of `encode_averages`, with the key as `msg_key`."""
-    return decode_messages(messages, schemas.WEATHER_AVERAGE)
+    """The inverse of `encode_averages`, with the key as `msg_key` and without withdrawals."""
+    return decode_average_changes(messages).drop(*MESSAGE_ORDER).dropna(subset="averageTemperature")
 
 
 def start_averaging(messages: DataFrame, target: Topic, runner: StreamRunner) -> StreamingQuery:
-    """After each batch of readings, publish all means that are above zero at that point."""
-    return runner.on_all_rows(encode_averages(warm_means(messages)), target.publish)
+    """After each batch of readings, publish all means that are above zero at that point.
+
+    A reader of a topic cannot tell that a mean has been left out. So when a batch revises a mean to
+    zero or below, its cell and day are sent once without a temperature.
+    """
+    if isinstance(target, MessageTable):
+        paths.make_folder(messages.sparkSession, target.files.path)
+    now = F.current_timestamp()
+    means = daily_means(
+        messages.withColumn("batch_time", now),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
+    just_revised = (F.col("first_batch") < now) & (F.col("last_batch") == now)
+    temperature = F.when(is_warm(), F.col("averageTemperature")).alias("averageTemperature")
+    published = means.where(is_warm() | just_revised).select("weatherDate", "geoHash", temperature)
+    return runner.on_all_rows(encode_averages(published), target.publish)
 
 
 def publish_day(weather: DataFrame, day: str, topic: Topic) -> None:

@@ -89,10 +89,10 @@ def weather_silence_alerts_stream(
 ) -> DataFrame:
     """The times at which a cell's feed was silent for more than 72 hours."""
     work = Workspace.open(spark, work_dir)
-    alerts = BatchFolder(spark, work / "alerts", silence.ALERT)
+    alerts = silence.SilenceAlerts(spark, work / "alerts")
     feed = Tables(spark, data_dir).topic("weather_topic").stream(spark)
-    silence.start_silence_alerts(feed, alerts, work.runner("alerts")).awaitTermination()
-    return alerts.latest()
+    work.runner("alerts").on_new_rows(feed, alerts.add).awaitTermination()
+    return alerts.table.read()
 
 
 def weather_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Alerts for geohash cells whose weather feed has fallen silent."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import time_slot
-from staylens.scratch import cached
-from staylens.sources.batch_folder import BatchFolder
+from staylens.sources.buckets import TouchedKeys
+from staylens.sources.files import Files
+from staylens.sources.keyed_table import KeyedTable, SummaryTable
 from staylens.sources.topics import with_record
-from staylens.streaming.runner import StreamRunner
 
 ALERT = "geoHash string, silent_from timestamp, heard_again timestamp"
+_SPAN = "geoHash string, slot bigint, first_heard timestamp, last_heard timestamp"
+_LAST_HEARD = "geoHash string, last_heard timestamp"
 
 
 def heard_spans(messages: DataFrame, hours: int) -> DataFrame:
@@ -26,25 +27,44 @@ def heard_spans(messages: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def silences(spans: DataFrame, hours: int) -> DataFrame:
-    """The silences of more than `hours`. One that lasts until the feed's newest message is open."""
-    next_heard = F.lead("first_heard").over(Window.partitionBy("geoHash").orderBy("slot"))
-    until = F.coalesce("heard_again", spans.select(F.max("last_heard")).scalar())
-    return (
-        spans.where(F.col("geoHash").isNotNull())
-        .withColumn("heard_again", next_heard)
-        .select("geoHash", F.col("last_heard").alias("silent_from"), "heard_again")
-        .where(F.unix_micros(until) - F.unix_micros("silent_from") > hours * 3600 * 10**6)
-    )
+class SilenceAlerts:
+    """A stored `table` of the silences of more than `hours`.
+
+    One that lasts until the feed's newest message is open. A late message shortens, splits or takes
+    back an alert. A batch revises the cells that it hears and those that it makes overdue.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Files, hours: int = 72):
+        self.hours = hours
+        self.table = KeyedTable(spark, folder / "alerts", ALERT, ["geoHash"])
+        merge = {"first_heard": F.min, "last_heard": F.max}
+        self._spans = SummaryTable(spark, folder / "spans", _SPAN, merge, bucket_by="geoHash")
+        self._cells = SummaryTable(spark, folder / "cells", _LAST_HEARD, {"last_heard": F.max})
 
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in a numbered batch of weather messages, once. Fits `foreachBatch`."""
+        if self.table.has(batch_id):
+            return
+        self._spans.add(heard_spans(messages, self.hours), batch_id)
+        last = F.max("last_heard").alias("last_heard")
+        self._cells.add(self._spans.changes(batch_id).groupBy("geoHash").agg(last), batch_id)
 
-def start_silence_alerts(
-    messages: DataFrame, alerts: BatchFolder, runner: StreamRunner, hours: int = 72
-) -> StreamingQuery:
-    """Keep `alerts.latest()` current. A late message shortens, splits or takes back an alert."""
+        before, now = self._newest_time(batch_id - 1), self._newest_time(batch_id)
+        turns_silent = self._is_silent_until(now) & ~self._is_silent_until(before)
+        overdue = self._cells.read(batch_id).where(turns_silent)
+        revised = self._cells.changes(batch_id).union(overdue)
+        next_heard = F.lead("first_heard").over(Window.partitionBy("geoHash").orderBy("slot"))
+        alerts = (
+            self._spans.matching(TouchedKeys(revised, "geoHash"), batch_id)
+            .withColumn("heard_again", next_heard)
+            .where(self._is_silent_until(F.coalesce(F.unix_micros("heard_again"), now)))
+            .withColumnRenamed("last_heard", "silent_from")
+        )
+        self.table.replace(revised, alerts, batch_id)
 
-    def store(spans: DataFrame, batch_id: int) -> None:
-        with cached(spans):
-            alerts.write(silences(spans, hours), batch_id)
+    def _newest_time(self, up_to: int) -> Column:
+        newest = self._cells.read(up_to).select(F.unix_micros(F.max("last_heard")))
+        return F.lit(newest.first()[0]).cast("bigint")
 
-    return runner.on_all_rows(heard_spans(messages, hours), store)
+    def _is_silent_until(self, micros: Column) -> Column:
+        return micros - F.unix_micros("last_heard") > self.hours * 3600 * 10**6

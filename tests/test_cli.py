@@ -6,7 +6,8 @@ import shutil
 import pytest
 
 from staylens import schemas
-from staylens.bookings.clean import CleanBookingStore, read_clean_bookings
+from staylens.bookings.by_month import month_folder
+from staylens.bookings.clean import CleanBookingStore
 from staylens.bookings.idle import IdleDaysLedger
 from staylens.cli import main
 from staylens.plans.booking_batch import BookingBatchJob
@@ -15,6 +16,7 @@ from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.topics import MESSAGE_ORDER, MessageTable
 from staylens.stays.current_weather import CurrentHotelWeather
+from staylens.stays.hotel_weather import HotelWeather
 from staylens.streaming.workspace import Workspace
 from staylens.ticks.windows import totals_table
 from tests.comparison import assert_matches_sql, assert_rows, data_files
@@ -85,7 +87,7 @@ def test_the_stay_state_follows_new_input_and_rests_without_it(
 
     job = StayStateJob(spark, settings)
     assert_matches_sql(job.summary(), "stay_state_end_to_end", awkward_dir)
-    assert_matches_sql(job.final_state(), "final_stay_state_stream", awkward_dir)
+    assert_matches_sql(job.final_state.read(), "final_stay_state_stream", awkward_dir)
     stored = data_files(work.output)
     run(*command)
     assert data_files(work.output) == stored
@@ -110,9 +112,13 @@ def test_the_stages_can_be_run_one_by_one(spark, run, awkward, awkward_dir, work
     stage("booking-weather", clean, "--hotel-weather", folder("hotel-weather"))
     stage("initial-state", "--booking-weather", folder("booking-weather"))
     stage("state-bookings", clean, "--snapshots", folder("initial-state"), "--files-per-batch 6")
+    waited = f"--output {folder('waited')} --checkpoint {work.checkpoints}/waited"
+    run("state-bookings --wait", clean, "--snapshots", folder("initial-state"), waited)
     stage("final-state", "--state-bookings", folder("state-bookings"), "--max-files 1")
     run("show-state --snapshots", folder("final-state"))
 
+    joined = (work / "waited").read(spark).drop("batch_id")
+    assert_matches_sql(joined, "state_bookings_stream", awkward_dir)
     snapshots = BatchFolder(spark, work / "final-state", schemas.FINAL_STATE)
     assert_matches_sql(snapshots.latest(), "final_stay_state_stream", awkward_dir)
     assert len(data_files(snapshots.files)) == 1 and "is_latest" in capsys.readouterr().out
@@ -122,16 +128,20 @@ def test_deliveries_keep_idle_days_and_clean_bookings_current(
     spark, run, awkward, awkward_dir, tmp_path, work
 ):
     inbox, store, ledger = tmp_path / "inbox", work / "store", work / "ledger"
+    months = f"{tmp_path}/months"
     inbox.mkdir()
     for number, file in enumerate(sorted(data_files(awkward.files("bookings")))):
         delivered = shutil.copy(awkward.files("bookings").path / file, inbox)
         run(
-            f"booking-delivery --bookings {inbox} --output {store.path}",
+            f"booking-delivery --output {store.path}",
             f"--delivery {delivered} --delivery-no {10 * number + 5}",
         )
         run(f"idle-days --bookings {inbox} --output {ledger.path} --checkpoint {work.checkpoints}")
+        run(f"booking-months --bookings {inbox} --output {months} --checkpoint {months}-progress")
 
-    clean = read_clean_bookings(spark, CleanBookingStore(spark, store).clean_folder)
+    filed = month_folder(spark, months).read().drop("date_year", "date_month")
+    assert_matches_sql(filed, "load_bookings", awkward_dir)
+    clean = CleanBookingStore(spark, store).table.read()
     assert_matches_sql(clean, "clean_bookings_write", awkward_dir)
     assert_matches_sql(IdleDaysLedger(spark, ledger).totals.read(), "hotel_idle_days", awkward_dir)
 
@@ -145,14 +155,15 @@ def test_averages_are_published_once_and_joined_with_hotels(spark, run, awkward,
         return f"--output {(work / name).path} --checkpoint {work.runner(name).checkpoint}"
 
     for _ in range(2):
-        run("weather-averages", weather, averages, f"--checkpoint {work.checkpoints}/averages")
+        progress = f"--checkpoint {work.checkpoints}/averages"
+        run("weather-averages --files-per-batch 1", weather, averages, progress)
     run("hotel-weather", hotels, averages, into("all"))
-    run("hotel-weather --days 30", hotels, averages, into("recent"))
+    run("hotel-weather --days 30 --end", hotels, averages, into("recent"))
     run("current-weather --files-per-batch 2", hotels, weather, into("current"))
 
-    all_pairs = (work / "all").read(spark).drop(*MESSAGE_ORDER)
+    all_pairs = HotelWeather(spark, work / "all").read().drop(*MESSAGE_ORDER)
     assert_matches_sql(all_pairs, "hotel_weather_stream", awkward_dir)
-    assert 0 < (work / "recent").read(spark).count() < all_pairs.count()
+    assert_matches_sql((work / "recent").read(spark), "hotel_weather_interval_stream", awkward_dir)
     current = CurrentHotelWeather(spark, work / "current").table.read()
     assert_matches_sql(current, "hotel_weather_upsert_stream", awkward_dir)
     assert work.runner("current").batches_done(spark) == 2

@@ -6,6 +6,8 @@ import pytest
 
 from staylens.bookings import clean, idle
 from staylens.registry import all_queries
+from staylens.stays import enrichment
+from staylens.stays.hotel_weather import HotelWeather
 from staylens.weather import messages, storage
 
 # The batch queries that are one plan from the input tables to the result.
@@ -16,7 +18,7 @@ SINGLE_PLANS = """
     booking_weather_loss_audit stay_mix_year_shift family_stay_mix_cube stay_temperature_trend
     checkin_weather_as_of stay_mix_by_temperature demand_temperature_correlation
     origin_destination_flows guest_overlapping_stays approx_returning_guests topic_offset_audit
-    booking_pace guest_retention_cohorts
+    booking_pace guest_retention_cohorts sales_channel_report
 """.split()
 
 
@@ -59,3 +61,20 @@ def test_filters_on_a_day_or_a_year_skip_other_partitions(spark, awkward, work,
 
     assert re.search("PartitionFilters: .*2016-12-10", plan_of(one_day))
     assert re.search("PartitionFilters: .*2017", plan_of(one_year))
+
+
+@pytest.mark.parametrize(
+    "name", ["stay_mix_year_shift", "approx_returning_guests", "stay_type_model"]
+)
+def test_year_filters_reach_the_scan(spark, awkward_dir, plan_of, name):
+    plan = plan_of(all_queries()[name](spark, awkward_dir))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(srch_ci,2017\)", plan)
+
+
+def test_a_batch_of_bookings_reads_only_its_months_of_weather(spark, awkward, work, plan_of):
+    pairs = HotelWeather(spark, work.output)
+    hotels = enrichment.located_hotels(awkward.read("hotel_topic"))
+    pairs.add(hotels, messages.warm_means(awkward.read("weather_topic")), 0)
+    batch = awkward.read("bookings").where("srch_ci = '2016-12-24'")
+    plan = plan_of(enrichment.booking_weather(batch, pairs.for_bookings(batch)))
+    assert re.search("PartitionFilters: .*201612", plan) and "Window" not in plan

@@ -70,14 +70,6 @@ def test_a_split_leaves_a_table_for_every_name(table, work):
         assert_rows(found, expected)
 
 
-def test_the_fingerprint_changes_only_with_the_files(spark, table, work):
-    (work / "first").write(table(NAMED, ROWS))
-    before = work.output.fingerprint(spark)
-    assert work.output.fingerprint(spark) == before
-    (work / "second").write(table(NAMED, ROWS))
-    assert work.output.fingerprint(spark) != before
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "avro"])
 def test_delivered_fields_match_by_name(spark, table, tmp_path, file_format):
     files = Files(str(tmp_path), file_format)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staylens.sources import paths
 from staylens.sources.batch_folder import BatchFolder
+from staylens.sources.buckets import TouchedKeys
 from staylens.sources.keyed_table import KeyedTable, SummaryTable
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, data_files
 
 PAIR = "key int, value bigint"
 
@@ -37,6 +39,54 @@ def test_a_failed_batch_leaves_the_one_before_as_the_latest(spark, table, work):
     assert_rows(folder.latest(), [(1, 11)])
 
 
+def test_a_stream_never_sees_a_batch_that_a_crash_left_unfinished(spark, work, monkeypatch):
+    def crash(*_):
+        raise KeyboardInterrupt
+
+    def consumed() -> int:
+        work.runner("reader").append(folder.stream(), work / "consumed").awaitTermination()
+        return (work / "consumed").read(spark, "id bigint").count()
+
+    folder = BatchFolder(spark, work / "published", "id bigint")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(paths, "move", crash)
+        folder.write(spark.range(10), 0)
+    assert consumed() == 0
+
+    # As on an object store, the move is then cut off after its first file.
+    first_file = next(Path(folder.files.path).glob("_*/part-*"))
+    paths.make_folder(spark, folder.location(0).path)
+    paths.move(spark, str(first_file), f"{folder.location(0).path}/{first_file.name}")
+    assert 0 < consumed() < 10 and not folder.has(0)
+
+    folder.write(spark.range(10), 0)
+    assert consumed() == 10 and folder.has(0)
+
+
+def test_a_batch_of_one_row_reads_and_writes_a_small_part_of_a_large_table(spark, table, work):
+    stored = SummaryTable(spark, work.output, PAIR, {"value": F.sum}, bucket_by="key")
+    stored.add(spark.range(10_000).selectExpr("int(id) AS key", "id AS value"), 0)
+    earlier = data_files(work.output)
+    stored.add(table(PAIR, [(7, 1)]), 1)
+    (written,) = data_files(work.output) - earlier
+
+    others = [file for file in earlier if file.parent.name != written.parent.name]
+    for file in others:
+        Path(work.output.path, file).write_text("deliberately corrupted, so it must not be read")
+    assert len(others) == 15
+    assert_rows(stored.groups_touched_by(1), [(7, 8)])
+
+
+def test_all_rows_of_a_key_are_replaced_together_under_any_number_of_buckets(spark, table, work):
+    batches = [[(1, 1), (1, 2), (2, 3)], [(1, 4), (1, 4)], [(3, 5), (2, 6)]]
+    for batch_id, tasks in enumerate((8, 1, 32)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        stored = KeyedTable(session, work.output, PAIR, ["key"], bucket_by="key")
+        stored.upsert(table(PAIR, batches[batch_id]), batch_id)
+    assert_rows(stored.matching(TouchedKeys(spark.range(3), "id")), [(1, 4), (1, 4), (2, 6)])
+
+
 def test_a_small_batch_can_be_kept_to_one_file(spark, work):
     folder = BatchFolder(spark, work.output, "id bigint", max_files=1)
     folder.write(spark.range(100, numPartitions=4), 0)
@@ -84,9 +134,9 @@ def test_replacing_deletes_only_the_stale_keys_that_do_not_return(spark, table,
 
 
 def test_a_summary_table_adds_every_batch_once(spark, table, work):
-    stored = SummaryTable(spark, work.output, PAIR, {"value": F.sum}, compact_every=2)
+    stored = SummaryTable(spark, work.output, PAIR, {"value": F.sum}, 2, bucket_by="key")
     batches = [{1: 1, None: 2}, {1: 10, 2: 5}, {2: 50, 3: 7}]
     for batch_id in (0, 1, 1, 2, 2):
         stored.add(table(PAIR, batches[batch_id].items()), batch_id)
     assert_rows(stored.read(), sum(map(Counter, batches), Counter()).items())
-    assert_rows(stored.groups_touched_by(2, "key"), [(2, 55), (3, 7)])
+    assert_rows(stored.groups_touched_by(2), [(2, 55), (3, 7)])

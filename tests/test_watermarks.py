@@ -1,18 +1,21 @@
 """What streams drop, what they forget, and how they count by the clock."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from staylens import schemas
 from staylens.functions.stays import STAY_COUNTS, STAY_TYPES
-from staylens.operators.shards import HotKeys
+from staylens.operators.shards import SHARD
 from staylens.sources.lines import stream_lines
+from staylens.sources.topics import MessageTable
 from staylens.stays import queries
-from staylens.stays.recent_weather import EndSignal, means_after_messages
+from staylens.stays.stages import start_recent_weather
 from staylens.streaming.replay import Replay
 from staylens.ticks import feed, windows
+from staylens.weather.messages import encode_averages
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
@@ -36,7 +39,7 @@ def test_a_tick_is_dropped_exactly_when_its_window_has_closed(spark, table, work
     assert list(map(emitted, range(3))) == [{0: 3, 10: 4}, {0: 11, 10: 20}, {10: 84}]
 
 
-def test_the_interval_join_forgets_rows_and_reports_unmatched_ones_as_time_passes(
+def test_the_interval_join_forgets_rows_and_reports_unmatched_ones_once_complete(
     spark, table, work
 ):
     def message(day: int, cell: str) -> dict:
@@ -47,21 +50,29 @@ def test_the_interval_join_forgets_rows_and_reports_unmatched_ones_as_time_passe
     sent = [message(0, "u4pr"), message(1, "gcpv"), message(200, "u4pr")]
     means = [(str(date(2016, 1, 1) + timedelta(day)), "u4pr", 5.0) for day in (-1, 0, 29, 30, 200)]
     (work / "hotels").write(table(schemas.MESSAGE, sent))
-    (work / "means").write(table(schemas.WEATHER_AVERAGE, means))
-    pairs = means_after_messages(
-        (work / "hotels").stream(spark, schemas.MESSAGE),
-        (work / "means").stream(spark, schemas.WEATHER_AVERAGE),
-        HotKeys("geoHash"),
-        EndSignal(spark, work / "end"),
-    )
-
-    stream = work.runner("pairs").append(pairs, work / "pairs")
-    stream.awaitTermination()
-
-    expected = [(0, "2016-01-01"), (0, "2016-01-30"), (1, None), (200, "2016-07-19")]
-    assert_rows((work / "pairs").read(spark).select("idPk", "weatherDate"), expected)
-    forgotten = sum(batch.stateOperators[0].numRowsRemoved for batch in stream.recentProgress)
-    assert forgotten >= len(sent[:-1] + means[:-1])
+    topics = MessageTable(work / "hotels"), MessageTable(work / "means")
+    topics[1].publish(encode_averages(table(schemas.WEATHER_AVERAGE, means)))
+
+    def pairs_until(day: date):
+        counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+        runner = replace(work.runner("pairs"), settings=counting)
+        stream = start_recent_weather(spark, *topics, work / "pairs", runner, 30, day, 1)
+        stream.awaitTermination()
+        held = [operator.numRowsTotal for operator in stream.lastProgress.stateOperators]
+        return (work / "pairs").read(spark).select("idPk", "weatherDate"), held
+
+    pairs, held = pairs_until(date(2016, 7, 19))
+    expected = [(0, "2016-01-01"), (0, "2016-01-30"), (1, None)]
+    assert_rows(pairs, expected)
+    assert held == [len(sent[-1:]), len(means[-1:])]
+    assert_rows(pairs_until(date(2016, 7, 20))[0], [*expected, (200, "2016-07-19")])
+
+
+def test_a_join_that_started_on_empty_input_still_spreads_a_hot_key(spark, work):
+    rows = spark.range(1000).withColumn("cell", F.lit("hot"))
+    work.runner("join").hot_keys(rows.limit(0), "cell", least_shards=4)
+    resumed = work.runner("join").hot_keys(rows, "cell", least_shards=9)
+    assert resumed.deal(rows, "id").select(SHARD).distinct().count() == 4
 
 
 def test_counts_by_clock_add_up_to_those_of_all_bookings(spark, awkward_dir):
