@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import map_slices, runs, text_slices
+from staylens.llm.arrays import as_lists, map_slices, runs, text_slices
 from staylens.llm.rows import given, partitioned, restored, set_aside, stored
 from staylens.llm.words import Words, scramble
 from staylens.operators.joins import lookup
@@ -40,6 +40,7 @@ _SLICE_BYTES = 4 << 20
 
 # Rows that share an id are told apart by a hash of their text.
 _ROW = ["doc_id", "version"]
+_OCCURRENCE = "doc_id bigint, version int, settled boolean, hash bigint"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 def _shared_anchors(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """Per row, the word positions of its `anchors` that occur a second time anywhere."""
-    schema = "doc_id bigint, version int, position int, settled boolean, hash bigint"
+    schema = f"{_OCCURRENCE}, position int"
     anchors = map_slices(texts, partial(_anchors, anchoring), schema, _SLICE_BYTES)
     return (
         anchors.withColumn("occurrences", F.count("*").over(Window.partitionBy("hash")))
@@ -115,11 +116,12 @@ def _shared_anchors(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
 
 def _repeated_windows(anchored: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """Per row, the `starts` of the windows around its anchors that an earlier document has."""
-    schema = "doc_id bigint, version int, position int, settled boolean, hash bigint, check bigint"
+    schema = f"{_OCCURRENCE}, check bigint, positions array<int>"
     windows = map_slices(anchored, partial(_extensions, anchoring), schema, _SLICE_BYTES)
     return (
         windows.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("hash", "check")))
         .where(F.col("settled") | (F.col("doc_id") > F.col("first_id")))
+        .select(*_ROW, F.explode("positions").alias("position"))
         .groupBy(*_ROW)
         .agg(F.collect_set("position").alias("starts"))
     )
@@ -139,7 +141,8 @@ def _anchors(anchoring: _Anchoring, batch: pa.RecordBatch) -> pa.RecordBatch:
     # Two occurrences are enough to show the rest of the corpus that an anchor is shared.
     settled = np.zeros(len(chosen), bool)
     settled[2:] = hashes[2:] == hashes[:-2]
-    return _occurrences(batch, words, chosen, settled, hashes)
+    found = _occurrences(batch, words, chosen, settled, hashes)
+    return found.append_column("position", pa.array(words.positions[chosen].astype(np.int32)))
 
 
 def _extensions(anchoring: _Anchoring, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -153,12 +156,17 @@ def _extensions(anchoring: _Anchoring, batch: pa.RecordBatch) -> pa.RecordBatch:
     hashes = words.windows(word_hashes, anchoring.window)[chosen]
     checks = words.windows(scramble(word_hashes), anchoring.window)[chosen]
     ids = batch["doc_id"].to_numpy()[words.rows[chosen]]
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     chosen, hashes, checks, ids = chosen[order], hashes[order], checks[order], ids[order]
     starts, counts = runs(hashes, checks)
     settled = ids > np.repeat(np.minimum.reduceat(ids, starts), counts)
-    found = _occurrences(batch, words, chosen, settled, hashes)
-    return found.append_column("check", pa.array(checks.view(np.int64), mask=settled))
+    # A window that recurs within a text is one row with all its positions.
+    firsts, repeats = runs(hashes, checks, words.rows[chosen])
+    return (
+        _occurrences(batch, words, chosen[firsts], settled[firsts], hashes[firsts])
+        .append_column("check", pa.array(checks[firsts].view(np.int64), mask=settled[firsts]))
+        .append_column("positions", as_lists(words.positions[chosen].astype(np.int32), repeats))
+    )
 
 
 def _occurrences(
@@ -172,7 +180,6 @@ def _occurrences(
         {
             "doc_id": ids,
             "version": batch["version"].to_numpy()[rows],
-            "position": words.positions[chosen].astype(np.int32),
             "settled": settled,
             "hash": np.where(settled, scattered, hashes).view(np.int64),
         }
