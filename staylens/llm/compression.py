@@ -10,10 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import as_bytes, text_slices
+from staylens.llm.arrays import as_bytes, map_slices, text_slices
 from staylens.llm.rows import stored
 
 PIECE_BYTES = 1024
@@ -89,17 +89,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     return stored(sample, "labelled-sample")
 
 
-def _sample_pieces(sample: DataFrame, quality: int, most: int) -> list:
-    starts = F.sequence(F.lit(1), F.length("data"), F.lit(PIECE_BYTES))
-    pieces = F.transform(starts, lambda start: F.substring("data", start, PIECE_BYTES))
-    return (
-        sample.where((F.col("quality") == quality) & (F.octet_length("text") > 0))
-        .select("doc_id", "fold", F.col("text").cast("binary").alias("data"))
-        .select("doc_id", "fold", F.posexplode(pieces).alias("number", "piece"))
-        .orderBy(F.xxhash64("doc_id", "number"))
-        .limit(most)
-        .collect()
-    )
+def _sample_pieces(sample: DataFrame, quality: int, most: int) -> list[Row]:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = pa.array(map(_pieces, as_bytes(batch["text"])), pa.list_(pa.binary()))
+        folds = batch["fold"].take(pieces.value_parent_indices())
+        return pa.record_batch({"fold": folds, "piece": pieces.flatten()})
+
+    pieces = map_slices(sample.where(F.col("quality") == quality), cut, "fold bigint, piece binary")
+    return pieces.orderBy(F.xxhash64("piece"), "fold").limit(most).collect()
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
 
 
 def _dictionary(pieces: list[bytes]) -> bytes:
@@ -118,8 +119,7 @@ def _saving(dictionaries: list[list[bytes]], choice: Column) -> Column:
         return zstandard.ZstdCompressor(_LEVEL, prepared, write_dict_id=False)
 
     def share(text: bytes, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> float:
-        pieces = (text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES))
-        saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces)
+        saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
         return saved / max(len(text), 1)
 
     @F.arrow_udf("double")
