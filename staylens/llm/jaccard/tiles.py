@@ -26,7 +26,8 @@ def map_cells(
     one or two tiles. Two members have `side`s that add up to 0 in exactly one cell, or in none if
     both are settled. A group of near copies, nearly all settled, therefore takes few cells.
     """
-    settled = F.col("settled")
+    # A task that is run again must cut the same cells. So loads add up exactly, and order is total.
+    settled, load = F.col("settled"), F.ceil(load * 2**20) / 2**20
     tiles = members.groupBy(group).agg(
         F.ceil(F.sum(F.when(~settled, load))).alias("open_tiles"),
         F.ceil(F.sum(F.when(settled, load).otherwise(0))).alias("settled_tiles"),
@@ -51,7 +52,7 @@ def map_cells(
         for batch in _whole_cells(batches):
             yield from function(batch)
 
-    in_order = cells.repartition("cell").sortWithinPartitions("cell", F.desc("settled"))
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", F.desc("settled"), "set_id")
     return in_order.mapInArrow(over_cells, schema)
 
 

@@ -9,6 +9,7 @@ A shared anchor is extended to the full windows around it, and these are compare
 fingerprints. Occurrences are never paired, so the work is linear in the copies of a passage.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -104,8 +105,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 def _shared_anchors(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """Per row, the word positions of its `anchors` that occur a second time anywhere."""
-    schema = f"{_OCCURRENCE}, position int"
-    anchors = map_slices(texts, partial(_anchors, anchoring), schema, _SLICE_BYTES)
+    anchors = _scan(texts, partial(_anchors, anchoring), "position int")
     return (
         anchors.withColumn("occurrences", F.count("*").over(Window.partitionBy("hash")))
         .where(F.col("settled") | (F.col("occurrences") > 1))
@@ -116,8 +116,7 @@ def _shared_anchors(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
 
 def _repeated_windows(anchored: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """Per row, the `starts` of the windows around its anchors that an earlier document has."""
-    schema = f"{_OCCURRENCE}, check bigint, positions array<int>"
-    windows = map_slices(anchored, partial(_extensions, anchoring), schema, _SLICE_BYTES)
+    windows = _scan(anchored, partial(_extensions, anchoring), "check bigint, positions array<int>")
     return (
         windows.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("hash", "check")))
         .where(F.col("settled") | (F.col("doc_id") > F.col("first_id")))
@@ -127,6 +126,16 @@ def _repeated_windows(anchored: DataFrame, anchoring: _Anchoring) -> DataFrame:
     )
 
 
+def _scan(texts: DataFrame, find: Callable, further_columns: str) -> DataFrame:
+    """The occurrences that `find` gives for each slice.
+
+    What is settled depends on the other texts in the slice. Sorting gives a task that is run again
+    the same slices, so that its rows go to the same tasks as the ones that were lost.
+    """
+    in_order = texts.sortWithinPartitions(_ROW)
+    return map_slices(in_order, find, f"{_OCCURRENCE}, {further_columns}", _SLICE_BYTES)
+
+
 def _anchors(anchoring: _Anchoring, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(batch["text"])
     on_cover = np.isin(np.arange(anchoring.period), COVERS[anchoring.period])
@@ -136,7 +145,7 @@ def _anchors(anchoring: _Anchoring, batch: pa.RecordBatch) -> pa.RecordBatch:
         & (words.counts[words.rows] >= anchoring.window)
     )
     hashes = words.windows(words.hashes(), anchoring.anchor)[chosen]
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     chosen, hashes = chosen[order], hashes[order]
     # Two occurrences are enough to show the rest of the corpus that an anchor is shared.
     settled = np.zeros(len(chosen), bool)
