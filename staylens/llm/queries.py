@@ -143,6 +143,20 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
+QUERIES = (
+    page_main_text,
+    document_languages,
+    quality_verdicts,
+    source_mix,
+    repeated_passages,
+    secret_spans,
+    quality_scores,
+    benchmark_overlap,
+    archive_round_trip,
+    shingle_components,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

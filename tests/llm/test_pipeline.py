@@ -1,11 +1,13 @@
 """Each stage of the corpus pipeline acts on planted documents and leaves clean ones alone."""
 
+import pytest
+
 import corpus_pipeline
 from staylens.llm.queries import read_table
 from staylens.llm.rows import stored
 from tests.comparison import assert_rows, rows_of
 from tests.llm.conftest import write_corpus
-from tests.llm.texts import Prose
+from tests.llm.texts import CLASHING, DOCUMENT, Prose, with_odd_rows
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -46,6 +48,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), mixed)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_carries_odd_rows_and_further_columns(spark, cluttered, odd_corpus, name):
+    docs = cluttered(DOCUMENT, with_odd_rows([(n, Prose(n + 1).text(50)) for n in range(9)]))
+    left = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
+    width = len(docs.columns)
+    assert left.dtypes[:width] == docs.dtypes
+    assert {row[5:width] for row in rows_of(left)} == {("mine",) * len(CLASHING)}
+
+
 def test_odd_and_empty_corpora_pass_through(spark, odd_corpus, empty_corpus):
     assert corpus_pipeline.run(spark, odd_corpus).where("text IS NULL OR n_chars < 39").isEmpty()
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

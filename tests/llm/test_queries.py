@@ -6,21 +6,10 @@ from pyspark.sql import functions as F
 
 from staylens.equivalent_sql import has_sql, sql_for
 from staylens.llm import queries
+from staylens.llm.__main__ import main
+from staylens.llm.queries import QUERIES
 from tests.comparison import assert_rows
 
-QUERIES = [
-    queries.page_main_text,
-    queries.document_languages,
-    queries.quality_verdicts,
-    queries.source_mix,
-    queries.repeated_passages,
-    queries.secret_spans,
-    queries.quality_scores,
-    queries.benchmark_overlap,
-    queries.archive_round_trip,
-    queries.shingle_components,
-]
-
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
 @pytest.mark.parametrize("query", [query for query in QUERIES if has_sql(query.__name__)])
@@ -58,3 +47,8 @@ def test_held_out_quality_is_recognised_in_both_classes(spark, training_dir):
     held_out = queries.quality_scores(spark, training_dir).where("held_out").join(truth, "doc_id")
     recalls = held_out.groupBy("quality").agg(F.avg(F.expr("int(quality = predicted)"))).collect()
     assert len(recalls) == 2 and min(recall for _, recall in recalls) > 0.85
+
+
+def test_a_query_runs_from_the_command_line(spark, training_dir, tmp_path):
+    main(["secret_spans", "--data", training_dir, "--output", f"{tmp_path}/spans"], spark)
+    assert not spark.read.parquet(f"{tmp_path}/spans").where("spans LIKE '%literal:%'").isEmpty()
