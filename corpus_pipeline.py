@@ -60,4 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
+    """Make `n_chars` the length of the text again; null for a null text."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
