@@ -14,6 +14,7 @@ from staylens.operators.clusters import cluster_within
 from staylens.operators.components import label_groups
 from staylens.operators.nearest import nearest_within
 from staylens.operators.pagerank import pagerank
+from staylens.sources.tables import Tables
 from tests.awkward_tables import TOWNS
 from tests.comparison import assert_rows, rows_of
 
@@ -124,6 +125,13 @@ def test_a_hotel_that_everybody_books_does_not_join_the_markets(table):
     assert_rows(found.where("hotel_id < 100").select("hotel_id", "market_id"), expected)
 
 
+def test_markets_of_sparse_visits_hold_several_hotels_and_most_of_their_guests(spark, training_dir):
+    found = markets(Tables(spark, training_dir).read("bookings"))
+    measures = ["median(market_size)", "max(market_size) / count(*)", "avg(inside_share)"]
+    usual_size, largest_part, inside = found.selectExpr(measures).first()
+    assert usual_size >= 5 and largest_part < 0.3 and inside > 0.5
+
+
 @pytest.mark.parametrize("few_points", [64, 3], ids=["direct", "cut"])
 def test_nearest_point_equals_a_search_of_all_pairs(table, few_points):
     origins = scattered(150, degrees=0.8, seed=4)
