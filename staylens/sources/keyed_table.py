@@ -38,7 +38,8 @@ class _ChangingTable(ABC):
         self.spark = spark
         self._compact_every = compact_every
         self._bucket_by = bucket_by
-        self._buckets = 2 * shuffle_width(spark) // (4 if partitioned_by else 1)
+        tasks = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        self._buckets = tasks // 2 if partitioned_by else 2 * tasks
         if bucket_by:
             stored = StructType([*stored, StructField(BUCKET, IntegerType())])
             partitioned_by = [*partitioned_by, BUCKET]

@@ -5,6 +5,10 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# File systems that rename a folder atomically, and the part of a file's name that each write draws.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
+_JOB_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -80,13 +84,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def move_output(spark: SparkSession, source: str, target: str) -> None:
     """Move a completely written folder, or finish such a move that was cut off.
 
-    Object stores move a folder file by file. What has arrived stays, and the success mark is last.
+    Where a folder cannot move in one step, its files move one by one and the success mark last. A
+    task's file that has arrived stays, so that a reader never meets its rows under a second name.
     """
-    if not exists(spark, target):
+    storage, location = _locate(spark, source)
+    in_one_step = storage.getUri().getScheme() in _ATOMIC_SCHEMES or storage.isFile(location)
+    if in_one_step and not exists(spark, target):
         move(spark, source, target)
         return
+    make_folder(spark, target)
+    arrived = {_JOB_ID.sub("", name) for name in entry_names(spark, target) if "=" not in name}
     for name in sorted(entry_names(spark, source), key=lambda name: name == "_SUCCESS"):
-        if file_size(spark, f"{target}/{name}") is None:
+        if _JOB_ID.sub("", name) not in arrived:
             move_output(spark, f"{source}/{name}", f"{target}/{name}")
 
 

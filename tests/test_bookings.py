@@ -73,28 +73,27 @@ def test_deliveries_add_up_to_the_clean_bookings_of_all_rows(spark, awkward, awk
     bookings, delivery = awkward.read("bookings"), one_shard(3, "id", "date_time")
     store = clean.CleanBookingStore(spark, work.output)
     for number in range(3):
-        arguments = bookings.where(delivery == number), number, bookings.where(delivery <= number)
+        arguments = bookings.where(delivery == number), number
         report = rows_of(store.apply(*arguments))
 
     stored = data_files(work.output)
     assert_rows(store.apply(*arguments), report)
     assert data_files(work.output) == stored
-    rows = clean.read_clean_bookings(spark, store.clean_folder)
-    assert_matches_sql(rows, "clean_bookings_write", awkward_dir)
+    assert_matches_sql(store.table.read(), "clean_bookings_write", awkward_dir)
 
 
-def test_a_delivery_rewrites_only_the_months_of_its_hotels(spark, table, work):
+def test_a_delivery_rewrites_only_the_rows_of_its_hotels(spark, table, work):
     old = [booking(1, "2016-01-01", "2016-01-02"), booking(2, "2016-02-01", None)]
     new = [booking(2, "2016-03-01", "2016-03-02")]
     store = clean.CleanBookingStore(spark, work.output)
-    store.apply(table(schemas.BOOKING, old), 0, table(schemas.BOOKING, old))
-    january = data_files(store.clean_folder)
+    store.apply(table(schemas.BOOKING, old), 0)
+    january = data_files(work / "clean")
 
-    store.apply(table(schemas.BOOKING, new), 1, table(schemas.BOOKING, old + new))
+    store.apply(table(schemas.BOOKING, new), 1)
 
-    assert january < data_files(store.clean_folder)
-    stored = clean.read_clean_bookings(spark, store.clean_folder)
-    assert_rows(stored.select("hotel_id", "date_month"), [(1, 1), (2, 2), (2, 3)])
+    assert january < data_files(work / "clean")
+    assert_rows(store.table.upserted(1).select("hotel_id", "date_month"), [(2, 2), (2, 3)])
+    assert_rows(store.table.read().select("hotel_id", "date_month"), [(1, 1), (2, 2), (2, 3)])
 
 
 def test_the_ranking_is_one_file_in_rank_order(awkward, work):

@@ -62,6 +62,10 @@ def test_a_stream_never_sees_a_batch_that_a_crash_left_unfinished(spark, work, m
     folder.write(spark.range(10), 0)
     assert consumed() == 10 and folder.has(0)
 
+    Path(folder.location(0).path, "_SUCCESS").unlink()
+    folder.write(spark.range(10), 0)
+    assert consumed() == folder.latest().count() == 10
+
 
 def test_a_batch_of_one_row_reads_and_writes_a_small_part_of_a_large_table(spark, table, work):
     stored = SummaryTable(spark, work.output, PAIR, {"value": F.sum}, bucket_by="key")
@@ -73,7 +77,7 @@ def test_a_batch_of_one_row_reads_and_writes_a_small_part_of_a_large_table(spark
     others = [file for file in earlier if file.parent.name != written.parent.name]
     for file in others:
         Path(work.output.path, file).write_text("deliberately corrupted, so it must not be read")
-    assert len(others) == 15
+    assert len(others) == len(earlier) - 1 >= 3
     assert_rows(stored.groups_touched_by(1), [(7, 8)])
 
 
