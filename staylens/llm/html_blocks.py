@@ -6,8 +6,9 @@ from collections import Counter
 
 from xxhash import xxh3_64_intdigest
 
-# What the markup says about a block. A higher zone is a surer sign of the main text.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# What the markup says about a block. A higher zone is a surer sign of the main text. A form is no
+# part of that text, but may hold the article, since some sites wrap the whole page in one.
+FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # HTML's elements that start a new block of text, that have no end tag, and that never hold prose.
 _BLOCK_TAGS = frozenset(
@@ -17,9 +18,10 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
-    "select svg template video".split()
+    "aside audio button canvas dialog footer header iframe label menu nav noscript object select "
+    "svg template video".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The start tags that end an open element whose end tag may be left out. Any block ends a `p`.
 _ENDED_BY = {
@@ -33,8 +35,9 @@ _ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-        | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+        | (?P<raw>script|textarea|(?:style|title)(?![^<>]*/>))(?=[\s/>])
+          .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
         | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
           (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z) )""",
@@ -47,28 +50,43 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Words in a class, id or role that name page furniture, unless they describe a layout.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)"
-    r"(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|dialog|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup"
-    r"|promo|related|share|sidebar|social|sponsored)(?![a-z0-9])"
+    r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?!(?<=content-)sidebar-wrap)"
+    r"(?:ads?|advert\w*|alert|banner|breadcrumbs?|comment(?:s|list)?|complementary|consent"
+    r"|contentinfo|cookies?|dialog|disqus|footer|header|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored)(?![a-z0-9])"
 )
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{3})(?=[A-Z][a-z])")
 
+# Blogs list the topics of a post among its classes.
+_TOPIC_NAME = re.compile(r"(?<!\S)(?:category|tag)-\S+")
 
-def _zone(tag: str, attributes: str, around: int) -> int:
+
+def _zone(tag: str, attributes: str, around: int, in_code: bool) -> int:
     """The zone of an element that lies in the zone `around`."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
         return around
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return FURNITURE
-    if tag == "main" or values.get("role") == "main":
+    if tag == "main" or values.get("role", "").lower() == "main":
         return max(around, MAIN)
     if tag == "header" and around == ARTICLE:
         return ARTICLE
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    if around == FURNITURE or tag in _FURNITURE_TAGS or _FURNITURE_NAME.search(names):
+    if around == FURNITURE or tag in _FURNITURE_TAGS:
+        return FURNITURE
+    # In a code listing, a class such as `comment` only colours the syntax.
+    if values and not in_code and _is_named_furniture(tag, values):
         return FURNITURE
-    return ARTICLE if tag == "article" else around
+    return {"article": ARTICLE, "form": FORM}.get(tag, around)
+
+
+def _is_named_furniture(tag: str, values: dict[str, str]) -> bool:
+    """The id of a heading does not count, since it is mostly made from the heading's words."""
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _CAMEL_HUMP.sub("-", " ".join(values.get(name, "") for name in naming)).lower()
+    if tag == "article" or "hentry" in names:
+        names = _TOPIC_NAME.sub("", names)
+    return bool(_FURNITURE_NAME.search(names))
 
 
 class Page:
@@ -77,12 +95,14 @@ class Page:
     `blocks` holds the texts in page order and `zones` their zones. `subtrees` holds a
     `(hash, first block, end block)` for each block element with text. The hash covers the tags and
     texts below the element but no attributes, which often differ within one template.
+    `headline_zone` is the highest zone that has an `h1`.
     """
 
     def __init__(self, source: str):
         self.blocks: list[str] = []
         self.zones: list[int] = []
         self.subtrees: list[tuple[int, int, int]] = []
+        self.headline_zone = FURNITURE
         # Per open element: its tag, its zone, its first block, and the hashes of its block's parts.
         self._open = [("", UNMARKED, 0, [])]
         self._open_tags = Counter()
@@ -132,7 +152,9 @@ class Page:
             self._add_text(" " if tag == "br" else "")
             return
         _, around, _, parts = self._open[-1]
-        zone = _zone(tag, attributes, around)
+        zone = _zone(tag, attributes, around, in_code=self._open_tags["pre"] > 0)
+        if tag == "h1":
+            self.headline_zone = max(self.headline_zone, zone)
         self._open.append((tag, zone, len(self.blocks), [] if is_block else parts))
         self._open_tags[tag] += 1
         if is_block:
@@ -144,6 +166,8 @@ class Page:
             self._close_innermost()
         if tag in _BLOCK_TAGS:
             self._end_block()
+        elif tag == "br":
+            self._add_text(" ")
 
     def _close_innermost(self) -> None:
         tag, _, first, parts = self._open[-1]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from staylens.llm.arrays import as_strings, map_slices
-from staylens.llm.html_blocks import FURNITURE, MAIN, UNMARKED, Page
+from staylens.llm.html_blocks import MAIN, UNMARKED, Page
 from staylens.llm.rows import given, restored, set_aside, stored
 
 # Every page reports this as one of its subtrees, so its count is the number of the host's pages.
@@ -63,8 +63,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Add `text` and `n_template_blocks`, the blocks deleted as template, to rows of `url`, `html`.
 
     `templates` come from `site_templates`, by default over the same pages. If a page marks an
-    article or a main part, only that is taken. Character references are decoded, white space inside
-    a block becomes one space, and blocks are joined by an empty line.
+    article or a main part, only that is taken; the whole main part if its headline stands outside
+    the articles. Character references are decoded, white space inside a block becomes one space,
+    and blocks are joined by an empty line.
 
     Every row is returned, repeated ones too. Null or empty `html` gives an empty text, a page
     without a host has no template, and input columns named like the results are replaced.
@@ -94,7 +95,7 @@ def _subtrees(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, contents, hashes, in_article = [], [], [], []
     for row, source in enumerate(as_strings(batch["text"])):
         page = Page(source)
-        own_text = (block for block, zone in zip(page.blocks, page.zones) if zone != FURNITURE)
+        own_text = (block for block, zone in zip(page.blocks, page.zones) if zone >= UNMARKED)
         article_blocks = [0, *accumulate(zone >= MAIN for zone in page.zones)]
         found = [(_WHOLE_PAGE, 0, 0), *page.subtrees]
         rows += [row] * len(found)
@@ -112,5 +113,6 @@ def _main_text(page: Page, template: Collection[int]) -> tuple[str, int]:
         if subtree in template and not deleted[first]:
             deleted[first:end] = [True] * (end - first)
     left = [entry for entry, gone in zip(zip(page.zones, page.blocks), deleted) if not gone]
-    main_zone = max([UNMARKED, *(zone for zone, _ in left)])
-    return "\n\n".join(block for zone, block in left if zone == main_zone), sum(deleted)
+    surest = max([UNMARKED, *(zone for zone, _ in left)])
+    least = min(surest, MAIN) if page.headline_zone == MAIN else surest
+    return "\n\n".join(block for zone, block in left if zone >= least), sum(deleted)

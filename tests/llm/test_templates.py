@@ -19,6 +19,16 @@ SINGLE_PAGES = {
     "<form><main><p>inside</p></main></form>": "inside",
     "<p><button>Go</button> read <svg><text>x</text></svg>on</p>": "read on",
     "<ul><li>1<li>2<ul><li>3</ul></ul><table><tr><td>4<td>5<tr><td>6": "\n\n".join("123456"),
+    '<article class="post category-social tag-cookies"><p>body</article>': "body",
+    "<div class=category-menu>m</div><div class='hentry tag-ads'>body</div>": "body",
+    "<div class=content-sidebar-wrap><article>body</article><p class=sidebar-wrap>s": "body",
+    "<form>Search <nav>m</nav><article><p>body</p><form>Reply</form></article></form>": "body",
+    "<p class=hasSidebar>body<div ID=siteFooter>f</div><div class=cookieBanner>c</div>": "body",
+    "<article><p>body<div id=disqus_thread>c</div><ol class=commentlist><li>d</ol>": "body",
+    "<h2 id=social-media>Media</h2><pre>x <i class=hl-comment># why</i></pre>": "Media\n\nx # why",
+    "<p>out</p><main><h1>T</h1><p>body</p><article>more</article></main>": "T\n\nbody\n\nmore",
+    "<main><h1>Blog</h1><article><h1>T</h1><p>body</article></main>": "T\n\nbody",
+    "<svg><title/></svg><script>x</script y><!--><p>a</br>b<!-- c --!> d": "a b d",
     "1 < 2 </i></div><a href='cut": "1 < 2",
     "&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";": "A�",
     "<div><b>" * 20_000 + "deep": "deep",
