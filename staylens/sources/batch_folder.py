@@ -37,6 +37,7 @@ class BatchFolder:
         self.schema = schema
         self.max_files = max_files
         self.partitioned_by = partitioned_by
+        self._sizes: dict[int, int] = {}
 
     def location(self, batch_id: int) -> Files:
         """Where a batch is stored."""
@@ -46,6 +47,12 @@ class BatchFolder:
         """Whether the batch is stored completely."""
         return paths.is_complete(self.spark, self.location(batch_id).path)
 
+    def size(self, batch_id: int) -> int:
+        """The bytes of a stored batch. It never changes, so the storage is asked once."""
+        if batch_id not in self._sizes:
+            self._sizes[batch_id] = paths.folder_size(self.spark, self.location(batch_id).path)
+        return self._sizes[batch_id]
+
     def batch_ids(self, up_to: int | None = None) -> list[int]:
         """The stored batches, or those numbered `up_to` or lower, oldest first."""
         folders = paths.numbered_entries(self.spark, self.files.path, f"{BATCH_ID}=")

@@ -2,8 +2,9 @@
 
 Each batch stores only what it changes, and readers combine that with the last full copy. So a batch
 writes no more than its changes, a replayed batch changes nothing, and a failed one leaves the
-earlier table readable. A new full copy is written every `compact_every` batches. Older copies and
-changes are then history, which a retention rule on the storage may expire.
+earlier table readable. A new full copy is written once reading the changes has cost as much as a
+copy would, and at most every `compact_every` batches. Older copies and changes are then history,
+which a retention rule on the storage may expire.
 
 A table that batches read from names a key column in `bucket_by`. It is then stored in hash buckets
 of that column, and `matching` opens only those of a batch's keys.
@@ -11,6 +12,7 @@ of that column, and `matching` opens only those of a batch's keys.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from staylens.sources.files import Files, Schema, as_struct, no_rows
 
 DELETED = "is_deleted"
 
+# What it costs to open one batch, in bytes read. Spark assumes the same for a file.
+_OPEN_BYTES = 4 << 20
+
 
 class _ChangingTable(ABC):
     def __init__(
@@ -79,9 +84,18 @@ class _ChangingTable(ABC):
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         self._changes.write(self._bucketed(changes), batch_id)
-        if len(self._parts(batch_id)[1]) >= self._compact_every:
+        if self._copy_is_due(batch_id):
             self._copies.write(self._bucketed(self.read(batch_id)), batch_id)
 
+    def _copy_is_due(self, batch_id: int) -> bool:
+        """Whether the changes, each read once per batch since, outweigh the table under them."""
+        copy_id, change_ids = self._parts(batch_id)
+        if len(change_ids) < self._compact_every:
+            return False
+        sizes = [self._changes.size(change_id) for change_id in change_ids]
+        base = sizes.pop(0) if copy_id is None else self._copies.size(copy_id)
+        return sum(accumulate(size + _OPEN_BYTES for size in sizes)) >= base
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         if not self._bucket_by:
             return rows

@@ -38,6 +38,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return storage.getFileStatus(location).getLen() if storage.isFile(location) else None
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's files and folders; none if it does not exist."""
     storage, location = _locate(spark, folder)

@@ -109,6 +109,21 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, table, work):
         assert_rows(stored.read(up_to=batch_id), version.items())
 
 
+def test_small_batches_copy_a_large_table_less_often_than_a_small_one(spark, table, work):
+    def copies(size: int) -> list[str]:
+        folder = work / str(size)
+        stored = KeyedTable(spark, folder, PAIR, ["key"], compact_every=2)
+        stored.upsert(spark.range(size).selectExpr("int(id) AS key", "xxhash64(id) AS value"), 0)
+        for batch_id in range(1, 6):
+            stored.upsert(table(PAIR, [(0, batch_id)]), batch_id)
+        assert stored.read().count() == size
+        assert_rows(stored.read(where=F.col("key") == 0), [(0, 5)])
+        return sorted(copy.name for copy in Path(folder.path, "copies").iterdir())
+
+    assert copies(10) == ["batch_id=1", "batch_id=3", "batch_id=5"]
+    assert copies(3_000_000) == ["batch_id=4"]
+
+
 def test_a_copy_that_was_cut_off_is_never_read(spark, table, work):
     stored = KeyedTable(spark, work.output, PAIR, ["key"], compact_every=2)
     for batch_id in range(2):
