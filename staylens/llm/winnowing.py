@@ -3,7 +3,8 @@
 Of every few consecutive k-grams, only the one with the least hash is a fingerprint (Schleimer,
 Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003). The choice
 depends on the words alone, so a document and an item that share a whole window share a fingerprint.
-Fingerprints are joined, and each hit is extended word by word to the span that really is shared.
+Fingerprints are joined, and each hit is extended to the windows around it, which are matched by
+their hashes. A stock phrase of many items and many documents therefore pairs none of them.
 
 Documents are read once. A bit filter of fixed size keeps nearly all their fingerprints out of the
 join, and those that pass carry the words around them, so no text is shuffled.
@@ -13,19 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import as_lists, map_slices, ranges, run_starts
-from staylens.llm.rows import KEY_TYPE, restored, row_key, set_aside, stored
+from staylens.llm.rows import KEY_TYPE, partitioned, restored, row_key, set_aside, stored
 from staylens.llm.words import NOT_ALPHANUMERIC, Words, scramble
+from staylens.operators.joins import lookup
 
 GRAM = 7
 
 # The filter takes 8 MB for any benchmark. A very large one lets more through to the join.
 _FILTER_BITS = 1 << 26
 
-_HIT = "fingerprint bigint, needed int, position int, before array<bigint>, after array<bigint>"
+_HIT = "fingerprint bigint, needed int, position int, around array<bigint>"
 
 
 def find_contamination(
@@ -62,34 +64,58 @@ def _contamination(
     items = stored(_item_fingerprints(benchmark, window), "item-fingerprints")
     scanned = stored(_document_fingerprints(docs, items), "document-fingerprints")
 
-    left = _common_start(F.col("doc.before"), F.col("item.before"))
-    right = _common_start(F.col("doc.after"), F.col("item.after"))
-    position = F.col("doc.position")
+    windows, holders = _item_windows(items)
     hits = (
-        scanned.alias("doc")
-        .join(items.alias("item"), ["fingerprint", "needed"])
-        .where(left + right >= F.col("needed"))
+        _extended(scanned.join(items, "fingerprint", "left_semi"), "key")
+        .join(windows, "window")
         .groupBy("key")
-        .agg(
-            F.collect_set(F.sequence(position - left, position + right - 1)).alias("spans"),
-            F.collect_set("item_id").alias("item_ids"),
-        )
+        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_set").alias("item_sets"))
+        .withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten("spans"))))
+    )
+    hits = stored(hits.drop("spans"), "benchmark-hits")
+    occurring = (
+        lookup(hits.select("key", F.explode("item_sets").alias("item_set")), holders, "item_set")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    hit_words = F.sort_array(F.array_distinct(F.flatten("spans")))
     n_hit = F.size("hit_words").cast("bigint")
     return (
         scanned.where(F.col("n_words").isNotNull())
-        .join(hits, "key", "left")
+        .join(partitioned(hits), "key", "left")
+        .join(partitioned(occurring), "key", "left")
         .select(
             "key",
             "n_words",
-            F.coalesce(hit_words, F.array()).alias("hit_words"),
-            F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
+            F.coalesce("hit_words", F.array()).alias("hit_words"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
         )
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
     )
 
 
+def _extended(hits: DataFrame, owner: str) -> DataFrame:
+    """The `owner`, hash and word positions of each `window` that holds the k-gram of a hit."""
+    needed, shift = F.col("needed"), F.col("shift")
+    shifts = F.sequence(F.lit(0), F.size("around") - needed)
+    start = F.col("position") + shift
+    return hits.withColumn("shift", F.explode(shifts)).select(
+        owner,
+        F.xxhash64(F.slice("around", shift + 1, needed)).alias("window"),
+        F.sequence(start, start + needed - 1).alias("span"),
+    )
+
+
+def _item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct `window` with a hash of the `item_set` that has it, and the ids of each set.
+
+    A document that holds a long passage of many items then meets those items once, not per window.
+    """
+    held = stored(_extended(items, "item_id").drop("span").distinct(), "item-windows")
+    windows = held.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+    windows = stored(windows, "distinct-windows")
+    return windows, held.join(windows, "window").select("item_set", "item_id").distinct()
+
+
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     """The fingerprints of each item, for the number of words that is `needed` to hit it."""
 
@@ -104,9 +130,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
         return pa.concat_batches(parts)
 
     schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_HIT}"
-    return map_slices(benchmark.select("item_id", "text"), fingerprints, schema).dropDuplicates(
-        ["item_id", "fingerprint", "before", "after"]
-    )
+    return map_slices(benchmark.select("item_id", "text"), fingerprints, schema)
 
 
 def _document_fingerprints(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -141,12 +165,6 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
     return bits
 
 
-def _common_start(first: Column, second: Column) -> Column:
-    """The number of leading elements that two arrays share."""
-    equal = F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-
-
 class _Winnower:
     """Chooses fingerprints in a slice of texts."""
 
@@ -169,17 +187,16 @@ class _Winnower:
     def hits(
         self, owners: pa.RecordBatch, chosen: np.ndarray, prints: np.ndarray, needed: int
     ) -> pa.RecordBatch:
-        """A row per fingerprint with all words that a window around it can hold, nearest first."""
+        """A row per fingerprint with the words `around` it that a window can hold."""
         before = np.minimum(self.words.positions[chosen], max(needed - GRAM, 0))
-        after = np.minimum(self.words.room[chosen], needed)
+        first, lengths = chosen - before, before + np.minimum(self.words.room[chosen], needed)
         hashes = self._hashes.view(np.int64)
         return pa.record_batch(
             {
                 owners.column_names[0]: owners[0].take(self.words.rows[chosen]),
                 "fingerprint": prints,
                 "needed": np.full(len(chosen), needed, np.int32),
-                "position": self.words.positions[chosen].astype(np.int32),
-                "before": as_lists(hashes[-ranges(1 - chosen, before)], before),
-                "after": as_lists(hashes[ranges(chosen, after)], after),
+                "position": self.words.positions[first].astype(np.int32),
+                "around": as_lists(hashes[ranges(first, lengths)], lengths),
             }
         )

@@ -54,6 +54,19 @@ def test_texts_full_of_ties_match_brute_force(table):
     assert_rows(found, brute_force(rows, items, 13))
 
 
+def test_phrases_that_many_items_share_match_brute_force(table):
+    prose = Prose(2)
+    phrases = [prose.text(length) for length in (9, 12, 13, 40)]
+
+    def texts(count: int) -> list[tuple]:
+        chosen = (prose.random.sample(phrases, 2) for _ in range(count))
+        return list(enumerate(f" {prose.text(1)} ".join(pair) for pair in chosen))
+
+    rows, items = texts(200), texts(100)
+    found = find_contamination(table(TEXT, rows), table(ITEM, items))
+    assert_rows(found, brute_force(rows, items, 13))
+
+
 def test_documents_are_dropped_from_a_twentieth_on(table, cluttered):
     item = Prose(1).text(13)
     dropped, kept = item + " x" * 247, item + " x" * 248
