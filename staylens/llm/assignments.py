@@ -13,14 +13,28 @@ _TARGET = re.compile(
       | <(?P<element>{_NAME})>
       | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,
       | \bset_?(?P<setter>{_NAME})\(
-      | \#define[ \t]++(?P<macro>{_NAME})
+      | (?:\#define|\bENV)[ \t]++(?P<macro>{_NAME})(?=[ \t])
+      | (?<!\S)--(?P<option>{_NAME})(?=[ \t]++[^\s=-])
+      | \b(?:var|const)[ \t]++(?P<declared>{_NAME})[ \t]++[\w\[\]]++[ \t]*+=
       | ://[^\s:/@]*+:(?P<password>)(?=[^\s:/@]++@)
       | (?<![\w.])(?P<variable>{_NAME})["']?\]?(?:\[\d*+\])?
-            (?:[ \t]*+:[ \t]*+&?[A-Za-z\[\]]++(?=[ \t]++=))?
-            [ \t]*+(?::=|=>|\+?=(?!=)|:(?![:/]))""",
+            (?:[ \t]*+:[ \t]*+&?[A-Za-z\[\]?]++(?:[ ]\|[ ]\w++)*+(?=[ \t]++=))?
+            [ \t]*+(?::=|=>|<-(?=[ \t])|\+?=(?!=)|:(?![:/]))""",
+    re.ASCII | re.VERBOSE,
+)
+_TARGET_MARKS = ("=", ":", "<", "(", "#", "--", "ENV")
+
+# What may stand before a value: a line break, a scheme of HTTP authorisation, the lookup that the
+# value is a fallback for, or a call that only converts it.
+_LEAD = re.compile(
+    rf"""(?:(?<==)|(?<=["']:))\s++(?=["'])
+      | (?<=>)\s++
+      | [ \t]*+(?: (?:Basic|Bearer)[ ]
+                 | {_NAME}[(\[]["']{_NAME}["'][)\]][ \t]*+(?:or\b|\|\||\?[?:])
+                 | (?:\w++\.){{0,4}}(?:env|fetch|get|getenv|getProperty)\(["']{_NAME}["'][ \t]*+,
+                 | (?:new[ ])?(?:\w++\.)?(?:String|SecretStr|b64decode|bytes|from|str)(?=\() )""",
     re.ASCII | re.VERBOSE,
 )
-_TARGET_MARKS = "=:<(#"
 
 _TERM = re.compile(
     r"""[ \t]*+(?:\(\s*+)?
@@ -30,7 +44,10 @@ _TERM = re.compile(
       | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;:=&<>(){}\[\]])++(?:=++(?!\S))?) )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_JOINER = re.compile(r"""\s*+(?:\+|\|\|)\s*+|[ \t]++\.\.?[ \t]++|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
+_YAML_BLOCK = re.compile(r" ++[|>][+-]?\r?\n( ++)(?P<lines>[^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
+_JOINER = re.compile(
+    r"""\s*+(?:\+|\|\||\?[?:])\s*+|[ \t]++\.\.?[ \t]++|[ \t]*+(?:\\\n\s*+|or[ \t]++)?(?=["'])"""
+)
 _INTERPOLATION = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)|%\(({_NAME})\)s", re.ASCII)
 _LOOKS_LIKE_CODE = re.compile(r"[A-Za-z_]++\.?|\w++(?:\.[A-Za-z_]\w{0,15}+)++", re.ASCII)
 
@@ -50,7 +67,7 @@ class Constant:
     def add_literal(self, text: str, start: int, end: int) -> None:
         if start < end:
             self.spans.append((start, end))
-            self.value = (self.value + text[start:end])[:_VALUE_CHARS]
+            self.value += text[start : min(end, start + _VALUE_CHARS - len(self.value))]
 
     def add_source(self, source: "Constant | None") -> None:
         if source is not None:
@@ -61,15 +78,17 @@ class Constant:
 def constants(text: str) -> Iterator[Constant]:
     """Every assignment in the text, with earlier constants put in place of their names.
 
-    Understood are `=`, `:=`, `=>`, `+=` and `:` after a plain, quoted, subscripted or typed name,
-    XML elements, name-value pairs, `("name", value)` and setter calls, macros, and passwords in
-    URLs. Values may be concatenated and interpolated. Assignments inside a string are found too.
+    Understood are `=`, `:=`, `=>`, `<-`, `+=` and `:` after a plain, quoted, subscripted or typed
+    name, XML elements, name-value pairs, `("name", value)` and setter calls, macros, `ENV` lines,
+    command options, and passwords in URLs. Values may be concatenated, interpolated, YAML blocks,
+    or fallbacks for a lookup. Assignments inside a string are found too.
     """
     if any(mark in text for mark in _TARGET_MARKS):
         yield from _scan(text, 0, len(text), {})
 
 
 def _scan(text: str, position: int, end: int, known: dict[str, Constant]) -> Iterator[Constant]:
+    block_end = 0
     while target := _TARGET.search(text, position, end):
         position = target.end()
         if target.lastgroup == "password":
@@ -79,9 +98,17 @@ def _scan(text: str, position: int, end: int, known: dict[str, Constant]) -> Ite
             continue
 
         constant = Constant(target[target.lastgroup])
+        # The search goes on inside a block, where a further block is only text.
+        if position >= block_end and (block := _YAML_BLOCK.match(text, position, end)):
+            block_end = block.end()
+            _interpolate(constant, text, *block.span("lines"), known)
+            yield constant
+            continue
+
         if target[0].endswith("+="):
             constant.add_source(known.get(constant.name))
-        term = _TERM.match(text, position, end)
+        lead = _LEAD.match(text, position, end)
+        term = _TERM.match(text, lead.end() if lead else position, end)
         while term:
             start, stop = term.span(term.lastgroup)
             if term.lastgroup == "bare":

@@ -40,6 +40,7 @@ _NAME_WEIGHTS = [
     (re.compile(r"\b(auth|authorization|bearer|key|pass|salt)\b"), 0.6),
 ]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INDENTED_BREAK = re.compile(r"\n +")
 _PLACEHOLDER = re.compile(
     r"change.?me|dummy|example|placeholder|redacted|xxxx|^your|^[<\[].*[>\]]$|^password$",
     re.IGNORECASE,
@@ -131,6 +132,7 @@ def _value_weight(value: str) -> float:
     """Grows from 0 towards 1 with the value's entropy. Placeholders get 0 and sentences half."""
     if _PLACEHOLDER.search(value):
         return 0.0
+    value = _INDENTED_BREAK.sub("\n", value)
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
     is_sentence = value.count(" ") >= 2 and max(map(len, value.split(" "))) < 20
     return bits / (bits + _EVEN_ODDS_BITS) / (2 if is_sentence else 1)

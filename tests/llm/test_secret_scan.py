@@ -21,6 +21,17 @@ SOURCES = {
     f'a = "{FAKE}"\nb := a\nunused = "{FAKE}y"\nlogin(password=b)': [FAKE],
     'head = "q7!R"\ntail = head + "z2#v"\ntail += "Lx9p"\nsecret = tail': ["q7!R", "z2#v", "Lx9p"],
     f'P={FAKE}\nTOKEN="v1-${{P}}"': [FAKE, "v1-"],
+    f'password = os.getenv("DB", "{FAKE}")\npwd = os.environ.get("DB") or "{FAKE}"': [FAKE, FAKE],
+    f'val pwd = given ?: "{FAKE}"\nlet secret = given ?? "{FAKE}"': [FAKE, FAKE],
+    f"login --user me --password {FAKE} --token --verbose2": [FAKE],
+    f"ENV DB_PASSWORD {FAKE}": [FAKE],
+    f"Authorization: Bearer {FAKE * 3}": [FAKE * 3],
+    f"private_key: |\n  {FAKE}\n  {FAKE}\nport: 1": [f"{FAKE}\n  {FAKE}"],
+    f"run: |\n  cd app\n  PASSWORD={FAKE}": [FAKE],
+    f'pwd =\n  "{FAKE}"\n{{"secret":\n  "{FAKE}"}}\n<token>\n  {FAKE}\n</token>': [FAKE] * 3,
+    f'var dbPwd string = "{FAKE}"\npwd <- "{FAKE}"\ntoken: str | None = "{FAKE}"': [FAKE] * 3,
+    f'pwd = new String("{FAKE}"); secret = base64.b64decode("{FAKE}")': [FAKE, FAKE],
+    'class Token:\n    """Lexeme."""\npassword = getpass("Password2?")\npwd = form.get("p1")': [],
     f'a = "{FAKE}"\na = read()\npassword = a': [],
     'password = os.environ["X9"]\ntoken = args.token2\nsecret = user_input': [],
     f'password = "changeme123"\npassword_file = "{FAKE}"\nif password == "{FAKE}":': [],
@@ -58,7 +69,7 @@ def test_patterns_give_code_point_spans_of_long_enough_matches(table):
 
 def test_long_and_self_doubling_sources_are_scanned_to_their_end(table):
     start = f'a = "{FAKE}"\n'
-    fillers = ["a = a + a\n", "b=", "b:", 'b="', "b = c + ", "(", "b=((("]
+    fillers = ["a = a + a\n", "b=", "b:", 'b="', "b = c + ", "(", "b=(((", "b: |\n  ", "--b "]
     texts = [start + filler * 20_000 + ";\npassword = a" for filler in fillers]
     assert [[one["start"] for one in own] for own in findings(table, texts)] == [[5]] * len(texts)
 
