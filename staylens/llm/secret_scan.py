@@ -134,7 +134,7 @@ def _value_weight(value: str) -> float:
         return 0.0
     value = _INDENTED_BREAK.sub("\n", value)
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    is_sentence = value.count(" ") >= 2 and max(map(len, value.split(" "))) < 20
+    is_sentence = value.count(" ") >= 2 and all(len(word) < 20 for word in value.split())
     return bits / (bits + _EVEN_ODDS_BITS) / (2 if is_sentence else 1)
 
 

@@ -35,6 +35,7 @@ SOURCES = {
     f'a = "{FAKE}"\na = read()\npassword = a': [],
     'password = os.environ["X9"]\ntoken = args.token2\nsecret = user_input': [],
     f'password = "changeme123"\npassword_file = "{FAKE}"\nif password == "{FAKE}":': [],
+    "secret: |\n  Ask your administrator\n  beforehand for it": [],
     'The secret: never give up. password = "Please enter it again"\nkey = "title"': [],
 }
 
