@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 _NAME = r"[A-Za-z_][\w.-]{0,127}+"
 
@@ -17,12 +18,15 @@ _TARGET = re.compile(
       | (?<!\S)--(?P<option>{_NAME})(?=[ \t]++[^\s=-])
       | \b(?:var|const)[ \t]++(?P<declared>{_NAME})[ \t]++[\w\[\]]++[ \t]*+=
       | ://[^\s:/@]*+:(?P<password>)(?=[^\s:/@]++@)
+      | ^[ \t]*+(?:(?:const|let|local|var)[ ])?[(\[]?
+            (?P<unpacked>{_NAME}(?:,[ \t]*+{_NAME})++)[)\]]?[ \t]++:?=(?![=>])
       | (?<![\w.])(?P<variable>{_NAME})["']?\]?(?:\[\d*+\])?
             (?:[ \t]*+:[ \t]*+&?[A-Za-z\[\]?]++(?:[ ]\|[ ]\w++)*+(?=[ \t]++=))?
             [ \t]*+(?::=|=>|<-(?=[ \t])|\+?=(?!=)|:(?![:/]))""",
-    re.ASCII | re.VERBOSE,
+    re.ASCII | re.MULTILINE | re.VERBOSE,
 )
 _TARGET_MARKS = ("=", ":", "<", "(", "#", "--", "ENV")
+_CHAINED_TARGET = re.compile(rf"(?<=[ \t]=)[ \t]++{_NAME}[ \t]++=[ \t]", re.ASCII)
 
 # What may stand before a value: a line break, a scheme of HTTP authorisation, the lookup that the
 # value is a fallback for, or a call that only converts it.
@@ -51,6 +55,15 @@ _JOINER = re.compile(
 _INTERPOLATION = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)|%\(({_NAME})\)s", re.ASCII)
 _LOOKS_LIKE_CODE = re.compile(r"[A-Za-z_]++\.?|\w++(?:\.[A-Za-z_]\w{0,15}+)++", re.ASCII)
 
+# Lists in brackets, in parentheses, or as the dashed lines of YAML.
+_NEXT_DASH = r"[ \t]*+\r?\n[ \t]*+-[ ]"
+_LIST_START = re.compile(
+    rf"""\s*+\[\s*+(?=["'])|[ \t]*+(?=\(\s*+["'][^"'\n]*+["'],)|{_NEXT_DASH}"""
+)
+_ELEMENT_END = re.compile(r"[ \t]*+(?:[,;\])#\r\n]|//|\Z)")
+_NEXT_ELEMENT = re.compile(rf"[ \t]*+,\s*+|{_NEXT_DASH}")
+_INDEX = re.compile(r"(?:\[[0-9]++\])?")
+
 # A longer value says no more about being a secret, and `a = a + a` must not double without end.
 _VALUE_CHARS = 256
 
@@ -81,55 +94,100 @@ def constants(text: str) -> Iterator[Constant]:
     Understood are `=`, `:=`, `=>`, `<-`, `+=` and `:` after a plain, quoted, subscripted or typed
     name, XML elements, name-value pairs, `("name", value)` and setter calls, macros, `ENV` lines,
     command options, and passwords in URLs. Values may be concatenated, interpolated, YAML blocks,
-    or fallbacks for a lookup. Assignments inside a string are found too.
+    or fallbacks for a lookup. Chains (`a = b = "x"`) and tuples (`a, b = "x", "y"`) bind each of
+    their names, and the elements of a list are named `a[0]`, `a[1]` and so on. Assignments inside a
+    string are found too.
     """
     if any(mark in text for mark in _TARGET_MARKS):
         yield from _scan(text, 0, len(text), {})
 
 
 def _scan(text: str, position: int, end: int, known: dict[str, Constant]) -> Iterator[Constant]:
-    block_end = 0
+    block_end, chained = 0, []
     while target := _TARGET.search(text, position, end):
         position = target.end()
         if target.lastgroup == "password":
             constant = Constant("password")
             _interpolate(constant, text, position, text.index("@", position), known)
             yield constant
-            continue
-
-        constant = Constant(target[target.lastgroup])
         # The search goes on inside a block, where a further block is only text.
-        if position >= block_end and (block := _YAML_BLOCK.match(text, position, end)):
-            block_end = block.end()
+        elif position >= block_end and (block := _YAML_BLOCK.match(text, position, end)):
+            block_end, constant = block.end(), Constant(target[target.lastgroup])
             _interpolate(constant, text, *block.span("lines"), known)
             yield constant
-            continue
-
-        if target[0].endswith("+="):
-            constant.add_source(known.get(constant.name))
-        lead = _LEAD.match(text, position, end)
-        term = _TERM.match(text, lead.end() if lead else position, end)
-        while term:
-            start, stop = term.span(term.lastgroup)
-            if term.lastgroup == "bare":
-                _add_bare(constant, text, start, stop, known)
-                # A bare word may itself be the next target, as in `a = b = "x"`.
-                position = start
-            else:
-                _interpolate(constant, text, start, stop, known)
-                yield from _scan(text, start, stop, known)
-                position = term.end()
-            joiner = _JOINER.match(text, term.end(), end)
-            term = joiner and _TERM.match(text, joiner.end(), end)
-        known[constant.name] = constant
-        yield constant
+        elif _CHAINED_TARGET.match(text, position, end):
+            chained.append(Constant(target[target.lastgroup]))
+        else:
+            for name, terms in _bindings(text, target, end):
+                constant = Constant(name)
+                if target[0].endswith("+="):
+                    constant.add_source(known.get(name))
+                yield from _assign(constant, text, terms, known)
+                if terms:
+                    # A bare word may itself be the next target, as in `options: token=x`.
+                    position = terms[-1].start("bare") if terms[-1]["bare"] else terms[-1].end()
+            while chained:
+                chained[-1].add_source(constant)
+                yield from _assign(chained.pop(), text, [], known)
+
+
+def _bindings(text: str, target: re.Match, end: int) -> list[tuple[str, list[re.Match]]]:
+    """Each name that the target binds, with the terms of its value.
+
+    Several names without as many values are a declaration, as in `var a, b = "x"`.
+    """
+    names = [name.strip() for name in target[target.lastgroup].split(",")]
+    opening = _LIST_START.match(text, target.end(), end)
+    elements = _elements(text, (opening or target).end(), end)
+    if len(names) > 1:
+        values = list(islice(elements, len(names) + 1))
+        if len(values) == len(names):
+            return list(zip(names, values))
+    elif opening and (values := list(elements)):
+        return [(names[0], []), *((f"{names[0]}[{n}]", terms) for n, terms in enumerate(values))]
+    return [(names[-1], _terms(text, target.end(), end))]
+
+
+def _elements(text: str, position: int, end: int) -> Iterator[list[re.Match]]:
+    """The terms of each value in a row. A value that turns out to be a key ends the row."""
+    while (terms := _terms(text, position, end)) and _ELEMENT_END.match(text, terms[-1].end(), end):
+        yield terms
+        if not (separator := _NEXT_ELEMENT.match(text, terms[-1].end(), end)):
+            return
+        position = separator.end()
+
+
+def _terms(text: str, position: int, end: int) -> list[re.Match]:
+    """The strings and bare words that one value is joined from."""
+    lead = _LEAD.match(text, position, end)
+    terms, term = [], _TERM.match(text, lead.end() if lead else position, end)
+    while term:
+        terms.append(term)
+        joiner = _JOINER.match(text, term.end(), end)
+        term = joiner and _TERM.match(text, joiner.end(), end)
+    return terms
+
+
+def _assign(
+    constant: Constant, text: str, terms: list[re.Match], known: dict[str, Constant]
+) -> Iterator[Constant]:
+    """Fold the terms into the constant, and yield it after the assignments inside its strings."""
+    for term in terms:
+        span = term.span(term.lastgroup)
+        if term["bare"]:
+            _add_bare(constant, text, *span, known)
+        else:
+            _interpolate(constant, text, *span, known)
+            yield from _scan(text, *span, known)
+    known[constant.name] = constant
+    yield constant
 
 
 def _add_bare(
     constant: Constant, text: str, start: int, end: int, known: dict[str, Constant]
 ) -> None:
     """An unquoted word is a known constant, a value as in configuration files, or other code."""
-    word = text[start:end]
+    word = text[start : _INDEX.match(text, end).end()]
     if word in known:
         constant.add_source(known[word])
     elif not (text.startswith(("(", "["), end) or _LOOKS_LIKE_CODE.fullmatch(word)):

@@ -36,8 +36,8 @@ LITERAL = "literal"
 _NAME_WEIGHTS = [
     (re.compile(r" (count|env|field|file|hint|id|label|length|name|path|prompt|type|url)$"), 0.0),
     (re.compile(r"passw(or)?d|passphrase|\bpwd\b|secret\b|token\b|credential"), 1.0),
-    (re.compile(r"(access|api|encryption|master|private|signing) ?key\b"), 1.0),
-    (re.compile(r"\b(auth|authorization|bearer|key|pass|salt)\b"), 0.6),
+    (re.compile(r"(access|api|encryption|master|private|signing) ?keys?\b"), 1.0),
+    (re.compile(r"\b(auth|authorization|bearer|keys?|pass|salt|secrets|tokens)\b"), 0.6),
 ]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INDENTED_BREAK = re.compile(r"\n +")

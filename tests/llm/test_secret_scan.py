@@ -31,6 +31,16 @@ SOURCES = {
     f'pwd =\n  "{FAKE}"\n{{"secret":\n  "{FAKE}"}}\n<token>\n  {FAKE}\n</token>': [FAKE] * 3,
     f'var dbPwd string = "{FAKE}"\npwd <- "{FAKE}"\ntoken: str | None = "{FAKE}"': [FAKE] * 3,
     f'pwd = new String("{FAKE}"); secret = base64.b64decode("{FAKE}")': [FAKE, FAKE],
+    f'pwd = copy = other = "{FAKE}"': [FAKE],
+    f'a = b = "{FAKE}"\nsecret = a': [FAKE],
+    f'user, pwd = "{FAKE}u", "{FAKE}"\n  token, port := "{FAKE}", 80': [FAKE, FAKE],
+    f'const [secret, host] = ["{FAKE}", "{FAKE}h"];\nvar user, pwd = "{FAKE}";': [FAKE, FAKE],
+    f'api_keys = [\n  "{FAKE}",\n  "none",\n  "{FAKE}2",\n]': [FAKE, f"{FAKE}2"],
+    f"passwords:\n  - {FAKE}\n  - '{FAKE}2'\nhosts:\n  - {FAKE}h": [FAKE, f"{FAKE}2"],
+    f'login = ("{FAKE}u", "{FAKE}")\npwd = login[1]': [FAKE],
+    f'$db = ["pwd" => "{FAKE}"]\nlet db = ["pwd": "{FAKE}"]\nenv:\n - PWD={FAKE}': [FAKE] * 3,
+    f'a = "{FAKE}"\npwd = a = read()\nPASSWORD= HOST={FAKE}': [],
+    'tokens = ["tokenization", "splits", "words"]\nmax_tokens = 4096': [],
     'class Token:\n    """Lexeme."""\npassword = getpass("Password2?")\npwd = form.get("p1")': [],
     f'a = "{FAKE}"\na = read()\npassword = a': [],
     'password = os.environ["X9"]\ntoken = args.token2\nsecret = user_input': [],
@@ -71,6 +81,7 @@ def test_patterns_give_code_point_spans_of_long_enough_matches(table):
 def test_long_and_self_doubling_sources_are_scanned_to_their_end(table):
     start = f'a = "{FAKE}"\n'
     fillers = ["a = a + a\n", "b=", "b:", 'b="', "b = c + ", "(", "b=(((", "b: |\n  ", "--b "]
+    fillers += ["b = ", "b, c = d,\n", "b, ", 'b = ["c", ', "b:\n- c\n- "]
     texts = [start + filler * 20_000 + ";\npassword = a" for filler in fillers]
     assert [[one["start"] for one in own] for own in findings(table, texts)] == [[5]] * len(texts)
 
