@@ -147,26 +147,37 @@ def _with_repeats(split: DataFrame) -> DataFrame:
     Each step is a column of its own, so that it is computed per text and not per array element.
     """
 
-    def window_at(start: Column) -> Column:
-        return F.xxhash64(*(F.get("words", start + step) for step in range(REPEAT_WINDOW)))
-
     def equals_neighbour(window: Column, place: Column) -> Column:
         before, after = (F.get("ordered", place + step)["hash"] for step in (-1, 1))
         return (window["hash"] == before) | (window["hash"] == after)
 
-    last_start = F.size("words") - REPEAT_WINDOW
-    windows = F.when(last_start > 0, F.transform(F.sequence(F.lit(0), last_start), window_at))
     placed = F.transform(
         "windows", lambda window, start: F.struct(window.alias("hash"), start.alias("start"))
     )
     has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return (
-        split.withColumn("windows", windows)
+        _with_windows(split)
         .withColumn("ordered", F.when(has_repeats, F.sort_array(placed)))
         .withColumn("repeats", F.sort_array(F.filter("ordered", equals_neighbour)["start"]))
     )
 
 
+def _with_windows(split: DataFrame) -> DataFrame:
+    """Add `windows`, a hash per run of `REPEAT_WINDOW` words.
+
+    Each word is hashed once. Pairs of hashes then make runs twice as long, step by step.
+    """
+    hashed = split.withColumn("windows", F.transform("words", lambda word: F.xxhash64(word)))
+    covered = 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        count = F.greatest(F.size("windows") - step, F.lit(0))
+        heads, tails = F.slice("windows", 1, count), F.slice("windows", step + 1, count)
+        longer = F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+        hashed, covered = hashed.withColumn("windows", longer), covered + step
+    return hashed
+
+
 def _covered_words(starts: Column) -> Column:
     """Each window covers the words up to the start of the next one, and no more than its own."""
     own_words = F.transform(
