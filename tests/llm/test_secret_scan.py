@@ -1,5 +1,8 @@
 """Secret scans. Every credential in this file is made up for the tests."""
 
+from hashlib import sha256
+
+from staylens.llm.queries import secret_spans
 from staylens.llm.secret_scan import find_secrets, redact_secrets
 from tests.comparison import assert_rows, values_of
 from tests.llm.texts import CLASHING, TEXT, with_odd_rows
@@ -65,9 +68,9 @@ def test_literals_are_followed_into_sensitive_names(table):
 
 def test_patterns_give_code_point_spans_of_long_enough_matches(table):
     cases = {
-        "😀 Api_Key' = \"0123456789abcdef\"": [("assign", 14, 30), ("hex", 14, 30)],
-        "token:abcdefghijk token:abcdefghijkl": [("assign", 24, 36)],
-        "token=token=abcdefghijkl ſecret=abcdefghijkl": [("assign", 6, 24)],
+        "😀 Api_Key' = \"0123456789abcdef\"": [("assign", 2, 30), ("hex", 14, 30)],
+        "token:abcdefghijk token:abcdefghijkl": [("assign", 18, 36)],
+        "token=token=abcdefghijkl ſecret=abcdefghijkl": [("assign", 0, 24)],
         f"AKIA{'Z' * 13} AKIA{'0' * 16}": [("access", 18, 38), ("hex", 22, 38)],
         "0" * 15 + "A" + "f" * 15: [],
     }
@@ -93,3 +96,11 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(cluttered):
     mine = ["mine"] * len(CLASHING)
     expected = [(n, masked if text == secret else text, *mine) for n, text in rows]
     assert_rows(redact_secrets(cluttered(TEXT, rows)), expected)
+
+
+def test_the_digest_covers_an_assignment_from_its_keyword_on(spark, table, tmp_path):
+    texts = [(1, "é TOKEN: 0123456789abcdef"), (2, None)]
+    table(TEXT, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = [sha256(spans).hexdigest() for spans in (b"assign:2:25,hex:9:25", b"")]
+    found = secret_spans(spark, tmp_path).drop("spans")
+    assert_rows(found, [(1, 1, 0, 1, digests[0]), (2, 0, 0, 0, digests[1])])
