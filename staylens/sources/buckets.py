@@ -5,11 +5,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import lookup
+from staylens.operators.joins import BROADCAST_BYTES, lookup
 from staylens.operators.shards import one_shard
 
 BUCKET = "bucket"
 
+# One plan may hold many sets of keys, so each gets only a part of the room for broadcasts.
+KEY_BROADCAST_BYTES = BROADCAST_BYTES // 4
+
 # Of n buckets, the first is numbered n. So each write may choose its own n among these, and a
 # reader need not know which.
 _BUCKET_COUNTS = [1 << bits for bits in range(13)]

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from staylens.operators.joins import null_safe_join
+from staylens.operators.joins import fits_broadcast
 from staylens.session import shuffle_width
 from staylens.sources.batch_folder import BATCH_ID, BatchFolder
-from staylens.sources.buckets import BUCKET, TouchedKeys, bucket_of
+from staylens.sources.buckets import BUCKET, KEY_BROADCAST_BYTES, TouchedKeys, bucket_of
 from staylens.sources.files import Files, Schema, as_struct, no_rows
 
 DELETED = "is_deleted"
@@ -147,19 +147,32 @@ class KeyedTable(_ChangingTable):
         copy_id, change_ids = self._parts(up_to)
         wanted = F.lit(where)
         if copy_id is not None:
-            base = self._copies.batch(copy_id).where(wanted).select(self.schema.names)
+            base_id, base = copy_id, self._copies.batch(copy_id).where(wanted)
         elif change_ids:
-            base = self._live(self._changes.batch(change_ids.pop(0)).where(wanted))
+            base_id = change_ids.pop(0)
+            base = self._live(self._changes.batch(base_id).where(wanted))
         else:
             return no_rows(self.spark, self.schema)
         if not change_ids:
-            return base
-        changes = self._changes.read(change_ids).where(wanted)
-        newest = changes.groupBy(self.keys).agg(F.max(BATCH_ID).alias(BATCH_ID))
-        untouched = null_safe_join(base, newest.drop(BATCH_ID), self.keys, "anti")
-        if len(change_ids) > 1:
-            changes = null_safe_join(changes, newest, newest.columns, "semi")
-        return untouched.unionByName(self._live(changes))
+            return base.select(self.schema.names)
+        older = base.select(*self.schema.names, F.lit(base_id).alias(BATCH_ID))
+        between = self._changes.read(change_ids[:-1]).where(wanted & ~F.col(DELETED))
+        older = older.union(between.select(older.columns))
+        kept = self._not_replaced(older, self._changes.read(change_ids).where(wanted))
+        return kept.union(self._live(self._changes.batch(change_ids[-1]).where(wanted)))
+
+    def _not_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows whose key no later batch of `changes` names.
+
+        The changed keys are measured. They compress so well that Spark, going by the size of their
+        files, would broadcast millions of them.
+        """
+        keys = {key: f"_changed_{key}" for key in self.keys}
+        newest = changes.groupBy(self.keys).agg(F.max(BATCH_ID)).toDF(*keys.values(), "_newest")
+        method = "broadcast" if fits_broadcast(newest, KEY_BROADCAST_BYTES) else "merge"
+        is_replaced = [F.col(key).eqNullSafe(F.col(changed)) for key, changed in keys.items()]
+        is_replaced.append(F.col(BATCH_ID) < F.col("_newest"))
+        return rows.join(newest.hint(method), is_replaced, "anti").select(self.schema.names)
 
     def _flagged(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(deleted).eqNullSafe(True).alias(DELETED))

@@ -159,3 +159,14 @@ def test_a_summary_table_adds_every_batch_once(spark, table, work):
         stored.add(table(PAIR, batches[batch_id].items()), batch_id)
     assert_rows(stored.read(), sum(map(Counter, batches), Counter()).items())
     assert_rows(stored.groups_touched_by(2), [(2, 55), (3, 7)])
+
+
+def test_many_changed_keys_in_small_files_are_not_broadcast(spark, work, capsys):
+    stored = KeyedTable(spark, work.output, "hotel int, day int, value int", ["hotel", "day"])
+    days = spark.range(500_000).selectExpr("int(id / 500) AS hotel", "int(id % 500) AS day")
+    for batch_id in range(3):
+        stored.upsert(days.withColumn("value", F.lit(batch_id)).where("day >= value"), batch_id)
+    current = stored.read()
+    current.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_rows(current.groupBy("value").count(), [(0, 1000), (1, 1000), (2, 498_000)])
