@@ -59,29 +59,38 @@ def load_deliveries(database: Database, name: str, pattern: str, schema_file: st
     if accepted:
         options = files.read_options(nested=True)
         rows = spark.read.load(accepted, format=files.provider, schema=schema, **options)
-        delivery = F.regexp_extract(_file_path(), r"([^/]*)/[^/]*$", 1)
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        delivery = _decoded(F.substring_index(folder_and_file, "/", 1))
     else:
         rows, delivery = no_rows(spark, schema), F.lit("")
     return database.store(name, rows.select(delivery.alias("delivery"), "*"))
 
 
+def _decoded(url: Column) -> Column:
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def _file_path() -> Column:
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return _decoded(F.col("_metadata.file_path"))
 
 
 def _file_schemas(spark: SparkSession, pattern: str) -> DataFrame:
     """Each `file` with the `schema` text in its header, or null.
 
     A header holds no zero byte before its end, so the files can be read as lines that end at one.
+    There are several such lines per record, and all but the headers are dropped as they are read.
     """
+    files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
     lines = spark.read.text(pattern, lineSep="\0", recursiveFileLookup=True)
     is_header = (F.col("_metadata.file_block_start") == 0) & F.col("value").startswith("Obj\x01")
     schema = F.regexp_extract("value", r'(?s)avro\.schema.{1,5}?(\{\s*".*)', 1)
-    return (
-        lines.select(_file_path().alias("file"), F.when(is_header, schema).alias("schema"))
+    headers = (
+        lines.where(is_header)
+        .select(_file_path().alias("file"), schema.alias("schema"))
         .groupBy("file")
-        .agg(F.first("schema", ignorenulls=True).alias("schema"))
+        .agg(F.first("schema").alias("schema"))
     )
+    return files.select(_file_path().alias("file")).distinct().join(headers, "file", "left")
 
 
 def _fields(schemas: DataFrame) -> DataFrame:

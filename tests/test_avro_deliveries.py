@@ -6,7 +6,7 @@ from pathlib import Path
 from staylens import schemas
 from staylens.bookings.queries import load_bookings
 from staylens.cli import main
-from staylens.sources.avro_deliveries import load_deliveries, write_schema_file
+from staylens.sources.avro_deliveries import _file_schemas, load_deliveries, write_schema_file
 from staylens.sources.catalog import Database
 from staylens.sources.files import Files
 from tests.comparison import assert_matches_sql, assert_rows, data_files, rows_of
@@ -54,3 +54,14 @@ def test_all_booking_fields_load_from_avro_by_a_pattern(spark, awkward, awkward_
     main(f"load-avro {options} --location {tmp_path}/db --database delivered".split(), spark)
     loaded = spark.table("delivered.delivered_booking").drop("delivery")
     assert_matches_sql(loaded, "load_bookings", awkward_dir)
+
+
+def test_records_are_dropped_before_headers_are_grouped_by_file(spark, tmp_path, capsys):
+    Files(f"{tmp_path}/zeros", "avro").overwrite(spark.range(0, 1000, 1, 2).selectExpr("0 AS id"))
+    headers = _file_schemas(spark, f"{tmp_path}/*/*.avro")
+    headers.explain()
+    steps = capsys.readouterr().out.splitlines()
+    (scan,) = (number for number, step in enumerate(steps) if "FileScan text" in step)
+    grouping = max(number for number, step in enumerate(steps[:scan]) if "Aggregate" in step)
+    assert any("Filter" in step and "StartsWith" in step for step in steps[grouping:scan])
+    assert headers.dropna().count() == 2
