@@ -10,6 +10,7 @@ import pytest
 from staylens.functions.geo import EARTH_RADIUS_KM
 from staylens.guests.network import flow_rank, markets
 from staylens.guests.rivals import closest_rivals
+from staylens.operators import communities
 from staylens.operators.clusters import cluster_within
 from staylens.operators.components import label_groups
 from staylens.operators.nearest import nearest_within
@@ -125,6 +126,24 @@ def test_a_hotel_that_everybody_books_does_not_join_the_markets(table):
     assert_rows(found.where("hotel_id < 100").select("hotel_id", "market_id"), expected)
 
 
+def test_community_passes_run_on_numbers_and_share_out_hubs(table, monkeypatch):
+    def recorded(links, members, total):
+        link_types.update(kind for _, kind in links.dtypes)
+        return best_moves(links, members, total)
+
+    link_types, best_moves = set(), communities._best_moves
+    monkeypatch.setattr(communities, "_best_moves", recorded)
+    monkeypatch.setattr(communities, "_LINKS_PER_SHARD", 1)
+    cliques = [(*ends, 4) for names in ("abcd", "wxyz") for ends in combinations(names, 2)]
+    edges = table("source string, target string, weight int", [*cliques * 2, ("z", "d", 1)])
+
+    found = communities.find_communities(edges)
+
+    inner = [(name, names[0], 1.0) for names in ("abc", "wxy") for name in names]
+    assert_rows(found, [*inner, ("d", "a", 24 / 25), ("z", "w", 24 / 25)])
+    assert link_types == {"int", "bigint"}
+
+
 def test_markets_of_sparse_visits_hold_several_hotels_and_most_of_their_guests(spark, training_dir):
     found = markets(Tables(spark, training_dir).read("bookings"))
     measures = ["median(market_size)", "max(market_size) / count(*)", "avg(inside_share)"]
