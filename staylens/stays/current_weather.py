@@ -10,7 +10,7 @@ from staylens.scratch import cached
 from staylens.sources.buckets import TouchedKeys
 from staylens.sources.files import Files
 from staylens.sources.keyed_table import DELETED, KeyedTable
-from staylens.stays.hotel_weather import changed_pairs, means_by_cell
+from staylens.stays.hotel_weather import changed_pairs, day_by_day, means_by_cell
 from staylens.streaming.runner import StreamRunner
 from staylens.weather.messages import CELL_DAY, daily_means, is_warm
 
@@ -55,7 +55,7 @@ class CurrentHotelWeather:
         sent = self._by_id.upserted(batch_id)
         earlier = self._by_id.matching(TouchedKeys(sent, "idPk"), batch_id - 1)
         self._by_cell.upsert(_changed_listings(earlier, sent), batch_id, F.col("has_left"))
-        pairs = changed_pairs(self._by_cell, self._means, batch_id)
+        pairs = day_by_day(changed_pairs(self._by_cell, self._means, batch_id))
         self.table.upsert(pairs, batch_id, delete_if=F.col(DELETED) | ~is_warm())
 
 

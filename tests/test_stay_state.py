@@ -14,7 +14,7 @@ from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.topics import MessageTable
 from staylens.stays import enrichment, stages
-from staylens.stays.hotel_weather import HotelWeather
+from staylens.stays.hotel_weather import HotelWeather, changed_pairs
 from staylens.stays.queries import initial_state_avro_window_stream
 from tests.comparison import assert_rows, connect, data_files, exact_rows, values_of
 
@@ -101,6 +101,19 @@ def test_a_running_join_sees_weather_that_is_stored_after_its_start(spark, table
     assert_rows(target.read().select("weatherDate"), [("2016-08-01",), ("2017-08-01",)])
 
 
+def test_a_hotel_is_paired_by_month_and_read_by_booked_day(spark, table, work):
+    days = [f"2016-{month}-{day:02}" for month in (10, 11, 12) for day in range(1, 31)]
+    means = table(schemas.WEATHER_AVERAGE, [(day, "a", 5.0) for day in [*days, "n/a", None]])
+    pairs, sent = HotelWeather(spark, work.output), [message(1, id=1, geoHash="a")]
+    pairs.add(enrichment.located_hotels(table(schemas.MESSAGE, sent)), means, 0)
+
+    assert changed_pairs(pairs._hotels, pairs._means, 0).count() == 5
+    assert pairs.read().count() == 92
+    stays = [(1, day) for day in [*days[::7] * 2, "2016-10-2", "n/a", None]] + [(2, days[1])]
+    booked = pairs.for_bookings(table("hotel_id bigint, srch_ci string", stays))
+    assert sorted(values_of(booked.select("weatherDate"))) == days[::7]
+
+
 def test_the_live_state_equals_a_fresh_one_after_every_delivery(spark, sample_dir):
     ends, expected = ["2016-10-25", "2016-12-01", "2017-01-01", "2017-07-01", None], []
     for number, end in enumerate(ends, start=1):
