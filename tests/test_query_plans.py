@@ -6,6 +6,8 @@ import pytest
 
 from staylens.bookings import clean, idle
 from staylens.registry import all_queries
+from staylens.sources.files import Files
+from staylens.sources.tables import Tables
 from staylens.stays import enrichment
 from staylens.stays.hotel_weather import HotelWeather
 from staylens.weather import messages, storage
@@ -78,3 +80,20 @@ def test_a_batch_of_bookings_reads_only_its_months_of_weather(spark, awkward, wo
     batch = awkward.read("bookings").where("srch_ci = '2016-12-24'")
     plan = plan_of(enrichment.booking_weather(batch, pairs.for_bookings(batch)))
     assert re.search("PartitionFilters: .*201612", plan) and "Window" not in plan
+
+
+def test_a_delivery_shuffles_whole_bookings_once(spark, awkward_dir, work, plan_of, monkeypatch):
+    def recorded(folder, rows, *layout, **options):
+        plans.append(plan_of(rows))
+        overwrite(folder, rows, *layout, **options)
+
+    session, plans, overwrite = spark.newSession(), [], Files.overwrite
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    bookings = Tables(session, awkward_dir).read("bookings")
+    store = clean.CleanBookingStore(session, work.output)
+    store.add(bookings, 0)
+    monkeypatch.setattr(Files, "overwrite", recorded)
+    store.add(bookings, 1)
+    # A booking is either clean or held back, and each of the two tables shuffles for its write.
+    reason = r"\) Exchange\nInput .*site_name.*\n.*, (\w+), \[plan_id"
+    assert re.findall(reason, "".join(plans)) == ["REBALANCE_PARTITIONS_BY_COL"] * 2
