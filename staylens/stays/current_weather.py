@@ -9,8 +9,8 @@ from staylens.hotels.messages import hotel_events, latest_events
 from staylens.scratch import cached
 from staylens.sources.buckets import TouchedKeys
 from staylens.sources.files import Files
-from staylens.sources.keyed_table import DELETED, KeyedTable
-from staylens.stays.hotel_weather import changed_pairs, day_by_day, means_by_cell
+from staylens.sources.keyed_table import DELETED, NEW_KEY, KeyedTable
+from staylens.stays.hotel_weather import changed_pairs, day_by_day, means_by_cell, store_means
 from staylens.streaming.runner import StreamRunner
 from staylens.weather.messages import CELL_DAY, daily_means, is_warm
 
@@ -50,13 +50,13 @@ class CurrentHotelWeather:
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         is_hotel = F.col("idPk").isNotNull()
         with cached(changes):
-            self._means.upsert(changes.where(~is_hotel), batch_id)
+            store_means(self._means, changes.where(~is_hotel), batch_id)
             self._by_id.upsert(changes.where(is_hotel), batch_id)
         sent = self._by_id.upserted(batch_id)
         earlier = self._by_id.matching(TouchedKeys(sent, "idPk"), batch_id - 1)
         self._by_cell.upsert(_changed_listings(earlier, sent), batch_id, F.col("has_left"))
         pairs = day_by_day(changed_pairs(self._by_cell, self._means, batch_id))
-        self.table.upsert(pairs, batch_id, delete_if=F.col(DELETED) | ~is_warm())
+        self.table.upsert(pairs, batch_id, F.col(DELETED) | ~is_warm(), new_if=F.col(NEW_KEY))
 
 
 def _changed_listings(earlier: DataFrame, sent: DataFrame) -> DataFrame:

@@ -170,3 +170,15 @@ def test_many_changed_keys_in_small_files_are_not_broadcast(spark, work, capsys)
     current.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert_rows(current.groupBy("value").count(), [(0, 1000), (1, 1000), (2, 498_000)])
+
+
+def test_new_keys_are_read_without_a_merge_and_can_still_be_revised(spark, table, work, capsys):
+    stored = KeyedTable(spark, work.output, PAIR, ["key"])
+    stored.upsert(table(PAIR, [(-1, 0), (None, 0)]), 0)
+    stored.upsert(spark.range(500_000).selectExpr("int(id) AS key", "1L AS value"), 1, new_if=True)
+    stored.upsert(table(PAIR, [(7, 2), (None, None)]), 2, delete_if=F.isnull("value"))
+    stored.upsert(table(PAIR, [(None, 3)]), 3, new_if=True)
+    current = stored.read()
+    current.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_rows(current.groupBy("value").count(), [(0, 1), (1, 499_999), (2, 1), (3, 1)])
