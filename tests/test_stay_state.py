@@ -83,6 +83,22 @@ def test_running_stages_rewrite_only_what_new_input_touches(spark, deliver, work
             stream.stop()
 
 
+def test_new_totals_do_not_enrich_a_hotels_old_bookings_again(spark, deliver, work):
+    hotels = message(1, id=1, geoHash="a"), message(2, id=2, geoHash="a")
+    settings = StayStateSettings(
+        deliver("bookings", night(1, 2016), night(2, 2016) | {"srch_co": None}),
+        MessageTable(deliver("hotels", *hotels)),
+        MessageTable(deliver("weather", reading(1, "a", 5))),
+        work,
+    )
+    job = StayStateJob(spark, settings)
+    job.run("booking_weather")
+    deliver("bookings", night(1, 2017), night(2, 2017))
+    job.run("booking_weather")
+    assert_rows(job.booking_weather.upserted(1).select("hotel_id"), [(2,)])
+    assert_rows(job.booking_weather.read().select("hotel_id"), [(1,), (2,)])
+
+
 def test_a_running_join_sees_weather_that_is_stored_after_its_start(spark, table, deliver, work):
     pairs = HotelWeather(spark, work / "pairs")
     target = BatchFolder(spark, work / "joined", schemas.BOOKING_WEATHER)
