Stop clean_bookings_increment from rescanning its delivery

Symptom: Storing old bookings and folding in one delivery read 19 times as many rows as the bookings table has.
Evidence: Every key lookup, write and report evaluated the delivery again, and an empty store scanned it for buckets that it does not have.
Fix: Evaluate an applied delivery once into a scratch table, find its hotels once and only when needed, and look for rows to hold back only among those without a check-in.
Effect: at 1 GB of input CPU 967 -> 981 s, shuffle 5.26 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 721 -> 721 MB; at 6 GB of input CPU 4376 -> 4146 s, shuffle 33.34 -> 33.22 GB, spill 15.95 -> 12.81 GB, read 32.34 -> 20.57 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 1097 -> 996 MB; with hot keys, at 1 GB of input CPU 968 -> 946 s, shuffle 5.01 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.38 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 687 -> 687 MB.

@@ -37,6 +37,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for the actions inside the block. The table is freed afterwards."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        paths.remove_own(rows.sparkSession, folder)
+
+
 class LoopTable:
     """The scratch table of a loop. Each pass stores a new version and frees the one before."""
 

@@ -69,6 +69,10 @@ class _ChangingTable(ABC):
             return self.read(up_to)
         return keys.select(self.read(up_to, keys.in_buckets & where), self._bucket_by)
 
+    def in_buckets_of(self, keys: TouchedKeys, up_to: int | None = None) -> DataFrame:
+        """All rows of `read` in the buckets of the keys. An empty table does not look at them."""
+        return self.read(up_to, keys.in_buckets if self._changes.batch_ids(up_to) else True)
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
         return self._changes.has(batch_id)

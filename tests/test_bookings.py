@@ -96,6 +96,31 @@ def test_a_delivery_rewrites_only_the_rows_of_its_hotels(spark, table, work):
     assert_rows(store.table.read().select("hotel_id", "date_month"), [(1, 1), (2, 2), (2, 3)])
 
 
+def test_a_delivery_is_not_evaluated_again_for_every_step(spark, table, work):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(rows: list[dict]):
+        count_row = F.udf(lambda: evaluated.add(1) or True, "boolean").asNondeterministic()
+        evaluated.value = 0
+        return table(schemas.BOOKING, rows).where(count_row())
+
+    stay, no_hotel = booking(1, "2016-01-01", "2016-01-02"), booking(None, "2016-01-01", "n/a")
+    old = [stay, stay, no_hotel, booking(2, None, "2016-02-01"), booking(3, "2016-02-01", None)]
+    new = [booking(1, "2016-01-05", ""), booking(2, "2016-02-03", "n/a"), booking(3, None, None)]
+    new = [*new, *new, no_hotel, {}]
+    store = clean.CleanBookingStore(spark, work.output)
+
+    store.add(counted(old), 0)
+    assert evaluated.value <= 4 * len(old)
+    report = store.apply(counted(new), 1)
+    assert evaluated.value == len(new)
+
+    assert_rows(report, [(1, 2, 0, 2, 3, 4), (2, 2, None, None, 2, 2), (3, 2, *[None] * 4)])
+    assert_rows(store.apply(table(schemas.BOOKING, []), 2), [])
+    assert_rows(store.table.read().select("hotel_id", "idle_days"), [(1, 3)] * 4 + [(2, 2)] * 3)
+    assert_rows(store._held_back.read().select("hotel_id"), [(3,)] * 3)
+
+
 def test_the_ranking_is_one_file_in_rank_order(awkward, work):
     ranking = checkins.rank_hotels(idle.idle_days(awkward.read("bookings")), awkward.read("hotels"))
     checkins.export_ranking(ranking, work.output)
