@@ -9,7 +9,7 @@ from staylens import schemas
 from staylens.equivalent_sql import sql_for
 from staylens.functions.stays import STAY_COUNTS
 from staylens.plans.queries import stay_state_live_stream
-from staylens.plans.stay_state import StayStateJob, StayStateSettings
+from staylens.plans.stay_state import STAGES, StayStateJob, StayStateSettings
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.topics import MessageTable
@@ -99,6 +99,26 @@ def test_new_totals_do_not_enrich_a_hotels_old_bookings_again(spark, deliver, wo
     assert_rows(job.booking_weather.read().select("hotel_id"), [(1,), (2,)])
 
 
+def test_later_stages_read_the_changes_that_they_follow_once(spark, deliver, work):
+    dated = [night(1, 2016), night(1, 2016), night(1, 2017), night(2, 2016), night(3, 2017)]
+    odd = [{"hotel_id": 1}, night(4, 2016) | {"srch_ci": "n/a"}]
+    hotels = [message(number, id=hotel, geoHash="a") for number, hotel in enumerate((1, 1, None))]
+    settings = StayStateSettings(
+        deliver("bookings", *dated, *odd, night(None, 2016), {}),
+        MessageTable(deliver("hotels", *hotels)),
+        MessageTable(deliver("weather", reading(1, "a", 5))),
+        work,
+    )
+    job = StayStateJob(spark, settings)
+    job.run("hotel_weather")
+
+    for stage, changes in zip(STAGES[3:], (len(dated + odd + hotels), 2, len(dated + odd) + 1, 1)):
+        stream = job._start(stage)
+        stream.awaitTermination()
+        assert 0 < sum(batch.numInputRows for batch in stream.recentProgress) <= changes, stage
+    assert_rows(job.summary(), [(1, 364, 2, 2, 1, "short_stay", False, 3, "short_stay")])
+
+
 def test_a_running_join_sees_weather_that_is_stored_after_its_start(spark, table, deliver, work):
     pairs = HotelWeather(spark, work / "pairs")
     target = BatchFolder(spark, work / "joined", schemas.BOOKING_WEATHER)
