Keep unmatchable means out of hotel_weather_interval_stream

Symptom: The query took 1,942 CPU seconds a GB, more than half of them in the join and its state.
Evidence: Half a million means were stored, loaded again after a restart and sent to the join as 2,386,928 shard copies, for 67,057 result rows.
Fix: Use the declaration that a backlog is complete: on a first start, leave out the means that no message reaches, and finish ended input without a restart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 897 -> 671 s, shuffle 1.00 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3060 -> 1878 s, shuffle 5.75 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.25 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 841 -> 668 s, shuffle 1.00 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,6 +5,7 @@ cannot tell what is complete. The watermark therefore moves only when the owner
 so. Until then nothing is dropped, and from then on the state for that period is freed.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,13 +71,46 @@ def _clock(micros: Column) -> Column:
     return F.timestamp_micros(micros + _CLOCK_SHIFT)
 
 
-def _final_means(averages_topic: DataFrame, completeness: Completeness) -> DataFrame:
+def reached_spans(messages: DataFrame, days: int) -> DataFrame:
+    """The times that messages with a `geoHash` and `msg_time` reach, per cell and block of `days`.
+
+    A block is reached from its own first message on, and up to where the last message of the block
+    before it reaches. So a cell has one row per block, however many messages it has.
+    """
+    reach, sent = days * _MICROS_PER_DAY, F.unix_micros("msg_time")
+    own, block = F.floor(sent / reach), F.col("block")
+    return (
+        messages.withColumn("block", F.explode(F.array(own, own + 1)))
+        .groupBy("geoHash", "block")
+        .agg(
+            F.min(F.when(block == own, sent)).alias("reached_from"),
+            F.max(F.when(block > own, sent + reach)).alias("reached_until"),
+        )
+    )
+
+
+def matchable_means(means: DataFrame, spans: DataFrame, days: int, until: date) -> DataFrame:
+    """The means that can still match, given the `reached_spans` of all messages before `until`."""
+    micros = F.col("micros")
+    is_open = micros >= F.unix_micros(utc_midnight(F.lit(until.isoformat()).cast("date")))
+    is_reached = (micros >= F.col("reached_from")) | (micros < F.col("reached_until"))
+    return (
+        means.withColumn("block", F.floor(micros / (days * _MICROS_PER_DAY)))
+        .join(spans.hint("shuffle_hash"), ["geoHash", "block"], "left")
+        .where(is_open | is_reached)
+        .select(means.columns)
+    )
+
+
+def _final_means(
+    averages_topic: DataFrame, completeness: Completeness, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The last published mean of each cell and day, once that day is complete."""
     midnight = F.unix_micros(utc_midnight(real_date("weatherDate")))
     dated = with_computed(decode_average_changes(averages_topic), micros=midnight)
     last = F.max_by("averageTemperature", F.struct(*MESSAGE_ORDER))
     return (
-        completeness.watermarked(dated.dropna(subset=["geoHash", "micros"]))
+        completeness.watermarked(pick(dated.dropna(subset=["geoHash", "micros"])))
         .groupBy(*CELL_DAY, "micros", "clock")
         .agg(last.alias("averageTemperature"))
         .where(F.col("averageTemperature").isNotNull())
@@ -89,12 +123,14 @@ def means_after_messages(
     hot_cells: HotKeys,
     completeness: Completeness,
     days: int = 30,
+    pick: Callable[[DataFrame], DataFrame] = lambda means: means,
 ) -> DataFrame:
     """Join two streams: each hotel message with its cell's means of the next `days` days.
 
     A mean's time is its date's UTC midnight. A match is given out once its mean is final, and a
     message without any match, as one row with nulls, once all its days are. A `period` in the join
-    key keeps a mean in a long backlog from meeting messages of other years.
+    key keeps a mean in a long backlog from meeting messages of other years. Only the means that
+    `pick` keeps, by their `geoHash` and time in `micros`, enter the state.
     """
     messages = hotel_messages(hotel_topic).select(
         "msg_partition",
@@ -112,7 +148,7 @@ def means_after_messages(
     sent_in = F.when(F.col("geoHash").isNull(), F.col("msg_offset")).otherwise(period(micros))
     looks_back_to = F.explode(F.sequence(period(micros - reach), period(micros)))
     sent = hot_cells.deal(completeness.watermarked(messages), "msg_partition", "msg_offset")
-    mean = hot_cells.copy(_final_means(averages_topic, completeness))
+    mean = hot_cells.copy(_final_means(averages_topic, completeness, pick))
     matches = [
         *(F.col(f"sent.{key}") == F.col(f"mean.{key}") for key in ("geoHash", SHARD, "period")),
         F.floor((F.col("mean.micros") - F.col("sent.micros")) / reach) == 0,

@@ -5,19 +5,28 @@ saved as a snapshot per batch. Appended rows stand as they were joined; `plans.s
 stages in a form that also follows revisions.
 """
 
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schemas
+from staylens.scratch import scratch_table
 from staylens.sources.batch_folder import BatchFolder
 from staylens.sources.files import Files
 from staylens.sources.topics import Topic
 from staylens.stays import enrichment, state
 from staylens.stays.hotel_weather import HotelWeather
-from staylens.stays.recent_weather import Completeness, means_after_messages
+from staylens.stays.recent_weather import (
+    ENDED,
+    Completeness,
+    matchable_means,
+    means_after_messages,
+    reached_spans,
+)
 from staylens.streaming.runner import StreamRunner
 
 # The shards of every cell in a join of two streams, since any cell may turn hot after its start.
@@ -37,17 +46,41 @@ def start_recent_weather(
     """Append each hotel message with the final means of the `days` after it.
 
     `complete_until` says that the topics now hold everything from before that day. What they hold
-    is then read first, so that the watermark overtakes none of it.
+    is then read first, so that the watermark overtakes none of it. A first start thus knows all
+    messages of that time, and keeps no state for the means that none of them reaches. A later start
+    cannot tell: its state may hold messages that the topic has since expired.
     """
     completeness = Completeness(spark, Files(runner.checkpoint) / "complete_until")
     backlog = enrichment.located_hotels(hotel_topic.read(spark))
     hot_cells = runner.hot_keys(backlog, "geoHash", least_shards)
     streams = hotel_topic.stream(spark), averages.stream(spark)
-    pairs = means_after_messages(*streams, hot_cells, completeness, days)
+    pairs = partial(means_after_messages, *streams, hot_cells, completeness, days)
     if complete_until:
-        replace(runner, interval=None).append(pairs, target).awaitTermination()
+        with ExitStack() as scratch:
+            if runner.batches_done(spark):
+                catch_up = pairs()
+            else:
+                spans = scratch.enter_context(scratch_table(reached_spans(backlog, days), "spans"))
+                catch_up = pairs(lambda means: matchable_means(means, spans, days, complete_until))
+            if complete_until == ENDED and not runner.interval:
+                return _append_to_end(catch_up, completeness, target, runner)
+            replace(runner, interval=None).append(catch_up, target).awaitTermination()
         completeness.declare(complete_until)
-    return runner.append(pairs, target)
+    return runner.append(pairs(), target)
+
+
+def _append_to_end(
+    pairs: DataFrame, completeness: Completeness, target: Files, runner: StreamRunner
+) -> StreamingQuery:
+    """Read input that has ended and then declare it so, in one start that loads the state once."""
+    stream = replace(runner, interval="0 seconds").append(pairs, target)
+    try:
+        stream.processAllAvailable()
+        completeness.declare(ENDED)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return stream
 
 
 def start_booking_weather(

@@ -12,6 +12,7 @@ from staylens.operators.shards import SHARD
 from staylens.sources.lines import stream_lines
 from staylens.sources.topics import MessageTable
 from staylens.stays import queries
+from staylens.stays.recent_weather import ENDED, matchable_means, reached_spans
 from staylens.stays.stages import start_recent_weather
 from staylens.streaming.replay import Replay
 from staylens.ticks import feed, windows
@@ -68,6 +69,51 @@ def test_the_interval_join_forgets_rows_and_reports_unmatched_ones_once_complete
     assert_rows(pairs_until(date(2016, 7, 20))[0], [*expected, (200, "2016-07-19")])
 
 
+def test_a_mean_is_matchable_if_a_message_reaches_it_or_may_still_come(table):
+    epoch, tick, reach = datetime(1970, 1, 1, tzinfo=UTC), timedelta(microseconds=1), timedelta(7)
+    starts = [epoch + timedelta(day) for day in (-14, -14, 3, 5, 14, 27)]
+    cells = {"before": -tick, "at": 0 * tick, "after": tick}
+    sent = [(cell, start + shift) for cell, shift in cells.items() for start in starts]
+    means = [(cell, epoch + timedelta(day)) for cell in (*cells, "") for day in range(-20, 45)]
+    until = epoch + timedelta(40)
+
+    spans = reached_spans(table("geoHash string, msg_time timestamp", sent), reach.days)
+    timed = table("geoHash string, day timestamp", means).withColumn("micros", F.unix_micros("day"))
+    expected = [
+        (cell, day.replace(tzinfo=None))
+        for cell, day in means
+        if day >= until or any(cell == place and time <= day < time + reach for place, time in sent)
+    ]
+    assert_rows(matchable_means(timed, spans, reach.days, until.date()).drop("micros"), expected)
+
+
+def test_the_interval_join_stores_no_mean_that_cannot_match(spark, table, work):
+    def message(offset: int, **fields) -> dict:
+        sent, value = datetime(2016, 1, 1, tzinfo=UTC), json.dumps(fields).encode()
+        return {"msg_offset": offset, "msg_partition": 0, "msg_time": sent, "msg_value": value}
+
+    def run(until: date, *means: tuple):
+        topics[1].publish(encode_averages(table(schemas.WEATHER_AVERAGE, means)))
+        stream = start_recent_weather(spark, *topics, work / "rows", work.runner("rows"), 30, until)
+        stream.awaitTermination()
+        return stream
+
+    hotels = [(1, "a"), (1, "a"), (2, None), (None, "a")]
+    sent = [message(number, id=hotel, geoHash=cell) for number, (hotel, cell) in enumerate(hotels)]
+    (work / "hotels").write(table(schemas.MESSAGE, sent))
+    topics = MessageTable(work / "hotels"), MessageTable(work / "means")
+    days = "2015-12-31", "2016-01-01", "n/a", None
+    first = run(date(2016, 1, 10), *((day, cell, 5.0) for day in days for cell in ("a", "b", None)))
+    assert sum(batch.stateOperators[-1].numRowsRemoved for batch in first.recentProgress) == 1
+
+    # Messages that the topic has expired are still in the state, and meet later means.
+    (work / "hotels").write(table(schemas.MESSAGE, []))
+    run(ENDED, ("2016-01-20", "a", 5.0))
+    matches = [(offset, day) for offset in (0, 1) for day in ("2016-01-01", "2016-01-20")]
+    stored = (work / "rows").read(spark)
+    assert_rows(stored.select("msg_offset", "weatherDate"), [*matches, (2, None)])
+
+
 def test_a_join_that_started_on_empty_input_still_spreads_a_hot_key(spark, work):
     rows = spark.range(1000).withColumn("cell", F.lit("hot"))
     work.runner("join").hot_keys(rows.limit(0), "cell", least_shards=4)
